@@ -1,0 +1,230 @@
+"""Overlapping token windows and retrieval chunks.
+
+Word chunking never builds a document's whole text. Words are located from
+the page rows: each page is split at whitespace runs into fragments, and a
+two-level scan (within blocks of page numbers, then over the small table of
+block totals) gives every fragment its word number in the document. A word
+cut by a page break is glued back from the fragments that share its number.
+Windows are then assembled per (document, window) from page-sized slices,
+so no task ever holds more than one window of one document, however large
+or skewed the documents are.
+
+Window law: with ``T`` tokens, size ``S`` and overlap ``O`` (stride
+``S - O``) there are ``ceil(T / stride)`` windows and window ``i`` covers
+tokens ``[stride*i, min(stride*i + S, T))``. Tail windows that lie wholly
+inside the one before them are kept.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from mizan.functions import text as tx
+from mizan.sources.tables import pages_once
+
+WINDOW_SIZE = 400
+WINDOW_OVERLAP = 80
+BLOCK_BITS = 10
+
+
+def _check_settings(size: int, overlap: int) -> int:
+    if size <= 0 or overlap < 0 or overlap >= size:
+        raise ValueError(f"window size {size} and overlap {overlap} give no forward stride")
+    return size - overlap
+
+
+def _page_fragments(page_texts: DataFrame, block_bits: int) -> DataFrame:
+    """Per page: non-empty whitespace-split fragments and how the page starts and ends."""
+    t = F.coalesce(F.col("text"), F.lit(""))
+    frags = F.filter(F.split(t, tx.WS_RUN, -1), lambda x: x != F.lit(""))
+    return (pages_once(page_texts)
+            .select("doc_id", "page_no", frags.alias("frags"),
+                    t.rlike("^" + tx.NON_WS_CLASS).alias("s"),
+                    t.rlike(tx.NON_WS_CLASS + "\\z").alias("e"))
+            .withColumn("n", F.size("frags"))
+            .withColumn("blk", F.shiftright("page_no", block_bits)))
+
+
+def word_positions(page_texts: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Per page: the word number of its first fragment and the document's word count.
+
+    A fragment continues the previous word when the page starts with a
+    non-space and the last page with text before it ends with one.
+    Columns: doc_id, page_no, frags, n, first_tok, n_tokens.
+    """
+    p = _page_fragments(page_texts, block_bits)
+    nonempty = F.col("n") > 0
+    in_blk = Window.partitionBy("doc_id", "blk").orderBy("page_no")
+    before = in_blk.rowsBetween(Window.unboundedPreceding, -1)
+    p = p.withColumn("prev_e", F.last(F.when(nonempty, F.col("e")), ignorenulls=True).over(before))
+    p = p.withColumn("cont_in", nonempty & F.col("s") & F.coalesce(F.col("prev_e"), F.lit(False)))
+
+    text_order = F.when(nonempty, F.col("page_no"))
+    blocks = p.groupBy("doc_id", "blk").agg(
+        F.sum("n").alias("n_frag"),
+        F.count(F.when(F.col("cont_in"), 1)).alias("joins_in"),
+        F.min_by("s", text_order).alias("first_s"),
+        F.max_by("e", text_order).alias("last_e"),
+    )
+    over_doc = Window.partitionBy("doc_id").orderBy("blk")
+    blocks_before = over_doc.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("prev_last_e", F.last("last_e", ignorenulls=True).over(blocks_before))
+    cross = F.coalesce(F.col("first_s") & F.col("prev_last_e"), F.lit(False))
+    blocks = blocks.withColumn("blk_words", F.col("n_frag") - F.col("joins_in") - cross.cast("long"))
+    blocks = blocks.select(
+        "doc_id", "blk", "prev_last_e",
+        F.coalesce(F.sum("blk_words").over(blocks_before), F.lit(0)).alias("words_before_blk"),
+        F.sum("blk_words").over(Window.partitionBy("doc_id")).alias("n_tokens"),
+    )
+
+    p = p.join(blocks, ["doc_id", "blk"])
+    cont = nonempty & F.col("s") & F.coalesce(F.col("prev_e"), F.col("prev_last_e"), F.lit(False))
+    p = p.withColumn("cont", cont.cast("long"))
+    starts_before = F.coalesce(F.sum(F.col("n") - F.col("cont")).over(before), F.lit(0))
+    return (p.filter(nonempty)
+            .withColumn("first_tok", F.col("words_before_blk") + starts_before - F.col("cont"))
+            .select("doc_id", "page_no", "frags", "n", "first_tok", "n_tokens"))
+
+
+def word_segments(page_texts: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Runs of consecutive words: (doc_id, a, z, words, n_tokens), tokens a..z.
+
+    Words inside one page form one run; a page's first and last fragments
+    are glued with the fragments of other pages that share their number.
+    """
+    w = word_positions(page_texts, block_bits)
+    inner = (w.filter(F.col("n") >= 3)
+             .select("doc_id", (F.col("first_tok") + 1).alias("a"),
+                     (F.col("first_tok") + F.col("n") - 2).alias("z"),
+                     F.slice("frags", 2, F.col("n") - 2).alias("words"), "n_tokens"))
+    edge_items = F.when(
+        F.col("n") == 1,
+        F.array(F.struct(F.col("first_tok").alias("tok"), F.col("frags")[0].alias("frag"))),
+    ).otherwise(F.array(
+        F.struct(F.col("first_tok").alias("tok"), F.col("frags")[0].alias("frag")),
+        F.struct((F.col("first_tok") + F.col("n") - 1).alias("tok"),
+                 F.element_at("frags", -1).alias("frag")),
+    ))
+    edges = (w.select("doc_id", "page_no", "n_tokens", F.explode(edge_items).alias("x"))
+             .select("doc_id", "page_no", "n_tokens", "x.tok", "x.frag"))
+    glued = edges.groupBy("doc_id", "tok").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("page_no", "frag"))),
+                                 lambda x: x["frag"]), "").alias("word"),
+        F.max("n_tokens").alias("n_tokens"),
+    )
+    glued = glued.select("doc_id", F.col("tok").alias("a"), F.col("tok").alias("z"),
+                         F.array("word").alias("words"), "n_tokens")
+    return inner.unionByName(glued)
+
+
+def word_windows(page_texts: DataFrame, size: int = WINDOW_SIZE, overlap: int = WINDOW_OVERLAP,
+                 block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Window texts before language cleaning: (doc_id, window_index, n_tokens, text).
+
+    Every document of ``page_texts`` with at least one word is windowed;
+    callers restrict to the documents they keep.
+    """
+    stride = _check_settings(size, overlap)
+    seg = word_segments(page_texts, block_bits)
+    n_windows = F.ceil(F.col("n_tokens") / F.lit(stride)).cast("long")
+    i_lo = F.greatest(F.lit(0).cast("long"),
+                      F.floor((F.col("a") - F.lit(size)) / F.lit(stride)).cast("long") + 1)
+    i_hi = F.least(F.floor(F.col("z") / F.lit(stride)).cast("long"), n_windows - 1)
+    parts = seg.select("doc_id", "a", "z", "words", "n_tokens",
+                       F.explode(F.sequence(i_lo, i_hi)).alias("i"))
+    s = F.greatest(F.col("a"), F.col("i") * stride)
+    e = F.least(F.col("z"), F.col("i") * stride + (size - 1))
+    parts = parts.select(
+        "doc_id", "i", "n_tokens", s.alias("s"),
+        F.array_join(F.slice("words", (s - F.col("a") + 1).cast("int"), (e - s + 1).cast("int")),
+                     " ").alias("part"))
+    return (parts.groupBy("doc_id", "i").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("s", "part"))),
+                                 lambda x: x["part"]), " ").alias("text"),
+        F.max("n_tokens").alias("n_tokens"))
+        .select("doc_id", F.col("i").cast("int").alias("window_index"),
+                F.col("n_tokens").cast("int").alias("n_tokens"), "text"))
+
+
+def chunkable_documents(catalog: DataFrame, page_texts: DataFrame) -> DataFrame:
+    """Catalog documents whose pages decoded without error: id, language, category."""
+    failed = (pages_once(page_texts).filter(F.col("error").isNotNull())
+              .select(F.col("doc_id").alias("id")).distinct())
+    return catalog.select("id", "language", "category").join(failed, "id", "left_anti")
+
+
+def _clean_windows(catalog: DataFrame, page_texts: DataFrame, size: int, overlap: int,
+                   block_bits: int) -> DataFrame:
+    docs = chunkable_documents(catalog, page_texts)
+    win = word_windows(page_texts, size, overlap, block_bits)
+    out = (win.join(docs, win["doc_id"] == docs["id"])
+           .select("id", "window_index", "n_tokens", "language", "category",
+                   tx.language_normalize("text", "language").alias("text")))
+    # A single word that cleans to nothing means the cleaned text is ''.
+    return out.filter(~((F.col("n_tokens") == 1) & (F.col("text") == "")))
+
+
+def chunk_words(catalog: DataFrame, page_texts: DataFrame, size: int = WINDOW_SIZE,
+                overlap: int = WINDOW_OVERLAP, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Retrieval chunks with words as tokens, in the chunk table's layout.
+
+    Equal to splitting each document's cleaned text at every space and joining
+    the words of each window with one space.
+    """
+    w = _clean_windows(catalog, page_texts, size, overlap, block_bits)
+    return to_chunk_rows(w.withColumnRenamed("window_index", "chunk_index"))
+
+
+def token_windows(catalog: DataFrame, page_texts: DataFrame, size: int = WINDOW_SIZE,
+                  overlap: int = WINDOW_OVERLAP, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Token ranges of every window, flagging tails that add no new token."""
+    stride = _check_settings(size, overlap)
+    w = _clean_windows(catalog, page_texts, size, overlap, block_bits)
+    i, n = F.col("window_index"), F.col("n_tokens")
+    end = F.least(i * stride + size, n)
+    prev_end = F.least((i - 1) * stride + size, n)
+    return w.select("id", "window_index", (i * stride).cast("int").alias("start_token"),
+                    end.cast("int").alias("end_token"), "n_tokens",
+                    ((i > 0) & (end == prev_end)).alias("redundant"))
+
+
+def to_chunk_rows(df: DataFrame) -> DataFrame:
+    """(id, chunk_index, text, language, category) -> the chunk table layout."""
+    doc_id = F.col("id").cast("string")
+    return df.select(tx.chunk_id(doc_id, "chunk_index").alias("chunk_id"),
+                     doc_id.alias("doc_id"),
+                     F.col("chunk_index").cast("int").alias("chunk_index"),
+                     "text", "language", F.col("category").alias("source_type"))
+
+
+def chunk_characters(cleaned: DataFrame, size: int = WINDOW_SIZE,
+                     overlap: int = WINDOW_OVERLAP) -> DataFrame:
+    """Chunks from a one-token-per-character tokenizer with start and end tokens.
+
+    For n code points T = n + 2; token k >= 1 is code point k - 1. Special
+    tokens are dropped from chunk text, so a window holding only the end
+    token gives '' and is still a chunk.
+    """
+    stride = _check_settings(size, overlap)
+    c = cleaned.filter(F.col("cleaned_text").isNotNull() & (F.col("cleaned_text") != ""))
+    c = c.withColumn("n", F.char_length("cleaned_text"))
+    n_windows = F.ceil((F.col("n") + 2) / F.lit(stride)).cast("int")
+    c = c.withColumn("i", F.explode(F.sequence(F.lit(0), n_windows - 1)))
+    lo = F.greatest(F.col("i") * stride, F.lit(1))
+    hi = F.least(F.col("i") * stride + size, F.col("n") + 2, F.col("n") + 1)
+    text = F.when(hi > lo, F.substring("cleaned_text", lo, hi - lo)).otherwise(F.lit(""))
+    return to_chunk_rows(c.select("id", F.col("i").alias("chunk_index"), text.alias("text"),
+                                  "language", "category"))
+
+
+def chunk_stats(chunks: DataFrame) -> DataFrame:
+    """Chunk counts and lengths per (language, source_type), empty chunks included."""
+    length = F.char_length("text")
+    return chunks.groupBy("language", "source_type").agg(
+        F.count(F.lit(1)).alias("n_chunks"),
+        F.countDistinct("doc_id").alias("n_docs"),
+        F.avg(length).alias("avg_chars"),
+        F.max(length).cast("int").alias("max_chars"),
+        F.count(F.when(F.col("text") == "", 1)).alias("n_empty"),
+    )

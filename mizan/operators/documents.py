@@ -1,0 +1,155 @@
+"""Document text: assembly from decoded pages, rejects, cleaning and profiles.
+
+Page rows are combined in two steps, first within blocks of at most
+``2**block_bits`` page numbers and then per document, so a document with a
+huge number of pages is concatenated by many tasks before the last step.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mizan.functions import text as tx
+from mizan.sources.tables import pages_once
+
+BLOCK_BITS = 10
+
+
+def _ordered_join(items: F.Column, sep: str = "") -> F.Column:
+    """Join the ``text`` fields of an array of (order, text) structs in order."""
+    return F.array_join(F.transform(F.array_sort(items), lambda x: x["text"]), sep)
+
+
+def page_blocks(page_texts: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Per (doc_id, block): page text joined in page order, page count, first error."""
+    p = (pages_once(page_texts)
+         .select("doc_id", "page_no", "text", "error")
+         .withColumn("blk", F.shiftright("page_no", block_bits)))
+    return p.groupBy("doc_id", "blk").agg(
+        _ordered_join(F.collect_list(F.struct("page_no", F.coalesce("text", F.lit("")).alias("text"))))
+        .alias("text"),
+        F.count(F.lit(1)).alias("n_pages"),
+        F.min(F.when(F.col("error").isNotNull(), F.struct("page_no", "error"))).alias("first_error"),
+    )
+
+
+def assemble_document_text(catalog: DataFrame, page_texts: DataFrame,
+                           block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Whole raw text of each catalog document that has page rows.
+
+    A document with any decode error gets that error (lowest page) and NULL text.
+    Otherwise its pages are joined by page number with no separator, then the
+    ends are stripped of whitespace; blank text becomes NULL.
+    Columns: id, language, category, raw_text, num_pages, error.
+    """
+    docs = page_blocks(page_texts, block_bits).groupBy("doc_id").agg(
+        _ordered_join(F.collect_list(F.struct("blk", "text"))).alias("joined"),
+        F.sum("n_pages").cast("int").alias("num_pages"),
+        F.min("first_error").alias("first_error"),
+    )
+    stripped = tx.strip_ws("joined")
+    docs = docs.select(
+        F.col("doc_id").alias("id"),
+        F.when(F.col("first_error").isNull() & (stripped != ""), stripped).alias("raw_text"),
+        "num_pages",
+        F.col("first_error.error").alias("error"),
+    )
+    cat = catalog.select("id", "language", "category")
+    return cat.join(docs, "id").select("id", "language", "category", "raw_text", "num_pages", "error")
+
+
+def extraction_rejects(catalog: DataFrame, assembled: DataFrame) -> DataFrame:
+    """Catalog documents that yield no text, with one reason each.
+
+    'no_pages' (no page rows), 'extract_error' (decode failure, error kept) or
+    'blank' (only whitespace). Columns: id, reason, error.
+    """
+    a = assembled.select("id", "raw_text", "error", F.lit(True).alias("has_pages"))
+    j = catalog.select("id").join(a, "id", "left")
+    reason = (F.when(F.col("has_pages").isNull(), F.lit("no_pages"))
+              .when(F.col("error").isNotNull(), F.lit("extract_error"))
+              .otherwise(F.lit("blank")))
+    return j.filter(F.col("raw_text").isNull()).select("id", reason.alias("reason"), "error")
+
+
+def normalize_whitespace(assembled: DataFrame) -> DataFrame:
+    """Documents with text: every whitespace run becomes one space, ends stripped."""
+    return (assembled.filter(F.col("raw_text").isNotNull())
+            .select("id", tx.collapse_whitespace("raw_text").alias("text")))
+
+
+def normalize_arabic_documents(assembled: DataFrame) -> DataFrame:
+    """Arabic documents (language exactly 'ar'): marks and tatweel removed, alef folded."""
+    return (assembled.filter(F.col("raw_text").isNotNull() & (F.col("language") == "ar"))
+            .select("id", tx.normalize_arabic(tx.collapse_whitespace("raw_text")).alias("text")))
+
+
+def normalize_french_documents(assembled: DataFrame) -> DataFrame:
+    """French documents (language exactly 'fr'): guillemets become apostrophes."""
+    return (assembled.filter(F.col("raw_text").isNotNull() & (F.col("language") == "fr"))
+            .select("id", tx.normalize_french(tx.collapse_whitespace("raw_text")).alias("text")))
+
+
+def clean_documents(assembled: DataFrame) -> DataFrame:
+    """Per-language cleaning of every document with text: the input of chunking.
+
+    Columns: id, language, category, cleaned_text.
+    """
+    return (assembled.filter(F.col("raw_text").isNotNull())
+            .select("id", "language", "category",
+                    tx.clean_text("raw_text", "language").alias("cleaned_text")))
+
+
+def document_size_profile(catalog: DataFrame, page_texts: DataFrame,
+                          assembled: DataFrame) -> DataFrame:
+    """Pages, blank pages and characters of each catalog document with pages.
+
+    share_of_pages is the document's share of all distinct catalog page rows,
+    which shows giant documents before chunking.
+    """
+    ids = catalog.select(F.col("id").alias("doc_id"))
+    pages = pages_once(page_texts).join(ids, "doc_id", "left_semi")
+    blank = F.col("text").isNull() | (tx.strip_ws("text") == "")
+    per_doc = pages.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        F.count(F.when(blank, 1)).alias("n_blank_pages"),
+    )
+    all_pages = pages.agg(F.count(F.lit(1))).scalar()
+    sizes = assembled.select(F.col("id").alias("doc_id"),
+                             F.coalesce(F.char_length("raw_text"), F.lit(0)).cast("long").alias("n_chars"))
+    return (per_doc.join(sizes, "doc_id", "left")
+            .select(F.col("doc_id").alias("id"), "n_pages", "n_blank_pages",
+                    F.coalesce("n_chars", F.lit(0)).cast("long").alias("n_chars"),
+                    (F.col("n_pages") / all_pages).alias("share_of_pages")))
+
+
+def orphan_page_texts(catalog: DataFrame, page_texts: DataFrame) -> DataFrame:
+    """Page text of documents that are not in the catalog, per document."""
+    ids = catalog.select(F.col("id").alias("doc_id"))
+    return (pages_once(page_texts).join(ids, "doc_id", "left_anti")
+            .groupBy("doc_id").agg(
+                F.count(F.lit(1)).alias("n_pages"),
+                F.coalesce(F.sum(F.char_length("text")), F.lit(0)).cast("long").alias("n_chars"),
+                F.max("extracted_at").alias("last_extracted_at")))
+
+
+# Script ranges used to check declared languages: Arabic letters in
+# U+0600-U+06FF, U+FB50-U+FDFF and U+FE70-U+FEFF; Latin letters are ASCII
+# letters plus U+00C0-U+024F without U+00D7 and U+00F7.
+ARABIC_SCRIPT = "[\\x{0600}-\\x{06FF}\\x{FB50}-\\x{FDFF}\\x{FE70}-\\x{FEFF}]"
+LATIN_SCRIPT = "[A-Za-z\\x{00C0}-\\x{00D6}\\x{00D8}-\\x{00F6}\\x{00F8}-\\x{024F}]"
+
+
+def script_language_check(cleaned: DataFrame) -> DataFrame:
+    """Compare each document's declared language with the script of its text."""
+    c = cleaned.filter(F.col("cleaned_text").isNotNull())
+    n_ar = F.char_length(F.regexp_replace("cleaned_text", "[^" + ARABIC_SCRIPT[1:], ""))
+    n_la = F.char_length(F.regexp_replace("cleaned_text", "[^" + LATIN_SCRIPT[1:], ""))
+    c = c.select("id", "language", n_ar.alias("n_ar"), n_la.alias("n_la"))
+    script = (F.when(F.col("n_ar") > F.col("n_la"), F.lit("ar"))
+              .when(F.col("n_la") > 0, F.lit("fr")))
+    return (c.withColumn("script", script)
+            .select("id", "language", "script",
+                    (F.col("script").isNotNull()
+                     & ~F.col("script").eqNullSafe(F.col("language"))).alias("mismatch")))

@@ -1,0 +1,121 @@
+"""Declared schemas of the stored tables and of the tables this library writes.
+
+Reads always pass one of these, so no job depends on schema inference.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import types as T
+
+CRAWL_SEEDS = T.StructType([
+    T.StructField("seed_name", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("language", T.StringType()),
+    T.StructField("added_at", T.TimestampNTZType()),
+])
+
+CATEGORY_RULES = T.StructType([
+    T.StructField("title", T.StringType()),
+    T.StructField("category", T.StringType()),
+])
+
+LISTING_PAGES = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("seed_name", T.StringType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("language", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("html", T.StringType()),
+])
+
+FETCH_ATTEMPTS = T.StructType([
+    T.StructField("attempt_id", T.LongType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("pdf_url", T.StringType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("requested_at", T.TimestampNTZType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("content_type", T.StringType()),
+    T.StructField("body", T.BinaryType()),
+    T.StructField("error", T.StringType()),
+])
+
+# The catalog as exported: file_size_kb is a number written as text.
+LAW_DOCUMENTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("pdf_url", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("language", T.StringType()),
+    T.StructField("filepath", T.StringType()),
+    T.StructField("file_hash", T.StringType()),
+    T.StructField("file_size_kb", T.StringType()),
+    T.StructField("downloaded_at", T.TimestampNTZType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+
+# The catalog with its size typed, as catalog jobs write it.
+CATALOG = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("pdf_url", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("language", T.StringType()),
+    T.StructField("filepath", T.StringType()),
+    T.StructField("file_hash", T.StringType()),
+    T.StructField("file_size_kb", T.DoubleType()),
+    T.StructField("downloaded_at", T.TimestampNTZType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+
+BLOB_MANIFEST = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("modified_at", T.TimestampNTZType()),
+    T.StructField("sha256", T.StringType()),
+])
+
+PAGE_TEXTS = T.StructType([
+    T.StructField("doc_id", T.LongType()),
+    T.StructField("page_no", T.IntegerType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("extracted_at", T.TimestampNTZType()),
+])
+
+EMBEDDINGS = T.StructType([
+    T.StructField("vec_id", T.LongType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+    T.StructField("label", T.IntegerType()),
+])
+
+CHUNKS = T.StructType([
+    T.StructField("chunk_id", T.StringType()),
+    T.StructField("doc_id", T.StringType()),
+    T.StructField("chunk_index", T.IntegerType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("language", T.StringType()),
+    T.StructField("source_type", T.StringType()),
+])
+
+LINKS = T.StructType([
+    T.StructField("pdf_url", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("language", T.StringType()),
+    T.StructField("page_url", T.StringType()),
+    T.StructField("page_id", T.LongType()),
+    T.StructField("link_pos", T.IntegerType()),
+])
+
+TABLES = {
+    "crawl_seeds": CRAWL_SEEDS,
+    "category_rules": CATEGORY_RULES,
+    "listing_pages": LISTING_PAGES,
+    "fetch_attempts": FETCH_ATTEMPTS,
+    "law_documents": LAW_DOCUMENTS,
+    "blob_manifest": BLOB_MANIFEST,
+    "page_texts": PAGE_TEXTS,
+    "embeddings": EMBEDDINGS,
+}
