@@ -12,12 +12,10 @@ from pyspark.sql import functions as F
 
 # Whitespace as Python's str.isspace() defines it: U+0009-U+000D,
 # U+001C-U+001F, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028,
-# U+2029, U+202F, U+205F and U+3000. U+200B (zero width space) is not in it.
-WS_CLASS = (
-    "[\\x{0009}-\\x{000D}\\x{001C}-\\x{001F}\\x{0020}\\x{0085}\\x{00A0}\\x{1680}"
-    "\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-)
-NON_WS_CLASS = "[^" + WS_CLASS[1:]
+# U+2029, U+202F, U+205F and U+3000, written as the separator category Z
+# plus the control characters. U+200B (zero width space) is not in it.
+WS_CLASS = "[\\p{Z}\\x09-\\x0D\\x1C-\\x1F\\x85]"
+NON_WS_CLASS = "[^\\p{Z}\\x09-\\x0D\\x1C-\\x1F\\x85]"
 WS_RUN = WS_CLASS + "+"
 
 # Arabic marks removed by cleaning: U+0610-U+061A (Quranic signs),

@@ -1,0 +1,207 @@
+"""The document catalog: typed reads, insert-if-absent loads, ids and checks.
+
+The catalog keeps one row per ``pdf_url``. Loads only add URLs it lacks and
+never change stored rows; new rows get ids above the stored maximum from a
+hash-bucketed numbering, so no step gathers all new rows in one task.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from mizan.functions import text as tx
+from mizan.operators.links import _lookup
+
+ID_BUCKETS = 256
+
+
+def typed_catalog(law_documents: DataFrame) -> DataFrame:
+    """The stored catalog with ``file_size_kb`` typed as double (NULL when it does not parse)."""
+    cols = [tx.parse_number("file_size_kb").alias("file_size_kb") if c == "file_size_kb" else F.col(c)
+            for c in law_documents.columns]
+    return law_documents.select(*cols)
+
+
+def catalog_typed_read(law_documents: DataFrame) -> DataFrame:
+    """Typed catalog plus ``size_ok``: the size text is NULL or parses as a number.
+
+    Language and category are kept exactly as stored.
+    """
+    size = tx.parse_number("file_size_kb")
+    cols = [size.alias(c) if c == "file_size_kb" else F.col(c) for c in law_documents.columns]
+    ok = F.col("file_size_kb").isNull() | size.isNotNull()
+    return law_documents.select(*cols, ok.alias("size_ok"))
+
+
+def assign_ids(new_rows: DataFrame, key: str, start_after, buckets: int = ID_BUCKETS) -> DataFrame:
+    """Give each new row a distinct id greater than ``start_after``.
+
+    Rows are spread over ``buckets`` by a hash of ``key``; a bucket's ids
+    start after the sizes of the buckets before it, and rows are numbered
+    by key inside their bucket. Only the per-bucket counts meet in one
+    place, and the same input always gets the same ids.
+    ``start_after`` is a number or a one-value Column (a scalar subquery).
+    """
+    b = new_rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    rn = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    base = start_after if isinstance(start_after, F.Column) else F.lit(start_after)
+    numbered = b.join(F.broadcast(offsets), "_bucket").withColumn(
+        "id", (base + F.col("_offset") + rn).cast("long"))
+    return numbered.drop("_bucket", "_offset")
+
+
+def max_id(catalog: DataFrame) -> F.Column:
+    """The greatest stored id as a scalar subquery (0 for an empty catalog)."""
+    return F.coalesce(catalog.agg(F.max("id")).scalar(), F.lit(0).cast("long"))
+
+
+def first_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """One row per key, the one with the lowest ``order`` tuple (first occurrence wins)."""
+    other = [c for c in rows.columns if c != key and c not in order]
+    best = rows.groupBy(key).agg(F.min(F.struct(*order, *other)).alias("_r"))
+    return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in order + other]).select(*rows.columns)
+
+
+def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, order: list[str],
+                     buckets: int = ID_BUCKETS) -> DataFrame:
+    """Rows to append: incoming keys the target lacks, first occurrence per key, new ids.
+
+    ``incoming`` has the target's columns without ``id``; the result has ``id``
+    first, then the incoming columns.
+    """
+    fresh = incoming.join(target.select(key), key, "left_anti")
+    fresh = first_per_key(fresh, key, order)
+    return assign_ids(fresh, key, max_id(target), buckets).select("id", *incoming.columns)
+
+
+def catalog_load(law_documents: DataFrame, downloaded: DataFrame, links: DataFrame,
+                 run_time: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Catalog job: (the whole catalog after the load, the rows it appended).
+
+    Incoming rows are downloads with their link's title, category and
+    language; URLs already stored keep their stored row untouched.
+    """
+    target = typed_catalog(law_documents)
+    incoming = downloaded.join(links.select("pdf_url", "title", "category", "language"), "pdf_url")
+    incoming = incoming.select("title", "pdf_url", "category", "language", "filepath", "file_hash",
+                               "file_size_kb", "downloaded_at",
+                               F.lit(run_time).cast("timestamp_ntz").alias("created_at"))
+    added = insert_if_absent(target, incoming, "pdf_url", ["title"])
+    return target.unionByName(added), added
+
+
+def catalog_summary(law_documents: DataFrame) -> DataFrame:
+    """Documents, fingerprinted documents, total size and insert span per (category, language)."""
+    c = typed_catalog(law_documents)
+    return c.groupBy("category", "language").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.count("file_hash").alias("n_hashed"),
+        F.coalesce(F.sum("file_size_kb"), F.lit(0.0)).alias("total_kb"),
+        F.min("created_at").alias("first_created"),
+        F.max("created_at").alias("last_created"),
+    )
+
+
+def weekly_new_documents(law_documents: DataFrame) -> DataFrame:
+    """New documents per weekly window (Monday 00:00) and category, by language."""
+    return (law_documents.withColumn("week_start", tx.week_start("created_at"))
+            .groupBy("week_start", "category").agg(
+                F.count(F.lit(1)).alias("n_docs"),
+                F.count(F.when(F.col("language") == "ar", 1)).alias("n_ar"),
+                F.count(F.when(F.col("language").isin("fr", "FR"), 1)).alias("n_fr")))
+
+
+def category_rule_drift(law_documents: DataFrame, category_rules: DataFrame) -> DataFrame:
+    """Arabic catalog rows whose stored category differs from today's title rule."""
+    rules = _lookup(category_rules.select("title", F.col("category").alias("rule")))
+    ar = law_documents.filter(F.col("language") == "ar").join(rules, "title", "left")
+    rule = F.coalesce("rule", F.lit("general"))
+    return (ar.filter(~F.col("category").eqNullSafe(rule))
+            .select("id", "title", F.col("category").alias("stored_category"), rule.alias("rule_category")))
+
+
+def duplicate_content(law_documents: DataFrame) -> DataFrame:
+    """Catalog files with identical bytes under several URLs, grouped by content hash."""
+    g = law_documents.filter(F.col("file_hash").isNotNull()).groupBy("file_hash").agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.array_sort(F.collect_list("id")).alias("ids"),
+        F.countDistinct("category").alias("n_categories"))
+    return g.filter(F.col("n_docs") >= 2)
+
+
+def store_reconciliation(law_documents: DataFrame, blob_manifest: DataFrame) -> DataFrame:
+    """Every path of the catalog or the file store: 'ok', 'missing_file' or 'orphan_file'."""
+    cat = law_documents.groupBy(F.col("filepath").alias("path")).agg(F.count(F.lit(1)).alias("n_catalog_rows"))
+    store = blob_manifest.select("path", "length", F.lit(True).alias("in_store"))
+    j = cat.join(store, "path", "full")
+    in_store = F.coalesce("in_store", F.lit(False))
+    n = F.coalesce("n_catalog_rows", F.lit(0)).cast("long")
+    status = (F.when(in_store & (n > 0), F.lit("ok")).when(n > 0, F.lit("missing_file"))
+              .otherwise(F.lit("orphan_file")))
+    return j.select("path", n.alias("n_catalog_rows"), in_store.alias("in_store"), status.alias("status"),
+                    "length")
+
+
+def catalog_quality_rules(law_documents: DataFrame, root: str = tx.DEFAULT_STORAGE_ROOT) -> DataFrame:
+    """Each validation rule's checked and failing row counts, in one pass over the catalog."""
+    url_counts = law_documents.groupBy("pdf_url").agg(F.count(F.lit(1)).alias("_url_n"))
+    c = law_documents.join(url_counts, law_documents["pdf_url"].eqNullSafe(url_counts["pdf_url"]), "left") \
+        .drop(url_counts["pdf_url"])
+    fetch_set = [F.col("file_hash").isNull(), F.col("file_size_kb").isNull(), F.col("downloaded_at").isNull()]
+    all_null = fetch_set[0] & fetch_set[1] & fetch_set[2]
+    none_null = ~fetch_set[0] & ~fetch_set[1] & ~fetch_set[2]
+    prefix = F.concat(F.lit(root.rstrip("/") + "/"), F.col("category"), F.lit("/"))
+    rules = {
+        "url_unique": F.coalesce(F.col("_url_n") > 1, F.lit(False)),
+        "url_present": F.col("pdf_url").isNull() | (F.col("pdf_url") == ""),
+        "hash_format": F.col("file_hash").isNotNull() & ~F.col("file_hash").rlike("^[0-9a-f]{64}\\z"),
+        "size_numeric": F.col("file_size_kb").isNotNull() & tx.parse_number("file_size_kb").isNull(),
+        "fetch_fields_together": ~(all_null | none_null),
+        "language_known": ~F.coalesce(F.col("language").isin("ar", "fr"), F.lit(False)),
+        "path_matches_category": ~F.coalesce(F.startswith(F.col("filepath"), prefix), F.lit(False)),
+    }
+    agg = c.agg(F.count(F.lit(1)).alias("n_checked"),
+                *[F.count(F.when(cond, 1)).alias(name) for name, cond in rules.items()])
+    stack = ", ".join(f"'{name}', `{name}`" for name in rules)
+    return (agg.selectExpr("n_checked", f"stack({len(rules)}, {stack}) as (rule, n_failed)")
+            .select("rule", "n_checked", "n_failed", (F.col("n_failed") == 0).alias("passed")))
+
+
+def document_identity_groups(law_documents: DataFrame, checkpoint: bool = True,
+                             max_rounds: int = 64) -> DataFrame:
+    """Connected components of catalog rows linked by equal hash or shared path.
+
+    Label propagation on a bipartite graph of rows and keys: each round
+    gives every key the smallest label among its rows and every row the
+    smallest label among its keys, until no label changes. Each round is a
+    pair of grouped aggregates; lineage is cut with ``checkpoint`` every
+    round so long chains stay cheap to plan and to recover.
+    Columns: id, group_id (smallest id in the component), group_size.
+    """
+    edges = (law_documents.select("id", F.concat(F.lit("h:"), "file_hash").alias("k"))
+             .filter(F.col("k").isNotNull())
+             .unionByName(law_documents.select("id", F.concat(F.lit("p:"), "filepath").alias("k"))
+                          .filter(F.col("k").isNotNull())))
+    labels = law_documents.select("id", F.col("id").alias("label"))
+    for _ in range(max_rounds):
+        key_label = edges.join(labels, "id").groupBy("k").agg(F.min("label").alias("kl"))
+        new = (edges.join(key_label, "k").groupBy("id").agg(F.min("kl").alias("nl"))
+               .join(labels, "id", "right")
+               .select("id", F.least(F.coalesce("nl", "label"), F.col("label")).alias("label")))
+        if checkpoint:
+            new = new.checkpoint()
+        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(
+            F.col("label") != F.col("old")).limit(1).count()
+        labels = new
+        if changed == 0:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")

@@ -1,0 +1,142 @@
+"""Document downloads: retry outcomes, fingerprints, stored-file skips and rejects.
+
+Responses are read from the attempt log (one row per HTTP attempt, written
+by the fetcher), so every function here is a pure DataFrame transform and
+a retried Spark task never fetches twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mizan.functions import text as tx
+from mizan.sources.tables import attempts_once
+
+# Statuses that the fetch policy retries (a timeout, NULL status, is retried too).
+RETRY_STATUSES = [403, 429, 500, 502, 503, 504]
+MAX_ATTEMPTS = 4
+
+
+def download_outcomes(fetch_attempts: DataFrame) -> DataFrame:
+    """Per (run_id, pdf_url): attempts used, final status, success, retry and give-up flags."""
+    a = attempts_once(fetch_attempts)
+    g = a.groupBy("run_id", "pdf_url").agg(
+        F.countDistinct("attempt").cast("int").alias("attempts"),
+        F.max(F.struct("attempt", "status", "requested_at")).alias("last"),
+    )
+    return outcome_columns(g)
+
+
+def outcome_columns(g: DataFrame) -> DataFrame:
+    """Outcome flags from (run_id, pdf_url, attempts, last struct)."""
+    final = F.col("last.status")
+    retryable = final.isNull() | final.isin(RETRY_STATUSES)
+    return g.select(
+        "run_id", "pdf_url", "attempts",
+        final.alias("final_status"),
+        F.coalesce(final == 200, F.lit(False)).alias("succeeded"),
+        retryable.alias("retryable"),
+        (retryable & (F.col("attempts") >= MAX_ATTEMPTS)).alias("gave_up"),
+        F.col("last.requested_at").alias("last_requested_at"),
+    )
+
+
+def file_fingerprints(fetch_attempts: DataFrame) -> DataFrame:
+    """Hash, size and PDF signature of every status-200 body."""
+    ok = attempts_once(fetch_attempts).filter((F.col("status") == 200) & F.col("body").isNotNull())
+    size = F.octet_length("body").cast("long")
+    return ok.select(
+        "attempt_id", "pdf_url", tx.sha256_hex("body").alias("file_hash"),
+        size.alias("size_bytes"), tx.size_kb(size).alias("file_size_kb"),
+        (F.substring("body", 1, 5) == F.lit(bytearray(b"%PDF-"))).alias("is_pdf"),
+    )
+
+
+def final_responses(fetch_attempts: DataFrame) -> DataFrame:
+    """Per URL, the final attempt of its latest run: pdf_url, status, body, requested_at.
+
+    One max-of-struct aggregate, so the map side keeps a single candidate per
+    URL before the shuffle, however often a URL was fetched.
+    """
+    a = attempts_once(fetch_attempts)
+    last = a.groupBy("pdf_url").agg(
+        F.max(F.struct("run_id", "attempt", "attempt_id", "status", "body", "requested_at")).alias("k"))
+    return last.select("pdf_url", "k.status", "k.body", "k.requested_at")
+
+
+def download_documents(links: DataFrame, fetch_attempts: DataFrame, blob_manifest: DataFrame,
+                       root: str = tx.DEFAULT_STORAGE_ROOT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Download job: (downloaded rows, rejected links, blobs to store).
+
+    A link whose storage path is already in the file store is a hit: not
+    fetched, with NULL hash, size and time. Others take the final response
+    of their latest run; status 200 is downloaded, anything else is rejected
+    as 'status <n>' or 'no response'. Blobs hold the bytes to write per
+    path (the lowest pdf_url wins a shared new path), with their category.
+    """
+    name = tx.safe_file_name("title")
+    l = links.select("pdf_url", "category", tx.storage_path("category", name, root).alias("filepath"))
+    stored = blob_manifest.select(F.col("path").alias("filepath")).distinct()
+    hits = l.join(stored, "filepath", "left_semi")
+    todo = l.join(stored, "filepath", "left_anti")
+    resp = final_responses(fetch_attempts)
+    fetched = todo.join(resp, "pdf_url", "left")
+    ok = fetched.filter(F.col("status") == 200)
+    rejected = fetched.filter(~F.coalesce(F.col("status") == 200, F.lit(False))).select(
+        "pdf_url", "filepath",
+        F.when(F.col("status").isNull(), F.lit("no response"))
+        .otherwise(F.concat(F.lit("status "), F.col("status").cast("string"))).alias("reason"))
+    body = F.coalesce(F.col("body"), F.lit(bytearray(b"")))
+    downloaded = ok.select("pdf_url", "filepath", tx.sha256_hex(body).alias("file_hash"),
+                           tx.size_kb(F.octet_length(body)).alias("file_size_kb"),
+                           F.col("requested_at").alias("downloaded_at"))
+    hit_rows = hits.select("pdf_url", "filepath", F.lit(None).cast("string").alias("file_hash"),
+                           F.lit(None).cast("double").alias("file_size_kb"),
+                           F.lit(None).cast("timestamp_ntz").alias("downloaded_at"))
+    blobs = (ok.groupBy("filepath").agg(F.min(F.struct("pdf_url", "category", body.alias("content"))).alias("b"))
+             .select("filepath", "b.category", "b.content"))
+    return downloaded.unionByName(hit_rows), rejected, blobs
+
+
+def changed_documents(catalog: DataFrame, fetch_attempts: DataFrame) -> DataFrame:
+    """Catalog rows whose latest successful refetch has bytes other than the stored hash."""
+    ok = attempts_once(fetch_attempts).filter((F.col("status") == 200) & F.col("body").isNotNull())
+    latest = ok.groupBy("pdf_url").agg(F.max(F.struct("requested_at", "attempt_id", "body")).alias("r"))
+    latest = latest.select("pdf_url", tx.sha256_hex("r.body").alias("fetched_hash"))
+    j = catalog.select("id", "pdf_url", F.col("file_hash").alias("stored_hash")).join(latest, "pdf_url")
+    return j.select("id", "pdf_url", "stored_hash", "fetched_hash",
+                    (F.col("stored_hash") != F.col("fetched_hash")).alias("changed"))
+
+
+def host_fetch_stats(fetch_attempts: DataFrame) -> DataFrame:
+    """Per host: URLs, attempts, fetches, successes, retries, give-ups, timeouts, success rate."""
+    a = attempts_once(fetch_attempts).withColumn("host", tx.url_host("pdf_url"))
+    per_attempt = a.groupBy("host").agg(
+        F.countDistinct("pdf_url").alias("n_urls"),
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.count(F.when(F.col("status").isNull(), 1)).alias("n_timeouts"),
+    )
+    o = download_outcomes(fetch_attempts).withColumn("host", tx.url_host("pdf_url"))
+    per_fetch = o.groupBy("host").agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.count(F.when(F.col("succeeded"), 1)).alias("n_succeeded"),
+        F.count(F.when(F.col("attempts") > 1, 1)).alias("n_retried"),
+        F.count(F.when(F.col("gave_up"), 1)).alias("n_gave_up"),
+    )
+    j = per_attempt.join(per_fetch, "host")
+    return j.select("host", "n_urls", "n_attempts", "n_fetches", "n_succeeded", "n_retried",
+                    "n_gave_up", "n_timeouts",
+                    (F.col("n_succeeded") / F.col("n_fetches")).alias("success_rate"))
+
+
+def backfill_file_metadata(catalog: DataFrame, blob_manifest: DataFrame) -> DataFrame:
+    """Fill hash, size and time of rows whose file was already stored, from the store listing."""
+    todo = catalog.filter(F.col("file_hash").isNull()).select("id", "filepath")
+    m = blob_manifest.select(F.col("path").alias("filepath"), "sha256", "length", "modified_at",
+                             F.lit(True).alias("found"))
+    j = todo.join(m, "filepath", "left")
+    return j.select("id", "filepath", F.col("sha256").alias("file_hash"),
+                    tx.size_kb("length").alias("file_size_kb"),
+                    F.col("modified_at").alias("downloaded_at"),
+                    F.coalesce("found", F.lit(False)).alias("filled"))

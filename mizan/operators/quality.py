@@ -1,0 +1,65 @@
+"""Run checks: table gates, stage counts, previews and reject overviews."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+class GateFailed(RuntimeError):
+    """A gate found an empty table; later steps of the run must not start."""
+
+
+def table_gate(table: DataFrame, table_name: str) -> DataFrame:
+    """One row: table_name, n_rows (the whole table), passed = n_rows > 0."""
+    return table.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        F.lit(table_name).alias("table_name"), "n_rows", (F.col("n_rows") > 0).alias("passed"))
+
+
+def enforce_gate(gate: DataFrame) -> DataFrame:
+    """Evaluate a gate row and raise ``GateFailed`` when it did not pass.
+
+    Returns the gate as a small local DataFrame, so callers can log it
+    without recounting the table.
+    """
+    row = gate.first()
+    if row is None or not row["passed"]:
+        raise GateFailed(f"gate failed: {row['table_name'] if row else '?'} has no rows")
+    return gate.sparkSession.createDataFrame([row], gate.schema)
+
+
+def stage_counts(catalog: DataFrame, assembled: DataFrame, rejects: DataFrame,
+                 chunks: DataFrame) -> DataFrame:
+    """Rows at each stage of the text job: found, with_text, rejected, chunks."""
+    found = catalog.agg(F.count(F.lit(1)).alias("n")).select(F.lit("found").alias("stage"), "n")
+    with_text = assembled.agg(F.count("raw_text").alias("n")).select(F.lit("with_text").alias("stage"), "n")
+    rejected = rejects.agg(F.count(F.lit(1)).alias("n")).select(F.lit("rejected").alias("stage"), "n")
+    n_chunks = chunks.agg(F.count(F.lit(1)).alias("n")).select(F.lit("chunks").alias("stage"), "n")
+    return (found.unionByName(with_text).unionByName(rejected).unionByName(n_chunks)
+            .select("stage", F.col("n").cast("long").alias("n_rows")))
+
+
+def stage_preview(catalog: DataFrame, assembled: DataFrame, chunks: DataFrame,
+                  n_catalog: int = 20, n_text: int = 5, n_chunk: int = 3, width: int = 50) -> DataFrame:
+    """A short ordered preview for a run log: titles, texts and first chunks.
+
+    Each part is a top-k by id, which Spark runs as a per-partition top-k
+    followed by a merge of those few rows.
+    """
+    cat = (catalog.select("id", F.col("title").alias("value")).orderBy("id").limit(n_catalog)
+           .withColumn("stage", F.lit("catalog")))
+    txt = (assembled.filter(F.col("raw_text").isNotNull())
+           .select("id", F.col("raw_text").alias("value")).orderBy("id").limit(n_text)
+           .withColumn("stage", F.lit("text")))
+    first = (chunks.filter(F.col("chunk_index") == 0)
+             .select(F.col("doc_id").cast("long").alias("id"), F.col("text").alias("value"))
+             .orderBy("id").limit(n_chunk).withColumn("stage", F.lit("chunk")))
+    return (cat.unionByName(txt).unionByName(first)
+            .select("stage", "id", F.substring("value", 1, width).alias("value")))
+
+
+def reject_summary(download_rejects: DataFrame, extraction_rejects: DataFrame) -> DataFrame:
+    """One overview of what a run set aside, counted per (stage, reason)."""
+    d = download_rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("download"))
+    e = extraction_rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("extract"))
+    return d.unionByName(e).select("stage", "reason", "n")

@@ -1,0 +1,246 @@
+"""Retrieval over chunks and stored vectors: exact top-k, hybrid search, embeddings, language id.
+
+Exact nearest neighbours compare every vector with every other one, so
+vectors are dealt into hash blocks; each (query block, candidate block)
+pair is one group, scored as one matrix product in NumPy, and only each
+query's best ``k`` per candidate block leave the group before the final
+merge. Memory per group is bounded by the block size, not by the data.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from mizan.sources.stores import VersionedTable
+
+BLOCK_ROWS = 4096
+
+NEIGHBOURS = T.StructType([
+    T.StructField("query_id", T.LongType()),
+    T.StructField("neighbor_id", T.LongType()),
+    T.StructField("score", T.DoubleType()),
+])
+
+
+def usable_vectors(embeddings: DataFrame, id_col: str = "vec_id", vec_col: str = "embedding") -> DataFrame:
+    """Vectors with no NULL or NaN element and a non-zero norm: (id, dim, v)."""
+    v = F.col(vec_col)
+    bad = F.exists(v, lambda x: x.isNull() | F.isnan(x))
+    norm2 = F.aggregate(v, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double"))
+    return (embeddings.filter(v.isNotNull() & ~bad)
+            .filter(norm2 > 0)
+            .select(F.col(id_col).alias("id"), F.size(v).alias("dim"), v.alias("v")))
+
+
+def _block_top_k(k: int):
+    def score(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        if q.empty or c.empty:
+            return pd.DataFrame({"query_id": [], "neighbor_id": [], "score": []})
+        qv = np.array(q["v"].tolist(), dtype=np.float64)
+        cv = np.array(c["v"].tolist(), dtype=np.float64)
+        qid = q["id"].to_numpy(np.int64)
+        cid = c["id"].to_numpy(np.int64)
+        s = (qv @ cv.T) / np.outer(np.linalg.norm(qv, axis=1), np.linalg.norm(cv, axis=1))
+        s[qid[:, None] == cid[None, :]] = -np.inf
+        out_q, out_c, out_s = [], [], []
+        for i in range(len(qid)):
+            order = np.lexsort((cid, -s[i]))
+            keep = [j for j in order[: k + 1] if np.isfinite(s[i, j])][:k]
+            out_q.extend([qid[i]] * len(keep))
+            out_c.extend(cid[keep])
+            out_s.extend(s[i, keep])
+        return pd.DataFrame({"query_id": np.array(out_q, np.int64), "neighbor_id": np.array(out_c, np.int64),
+                             "score": np.array(out_s, np.float64)})
+    return score
+
+
+def semantic_search_topk(embeddings: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The ``k`` most cosine-similar other vectors of the same length, per vector.
+
+    Ranks 1..k by score, ties to the smaller id. Columns: query_id, rank, neighbor_id, score.
+    """
+    u = usable_vectors(embeddings)
+    n = u.count()
+    blocks = max(1, math.ceil(n / block_rows))
+    u = u.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
+    queries = u.select("id", "dim", "v", F.col("blk").alias("qb"), F.explode(all_blocks).alias("cb"))
+    cands = u.select("id", "dim", "v", F.col("blk").alias("cb"), F.explode(all_blocks).alias("qb"))
+    best = (queries.groupBy("dim", "qb", "cb")
+            .cogroup(cands.groupBy("dim", "qb", "cb"))
+            .applyInPandas(_block_top_k(k), NEIGHBOURS))
+    w = Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbor_id")
+    return (best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "score"))
+
+
+# Language identification: Gaussian naive Bayes on script shares.
+
+LANG_FEATURES = {
+    "arabic": "[\\x{0600}-\\x{06FF}\\x{FB50}-\\x{FDFF}\\x{FE70}-\\x{FEFF}]",
+    "latin": "[A-Za-z]",
+    "accented": "[\\x{00C0}-\\x{00D6}\\x{00D8}-\\x{00F6}\\x{00F8}-\\x{024F}]",
+    "digit": "[0-9\\x{0660}-\\x{0669}]",
+}
+
+
+def _features(df: DataFrame, text: str) -> DataFrame:
+    n = F.greatest(F.char_length(text), F.lit(1)).cast("double")
+    cols = [(F.char_length(F.regexp_replace(text, "[^" + pat[1:], "")) / n).alias(f"f_{name}")
+            for name, pat in LANG_FEATURES.items()]
+    return df.select("*", *cols)
+
+
+def language_identification(cleaned: DataFrame, text: str = "cleaned_text",
+                            var_floor: float = 1e-4) -> tuple[DataFrame, float | None]:
+    """Learn Arabic versus French from catalog languages; label every document with text.
+
+    Training uses documents with an even id and a label ('ar' or 'fr' after
+    lower-casing); the model is a Gaussian naive Bayes over the shares of
+    Arabic, Latin, accented and digit characters, fitted with one grouped
+    aggregate. Returns (id, label, predicted) and the accuracy on labelled
+    odd ids.
+    """
+    d = cleaned.filter(F.col(text).isNotNull()).withColumn("label", F.lower("language"))
+    d = d.withColumn("label", F.when(F.col("label").isin("ar", "fr"), F.col("label")))
+    d = _features(d, text)
+    feats = [f"f_{k}" for k in LANG_FEATURES]
+    train = d.filter(F.col("label").isNotNull() & (F.col("id") % 2 == 0))
+    model = train.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(f).alias(f"m_{f}") for f in feats],
+        *[F.var_pop(f).alias(f"v_{f}") for f in feats]).collect()
+    if not model:
+        raise ValueError("no labelled training documents")
+    total = sum(r["n"] for r in model)
+    scores = {}
+    for r in model:
+        s = F.lit(math.log(r["n"] / total))
+        for f in feats:
+            var = max(r[f"v_{f}"] or 0.0, var_floor)
+            s = s - F.lit(0.5 * math.log(2 * math.pi * var)) - (F.col(f) - F.lit(r[f"m_{f}"])) ** 2 / F.lit(2 * var)
+        scores[r["label"]] = s
+    labels = sorted(scores)
+    pred = F.lit(labels[0])
+    best = scores[labels[0]]
+    for lab in labels[1:]:
+        pred = F.when(scores[lab] > best, F.lit(lab)).otherwise(pred)
+        best = F.greatest(best, scores[lab])
+    out = d.select("id", "label", pred.alias("predicted"))
+    held = out.filter(F.col("label").isNotNull() & (F.col("id") % 2 == 1)).agg(
+        F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
+    return out, held
+
+
+# Chunk embeddings with a pluggable encoder.
+
+EMBEDDING_DIM = 256
+
+
+def hashing_encoder(texts: list[str], dim: int = EMBEDDING_DIM) -> np.ndarray:
+    """A dependency-free multilingual encoder: hashed word and character-trigram counts, L2-normalised.
+
+    Replace it with a real sentence encoder by passing ``encoder=`` to
+    ``refresh_chunk_embeddings``; the Spark job is the same.
+    """
+    import xxhash
+
+    out = np.zeros((len(texts), dim), dtype=np.float32)
+    for i, t in enumerate(texts):
+        if not t:
+            continue
+        for w in t.split(" "):
+            if not w:
+                continue
+            out[i, xxhash.xxh32_intdigest(w) % dim] += 1.0
+            padded = f"<{w}>"
+            for j in range(len(padded) - 2):
+                out[i, xxhash.xxh32_intdigest(padded[j:j + 3], seed=1) % dim] += 0.5
+        norm = np.linalg.norm(out[i])
+        if norm > 0:
+            out[i] /= norm
+    return out
+
+
+EMBEDDINGS = T.StructType([
+    T.StructField("chunk_id", T.StringType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+])
+
+
+def encode_chunks(chunks: DataFrame, encoder=hashing_encoder) -> DataFrame:
+    """(chunk_id, embedding) for every chunk, encoded in Arrow batches."""
+    import pyarrow as pa
+
+    def run(batches):
+        for b in batches:
+            texts = b.column("text").to_pylist()
+            vecs = encoder(texts)
+            emb = pa.array([v.tolist() for v in vecs], pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([b.column("chunk_id"), emb], names=["chunk_id", "embedding"])
+
+    return chunks.select("chunk_id", "text").mapInArrow(run, EMBEDDINGS)
+
+
+def refresh_chunk_embeddings(spark: SparkSession, chunks: DataFrame, table_path: str,
+                             encoder=hashing_encoder) -> DataFrame:
+    """Embed only chunk ids not yet in the embeddings table, append them, return the table."""
+    table = VersionedTable(spark, table_path, EMBEDDINGS)
+    todo = chunks.join(table.read().select("chunk_id"), "chunk_id", "left_anti")
+    table.append(encode_chunks(todo, encoder))
+    return table.read()
+
+
+# Hybrid retrieval: BM25 keywords plus bag-of-words cosine, filtered by metadata.
+
+def _terms(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    words = F.filter(F.split(F.lower(F.col(text_col)), "[^\\p{L}\\p{N}]+"), lambda w: F.char_length(w) > 1)
+    return (df.select(id_col, "language", F.explode(words).alias("term"))
+            .groupBy(id_col, "language", "term").agg(F.count(F.lit(1)).alias("tf")))
+
+
+def hybrid_retrieval(chunks: DataFrame, questions: DataFrame, k: int = 5, alpha: float = 0.5,
+                     k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """Top-``k`` chunks per question by ``alpha`` * BM25 + (1 - alpha) * cosine.
+
+    ``questions`` has question_id, question, language and an optional
+    category filter (NULL for none). Language is part of the join key, so
+    only chunks of the question's language become candidates. Terms whose
+    BM25 weight is zero (those in at least half of the chunks) add nothing
+    to either score and are left out of the join.
+    Columns: question_id, rank, chunk_id, doc_id, score, bm25, cosine.
+    """
+    ct = _terms(chunks, "chunk_id", "text")
+    lengths = ct.groupBy("chunk_id").agg(F.sum("tf").alias("dl"), F.sqrt(F.sum(F.col("tf") ** 2)).alias("cnorm"))
+    stats = lengths.agg(F.count(F.lit(1)).alias("n_chunks"), F.avg("dl").alias("avgdl"))
+    df = ct.groupBy("language", "term").agg(F.count(F.lit(1)).alias("df"))
+    n = stats.select("n_chunks").scalar()
+    avgdl = stats.select("avgdl").scalar()
+    idf = F.log((n - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    weights = df.withColumn("idf", idf).filter(F.col("idf") > 0)
+    ct = ct.join(weights, ["language", "term"]).join(lengths, "chunk_id")
+    qt = _terms(questions, "question_id", "question")
+    qnorm = qt.groupBy("question_id").agg(F.sqrt(F.sum(F.col("tf") ** 2)).alias("qnorm"))
+    pairs = qt.withColumnRenamed("tf", "qtf").join(ct, ["language", "term"])
+    bm25_term = F.col("idf") * F.col("tf") * (k1 + 1) / (
+        F.col("tf") + k1 * (1 - b + b * F.col("dl") / avgdl))
+    scored = pairs.groupBy("question_id", "chunk_id").agg(
+        F.sum(bm25_term).alias("bm25"), F.sum(F.col("qtf") * F.col("tf")).alias("dot"),
+        F.first("cnorm").alias("cnorm"))
+    scored = scored.join(qnorm, "question_id").withColumn("cosine", F.col("dot") / (F.col("qnorm") * F.col("cnorm")))
+    meta = chunks.select("chunk_id", "doc_id", "source_type")
+    qf = questions.select("question_id", F.col("category").alias("want_category"))
+    scored = (scored.join(meta, "chunk_id").join(qf, "question_id")
+              .filter(F.col("want_category").isNull() | (F.col("source_type") == F.col("want_category"))))
+    top_bm25 = F.max("bm25").over(Window.partitionBy("question_id"))
+    scored = scored.withColumn("score", alpha * F.col("bm25") / top_bm25 + (1 - alpha) * F.col("cosine"))
+    w = Window.partitionBy("question_id").orderBy(F.desc("score"), "chunk_id")
+    return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("question_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "doc_id",
+                    "score", "bm25", "cosine"))

@@ -1,0 +1,354 @@
+"""Named jobs over a storage root: each takes (spark, root) and returns a DataFrame.
+
+These wire the operators to the stored tables under ``root`` (one Parquet
+dataset per table). Jobs that write intermediate tables put them in a fresh
+folder under the session's ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mizan.operators import approx, catalog, chunking, documents, fetch, insights, links, quality, retrieval
+from mizan.plans import ingest as ing
+from mizan.session import work_dir
+from mizan.sources import pdf_text
+from mizan.sources.tables import Tables
+
+# The run time stamped on rows a job inserts, fixed so that reruns compare equal.
+RUN_TIME = dt.datetime(2027, 1, 4, 6, 0, 0)
+
+
+# Link discovery.
+
+def _page_links(t: Tables) -> DataFrame:
+    return links.page_links(t.listing_pages)
+
+
+def _crawl(t: Tables) -> DataFrame:
+    return links.crawl_listing_links(t.listing_pages, t.category_rules, links=_page_links(t))[0]
+
+
+def current_listing_pages(spark: SparkSession, root: str) -> DataFrame:
+    return links.current_listing_pages(Tables(spark, root).listing_pages)
+
+
+def extract_links(spark: SparkSession, root: str) -> DataFrame:
+    return links.extract_links(_page_links(Tables(spark, root)))
+
+
+def resolve_urls(spark: SparkSession, root: str) -> DataFrame:
+    return links.resolve_urls(_page_links(Tables(spark, root)))
+
+
+def assign_category(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return links.assign_category(_page_links(t), t.category_rules).select(
+        "page_id", "link_pos", "language", "category")
+
+
+def crawl_listing_links(spark: SparkSession, root: str) -> DataFrame:
+    return _crawl(Tables(spark, root))
+
+
+def storage_paths(spark: SparkSession, root: str) -> DataFrame:
+    return links.storage_paths(_crawl(Tables(spark, root)))
+
+
+def path_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return links.path_collisions(Tables(spark, root).law_documents)
+
+
+def pending_downloads(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return links.pending_downloads(links.storage_paths(_crawl(t)), t.blob_manifest)
+
+
+def url_query_variants(spark: SparkSession, root: str) -> DataFrame:
+    return links.url_query_variants(_page_links(Tables(spark, root)))
+
+
+def listing_link_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return links.listing_link_changes(_page_links(t), t.listing_pages)
+
+
+def seed_link_yield(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return links.seed_link_yield(t.crawl_seeds, t.listing_pages, _page_links(t), t.law_documents)
+
+
+def never_fetched_links(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return links.never_fetched_links(_crawl(t), t.law_documents, t.fetch_attempts)
+
+
+def approx_distinct_urls_per_seed(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_urls_per_seed(_page_links(Tables(spark, root)))
+
+
+# Downloads and the catalog.
+
+def download_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return fetch.download_outcomes(Tables(spark, root).fetch_attempts)
+
+
+def file_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    return fetch.file_fingerprints(Tables(spark, root).fetch_attempts)
+
+
+def download_documents(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fetch.download_documents(_crawl(t), t.fetch_attempts, t.blob_manifest)[0]
+
+
+def catalog_load(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    crawl = _crawl(t)
+    downloaded = fetch.download_documents(crawl, t.fetch_attempts, t.blob_manifest)[0]
+    return catalog.catalog_load(t.law_documents, downloaded, crawl, RUN_TIME)[0]
+
+
+def verify_downloads(spark: SparkSession, root: str) -> DataFrame:
+    return quality.enforce_gate(quality.table_gate(Tables(spark, root).law_documents, "law_documents"))
+
+
+def catalog_typed_read(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.catalog_typed_read(Tables(spark, root).law_documents)
+
+
+def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.catalog_summary(Tables(spark, root).law_documents)
+
+
+def catalog_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.catalog_quality_rules(Tables(spark, root).law_documents)
+
+
+def weekly_new_documents(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.weekly_new_documents(Tables(spark, root).law_documents)
+
+
+def category_rule_drift(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.category_rule_drift(t.law_documents, t.category_rules)
+
+
+def duplicate_content(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.duplicate_content(Tables(spark, root).law_documents)
+
+
+def document_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.document_identity_groups(Tables(spark, root).law_documents)
+
+
+def store_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.store_reconciliation(t.law_documents, t.blob_manifest)
+
+
+def backfill_file_metadata(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fetch.backfill_file_metadata(t.law_documents, t.blob_manifest)
+
+
+def changed_documents(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return fetch.changed_documents(t.law_documents, t.fetch_attempts)
+
+
+def host_fetch_stats(spark: SparkSession, root: str) -> DataFrame:
+    return fetch.host_fetch_stats(Tables(spark, root).fetch_attempts)
+
+
+def pdf_text_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Text layer of every stored or freshly fetched PDF body."""
+    t = Tables(spark, root)
+    bodies = fetch.final_responses(t.fetch_attempts).filter(
+        (F.col("status") == 200) & F.col("body").isNotNull()).select("pdf_url", "body")
+    return pdf_text.extract_pdf_text(bodies, key="pdf_url")
+
+
+# Document text.
+
+def _assembled(t: Tables) -> DataFrame:
+    return documents.assemble_document_text(t.law_documents, t.page_texts)
+
+
+def _cleaned(t: Tables) -> DataFrame:
+    return documents.clean_documents(_assembled(t))
+
+
+def assemble_document_text(spark: SparkSession, root: str) -> DataFrame:
+    return _assembled(Tables(spark, root))
+
+
+def extraction_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return documents.extraction_rejects(t.law_documents, _assembled(t))
+
+
+def normalize_whitespace(spark: SparkSession, root: str) -> DataFrame:
+    return documents.normalize_whitespace(_assembled(Tables(spark, root)))
+
+
+def normalize_arabic(spark: SparkSession, root: str) -> DataFrame:
+    return documents.normalize_arabic_documents(_assembled(Tables(spark, root)))
+
+
+def normalize_french(spark: SparkSession, root: str) -> DataFrame:
+    return documents.normalize_french_documents(_assembled(Tables(spark, root)))
+
+
+def clean_text(spark: SparkSession, root: str) -> DataFrame:
+    return _cleaned(Tables(spark, root))
+
+
+def document_size_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return documents.document_size_profile(t.law_documents, t.page_texts, _assembled(t))
+
+
+def orphan_page_texts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return documents.orphan_page_texts(t.law_documents, t.page_texts)
+
+
+def script_language_check(spark: SparkSession, root: str) -> DataFrame:
+    return documents.script_language_check(_cleaned(Tables(spark, root)))
+
+
+# Chunking.
+
+def _chunk_words(t: Tables) -> DataFrame:
+    return chunking.chunk_words(t.law_documents, t.page_texts)
+
+
+def chunk_words(spark: SparkSession, root: str) -> DataFrame:
+    return _chunk_words(Tables(spark, root))
+
+
+def token_windows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return chunking.token_windows(t.law_documents, t.page_texts)
+
+
+def chunk_characters(spark: SparkSession, root: str) -> DataFrame:
+    return chunking.chunk_characters(_cleaned(Tables(spark, root)))
+
+
+def chunk_subwords(spark: SparkSession, root: str) -> DataFrame:
+    return chunking.chunk_subwords(_cleaned(Tables(spark, root)))
+
+
+def chunk_stats(spark: SparkSession, root: str) -> DataFrame:
+    return chunking.chunk_stats(_chunk_words(Tables(spark, root)))
+
+
+def approx_chunk_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_chunk_length_quantiles(_chunk_words(Tables(spark, root)))
+
+
+def approx_frequent_terms(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_frequent_terms(_cleaned(Tables(spark, root)))
+
+
+def chunk_review_sample(spark: SparkSession, root: str) -> DataFrame:
+    return approx.sample_chunks(_chunk_words(Tables(spark, root)), 0.01, seed=17)
+
+
+# The text job and the whole run.
+
+def extract_clean_chunk(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    out = work_dir(spark, "text-job")
+    return ing.extract_clean_chunk(spark, t.law_documents, t.page_texts, out)[0]
+
+
+def verify_chunks(spark: SparkSession, root: str) -> DataFrame:
+    chunks = extract_clean_chunk(spark, root)
+    return quality.enforce_gate(quality.table_gate(chunks, "chunks"))
+
+
+def ingest_end_to_end(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "ingest")
+    settings = ing.IngestSettings(run_time=RUN_TIME)
+    return ing.ingest(spark, root, out, settings=settings)[0]
+
+
+def stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    a = _assembled(t)
+    return quality.stage_counts(t.law_documents, a, documents.extraction_rejects(t.law_documents, a),
+                                _chunk_words(t))
+
+
+def stage_preview(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.stage_preview(t.law_documents, _assembled(t), _chunk_words(t))
+
+
+def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    rejected = fetch.download_documents(_crawl(t), t.fetch_attempts, t.blob_manifest)[1]
+    return quality.reject_summary(rejected, documents.extraction_rejects(t.law_documents, _assembled(t)))
+
+
+# Analyses.
+
+def citation_extraction(spark: SparkSession, root: str) -> DataFrame:
+    return insights.citation_extraction(_cleaned(Tables(spark, root)))
+
+
+def top_cited_laws(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return insights.top_cited_laws(insights.citation_extraction(_cleaned(t)), t.law_documents)
+
+
+def topics_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return insights.topics_per_year(Tables(spark, root).law_documents)
+
+
+def region_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return insights.region_mentions(spark, _cleaned(Tables(spark, root)))
+
+
+def legislative_velocity(spark: SparkSession, root: str) -> DataFrame:
+    return insights.legislative_velocity(Tables(spark, root).law_documents)
+
+
+def ministry_share(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return insights.ministry_share(t.law_documents, _cleaned(t))
+
+
+def press_parliament_gap(spark: SparkSession, root: str) -> DataFrame:
+    return insights.press_parliament_gap(_cleaned(Tables(spark, root)))
+
+
+# Retrieval.
+
+def semantic_search_topk(spark: SparkSession, root: str) -> DataFrame:
+    return retrieval.semantic_search_topk(Tables(spark, root).embeddings, k=5)
+
+
+def language_identification(spark: SparkSession, root: str) -> DataFrame:
+    return retrieval.language_identification(_cleaned(Tables(spark, root)))[0]
+
+
+def chunk_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "chunk-embeddings")
+    return retrieval.refresh_chunk_embeddings(spark, _chunk_words(Tables(spark, root)), out)
+
+
+def hybrid_retrieval(spark: SparkSession, root: str) -> DataFrame:
+    """Each catalog title asked as a question against the chunks of its language."""
+    t = Tables(spark, root)
+    chunks = _chunk_words(t)
+    questions = (t.law_documents.filter(F.length(F.trim("title")) > 0)
+                 .select(F.col("id").alias("question_id"), F.col("title").alias("question"),
+                         "language", F.lit(None).cast("string").alias("category")))
+    return retrieval.hybrid_retrieval(chunks, questions, k=5)

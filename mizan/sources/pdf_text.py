@@ -1,0 +1,113 @@
+"""Text layer of PDF bytes, decoded in Arrow batches with a pluggable decoder.
+
+A decoder maps ``bytes -> list of page texts`` and raises on a file it
+cannot read. ``default_decoder`` uses PyMuPDF when it is installed and
+otherwise a small reader for uncompressed or Flate-compressed content
+streams that collects the strings shown by ``Tj``/``TJ``. Failures never
+stop the job: the document gets NULL text and the error message.
+"""
+
+from __future__ import annotations
+
+import re
+import zlib
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+_STREAM = re.compile(rb"<<(.*?)>>\s*stream\r?\n(.*?)\r?\nendstream", re.S)
+_PAGE = re.compile(rb"/Type\s*/Page(?![a-zA-Z])")
+_SHOW = re.compile(rb"\((?:\\.|[^\\)])*\)\s*Tj|\[(?:[^\]]*)\]\s*TJ|BT|ET")
+_STRING = re.compile(rb"\(((?:\\.|[^\\)])*)\)")
+_ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"(": b"(", b")": b")", b"\\": b"\\"}
+
+
+def _unescape(s: bytes) -> bytes:
+    return re.sub(rb"\\([nrtbf()\\]|[0-7]{1,3})",
+                  lambda m: _ESCAPES.get(m.group(1)) or bytes([int(m.group(1), 8) & 0xFF]), s)
+
+
+def _decode_string(raw: bytes) -> str:
+    if raw.startswith(b"\xfe\xff"):
+        return raw[2:].decode("utf-16-be", "replace")
+    try:
+        return raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return raw.decode("latin-1")
+
+
+def simple_pdf_pages(data: bytes) -> list[str]:
+    """Page texts of a simple PDF: one entry per content stream that shows text."""
+    if not data.startswith(b"%PDF-"):
+        raise ValueError("not a PDF file")
+    if b"/Encrypt" in data:
+        raise ValueError("document is encrypted")
+    pages: list[str] = []
+    for m in _STREAM.finditer(data):
+        head, body = m.group(1), m.group(2)
+        if b"/FlateDecode" in head:
+            try:
+                body = zlib.decompress(body)
+            except zlib.error:
+                continue
+        parts = []
+        for op in _SHOW.finditer(body):
+            tok = op.group(0)
+            if tok == b"ET":
+                parts.append("\n")
+            elif tok != b"BT":
+                parts.extend(_decode_string(_unescape(s)) for s in _STRING.findall(tok))
+        if parts:
+            pages.append("".join(parts))
+    if not pages:
+        n = len(_PAGE.findall(data))
+        raise ValueError(f"no text layer found ({n} page objects)")
+    return pages
+
+
+def default_decoder(data: bytes) -> list[str]:
+    try:
+        import fitz
+    except ImportError:
+        return simple_pdf_pages(data)
+    with fitz.open(stream=data, filetype="pdf") as doc:
+        return [page.get_text() for page in doc]
+
+
+PDF_TEXT = [
+    T.StructField("raw_text", T.StringType()),
+    T.StructField("num_pages", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+]
+
+
+def extract_pdf_text(bodies: DataFrame, key: str = "id", body: str = "body", decoder=default_decoder) -> DataFrame:
+    """(key, raw_text, num_pages, error): pages joined in order with no separator, ends stripped.
+
+    Blank text is NULL. A file that fails to decode keeps NULL text and its
+    error, and is never passed on as document text.
+    """
+    src = bodies.select(key, body)
+    key_field = next(f for f in src.schema.fields if f.name == key)
+    schema = T.StructType([key_field] + PDF_TEXT)
+
+    def run(batches):
+        for b in batches:
+            texts, pages, errors = [], [], []
+            for data in b.column(body).to_pylist():
+                try:
+                    got = decoder(bytes(data or b""))
+                    text = "".join(got).strip()
+                    texts.append(text or None)
+                    pages.append(len(got))
+                    errors.append(None)
+                except Exception as exc:
+                    texts.append(None)
+                    pages.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}")
+            yield pa.RecordBatch.from_arrays(
+                [b.column(key), pa.array(texts, pa.string()), pa.array(pages, pa.int32()),
+                 pa.array(errors, pa.string())], names=[f.name for f in schema.fields])
+
+    return src.mapInArrow(run, schema)
