@@ -205,3 +205,44 @@ def document_identity_groups(law_documents: DataFrame, checkpoint: bool = True,
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+
+
+# Reference SQL (DuckDB, tables as views).
+CATALOG_SUMMARY_SQL = r"""
+SELECT category, language, count(*) AS n_docs, count(file_hash) AS n_hashed,
+       coalesce(sum(TRY_CAST(file_size_kb AS DOUBLE)), 0.0) AS total_kb,
+       min(created_at) AS first_created, max(created_at) AS last_created
+FROM law_documents GROUP BY category, language
+"""
+
+WEEKLY_NEW_DOCUMENTS_SQL = r"""
+SELECT date_trunc('week', created_at) AS week_start, category, count(*) AS n_docs,
+       count(*) FILTER (WHERE language = 'ar') AS n_ar,
+       count(*) FILTER (WHERE language IN ('fr', 'FR')) AS n_fr
+FROM law_documents GROUP BY 1, 2
+"""
+
+CATEGORY_RULE_DRIFT_SQL = r"""
+SELECT d.id, d.title, d.category AS stored_category, coalesce(r.category, 'general') AS rule_category
+FROM law_documents d LEFT JOIN category_rules r ON r.title = d.title
+WHERE d.language = 'ar' AND d.category IS DISTINCT FROM coalesce(r.category, 'general')
+"""
+
+DUPLICATE_CONTENT_SQL = r"""
+SELECT file_hash, count(*) AS n_docs, list_sort(list(id)) AS ids, count(DISTINCT category) AS n_categories
+FROM law_documents WHERE file_hash IS NOT NULL GROUP BY file_hash HAVING count(*) >= 2
+"""
+
+STORE_RECONCILIATION_SQL = r"""
+WITH c AS (SELECT filepath AS path, count(*) AS n FROM law_documents GROUP BY filepath)
+SELECT coalesce(c.path, m.path) AS path, coalesce(c.n, 0) AS n_catalog_rows, m.path IS NOT NULL AS in_store,
+       CASE WHEN c.path IS NOT NULL AND m.path IS NOT NULL THEN 'ok'
+            WHEN c.path IS NOT NULL THEN 'missing_file' ELSE 'orphan_file' END AS status,
+       m.length
+FROM c FULL JOIN blob_manifest m ON m.path = c.path
+"""
+
+PATH_COLLISIONS_SQL = r"""
+SELECT filepath, count(*) AS n_docs, min(id) AS first_id, list_sort(list(pdf_url)) AS pdf_urls
+FROM law_documents GROUP BY filepath HAVING count(*) >= 2
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mizan.functions import text as tx
+from mizan.operators import documents
 from mizan.sources.tables import pages_once
 
 WINDOW_SIZE = 400
@@ -262,3 +263,30 @@ def chunk_subwords(cleaned: DataFrame, model_path: str | None = None, size: int
                 names=["id", "chunk_index", "text", "language", "category"])
 
     return to_chunk_rows(src.mapInArrow(run, out_schema))
+
+
+# Reference SQL (DuckDB, tables as views): words are the cleaned text split
+# at every space; window i holds words [320 i, 320 i + 400).
+CHUNK_WORDS_SQL = r"""
+WITH c AS (""" + documents.CLEAN_TEXT_SQL + r"""),
+t AS (SELECT id, language, category, string_split(cleaned_text, ' ') AS w
+      FROM c WHERE cleaned_text IS NOT NULL AND cleaned_text <> ''
+        AND id NOT IN (SELECT doc_id FROM page_texts WHERE error IS NOT NULL)),
+k AS (SELECT id, language, category, w, unnest(range(0, len(w), 320)) AS p FROM t)
+SELECT sha256(id::VARCHAR || '_' || (p // 320)::VARCHAR) AS chunk_id, id::VARCHAR AS doc_id,
+       (p // 320)::INTEGER AS chunk_index, array_to_string(w[p + 1:p + 400], ' ') AS text,
+       language, category AS source_type
+FROM k
+"""
+
+TOKEN_WINDOWS_SQL = r"""
+WITH c AS (""" + documents.CLEAN_TEXT_SQL + r"""),
+t AS (SELECT id, len(string_split(cleaned_text, ' ')) AS n
+      FROM c WHERE cleaned_text IS NOT NULL AND cleaned_text <> ''
+        AND id NOT IN (SELECT doc_id FROM page_texts WHERE error IS NOT NULL)),
+k AS (SELECT id, n, unnest(range(0, n, 320)) AS p FROM t)
+SELECT id, (p // 320)::INTEGER AS window_index, p::INTEGER AS start_token,
+       least(p + 400, n)::INTEGER AS end_token, n::INTEGER AS n_tokens,
+       p > 0 AND least(p + 400, n) = least(p - 320 + 400, n) AS redundant
+FROM k
+"""

@@ -153,3 +153,44 @@ def script_language_check(cleaned: DataFrame) -> DataFrame:
             .select("id", "language", "script",
                     (F.col("script").isNotNull()
                      & ~F.col("script").eqNullSafe(F.col("language"))).alias("mismatch")))
+
+
+# Reference SQL (DuckDB, tables as views) for the document text queries.
+# Whitespace is the Python set: the separator category Z plus U+0009-U+000D,
+# U+001C-U+001F and U+0085.
+ASSEMBLE_DOCUMENT_TEXT_SQL = r"""
+WITH p AS (SELECT DISTINCT doc_id, page_no, text, error FROM page_texts),
+d AS (
+  SELECT c.id, c.language, c.category,
+         string_agg(coalesce(p.text, ''), '' ORDER BY p.page_no) AS joined,
+         count(*)::INTEGER AS num_pages,
+         arg_min(p.error, p.page_no) FILTER (WHERE p.error IS NOT NULL) AS error
+  FROM law_documents c JOIN p ON p.doc_id = c.id
+  GROUP BY c.id, c.language, c.category)
+SELECT id, language, category,
+       CASE WHEN error IS NULL THEN nullif(regexp_replace(joined,
+            '^[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+|[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+$', '', 'g'), '')
+       END AS raw_text,
+       num_pages, error
+FROM d
+"""
+
+CLEAN_TEXT_SQL = r"""
+WITH a AS (""" + ASSEMBLE_DOCUMENT_TEXT_SQL + r"""),
+w AS (SELECT id, language, category,
+             trim(regexp_replace(raw_text, '[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+', ' ', 'g')) AS t
+      FROM a WHERE raw_text IS NOT NULL)
+SELECT id, language, category,
+       CASE WHEN language = 'ar'
+              THEN translate(regexp_replace(t, '[\x{0610}-\x{061A}\x{064B}-\x{065F}\x{0640}]', '', 'g'), 'أإآ', 'ااا')
+            WHEN language = 'fr' THEN translate(t, '«»', '''''')
+            ELSE t END AS cleaned_text
+FROM w
+"""
+
+ORPHAN_PAGE_TEXTS_SQL = r"""
+WITH p AS (SELECT DISTINCT doc_id, page_no, text, extracted_at FROM page_texts)
+SELECT doc_id, count(*) AS n_pages, coalesce(sum(length(text)), 0)::BIGINT AS n_chars,
+       max(extracted_at) AS last_extracted_at
+FROM p WHERE doc_id NOT IN (SELECT id FROM law_documents) GROUP BY doc_id
+"""

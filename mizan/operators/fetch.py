@@ -140,3 +140,31 @@ def backfill_file_metadata(catalog: DataFrame, blob_manifest: DataFrame) -> Data
                     tx.size_kb("length").alias("file_size_kb"),
                     F.col("modified_at").alias("downloaded_at"),
                     F.coalesce("found", F.lit(False)).alias("filled"))
+
+
+# Reference SQL (DuckDB, tables as views).
+DOWNLOAD_OUTCOMES_SQL = r"""
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts),
+g AS (SELECT run_id, pdf_url, count(DISTINCT attempt)::INTEGER AS attempts,
+             arg_max([status], attempt)[1] AS final_status, arg_max(requested_at, attempt) AS last_requested_at
+      FROM a GROUP BY run_id, pdf_url)
+SELECT run_id, pdf_url, attempts, final_status, coalesce(final_status = 200, false) AS succeeded,
+       (final_status IS NULL OR final_status IN (403, 429, 500, 502, 503, 504)) AS retryable,
+       (final_status IS NULL OR final_status IN (403, 429, 500, 502, 503, 504)) AND attempts >= 4 AS gave_up,
+       last_requested_at
+FROM g
+"""
+
+FILE_FINGERPRINTS_SQL = r"""
+SELECT DISTINCT attempt_id, pdf_url, sha256(body) AS file_hash, octet_length(body)::BIGINT AS size_bytes,
+       round_even(octet_length(body) / 1024.0, 2)::DOUBLE AS file_size_kb,
+       starts_with(hex(body), hex('%PDF-'::BLOB)) AS is_pdf
+FROM fetch_attempts WHERE status = 200 AND body IS NOT NULL
+"""
+
+BACKFILL_FILE_METADATA_SQL = r"""
+SELECT d.id, d.filepath, m.sha256 AS file_hash, round_even(m.length / 1024.0, 2)::DOUBLE AS file_size_kb,
+       m.modified_at AS downloaded_at, m.path IS NOT NULL AS filled
+FROM law_documents d LEFT JOIN blob_manifest m ON m.path = d.filepath
+WHERE d.file_hash IS NULL
+"""
