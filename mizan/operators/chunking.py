@@ -131,8 +131,7 @@ def word_windows(page_texts: DataFrame, size: int = WINDOW_SIZE, overlap: int =
 
 def chunkable_documents(catalog: DataFrame, page_texts: DataFrame) -> DataFrame:
     """Catalog documents whose pages decoded without error: id, language, category."""
-    failed = (pages_once(page_texts).filter(F.col("error").isNotNull())
-              .select(F.col("doc_id").alias("id")).distinct())
+    failed = page_texts.filter(F.col("error").isNotNull()).select(F.col("doc_id").alias("id")).distinct()
     return catalog.select("id", "language", "category").join(failed, "id", "left_anti")
 
 

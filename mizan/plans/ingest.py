@@ -14,11 +14,12 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mizan import schemas
 from pyspark.sql import types as T
+
+from mizan import schemas
 from mizan.functions import text as tx
 from mizan.operators import catalog as cat
 from mizan.operators import chunking, documents, fetch, links, quality
@@ -50,7 +51,6 @@ class IngestReport:
     gates: list = field(default_factory=list)
 
 
-REJECTS = (T.StructType().add("pdf_url", "string").add("filepath", "string").add("reason", "string"))
 EXTRACT_REJECTS = (T.StructType().add("id", "long").add("reason", "string").add("error", "string"))
 
 
@@ -92,14 +92,19 @@ def catalog_step(spark: SparkSession, t: Tables, downloaded: DataFrame, link_tab
 
 def text_step(spark: SparkSession, catalog_df: DataFrame, page_texts: DataFrame, s: IngestSettings,
               out: str, report: IngestReport) -> DataFrame:
-    """Extract, clean and chunk every catalog document; load new chunks; quarantine failures."""
+    """Extract, clean and chunk every catalog document; load new chunks; quarantine failures.
+
+    Counts come from observations on the writes: documents found equal
+    documents with text plus rejected ones.
+    """
     assembled = documents.assemble_document_text(catalog_df, page_texts)
     rejects = documents.extraction_rejects(catalog_df, assembled)
-    VersionedTable(spark, f"{out}/extract_rejects", EXTRACT_REJECTS).replace(rejects)
-    counts = assembled.agg(F.count(F.lit(1)), F.count("raw_text")).first()
+    seen = Observation("extraction_rejects")
+    VersionedTable(spark, f"{out}/extract_rejects", EXTRACT_REJECTS).replace(
+        rejects.observe(seen, F.count(F.lit(1)).alias("n")))
     report.documents_found = catalog_df.count()
-    report.documents_with_text = int(counts[1])
-    report.extraction_rejects = VersionedTable(spark, f"{out}/extract_rejects", EXTRACT_REJECTS).read().count()
+    report.extraction_rejects = int(seen.get["n"])
+    report.documents_with_text = report.documents_found - report.extraction_rejects
     chunks = chunking.chunk_words(catalog_df, page_texts, s.window_size, s.window_overlap)
     table = ChunkTable(spark, f"{out}/chunks")
     result = table.append_new(chunks, s.window_size, s.window_overlap)
