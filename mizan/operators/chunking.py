@@ -1,12 +1,16 @@
 """Overlapping token windows and retrieval chunks.
 
-Word chunking never builds a document's whole text. Words are located from
-the page rows: each page is split at whitespace runs into fragments, and a
-two-level scan (within blocks of page numbers, then over the small table of
-block totals) gives every fragment its word number in the document. Windows
-are then assembled per (document, window) from page-sized slices, gluing a
-word cut by a page break back together, so no task ever holds more than one
-window of one document, however large or skewed the documents are.
+Word chunking never builds a document's whole text. The page texts are
+shuffled once, by (document, block of page numbers). From that one
+exchange, small per-page rows (how many pieces a page splits into at
+whitespace, and whether it starts and ends inside a word) give, through a
+scan over the small table of block totals, the number of words before each
+block; each block's offset is then joined to its pages where they already
+are, and one sort inside each block drops replayed pages and numbers every
+word. Pages are cut into per-window slices and each window is assembled per
+(document, window), gluing words cut by a page break back together. No task
+ever holds more than one block or one window of one document, however large
+or skewed the documents are.
 
 Window law: with ``T`` tokens, size ``S`` and overlap ``O`` (stride
 ``S - O``) there are ``ceil(T / stride)`` windows and window ``i`` covers
@@ -21,7 +25,6 @@ from pyspark.sql import functions as F
 
 from mizan.functions import text as tx
 from mizan.operators import documents
-from mizan.sources.tables import pages_once
 
 WINDOW_SIZE = 400
 WINDOW_OVERLAP = 80
@@ -34,38 +37,60 @@ def _check_settings(size: int, overlap: int) -> int:
     return size - overlap
 
 
-def _page_fragments(page_texts: DataFrame, block_bits: int) -> DataFrame:
-    """Per page: non-empty whitespace-split fragments and how the page starts and ends.
+def _pieces(text: F.Column) -> F.Column:
+    """Non-empty pieces of a page text split at whitespace runs."""
+    return F.filter(F.split(F.coalesce(text, F.lit("")), tx.WS_RUN, -1), lambda x: x != F.lit(""))
 
-    Pages are hash-partitioned once by (doc_id, block); the replay dedup and
-    both in-block scans reuse that partitioning.
+
+def _starts_in_word(text: F.Column) -> F.Column:
+    return F.coalesce(text, F.lit("")).rlike("^" + tx.NON_WS_CLASS)
+
+
+def _ends_in_word(text: F.Column) -> F.Column:
+    return F.coalesce(text, F.lit("")).rlike(tx.NON_WS_CLASS + "\\z")
+
+
+def pages_by_block(page_texts: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Page texts hash-partitioned by (doc_id, blk), the one shuffle of the text.
+
+    Both the small per-page statistics and the word positions are computed
+    from this exchange, which Spark plans once and reuses.
+    Columns: doc_id, page_no, text, blk.
     """
     blk = F.shiftright("page_no", block_bits)
-    p = (page_texts.select("doc_id", "page_no", "text")
-         .withColumn("blk", blk)
-         .repartition("doc_id", "blk")
-         .dropDuplicates(["doc_id", "blk", "page_no"]))
-    t = F.coalesce(F.col("text"), F.lit(""))
-    frags = F.filter(F.split(t, tx.WS_RUN, -1), lambda x: x != F.lit(""))
-    return p.select("doc_id", "blk", "page_no", frags.alias("frags"),
-                    t.rlike("^" + tx.NON_WS_CLASS).alias("s"),
-                    t.rlike(tx.NON_WS_CLASS + "\\z").alias("e")).withColumn("n", F.size("frags"))
-
-
-def word_positions(page_texts: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """Per page with text: its fragments, the word number of the first one and the word count.
-
-    A page's first fragment continues the previous word (``cont`` = 1) when
-    the page starts with a non-space and the last page with text before it
-    ends with one. Columns: doc_id, page_no, frags, n, cont, first_tok, n_tokens.
+    # Rows without a block cannot be placed; the predicate is spelled out so
+    # that both readers of the exchange plan the same scan.
+    return (page_texts.filter(F.col("doc_id").isNotNull() & F.col("page_no").isNotNull() & blk.isNotNull())
+            .select("doc_id", "page_no", "text", blk.alias("blk"))
+            .repartition("doc_id", "blk"))
+
+
+def page_word_stats(pages: DataFrame) -> DataFrame:
+    """Per page of ``pages_by_block``: word pieces and how the page starts and ends.
+
+    Replayed pages give identical rows and are kept once, without leaving
+    the (doc_id, blk) partitioning. Columns: doc_id, page_no, blk, n, s, e.
     """
-    p = _page_fragments(page_texts, block_bits)
-    nonempty = F.col("n") > 0
-    in_blk = Window.partitionBy("doc_id", "blk").orderBy("page_no")
-    before = in_blk.rowsBetween(Window.unboundedPreceding, -1)
-    p = p.withColumn("prev_e", F.last(F.when(nonempty, F.col("e")), ignorenulls=True).over(before))
-    p = p.withColumn("cont_in", nonempty & F.col("s") & F.coalesce(F.col("prev_e"), F.lit(False)))
+    t = F.col("text")
+    return (pages.select("doc_id", "page_no", "blk", F.size(_pieces(t)).cast("long").alias("n"),
+                         _starts_in_word(t).alias("s"), _ends_in_word(t).alias("e"))
+            .dropDuplicates(["doc_id", "blk", "page_no"]))
+
+
+def block_offsets(pages: DataFrame) -> DataFrame:
+    """Per (document, block of pages): words before the block and the document's word count.
 
+    ``pages`` is ``pages_by_block``. ``prev_last_e`` tells whether the last
+    page with text before the block ends inside a word, so that the block's
+    first piece continues it. Only the small per-block rows are shuffled for
+    the scan over blocks. Columns: doc_id, blk, prev_last_e, words_before_blk,
+    n_tokens.
+    """
+    p = page_word_stats(pages)
+    nonempty = F.col("n") > 0
+    before = Window.partitionBy("doc_id", "blk").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    prev_e = F.last(F.when(nonempty, F.col("e")), ignorenulls=True).over(before)
+    p = p.withColumn("cont_in", nonempty & F.col("s") & F.coalesce(prev_e, F.lit(False)))
     text_order = F.when(nonempty, F.col("page_no"))
     blocks = p.groupBy("doc_id", "blk").agg(
         F.sum("n").alias("n_frag"),
@@ -78,40 +103,65 @@ def word_positions(page_texts: DataFrame, block_bits: int = BLOCK_BITS) -> DataF
     blocks = blocks.withColumn("prev_last_e", F.last("last_e", ignorenulls=True).over(blocks_before))
     cross = F.coalesce(F.col("first_s") & F.col("prev_last_e"), F.lit(False))
     blocks = blocks.withColumn("blk_words", F.col("n_frag") - F.col("joins_in") - cross.cast("long"))
-    blocks = blocks.select(
+    return blocks.select(
         "doc_id", "blk", "prev_last_e",
         F.coalesce(F.sum("blk_words").over(blocks_before), F.lit(0)).alias("words_before_blk"),
         F.sum("blk_words").over(Window.partitionBy("doc_id")).alias("n_tokens"),
     )
 
-    p = p.join(blocks, ["doc_id", "blk"])
-    cont = nonempty & F.col("s") & F.coalesce(F.col("prev_e"), F.col("prev_last_e"), F.lit(False))
-    p = p.withColumn("cont", cont.cast("long"))
+
+def word_positions(pages: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per page with text: its pieces, the word number of the first one and the word count.
+
+    ``pages`` is ``pages_by_block`` and ``blocks`` is ``block_offsets``
+    (possibly restricted, with extra columns that are carried along); the
+    join moves only the block rows. A page's first piece continues the
+    previous word (``cont`` = 1) when the page starts with a non-space and
+    the last page with text before it ends with one.
+    Columns: those of ``blocks`` plus page_no, frags, n, cont, first_tok.
+    """
+    t = pages.join(blocks.hint("shuffle_hash"), ["doc_id", "blk"])
+    in_blk = Window.partitionBy("doc_id", "blk").orderBy("page_no")
+    before = in_blk.rowsBetween(Window.unboundedPreceding, -1)
+    t = (t.withColumn("replay", F.coalesce(F.lag("page_no").over(in_blk) == F.col("page_no"), F.lit(False)))
+         .filter(~F.col("replay")))
+    t = t.withColumn("frags", _pieces(F.col("text"))).withColumn("n", F.size("frags").cast("long"))
+    nonempty = F.col("n") > 0
+    prev_e = F.last(F.when(nonempty, _ends_in_word(F.col("text"))), ignorenulls=True).over(before)
+    cont = nonempty & _starts_in_word(F.col("text")) & F.coalesce(prev_e, F.col("prev_last_e"), F.lit(False))
+    t = t.withColumn("cont", cont.cast("long"))
     starts_before = F.coalesce(F.sum(F.col("n") - F.col("cont")).over(before), F.lit(0))
-    return (p.withColumn("first_tok", F.col("words_before_blk") + starts_before - F.col("cont"))
+    return (t.withColumn("first_tok", F.col("words_before_blk") + starts_before - F.col("cont"))
             .filter(nonempty)
-            .select("doc_id", "page_no", "frags", "n", "cont", "first_tok", "n_tokens"))
+            .drop("text", "blk", "replay", "prev_last_e", "words_before_blk"))
 
 
 def word_windows(page_texts: DataFrame, size: int = WINDOW_SIZE, overlap: int = WINDOW_OVERLAP,
-                 block_bits: int = BLOCK_BITS) -> DataFrame:
-    """Window texts before language cleaning: (doc_id, window_index, n_tokens, text).
+                 block_bits: int = BLOCK_BITS, docs: DataFrame | None = None) -> DataFrame:
+    """Window texts before language cleaning: (doc_id, window_index, n_tokens, text, ...).
 
-    Each page contributes one slice of its fragments to every window it
+    Each page contributes one slice of its pieces to every window it
     overlaps. A slice carries its own leading space unless it opens the
     window or starts with the tail of a word cut by a page break, so joining
     the slices of a window in (token, page) order with no separator glues
-    such words back. Every document of ``page_texts`` with at least one word
-    is windowed; callers restrict to the documents they keep.
+    such words back. Every document with at least one word is windowed; with
+    ``docs`` (keyed by ``id``), only its documents are, and its other columns
+    are carried to the windows through the small block table.
     """
     stride = _check_settings(size, overlap)
-    w = word_positions(page_texts, block_bits)
+    pages = pages_by_block(page_texts, block_bits)
+    blocks = block_offsets(pages)
+    extra = []
+    if docs is not None:
+        extra = [c for c in docs.columns if c != "id"]
+        blocks = blocks.join(docs.withColumnRenamed("id", "doc_id"), "doc_id")
+    w = word_positions(pages, blocks)
     a = F.col("first_tok")
     z = F.col("first_tok") + F.col("n") - 1
     n_windows = F.ceil(F.col("n_tokens") / F.lit(stride)).cast("long")
     i_lo = F.greatest(F.lit(0).cast("long"), F.floor((a - F.lit(size)) / F.lit(stride)).cast("long") + 1)
     i_hi = F.least(F.floor(z / F.lit(stride)).cast("long"), n_windows - 1)
-    parts = w.select("doc_id", "page_no", "frags", "cont", "n_tokens", a.alias("a"), z.alias("z"),
+    parts = w.select("doc_id", "page_no", "frags", "cont", "n_tokens", *extra, a.alias("a"), z.alias("z"),
                      F.explode(F.sequence(i_lo, i_hi)).alias("i"))
     win_start = F.col("i") * stride
     s = F.greatest(F.col("a"), win_start)
@@ -119,14 +169,14 @@ def word_windows(page_texts: DataFrame, size: int = WINDOW_SIZE, overlap: int =
     glued_tail = (s == F.col("a")) & (F.col("cont") == 1)
     lead = F.when((s == win_start) | glued_tail, F.lit("")).otherwise(F.lit(" "))
     body = F.array_join(F.slice("frags", (s - F.col("a") + 1).cast("int"), (e - s + 1).cast("int")), " ")
-    parts = parts.select("doc_id", "i", "n_tokens", s.alias("s"), "page_no",
+    parts = parts.select("doc_id", "i", "n_tokens", *extra, s.alias("s"), "page_no",
                          F.concat(lead, body).alias("part"))
     return (parts.groupBy("doc_id", "i").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("s", "page_no", "part"))),
                                  lambda x: x["part"]), "").alias("text"),
-        F.max("n_tokens").alias("n_tokens"))
+        F.max("n_tokens").alias("n_tokens"), *[F.max(c).alias(c) for c in extra])
         .select("doc_id", F.col("i").cast("int").alias("window_index"),
-                F.col("n_tokens").cast("int").alias("n_tokens"), "text"))
+                F.col("n_tokens").cast("int").alias("n_tokens"), "text", *extra))
 
 
 def chunkable_documents(catalog: DataFrame, page_texts: DataFrame) -> DataFrame:
@@ -138,10 +188,9 @@ def chunkable_documents(catalog: DataFrame, page_texts: DataFrame) -> DataFrame:
 def _clean_windows(catalog: DataFrame, page_texts: DataFrame, size: int, overlap: int,
                    block_bits: int) -> DataFrame:
     docs = chunkable_documents(catalog, page_texts)
-    win = word_windows(page_texts, size, overlap, block_bits)
-    out = (win.join(docs, win["doc_id"] == docs["id"])
-           .select("id", "window_index", "n_tokens", "language", "category",
-                   tx.language_normalize("text", "language").alias("text")))
+    win = word_windows(page_texts, size, overlap, block_bits, docs=docs)
+    out = win.select(F.col("doc_id").alias("id"), "window_index", "n_tokens", "language", "category",
+                     tx.language_normalize("text", "language").alias("text"))
     # A single word that cleans to nothing means the cleaned text is ''.
     return out.filter(~((F.col("n_tokens") == 1) & (F.col("text") == "")))
 

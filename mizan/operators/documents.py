@@ -22,15 +22,22 @@ def _ordered_join(items: F.Column, sep: str = "") -> F.Column:
 
 
 def page_blocks(page_texts: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """Per (doc_id, block): page text joined in page order, page count, first error."""
-    p = (pages_once(page_texts)
-         .select("doc_id", "page_no", "text", "error")
+    """Per (doc_id, block): page text joined in page order, page count, first error.
+
+    Replayed pages are exact copies, so collecting a set of (page_no, text,
+    error) drops them without a shuffle of its own.
+    """
+    p = (page_texts.select("doc_id", "page_no", F.coalesce("text", F.lit("")).alias("text"), "error")
          .withColumn("blk", F.shiftright("page_no", block_bits)))
-    return p.groupBy("doc_id", "blk").agg(
-        _ordered_join(F.collect_list(F.struct("page_no", F.coalesce("text", F.lit("")).alias("text"))))
-        .alias("text"),
-        F.count(F.lit(1)).alias("n_pages"),
-        F.min(F.when(F.col("error").isNotNull(), F.struct("page_no", "error"))).alias("first_error"),
+    g = p.groupBy("doc_id", "blk").agg(F.collect_set(F.struct("page_no", "text", "error")).alias("pages"))
+    pages = F.array_sort(F.col("pages"))
+    errors = F.filter(pages, lambda x: x["error"].isNotNull())
+    return g.select(
+        "doc_id", "blk",
+        F.array_join(F.transform(pages, lambda x: x["text"]), "").alias("text"),
+        F.size("pages").alias("n_pages"),
+        F.when(F.size(errors) > 0, F.struct(errors[0]["page_no"].alias("page_no"),
+                                            errors[0]["error"].alias("error"))).alias("first_error"),
     )
 
 
