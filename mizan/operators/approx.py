@@ -55,7 +55,8 @@ def approx_frequent_terms(cleaned: DataFrame, support: float = 0.01) -> DataFram
              .filter(F.col("term") != ""))
     counts = terms.groupBy("language", "term").agg(F.count(F.lit(1)).alias("est_count"))
     totals = counts.groupBy("language").agg(F.sum("est_count").alias("n_terms"))
-    return (counts.join(F.broadcast(totals), "language")
+    # One row per language; adaptive execution broadcasts it from its measured size.
+    return (counts.join(totals, "language")
             .filter(F.col("est_count") >= F.col("n_terms") * support)
             .select("language", "term", "est_count"))
 

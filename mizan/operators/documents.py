@@ -80,6 +80,36 @@ def extraction_rejects(catalog: DataFrame, assembled: DataFrame) -> DataFrame:
     return j.filter(F.col("raw_text").isNull()).select("id", reason.alias("reason"), "error")
 
 
+def page_outcomes(page_texts: DataFrame) -> DataFrame:
+    """Per document with page rows: whether any page holds a non-space, and its first decode error.
+
+    One aggregation of two small per-page values, combined map-side, so no
+    document's text is ever concatenated to tell blank and failed documents
+    apart. ``error`` is that of the lowest failed page.
+    Columns: id, has_text, error.
+    """
+    has_word = F.coalesce(F.col("text"), F.lit("")).rlike(tx.NON_WS_CLASS)
+    return (page_texts.groupBy(F.col("doc_id").alias("id")).agg(
+                F.max(has_word).alias("has_text"),
+                F.min(F.when(F.col("error").isNotNull(), F.struct("page_no", "error"))).alias("first_error"))
+            .select("id", "has_text", F.col("first_error.error").alias("error")))
+
+
+def text_rejects(catalog: DataFrame, page_texts: DataFrame) -> DataFrame:
+    """Catalog documents that yield no text, from page flags alone.
+
+    The same rows as ``extraction_rejects`` over the assembled text:
+    'no_pages', 'extract_error' (error kept) or 'blank'. Columns: id, reason, error.
+    """
+    o = page_outcomes(page_texts).withColumn("has_pages", F.lit(True))
+    j = catalog.select("id").join(o, "id", "left")
+    reason = (F.when(F.col("has_pages").isNull(), F.lit("no_pages"))
+              .when(F.col("error").isNotNull(), F.lit("extract_error"))
+              .otherwise(F.lit("blank")))
+    keep = F.col("has_pages").isNull() | F.col("error").isNotNull() | ~F.col("has_text")
+    return j.filter(keep).select("id", reason.alias("reason"), "error")
+
+
 def normalize_whitespace(assembled: DataFrame) -> DataFrame:
     """Documents with text: every whitespace run becomes one space, ends stripped."""
     return (assembled.filter(F.col("raw_text").isNotNull())

@@ -81,7 +81,7 @@ def region_mentions(spark: SparkSession, cleaned: DataFrame,
     dictionary = spark.createDataFrame(terms or REGION_TERMS, "region string, term string")
     words = (cleaned.filter(F.col("cleaned_text").isNotNull())
              .select("id", "language", F.explode(F.split(F.lower("cleaned_text"), " ")).alias("term")))
-    hits = words.join(F.broadcast(dictionary.select(F.lower("term").alias("term"), "region")), "term")
+    hits = words.join(_lookup(dictionary.select(F.lower("term").alias("term"), "region")), "term")
     per = hits.groupBy("region", "language").agg(F.count(F.lit(1)).alias("n_mentions"),
                                                  F.countDistinct("id").alias("n_docs"))
     regions = dictionary.select("region").distinct()
@@ -145,7 +145,8 @@ def press_parliament_gap(cleaned: DataFrame, press_prefix: str = "presse",
     words = (c.select("id", "language", "side", F.explode(F.array_distinct(
         F.filter(F.split(F.lower("cleaned_text"), " "), lambda w: F.char_length(w) >= 4))).alias("term")))
     df = words.groupBy("language", "side", "term").agg(F.count(F.lit(1)).alias("n_docs"))
-    df = df.join(F.broadcast(sizes), ["language", "side"]).withColumn("doc_share", F.col("n_docs") / F.col("n_side"))
+    # One row per (language, side); adaptive execution broadcasts it from its measured size.
+    df = df.join(sizes, ["language", "side"]).withColumn("doc_share", F.col("n_docs") / F.col("n_side"))
     piv = df.groupBy("language", "term").agg(
         F.sum(F.when(F.col("side") == "press", F.col("doc_share")).otherwise(0.0)).alias("press_share"),
         F.sum(F.when(F.col("side") == "adopted", F.col("doc_share")).otherwise(0.0)).alias("adopted_share"),

@@ -28,11 +28,14 @@ def enforce_gate(gate: DataFrame) -> DataFrame:
     return gate.sparkSession.createDataFrame([row], gate.schema)
 
 
-def stage_counts(catalog: DataFrame, assembled: DataFrame, rejects: DataFrame,
-                 chunks: DataFrame) -> DataFrame:
-    """Rows at each stage of the text job: found, with_text, rejected, chunks."""
+def stage_counts(catalog: DataFrame, rejects: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Rows at each stage of the text job: found, with_text, rejected, chunks.
+
+    Documents with text are the catalog rows that are not rejected.
+    """
     found = catalog.agg(F.count(F.lit(1)).alias("n")).select(F.lit("found").alias("stage"), "n")
-    with_text = assembled.agg(F.count("raw_text").alias("n")).select(F.lit("with_text").alias("stage"), "n")
+    with_text = (catalog.select("id").join(rejects.select("id"), "id", "left_anti")
+                 .agg(F.count(F.lit(1)).alias("n")).select(F.lit("with_text").alias("stage"), "n"))
     rejected = rejects.agg(F.count(F.lit(1)).alias("n")).select(F.lit("rejected").alias("stage"), "n")
     n_chunks = chunks.agg(F.count(F.lit(1)).alias("n")).select(F.lit("chunks").alias("stage"), "n")
     return (found.unionByName(with_text).unionByName(rejected).unionByName(n_chunks)

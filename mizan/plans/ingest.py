@@ -97,8 +97,7 @@ def text_step(spark: SparkSession, catalog_df: DataFrame, page_texts: DataFrame,
     Counts come from observations on the writes: documents found equal
     documents with text plus rejected ones.
     """
-    assembled = documents.assemble_document_text(catalog_df, page_texts)
-    rejects = documents.extraction_rejects(catalog_df, assembled)
+    rejects = documents.text_rejects(catalog_df, page_texts)
     seen = Observation("extraction_rejects")
     VersionedTable(spark, f"{out}/extract_rejects", EXTRACT_REJECTS).replace(
         rejects.observe(seen, F.count(F.lit(1)).alias("n")))

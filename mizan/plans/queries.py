@@ -188,7 +188,7 @@ def assemble_document_text(spark: SparkSession, root: str) -> DataFrame:
 
 def extraction_rejects(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return documents.extraction_rejects(t.law_documents, _assembled(t))
+    return documents.text_rejects(t.law_documents, t.page_texts)
 
 
 def normalize_whitespace(spark: SparkSession, root: str) -> DataFrame:
@@ -281,8 +281,7 @@ def ingest_end_to_end(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    a = _assembled(t)
-    return quality.stage_counts(t.law_documents, a, documents.extraction_rejects(t.law_documents, a),
+    return quality.stage_counts(t.law_documents, documents.text_rejects(t.law_documents, t.page_texts),
                                 _chunk_words(t))
 
 
@@ -294,7 +293,7 @@ def stage_preview(spark: SparkSession, root: str) -> DataFrame:
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     rejected = fetch.download_documents(_crawl(t), t.fetch_attempts, t.blob_manifest)[1]
-    return quality.reject_summary(rejected, documents.extraction_rejects(t.law_documents, _assembled(t)))
+    return quality.reject_summary(rejected, documents.text_rejects(t.law_documents, t.page_texts))
 
 
 # Analyses.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 
 import pytest
@@ -152,6 +153,20 @@ def test_assemble_and_rejects(made_up):
     assert rej2[99] == "no_pages"
 
 
+def test_page_flag_rejects_equal_assembled_rejects(spark, made_up):
+    pages, cat, _ = made_up
+    extra = cat.unionByName(cat.sparkSession.createDataFrame([(99, "fr", "c")], cat.schema))
+    tables = [(extra, pages)]
+    for name in ("sf0.01", "odd"):
+        t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], name))
+        tables.append((t.law_documents, t.page_texts))
+    for catalog, page_texts in tables:
+        want = documents.extraction_rejects(catalog, documents.assemble_document_text(catalog, page_texts))
+        got = documents.text_rejects(catalog, page_texts)
+        assert sorted(got.collect()) == sorted(want.collect())
+        assert got.count() > 0
+
+
 def test_skewed_document_spreads_over_blocks(spark):
     # One made-up document with many pages next to small ones; small blocks force
     # the two-level scan across many blocks.
