@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,7 +122,11 @@ class ChunkTable(VersionedTable):
             (self.spark.createDataFrame([(wanted["size"], wanted["overlap"])], "size int, overlap int")
              .coalesce(1).write.mode("overwrite").json(self._settings_path))
         stored = self.read().select("chunk_id")
-        fresh = chunks.dropDuplicates(["chunk_id"]).join(stored, "chunk_id", "left_anti")
+        # One row per new chunk_id: the anti-join already clusters and sorts the
+        # chunks by id, so numbering within an id needs no second sort of the text.
+        fresh = chunks.join(stored, "chunk_id", "left_anti")
+        first = F.row_number().over(Window.partitionBy("chunk_id").orderBy("chunk_id"))
+        fresh = fresh.withColumn("_n", first).filter(F.col("_n") == 1).drop("_n")
         obs = Observation("chunks_added")
         self.append(fresh.observe(obs, F.count(F.lit(1)).alias("n")))
         return AppendResult(True, int(obs.get["n"]))
