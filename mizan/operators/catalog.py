@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from mizan.functions import text as tx
 from mizan.operators.links import _lookup
+from mizan.session import work_dir
 
 ID_BUCKETS = 256
 
@@ -175,33 +176,53 @@ def catalog_quality_rules(law_documents: DataFrame, root: str = tx.DEFAULT_STORA
             .select("rule", "n_checked", "n_failed", (F.col("n_failed") == 0).alias("passed")))
 
 
-def document_identity_groups(law_documents: DataFrame, checkpoint: bool = True,
-                             max_rounds: int = 64) -> DataFrame:
+def document_identity_groups(law_documents: DataFrame, work: str | None = None) -> DataFrame:
     """Connected components of catalog rows linked by equal hash or shared path.
 
-    Label propagation on a bipartite graph of rows and keys: each round
-    gives every key the smallest label among its rows and every row the
-    smallest label among its keys, until no label changes. Each round is a
-    pair of grouped aggregates; lineage is cut with ``checkpoint`` every
-    round so long chains stay cheap to plan and to recover.
+    Every row carries a label, the id of a row in its component, starting
+    with its own. Each round:
+
+    - every key (hash or path) takes the smallest label among its rows, and
+      every row the smallest label among its keys (propagation);
+    - every label's own row takes the smallest of those new labels among the
+      rows that point to it, so whole trees merge at once (hooking);
+    - every row takes its label's label (pointer jumping).
+
+    Labels only decrease and stay inside their component, so the rounds
+    repeat, without a cap, until no label changes; hooking and jumping make
+    a chain of n rows settle in about log n rounds. Each round is a few
+    grouped aggregates, which combine on the map side, and joins on unique
+    row ids. Its labels are written under ``work`` (by default a fresh
+    folder under the cluster's checkpoint folder) and read back, which cuts
+    lineage and keeps size estimates from compounding across rounds.
     Columns: id, group_id (smallest id in the component), group_size.
     """
+    spark = law_documents.sparkSession
+    work = work or work_dir(spark, "identity-groups")
     edges = (law_documents.select("id", F.concat(F.lit("h:"), "file_hash").alias("k"))
              .filter(F.col("k").isNotNull())
              .unionByName(law_documents.select("id", F.concat(F.lit("p:"), "filepath").alias("k"))
                           .filter(F.col("k").isNotNull())))
     labels = law_documents.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
+    n_round = 0
+    while True:
         key_label = edges.join(labels, "id").groupBy("k").agg(F.min("label").alias("kl"))
-        new = (edges.join(key_label, "k").groupBy("id").agg(F.min("kl").alias("nl"))
-               .join(labels, "id", "right")
-               .select("id", F.least(F.coalesce("nl", "label"), F.col("label")).alias("label")))
-        if checkpoint:
-            new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        cand = (edges.join(key_label, "k").groupBy("id").agg(F.min("kl").alias("nl"))
+                .join(labels, "id", "right")
+                .select("id", "label", F.least(F.coalesce("nl", "label"), F.col("label")).alias("cand")))
+        hook = cand.groupBy(F.col("label").alias("id")).agg(F.min("cand").alias("hook"))
+        hooked = (cand.join(hook, "id", "left")
+                  .select("id", F.col("label").alias("old"), F.least("cand", F.coalesce("hook", "cand")).alias("label")))
+        parent = hooked.select(F.col("id").alias("label"), F.col("label").alias("pl"))
+        new = (hooked.join(parent, "label", "left")
+               .select("id", "old", F.least("label", F.coalesce("pl", "label")).alias("label")))
+        n_round += 1
+        path = f"{work}/round-{n_round:04d}"
+        seen = Observation(f"identity-round-{n_round}")
+        (new.observe(seen, F.count(F.when(F.col("label") != F.col("old"), 1)).alias("changed"))
+         .select("id", "label").write.mode("overwrite").parquet(path))
+        labels = spark.read.schema("id long, label long").parquet(path)
+        if seen.get["changed"] == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")

@@ -37,10 +37,9 @@ def test_assign_ids_distinct_and_no_single_partition_exchange(spark):
     assert again == {r.k: r.id for r in out.collect()}
 
 
-def test_identity_groups_match_union_find(spark, sf001):
-    t = Tables(spark, sf001)
-    rows = t.law_documents.select("id", "file_hash", "filepath").collect()
-    parent = {r.id: r.id for r in rows}
+def union_find_groups(rows):
+    """Components of (id, file_hash, filepath) rows the slow way: {id: (smallest id, size)}."""
+    parent = {r[0]: r[0] for r in rows}
 
     def find(x):
         while parent[x] != x:
@@ -49,21 +48,40 @@ def test_identity_groups_match_union_find(spark, sf001):
         return x
 
     first = {}
-    for r in rows:
-        for key in (("h", r.file_hash), ("p", r.filepath)):
+    for i, h, p in rows:
+        for key in (("h", h), ("p", p)):
             if key[1] is None:
                 continue
             if key in first:
-                a, b = find(first[key]), find(r.id)
+                a, b = find(first[key]), find(i)
                 parent[max(a, b)] = min(a, b)
             else:
-                first[key] = r.id
+                first[key] = i
     groups = {}
-    for r in rows:
-        groups.setdefault(find(r.id), []).append(r.id)
-    want = {i: (min(g), len(g)) for g in groups.values() for i in g}
+    for i, _, _ in rows:
+        groups.setdefault(find(i), []).append(i)
+    return {i: (min(g), len(g)) for g in groups.values() for i in g}
+
+
+def test_identity_groups_match_union_find(spark, sf001):
+    t = Tables(spark, sf001)
+    rows = [tuple(r) for r in t.law_documents.select("id", "file_hash", "filepath").collect()]
     got = {r.id: (r.group_id, r.group_size) for r in catalog.document_identity_groups(t.law_documents).collect()}
+    assert got == union_find_groups(rows)
+
+
+def test_identity_groups_settle_a_long_chain(spark):
+    # Made-up rows: a chain of 300 rows where each shares its hash with one
+    # neighbour and its path with the other, numbered so that the smallest id
+    # sits in the middle; plus rows with no keys and a separate pair.
+    order = list(range(150, 300)) + list(range(0, 150))
+    rows = [(order[j], f"h{j // 2}", f"p{(j + 1) // 2}") for j in range(300)]
+    rows += [(1000, None, None), (1001, None, "solo"), (1002, "x", None), (1003, "x", "y")]
+    df = spark.createDataFrame(rows, "id long, file_hash string, filepath string")
+    got = {r.id: (r.group_id, r.group_size) for r in catalog.document_identity_groups(df).collect()}
+    want = union_find_groups(rows)
     assert got == want
+    assert want[0] == (0, 300) and want[1003] == (1002, 2)
 
 
 def test_chunk_table_guard_and_idempotent_loads(spark):
