@@ -338,3 +338,26 @@ SELECT id, (p // 320)::INTEGER AS window_index, p::INTEGER AS start_token,
        p > 0 AND least(p + 400, n) = least(p - 320 + 400, n) AS redundant
 FROM k
 """
+
+# One token per code point plus start and end tokens: code point k (1-based)
+# is token k, so window tokens [320 i, 320 i + 400) hold code points
+# max(320 i, 1) .. min(320 i + 400, n + 1) - 1.
+CHUNK_CHARACTERS_SQL = r"""
+WITH c AS (""" + documents.CLEAN_TEXT_SQL + r"""),
+t AS (SELECT id, language, category, cleaned_text AS s, length(cleaned_text) AS n
+      FROM c WHERE cleaned_text IS NOT NULL AND cleaned_text <> ''),
+k AS (SELECT *, unnest(range(0, n + 2, 320)) AS p FROM t)
+SELECT sha256(id::VARCHAR || '_' || (p // 320)::VARCHAR) AS chunk_id, id::VARCHAR AS doc_id,
+       (p // 320)::INTEGER AS chunk_index,
+       substring(s, greatest(p, 1), least(p + 400, n + 1) - greatest(p, 1)) AS text,
+       language, category AS source_type
+FROM k
+"""
+
+CHUNK_STATS_SQL = r"""
+WITH k AS (""" + CHUNK_WORDS_SQL + r""")
+SELECT language, source_type, count(*) AS n_chunks, count(DISTINCT doc_id) AS n_docs,
+       avg(length(text)) AS avg_chars, max(length(text))::INTEGER AS max_chars,
+       count(*) FILTER (WHERE text = '') AS n_empty
+FROM k GROUP BY language, source_type
+"""

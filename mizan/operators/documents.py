@@ -231,3 +231,49 @@ SELECT doc_id, count(*) AS n_pages, coalesce(sum(length(text)), 0)::BIGINT AS n_
        max(extracted_at) AS last_extracted_at
 FROM p WHERE doc_id NOT IN (SELECT id FROM law_documents) GROUP BY doc_id
 """
+
+EXTRACTION_REJECTS_SQL = r"""
+WITH a AS (""" + ASSEMBLE_DOCUMENT_TEXT_SQL + r""")
+SELECT c.id,
+       CASE WHEN a.id IS NULL THEN 'no_pages' WHEN a.error IS NOT NULL THEN 'extract_error' ELSE 'blank' END
+         AS reason,
+       a.error
+FROM law_documents c LEFT JOIN a ON a.id = c.id
+WHERE a.raw_text IS NULL
+"""
+
+NORMALIZE_WHITESPACE_SQL = r"""
+WITH a AS (""" + ASSEMBLE_DOCUMENT_TEXT_SQL + r""")
+SELECT id, trim(regexp_replace(raw_text, '[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+', ' ', 'g')) AS text
+FROM a WHERE raw_text IS NOT NULL
+"""
+
+NORMALIZE_ARABIC_SQL = r"""
+WITH a AS (""" + ASSEMBLE_DOCUMENT_TEXT_SQL + r""")
+SELECT id, translate(regexp_replace(
+         trim(regexp_replace(raw_text, '[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+', ' ', 'g')),
+         '[\x{0610}-\x{061A}\x{064B}-\x{065F}\x{0640}]', '', 'g'), 'أإآ', 'ااا') AS text
+FROM a WHERE raw_text IS NOT NULL AND language = 'ar'
+"""
+
+NORMALIZE_FRENCH_SQL = r"""
+WITH a AS (""" + ASSEMBLE_DOCUMENT_TEXT_SQL + r""")
+SELECT id, translate(trim(regexp_replace(raw_text, '[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+', ' ', 'g')),
+                     '«»', '''''') AS text
+FROM a WHERE raw_text IS NOT NULL AND language = 'fr'
+"""
+
+DOCUMENT_SIZE_PROFILE_SQL = r"""
+WITH p AS (SELECT doc_id, page_no, any_value(text) AS text FROM page_texts
+           WHERE doc_id IN (SELECT id FROM law_documents) GROUP BY doc_id, page_no),
+per AS (SELECT doc_id, count(*) AS n_pages,
+               count(*) FILTER (WHERE text IS NULL
+                                OR regexp_matches(text, '^[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]*$'))
+                 AS n_blank_pages
+        FROM p GROUP BY doc_id),
+tot AS (SELECT count(*) AS n FROM p),
+a AS (""" + ASSEMBLE_DOCUMENT_TEXT_SQL + r""")
+SELECT per.doc_id AS id, n_pages, n_blank_pages, coalesce(length(a.raw_text), 0)::BIGINT AS n_chars,
+       n_pages / tot.n AS share_of_pages
+FROM per LEFT JOIN a ON a.id = per.doc_id CROSS JOIN tot
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mizan.operators import chunking, documents
+
 
 class GateFailed(RuntimeError):
     """A gate found an empty table; later steps of the run must not start."""
@@ -66,3 +68,15 @@ def reject_summary(download_rejects: DataFrame, extraction_rejects: DataFrame) -
     d = download_rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("download"))
     e = extraction_rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("extract"))
     return d.unionByName(e).select("stage", "reason", "n")
+
+
+# Reference SQL (DuckDB, tables as views).
+STAGE_COUNTS_SQL = r"""
+WITH a AS (""" + documents.ASSEMBLE_DOCUMENT_TEXT_SQL + r"""),
+r AS (""" + documents.EXTRACTION_REJECTS_SQL + r"""),
+k AS (""" + chunking.CHUNK_WORDS_SQL + r""")
+SELECT 'found' AS stage, count(*)::BIGINT AS n_rows FROM law_documents
+UNION ALL SELECT 'with_text', count(raw_text)::BIGINT FROM a
+UNION ALL SELECT 'rejected', count(*)::BIGINT FROM r
+UNION ALL SELECT 'chunks', count(*)::BIGINT FROM k
+"""

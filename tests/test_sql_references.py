@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mizan.operators import catalog, chunking, documents, fetch
+from mizan.operators import catalog, chunking, documents, fetch, quality
 from mizan.plans import queries as q
 
 from helpers import as_bag, duckdb_rows, spark_bag
@@ -24,6 +24,14 @@ CASES = [
     (q.duplicate_content, catalog.DUPLICATE_CONTENT_SQL),
     (q.store_reconciliation, catalog.STORE_RECONCILIATION_SQL),
     (q.path_collisions, catalog.PATH_COLLISIONS_SQL),
+    (q.extraction_rejects, documents.EXTRACTION_REJECTS_SQL),
+    (q.normalize_whitespace, documents.NORMALIZE_WHITESPACE_SQL),
+    (q.normalize_arabic, documents.NORMALIZE_ARABIC_SQL),
+    (q.normalize_french, documents.NORMALIZE_FRENCH_SQL),
+    (q.document_size_profile, documents.DOCUMENT_SIZE_PROFILE_SQL),
+    (q.chunk_characters, chunking.CHUNK_CHARACTERS_SQL),
+    (q.chunk_stats, chunking.CHUNK_STATS_SQL),
+    (q.stage_counts, quality.STAGE_COUNTS_SQL),
 ]
 
 
