@@ -277,3 +277,15 @@ SELECT per.doc_id AS id, n_pages, n_blank_pages, coalesce(length(a.raw_text), 0)
        n_pages / tot.n AS share_of_pages
 FROM per LEFT JOIN a ON a.id = per.doc_id CROSS JOIN tot
 """
+
+SCRIPT_LANGUAGE_CHECK_SQL = r"""
+WITH c AS (""" + CLEAN_TEXT_SQL + r"""),
+n AS (SELECT id, language,
+             length(regexp_replace(cleaned_text, '[^\x{0600}-\x{06FF}\x{FB50}-\x{FDFF}\x{FE70}-\x{FEFF}]', '', 'g'))
+               AS n_ar,
+             length(regexp_replace(cleaned_text, '[^A-Za-z\x{00C0}-\x{00D6}\x{00D8}-\x{00F6}\x{00F8}-\x{024F}]',
+                                   '', 'g')) AS n_la
+      FROM c WHERE cleaned_text IS NOT NULL),
+s AS (SELECT id, language, CASE WHEN n_ar > n_la THEN 'ar' WHEN n_la > 0 THEN 'fr' END AS script FROM n)
+SELECT id, language, script, script IS NOT NULL AND script IS DISTINCT FROM language AS mismatch FROM s
+"""

@@ -168,3 +168,27 @@ SELECT d.id, d.filepath, m.sha256 AS file_hash, round_even(m.length / 1024.0, 2)
 FROM law_documents d LEFT JOIN blob_manifest m ON m.path = d.filepath
 WHERE d.file_hash IS NULL
 """
+
+HOST_FETCH_STATS_SQL = r"""
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts),
+pa AS (SELECT lower(regexp_extract(pdf_url, '//([^/]*)', 1)) AS host, count(DISTINCT pdf_url) AS n_urls,
+              count(*) AS n_attempts, count(*) FILTER (WHERE status IS NULL) AS n_timeouts
+       FROM a GROUP BY 1),
+o AS (""" + DOWNLOAD_OUTCOMES_SQL + r"""),
+pf AS (SELECT lower(regexp_extract(pdf_url, '//([^/]*)', 1)) AS host, count(*) AS n_fetches,
+              count(*) FILTER (WHERE succeeded) AS n_succeeded, count(*) FILTER (WHERE attempts > 1) AS n_retried,
+              count(*) FILTER (WHERE gave_up) AS n_gave_up
+       FROM o GROUP BY 1)
+SELECT pa.host, n_urls, n_attempts, n_fetches, n_succeeded, n_retried, n_gave_up, n_timeouts,
+       n_succeeded / n_fetches AS success_rate
+FROM pa JOIN pf ON pa.host = pf.host
+"""
+
+CHANGED_DOCUMENTS_SQL = r"""
+WITH a AS (SELECT DISTINCT * FROM fetch_attempts WHERE status = 200 AND body IS NOT NULL),
+l AS (SELECT pdf_url, sha256(body) AS fetched_hash FROM a
+      QUALIFY row_number() OVER (PARTITION BY pdf_url ORDER BY requested_at DESC NULLS LAST,
+                                                             attempt_id DESC NULLS LAST) = 1)
+SELECT d.id, d.pdf_url, d.file_hash AS stored_hash, l.fetched_hash, d.file_hash <> l.fetched_hash AS changed
+FROM law_documents d JOIN l ON l.pdf_url = d.pdf_url
+"""

@@ -182,3 +182,12 @@ def never_fetched_links(links_table: DataFrame, catalog: DataFrame, fetch_attemp
     """Discovered links that are neither catalogued nor ever attempted."""
     seen = catalog.select("pdf_url").unionByName(fetch_attempts.select("pdf_url"))
     return links_table.join(seen, "pdf_url", "left_anti").select("pdf_url", "title", "category", "page_url")
+
+
+# Reference SQL (DuckDB, tables as views).
+CURRENT_LISTING_PAGES_SQL = r"""
+WITH u AS (SELECT DISTINCT url, page_id, seed_name, language, fetched_at, html
+           FROM listing_pages WHERE status = 200 AND html IS NOT NULL)
+SELECT url, page_id, seed_name, language, fetched_at, html FROM u
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC NULLS LAST, page_id DESC NULLS LAST) = 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mizan.operators import catalog, chunking, documents, fetch, quality
+from mizan.operators import catalog, chunking, documents, fetch, links, quality
 from mizan.plans import queries as q
 
 from helpers import as_bag, duckdb_rows, spark_bag
@@ -32,6 +32,10 @@ CASES = [
     (q.chunk_characters, chunking.CHUNK_CHARACTERS_SQL),
     (q.chunk_stats, chunking.CHUNK_STATS_SQL),
     (q.stage_counts, quality.STAGE_COUNTS_SQL),
+    (q.current_listing_pages, links.CURRENT_LISTING_PAGES_SQL),
+    (q.host_fetch_stats, fetch.HOST_FETCH_STATS_SQL),
+    (q.changed_documents, fetch.CHANGED_DOCUMENTS_SQL),
+    (q.script_language_check, documents.SCRIPT_LANGUAGE_CHECK_SQL),
 ]
 
 
