@@ -112,7 +112,7 @@ def parse_number(c: Column | str) -> Column:
     """A decimal number written as text, as double; NULL when it does not parse."""
     t = F.trim(_col(c))
     return F.when(
-        t.rlike("^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double")
+        t.rlike("^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"), t.try_cast("double")
     )
 
 

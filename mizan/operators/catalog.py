@@ -152,16 +152,17 @@ def store_reconciliation(law_documents: DataFrame, blob_manifest: DataFrame) ->
 
 
 def catalog_quality_rules(law_documents: DataFrame, root: str = tx.DEFAULT_STORAGE_ROOT) -> DataFrame:
-    """Each validation rule's checked and failing row counts, in one pass over the catalog."""
-    url_counts = law_documents.groupBy("pdf_url").agg(F.count(F.lit(1)).alias("_url_n"))
-    c = law_documents.join(url_counts, law_documents["pdf_url"].eqNullSafe(url_counts["pdf_url"]), "left") \
-        .drop(url_counts["pdf_url"])
+    """Each validation rule's checked and failing row counts.
+
+    Row rules are counted in one aggregate over the catalog. Rows sharing a
+    pdf_url (NULL included) are counted from the per-URL row counts, which
+    combine on the map side, so no catalog row is joined or moved for it.
+    """
     fetch_set = [F.col("file_hash").isNull(), F.col("file_size_kb").isNull(), F.col("downloaded_at").isNull()]
     all_null = fetch_set[0] & fetch_set[1] & fetch_set[2]
     none_null = ~fetch_set[0] & ~fetch_set[1] & ~fetch_set[2]
     prefix = F.concat(F.lit(root.rstrip("/") + "/"), F.col("category"), F.lit("/"))
     rules = {
-        "url_unique": F.coalesce(F.col("_url_n") > 1, F.lit(False)),
         "url_present": F.col("pdf_url").isNull() | (F.col("pdf_url") == ""),
         "hash_format": F.col("file_hash").isNotNull() & ~F.col("file_hash").rlike("^[0-9a-f]{64}\\z"),
         "size_numeric": F.col("file_size_kb").isNotNull() & tx.parse_number("file_size_kb").isNull(),
@@ -169,11 +170,18 @@ def catalog_quality_rules(law_documents: DataFrame, root: str = tx.DEFAULT_STORA
         "language_known": ~F.coalesce(F.col("language").isin("ar", "fr"), F.lit(False)),
         "path_matches_category": ~F.coalesce(F.startswith(F.col("filepath"), prefix), F.lit(False)),
     }
-    agg = c.agg(F.count(F.lit(1)).alias("n_checked"),
-                *[F.count(F.when(cond, 1)).alias(name) for name, cond in rules.items()])
+    agg = law_documents.agg(F.count(F.lit(1)).alias("n_checked"),
+                            *[F.count(F.when(cond, 1)).alias(name) for name, cond in rules.items()])
     stack = ", ".join(f"'{name}', `{name}`" for name in rules)
-    return (agg.selectExpr("n_checked", f"stack({len(rules)}, {stack}) as (rule, n_failed)")
-            .select("rule", "n_checked", "n_failed", (F.col("n_failed") == 0).alias("passed")))
+    per_row = agg.selectExpr("n_checked", f"stack({len(rules)}, {stack}) as (rule, n_failed)")
+    per_url = law_documents.groupBy("pdf_url").agg(F.count(F.lit(1)).alias("n"))
+    shared = per_url.agg(
+        F.lit("url_unique").alias("rule"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_checked"),
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("n_failed"))
+    return (shared.unionByName(per_row)
+            .select("rule", F.col("n_checked").cast("long").alias("n_checked"),
+                    F.col("n_failed").cast("long").alias("n_failed"), (F.col("n_failed") == 0).alias("passed")))
 
 
 def document_identity_groups(law_documents: DataFrame, work: str | None = None) -> DataFrame:
@@ -267,3 +275,43 @@ PATH_COLLISIONS_SQL = r"""
 SELECT filepath, count(*) AS n_docs, min(id) AS first_id, list_sort(list(pdf_url)) AS pdf_urls
 FROM law_documents GROUP BY filepath HAVING count(*) >= 2
 """
+
+# A decimal number as text: optional sign, digits with an optional point, optional exponent.
+_NUMBER_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+CATALOG_TYPED_READ_SQL = r"""
+SELECT id, title, pdf_url, category, language, filepath, file_hash,
+       CASE WHEN regexp_full_match(trim(file_size_kb), '""" + _NUMBER_PATTERN + r"""')
+            THEN TRY_CAST(trim(file_size_kb) AS DOUBLE) END AS file_size_kb,
+       downloaded_at, created_at,
+       file_size_kb IS NULL OR regexp_full_match(trim(file_size_kb), '""" + _NUMBER_PATTERN + r"""') AS size_ok
+FROM law_documents
+"""
+
+CATALOG_QUALITY_RULES_SQL = r"""
+WITH u AS (SELECT pdf_url, count(*) AS n FROM law_documents GROUP BY pdf_url),
+d AS (SELECT count(*) AS n_checked,
+             count(*) FILTER (WHERE pdf_url IS NULL OR pdf_url = '') AS url_present,
+             count(*) FILTER (WHERE file_hash IS NOT NULL AND NOT regexp_full_match(file_hash, '[0-9a-f]{64}'))
+               AS hash_format,
+             count(*) FILTER (WHERE file_size_kb IS NOT NULL
+                              AND NOT regexp_full_match(trim(file_size_kb), '""" + _NUMBER_PATTERN + r"""'))
+               AS size_numeric,
+             count(*) FILTER (WHERE NOT ((file_hash IS NULL AND file_size_kb IS NULL AND downloaded_at IS NULL)
+                                      OR (file_hash IS NOT NULL AND file_size_kb IS NOT NULL
+                                          AND downloaded_at IS NOT NULL))) AS fetch_fields_together,
+             count(*) FILTER (WHERE language IS NULL OR language NOT IN ('ar', 'fr')) AS language_known,
+             count(*) FILTER (WHERE filepath IS NULL OR category IS NULL
+                              OR NOT starts_with(filepath, '/data/raw/laws/' || category || '/'))
+               AS path_matches_category
+      FROM law_documents),
+r AS (SELECT 'url_unique' AS rule, (SELECT count(*) FROM law_documents) AS n_checked,
+             (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM u)::BIGINT AS n_failed
+      UNION ALL SELECT 'url_present', n_checked, url_present FROM d
+      UNION ALL SELECT 'hash_format', n_checked, hash_format FROM d
+      UNION ALL SELECT 'size_numeric', n_checked, size_numeric FROM d
+      UNION ALL SELECT 'fetch_fields_together', n_checked, fetch_fields_together FROM d
+      UNION ALL SELECT 'language_known', n_checked, language_known FROM d
+      UNION ALL SELECT 'path_matches_category', n_checked, path_matches_category FROM d)
+SELECT rule, n_checked, n_failed, n_failed = 0 AS passed FROM r
+"""

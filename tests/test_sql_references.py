@@ -36,6 +36,8 @@ CASES = [
     (q.host_fetch_stats, fetch.HOST_FETCH_STATS_SQL),
     (q.changed_documents, fetch.CHANGED_DOCUMENTS_SQL),
     (q.script_language_check, documents.SCRIPT_LANGUAGE_CHECK_SQL),
+    (q.catalog_typed_read, catalog.CATALOG_TYPED_READ_SQL),
+    (q.catalog_quality_rules, catalog.CATALOG_QUALITY_RULES_SQL),
 ]
 
 
