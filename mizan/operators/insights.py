@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mizan.functions import citations as ct
+from mizan.operators import documents
 from mizan.operators.links import _lookup
 
 
@@ -154,3 +155,33 @@ def press_parliament_gap(cleaned: DataFrame, press_prefix: str = "presse",
     piv = piv.filter(F.col("n_docs") >= min_docs).withColumn("gap", F.col("press_share") - F.col("adopted_share"))
     w = Window.partitionBy("language").orderBy(F.desc(F.abs("gap")), "term")
     return piv.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+
+
+# Reference SQL (DuckDB, tables as views). DuckDB's regular expressions have no
+# lookbehind, so a citation is preceded by the start of the text or one
+# consumed character that is not a letter or digit; since matches never
+# overlap, that character always lies between two matches.
+CITATION_EXTRACTION_SQL = r"""
+WITH c AS (""" + documents.CLEAN_TEXT_SQL + r"""),
+m AS (SELECT id, unnest(regexp_extract_all(cleaned_text,
+        '(?i)(?:^|[^\p{L}\p{N}])(article (?:[0-9]+|premier)|(?:المادة|الفصل) [0-9]+|loi n° [0-9]+\.[0-9]+'
+        || '|dahir n° [0-9]+-[0-9]+-[0-9]+|ظهير رقم [0-9]+\.[0-9]+\.[0-9]+)', 1)) AS hit
+      FROM c WHERE cleaned_text IS NOT NULL),
+k AS (SELECT id,
+             CASE WHEN starts_with(lower(hit), 'loi') THEN 'loi'
+                  WHEN starts_with(lower(hit), 'dahir') OR starts_with(hit, 'ظهير') THEN 'dahir'
+                  ELSE 'article' END AS kind,
+             CASE WHEN ends_with(lower(hit), 'premier') THEN 'premier'
+                  ELSE regexp_extract(hit, '([0-9][0-9.\-]*)$', 1) END AS ref
+      FROM m)
+SELECT id, kind, ref, count(*) AS n FROM k GROUP BY id, kind, ref
+"""
+
+TOP_CITED_LAWS_SQL = r"""
+WITH cit AS (""" + CITATION_EXTRACTION_SQL + r"""),
+g AS (SELECT d.language, cit.kind, cit.ref, count(DISTINCT cit.id) AS n_docs
+      FROM cit JOIN law_documents d ON d.id = cit.id
+      WHERE cit.kind IN ('loi', 'dahir') GROUP BY d.language, cit.kind, cit.ref),
+r AS (SELECT *, row_number() OVER (PARTITION BY language ORDER BY n_docs DESC, kind, ref) AS rank FROM g)
+SELECT language, rank::INTEGER AS rank, kind, ref, n_docs FROM r WHERE rank <= 10
+"""

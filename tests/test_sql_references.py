@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from mizan.operators import catalog, chunking, documents, fetch, links, quality
+from mizan.operators import catalog, chunking, documents, fetch, insights, links, quality
 from mizan.plans import queries as q
 
 from helpers import as_bag, duckdb_rows, spark_bag
@@ -38,6 +38,8 @@ CASES = [
     (q.script_language_check, documents.SCRIPT_LANGUAGE_CHECK_SQL),
     (q.catalog_typed_read, catalog.CATALOG_TYPED_READ_SQL),
     (q.catalog_quality_rules, catalog.CATALOG_QUALITY_RULES_SQL),
+    (q.citation_extraction, insights.CITATION_EXTRACTION_SQL),
+    (q.top_cited_laws, insights.TOP_CITED_LAWS_SQL),
 ]
 
 
