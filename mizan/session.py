@@ -2,13 +2,14 @@
 
 ``configure`` returns a builder with the settings every job relies on:
 adaptive execution (runtime coalescing, broadcast conversion and skew-join
-splitting), naive timestamps in UTC and no web UI. ``work_dir`` names the
-shared folder the cluster gives in ``spark.checkpoint.dir``; jobs write
-their intermediate tables and stream checkpoints under it.
+splitting), naive timestamps in UTC and no web UI. ``work_dir`` names a
+folder under the shared folder the cluster gives in ``spark.checkpoint.dir``;
+jobs write their intermediate tables and stream checkpoints under it.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,14 +32,26 @@ def configure(builder: SparkSession.Builder, **overrides: str) -> SparkSession.B
     return builder
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh folder under the cluster's checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder every executor and a restarted driver can reach, also used by ``checkpoint()``.
 
-    Raises if ``spark.checkpoint.dir`` is unset: intermediate tables must live
-    on storage that every executor and a restarted driver can reach.
+    It is the session's checkpoint folder, or ``spark.checkpoint.dir``. A
+    session in local mode without either gets a fresh temporary folder, since
+    all its executors run on this one machine; any other session raises,
+    because intermediate tables must live on shared storage.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        base = tempfile.mkdtemp(prefix="mizan-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder under the shared folder (see ``shared_folder``)."""
     name = "-".join(parts + (uuid.uuid4().hex[:12],))
-    return f"{base.rstrip('/')}/{name}"
+    return f"{shared_folder(spark).rstrip('/')}/{name}"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mizan import schemas
+from mizan.session import shared_folder
 
 
 def _read_json(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -145,6 +146,7 @@ class ChunkTable(VersionedTable):
         diff = (s.join(c, "chunk_id", "full")
                 .filter(~F.col("s_text").eqNullSafe(F.col("c_text")))
                 .select(F.coalesce("s_doc", "c_doc").alias("doc_id")).distinct())
+        shared_folder(self.spark)
         diff = diff.checkpoint()
         n_changed = diff.count()
         if n_changed == 0:
