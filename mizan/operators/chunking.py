@@ -118,7 +118,8 @@ def word_positions(pages: DataFrame, blocks: DataFrame) -> DataFrame:
     join moves only the block rows. A page's first piece continues the
     previous word (``cont`` = 1) when the page starts with a non-space and
     the last page with text before it ends with one.
-    Columns: those of ``blocks`` plus page_no, frags, n, cont, first_tok.
+    Columns: doc_id, page_no, frags, n, cont, first_tok, n_tokens and any
+    extra columns of ``blocks``.
     """
     t = pages.join(blocks.hint("shuffle_hash"), ["doc_id", "blk"])
     in_blk = Window.partitionBy("doc_id", "blk").orderBy("page_no")
