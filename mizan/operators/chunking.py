@@ -54,14 +54,15 @@ def pages_by_block(page_texts: DataFrame, block_bits: int = BLOCK_BITS) -> DataF
     """Page texts hash-partitioned by (doc_id, blk), the one shuffle of the text.
 
     Both the small per-page statistics and the word positions are computed
-    from this exchange, which Spark plans once and reuses.
-    Columns: doc_id, page_no, text, blk.
+    from this exchange, which Spark plans once and reuses. ``failed`` marks a
+    decode-error row.
+    Columns: doc_id, page_no, text, failed, blk.
     """
     blk = F.shiftright("page_no", block_bits)
     # Rows without a block cannot be placed; the predicate is spelled out so
     # that both readers of the exchange plan the same scan.
     return (page_texts.filter(F.col("doc_id").isNotNull() & F.col("page_no").isNotNull() & blk.isNotNull())
-            .select("doc_id", "page_no", "text", blk.alias("blk"))
+            .select("doc_id", "page_no", "text", F.col("error").isNotNull().alias("failed"), blk.alias("blk"))
             .repartition("doc_id", "blk"))
 
 
@@ -69,11 +70,11 @@ def page_word_stats(pages: DataFrame) -> DataFrame:
     """Per page of ``pages_by_block``: word pieces and how the page starts and ends.
 
     Replayed pages give identical rows and are kept once, without leaving
-    the (doc_id, blk) partitioning. Columns: doc_id, page_no, blk, n, s, e.
+    the (doc_id, blk) partitioning. Columns: doc_id, page_no, blk, n, s, e, failed.
     """
     t = F.col("text")
     return (pages.select("doc_id", "page_no", "blk", F.size(_pieces(t)).cast("long").alias("n"),
-                         _starts_in_word(t).alias("s"), _ends_in_word(t).alias("e"))
+                         _starts_in_word(t).alias("s"), _ends_in_word(t).alias("e"), "failed")
             .dropDuplicates(["doc_id", "blk", "page_no"]))
 
 
@@ -82,9 +83,10 @@ def block_offsets(pages: DataFrame) -> DataFrame:
 
     ``pages`` is ``pages_by_block``. ``prev_last_e`` tells whether the last
     page with text before the block ends inside a word, so that the block's
-    first piece continues it. Only the small per-block rows are shuffled for
+    first piece continues it. ``doc_failed`` tells that some page of the
+    document failed to decode. Only the small per-block rows are shuffled for
     the scan over blocks. Columns: doc_id, blk, prev_last_e, words_before_blk,
-    n_tokens.
+    n_tokens, doc_failed.
     """
     p = page_word_stats(pages)
     nonempty = F.col("n") > 0
@@ -97,6 +99,7 @@ def block_offsets(pages: DataFrame) -> DataFrame:
         F.count(F.when(F.col("cont_in"), 1)).alias("joins_in"),
         F.min_by("s", text_order).alias("first_s"),
         F.max_by("e", text_order).alias("last_e"),
+        F.max("failed").alias("blk_failed"),
     )
     over_doc = Window.partitionBy("doc_id").orderBy("blk")
     blocks_before = over_doc.rowsBetween(Window.unboundedPreceding, -1)
@@ -107,6 +110,7 @@ def block_offsets(pages: DataFrame) -> DataFrame:
         "doc_id", "blk", "prev_last_e",
         F.coalesce(F.sum("blk_words").over(blocks_before), F.lit(0)).alias("words_before_blk"),
         F.sum("blk_words").over(Window.partitionBy("doc_id")).alias("n_tokens"),
+        F.max("blk_failed").over(Window.partitionBy("doc_id")).alias("doc_failed"),
     )
 
 
@@ -124,8 +128,11 @@ def word_positions(pages: DataFrame, blocks: DataFrame) -> DataFrame:
     t = pages.join(blocks.hint("shuffle_hash"), ["doc_id", "blk"])
     in_blk = Window.partitionBy("doc_id", "blk").orderBy("page_no")
     before = in_blk.rowsBetween(Window.unboundedPreceding, -1)
-    t = (t.withColumn("replay", F.coalesce(F.lag("page_no").over(in_blk) == F.col("page_no"), F.lit(False)))
-         .filter(~F.col("replay")))
+    # Replayed copies and decode-error rows are skipped. Reading ``failed``
+    # here keeps this branch's scan the same as the statistics branch's, so
+    # the page exchange is shared.
+    replay = F.coalesce(F.lag("page_no").over(in_blk) == F.col("page_no"), F.lit(False))
+    t = t.withColumn("skip", replay | F.col("failed")).filter(~F.col("skip"))
     t = t.withColumn("frags", _pieces(F.col("text"))).withColumn("n", F.size("frags").cast("long"))
     nonempty = F.col("n") > 0
     prev_e = F.last(F.when(nonempty, _ends_in_word(F.col("text"))), ignorenulls=True).over(before)
@@ -134,7 +141,7 @@ def word_positions(pages: DataFrame, blocks: DataFrame) -> DataFrame:
     starts_before = F.coalesce(F.sum(F.col("n") - F.col("cont")).over(before), F.lit(0))
     return (t.withColumn("first_tok", F.col("words_before_blk") + starts_before - F.col("cont"))
             .filter(nonempty)
-            .drop("text", "blk", "replay", "prev_last_e", "words_before_blk"))
+            .drop("text", "failed", "blk", "skip", "prev_last_e", "words_before_blk"))
 
 
 def word_windows(page_texts: DataFrame, size: int = WINDOW_SIZE, overlap: int = WINDOW_OVERLAP,
@@ -145,13 +152,14 @@ def word_windows(page_texts: DataFrame, size: int = WINDOW_SIZE, overlap: int =
     overlaps. A slice carries its own leading space unless it opens the
     window or starts with the tail of a word cut by a page break, so joining
     the slices of a window in (token, page) order with no separator glues
-    such words back. Every document with at least one word is windowed; with
-    ``docs`` (keyed by ``id``), only its documents are, and its other columns
-    are carried to the windows through the small block table.
+    such words back. Every document with at least one word and no decode
+    error is windowed; with ``docs`` (keyed by ``id``), only its documents
+    are, and its other columns are carried to the windows through the small
+    block table.
     """
     stride = _check_settings(size, overlap)
     pages = pages_by_block(page_texts, block_bits)
-    blocks = block_offsets(pages)
+    blocks = block_offsets(pages).filter(~F.col("doc_failed")).drop("doc_failed")
     extra = []
     if docs is not None:
         extra = [c for c in docs.columns if c != "id"]
@@ -188,7 +196,7 @@ def chunkable_documents(catalog: DataFrame, page_texts: DataFrame) -> DataFrame:
 
 def _clean_windows(catalog: DataFrame, page_texts: DataFrame, size: int, overlap: int,
                    block_bits: int) -> DataFrame:
-    docs = chunkable_documents(catalog, page_texts)
+    docs = catalog.select("id", "language", "category")
     win = word_windows(page_texts, size, overlap, block_bits, docs=docs)
     out = win.select(F.col("doc_id").alias("id"), "window_index", "n_tokens", "language", "category",
                      tx.language_normalize("text", "language").alias("text"))
