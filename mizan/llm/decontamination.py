@@ -1,0 +1,145 @@
+"""Find passages of test questions and answers inside training documents.
+
+Every test item is cut into windows of ten consecutive words (an item with
+fewer words is one window). All windows form one Aho-Corasick automaton, which
+reads each normalised document once and reports every place where a window
+occurs. The places are mapped back to character offsets of the original text.
+
+The test items are a stated query set. They are broadcast in blocks of bounded
+size, each with an automaton of its own; all blocks scan a document in the same
+pass, and none is left out.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+import ahocorasick
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from mizan.llm.text import WORD_PLACES, alphanumeric_words
+
+WINDOW = 10
+#: Test texts in one automaton, in bytes. A larger benchmark is scanned with several.
+BLOCK_BYTES = 16 << 20
+
+SCAN = ("n_words long, spans array<struct<first_word: int, last_word: int, start: int, end: int>>, "
+        "items array<string>")
+
+
+def windows(text: str | None, size: int = WINDOW) -> list[tuple[int, str]]:
+    """(number of words, padded window) for each window of an item."""
+    words = alphanumeric_words(text)
+    width = min(size, len(words))
+    # Bytes become characters one by one, so that the automaton sees UTF-8 units.
+    return [(width, f" {b' '.join(words[i:i + width]).decode('latin-1')} ")
+            for i in range(len(words) - width + 1)] if words else []
+
+
+def build_automaton(items: list[tuple[str | None, str | None]], size: int = WINDOW) -> ahocorasick.Automaton:
+    """Automaton over the windows of (item id, text); each window knows its items."""
+    owners = defaultdict(set)
+    for item_id, text in items:
+        for window in windows(text, size):
+            owners[window].add(item_id)
+    automaton = ahocorasick.Automaton()
+    for (width, window), ids in owners.items():
+        automaton.add_word(window, (width, tuple(x for x in ids if x is not None)))
+    automaton.make_automaton()
+    return automaton
+
+
+def scan_text(automaton: ahocorasick.Automaton, text: str | None) -> tuple[int, list[tuple[int, ...]], list[str]]:
+    """Number of words, maximal runs of hit words with their offsets, and the items found."""
+    words = alphanumeric_words(text)
+    if not words or not len(automaton):
+        return len(words), [], []
+    line = b" " + b" ".join(words) + b" "
+    found = list(automaton.iter(line.decode("latin-1")))
+    if not found:
+        return len(words), [], []
+    breaks = np.flatnonzero(np.frombuffer(line, np.uint8) == 0x20)
+    places = [m.span() for m in WORD_PLACES.finditer(text)]
+    runs: list[list[int]] = []
+    last_words = np.searchsorted(breaks, [end for end, _ in found]) - 1
+    for first, last in sorted((int(last) - width + 1, int(last))
+                              for last, (_, (width, _)) in zip(last_words, found, strict=True)):
+        if runs and first <= runs[-1][1] + 1:
+            runs[-1][1] = max(runs[-1][1], last)
+        else:
+            runs.append([first, last])
+    spans = [(first, last, places[first][0], places[last][1]) for first, last in runs]
+    return len(words), spans, sorted({x for _, (_, ids) in found for x in ids})
+
+
+class _Block:
+    """One broadcast block of items; its automaton is built once in each Python worker."""
+
+    def __init__(self, broadcast):
+        self.broadcast, self.automaton = broadcast, None
+
+    def __getstate__(self):
+        return self.broadcast
+
+    def __setstate__(self, broadcast):
+        self.__init__(broadcast)
+
+    def scan(self, text: str | None):
+        if self.automaton is None:
+            self.automaton = build_automaton(self.broadcast.value)
+        return scan_text(self.automaton, text)
+
+
+def _scan_column(block: _Block, text: str | Column) -> Column:
+    def scan(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([block.scan(t) for t in texts], columns=["n_words", "spans", "items"])
+
+    return F.pandas_udf(scan, SCAN).asNondeterministic()(text)  # so that no filter runs it twice
+
+
+def benchmark_scan(benchmark: DataFrame, text: str | Column = "text") -> Column:
+    """A column with the words, hit spans and items that ``benchmark`` has in ``text``.
+
+    ``benchmark`` has ``item_id`` and ``text``. Items without words match nothing;
+    repeated items count once; an item without an id marks words but is not listed.
+    """
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
+    n_bytes = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    n_blocks = n_bytes // BLOCK_BYTES + 1
+    columns = []
+    for k in range(n_blocks):
+        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == k)
+        columns.append(_scan_column(_Block(spark.sparkContext.broadcast([tuple(r) for r in rows.collect()])), text))
+    return columns[0] if n_blocks == 1 else F.struct(
+        columns[0]["n_words"].alias("n_words"),
+        F.concat(*[c["spans"] for c in columns]).alias("spans"),
+        F.array_distinct(F.concat(*[c["items"] for c in columns])).alias("items"))
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Words of each document that lie inside a window of the benchmark.
+
+    Reads ``doc_id`` and ``text`` of both tables' rows; other columns are ignored.
+    Returns one row per document row: doc_id, n_words, n_hit (words inside any
+    occurrence), spans (word and character ranges, the end exclusive for
+    characters), items (ids found, sorted as strings) and contaminated. A null
+    or empty text has no words and no hits.
+    """
+    scanned = docs.select("doc_id", benchmark_scan(benchmark).alias("scan"))
+    hit_words = F.array_distinct(F.flatten(
+        F.transform("scan.spans", lambda s: F.sequence(s["first_word"], s["last_word"]))))
+    n_hit = F.size(hit_words).cast("long")
+    return scanned.select("doc_id", "scan.n_words", n_hit.alias("n_hit"), "scan.spans",
+                          F.array_sort("scan.items").alias("items"), (n_hit > 0).alias("contaminated"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without any window of the benchmark, with all their columns."""
+    mark = "_scan"
+    while mark in docs.columns:
+        mark += "_"
+    return docs.withColumn(mark, benchmark_scan(benchmark)).filter(F.size(F.col(mark)["spans"]) == 0).drop(mark)

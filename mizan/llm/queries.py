@@ -1,0 +1,36 @@
+"""One (spark, root) function for each operator, applied to its whole table.
+
+``root`` holds one Parquet dataset per table. The functions return digests
+(hashes, counts and ids) of what the operators produce, so that large outputs
+can be compared without storing them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mizan.llm import decontamination, exact_topk, sharding
+
+
+def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/{name}.parquet")
+
+
+def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Eight shards of near-equal size over all documents, equal texts together."""
+    placed = sharding.shard_documents(_table(spark, root, "documents"), n_shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document repeat ten-word passages of the benchmark."""
+    found = decontamination.find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    return exact_topk.exact_topk(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)

@@ -1,0 +1,30 @@
+"""Word splitting on UTF-8 bytes, shared by the text operators.
+
+All splitters work on bytes, because ``bytes.translate`` and ``bytes.split``
+run at memory speed and treat every multi-byte character as word content.
+"""
+
+from __future__ import annotations
+
+import re
+
+_UPPER = bytes(range(ord("A"), ord("Z") + 1))
+_WORD_BYTES = frozenset(b"0123456789abcdefghijklmnopqrstuvwxyz") | frozenset(range(0x80, 0x100))
+
+#: Lower-cases A-Z and leaves every other byte.
+LOWER = bytes.maketrans(_UPPER, _UPPER.lower())
+#: Lower-cases A-Z and turns every byte that is no word content into a space.
+WORDS_ONLY = bytes(b if b in _WORD_BYTES else 0x20 for b in LOWER)
+
+#: The same words in a text that is not lower-cased, to find their places.
+WORD_PLACES = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def alphanumeric_words(text: str | None) -> list[bytes]:
+    """Lower-cased runs of letters, digits and non-ASCII characters; none for null."""
+    return text.encode().translate(WORDS_ONLY).split() if text else []
+
+
+def spaced_words(text: str | None) -> list[bytes]:
+    """Lower-cased runs of anything but ASCII white space; none for null."""
+    return text.encode().translate(LOWER).split() if text else []
