@@ -7,10 +7,12 @@ can be compared without storing them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizan.llm import decontamination, exact_topk, sharding
+from mizan.llm import bpe, decontamination, exact_topk, sharding, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -31,6 +33,20 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
 
 
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-pair ids of every document with the tokenizer in TOKENIZER_DIR, and what they decode to."""
+    encoded = bpe.encode_documents(_table(spark, root, "documents"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     return exact_topk.exact_topk(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
+    found = simhash.near_duplicates(_table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
