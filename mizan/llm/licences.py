@@ -1,0 +1,125 @@
+"""Find licence statements by a positional index of their rare words.
+
+The index holds statement templates. A template is looked up by the two words with
+the highest inverse document frequency among all templates. In a document, every
+place of such a word implies a start of the template: the place minus the word's
+position in it. Only starts that both words imply remain, and there the
+template's mandatory phrase must stand word for word. The share of the template's
+other words found at their places is the match's score.
+
+All steps are Spark expressions on single rows. Documents without any rare word,
+nearly all, only pay for splitting off their words.
+"""
+
+from __future__ import annotations
+
+import math
+import string
+from collections import Counter
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Template:
+    """A statement in lower-case words; ``phrase``, a part of it, must be there whole."""
+
+    label: str
+    text: str
+    phrase: str
+
+    @property
+    def words(self) -> list[str]:
+        return self.text.split()
+
+    @property
+    def phrase_at(self) -> int:
+        n = len(self.phrase.split())
+        return next(i for i in range(len(self.words)) if self.words[i:i + n] == self.phrase.split())
+
+
+#: Phrases that name a licence wherever they stand.
+PHRASES = (
+    Template("cc-by", "cc by", "cc by"),
+    Template("gpl", "general public license", "general public license"),
+    Template("reserved", "all rights reserved", "all rights reserved"),
+)
+
+#: Usual statements of common licences.
+STATEMENTS = (
+    Template("apache", "licensed under the apache license version 2 0", "apache license"),
+    Template("mit", "released under the mit license", "mit license"),
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy",
+             "permission is hereby granted free of charge"),
+    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
+             "redistribution and use in source and binary forms"),
+    Template("mpl", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    Template("lgpl", "gnu lesser general public license", "lesser general public license"),
+    Template("cc-by", "licensed under a creative commons attribution 4 0 international license",
+             "creative commons attribution"),
+    Template("cc0", "cc0 1 0 universal public domain dedication", "public domain dedication"),
+)
+
+
+def rare_words(templates: tuple[Template, ...]) -> dict[Template, list[str]]:
+    """The two words of each template that the fewest templates have, the first ones among equals."""
+    spread = Counter(w for t in templates for w in set(t.words))
+    idf = {w: math.log(len(templates) / n) for w, n in spread.items()}
+    return {t: sorted(dict.fromkeys(t.words), key=lambda w: -idf[w])[:2] for t in templates}
+
+
+def _matches(template: Template, rare: list[str]) -> Column:
+    """Matches of a template, from the columns ``words`` and ``known`` (places of rare words)."""
+    def starts(word: str) -> Column:
+        places = F.filter("known", lambda k: k["word"] == word)
+        return F.transform(places, lambda k: k["at"] - template.words.index(word))
+
+    phrase = template.phrase.split()
+
+    def share(start: Column) -> Column:
+        found = [F.when(F.get("words", start + i) == w, 1).otherwise(0) for i, w in enumerate(template.words)]
+        return sum(found[1:], found[0]) / len(found)
+
+    def stands(start: Column) -> Column:
+        first = start + template.phrase_at
+        return (first >= 0) & F.forall(
+            F.array(*[F.struct(F.lit(i).alias("i"), F.lit(w).alias("w")) for i, w in enumerate(phrase)]),
+            lambda p: F.coalesce(F.get("words", first + p["i"]) == p["w"], F.lit(False)))
+
+    both = F.filter(F.array_intersect(starts(rare[0]), starts(rare[1])), stands)
+    return F.transform(both, lambda s: F.struct(
+        F.lit(template.label).alias("label"), F.lit(template in PHRASES).alias("named"),
+        (s + template.phrase_at).cast("long").alias("first_word"), share(s).alias("score")))
+
+
+def find_licences(docs: DataFrame, statements: tuple[Template, ...] = STATEMENTS) -> DataFrame:
+    """Licence phrases and statements of every document.
+
+    Reads ``doc_id`` and ``text``; other columns are ignored. Words are lower-cased
+    (A-Z only) runs of ASCII letters, digits and non-ASCII characters. Returns one row
+    per input row: doc_id, n_words, and matches, an array of (label, named, first_word,
+    score). ``named`` tells the fixed phrases from the statements, and words count from
+    0. A null or empty text has no words and no matches.
+    """
+    templates = PHRASES + statements
+    rare = rare_words(templates)
+    line = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "))
+    rows = docs.select("doc_id", line.alias("line"))
+    spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    rows = rows.select("doc_id", "line", F.lower("line").alias("lower"),
+                       F.when(F.col("line") == "", 0).otherwise(spaces + 1).cast("long").alias("n_words"))
+    rarest = sorted({r[0] for r in rare.values()})
+    likely = F.lit(False)
+    for word in rarest:
+        likely = likely | F.contains("lower", F.lit(word))
+    small = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
+    rows = rows.select("doc_id", "n_words", F.when(likely, F.split(small, " ")).alias("words"))
+    looked_up = sorted({w for pair in rare.values() for w in pair})
+    known = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
+                     lambda k: k["word"].isin(looked_up))
+    rows = rows.select("doc_id", "n_words", "words", known.alias("known"))
+    found = F.concat(*[_matches(t, rare[t]) for t in templates])
+    nothing = F.array().cast("array<struct<label: string, named: boolean, first_word: bigint, score: double>>")
+    return rows.select("doc_id", "n_words", F.when(F.size("known") > 1, found).otherwise(nothing).alias("matches"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizan.llm import bpe, decontamination, exact_topk, sharding, simhash
+from mizan.llm import bpe, decontamination, exact_topk, licences, sharding, simhash, token_counts
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +50,23 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(_table(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def licence_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Where and how surely each document states a licence."""
+    found = licences.find_licences(_table(spark, root, "documents"))
+    named = F.filter("matches", lambda m: m["named"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    places = named["first_word"]
+    return found.select("doc_id", "n_words", F.size(named).cast("long").alias("n_base"),
+                        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+                        labels(named).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+                        F.coalesce(F.array_max(F.col("matches")["score"]), F.lit(0.0)).alias("score"))
+
+
+def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document under the unigram vocabulary in TOKENIZER_DIR."""
+    return token_counts.count_tokens(_table(spark, root, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
