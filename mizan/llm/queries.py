@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizan.llm import bpe, decontamination, exact_topk, licences, sharding, simhash, token_counts
+from mizan.llm import bpe, decontamination, exact_topk, licences, sharding, simhash, token_counts, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -70,3 +70,8 @@ def licence_mentions(spark: SparkSession, root: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document under the unigram vocabulary in TOKENIZER_DIR."""
     return token_counts.count_tokens(_table(spark, root, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones that are not held out."""
+    return toxicity.score_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
