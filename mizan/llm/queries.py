@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizan.llm import bpe, decontamination, exact_topk, licences, sharding, simhash, token_counts, toxicity
+from mizan.llm import bpe, decontamination, exact_topk, licences, repeated_passages, sharding, simhash, token_counts, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,3 +75,10 @@ def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones that are not held out."""
     return toxicity.score_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that also start elsewhere."""
+    found = repeated_passages.remove_repeated(_table(spark, root, "documents"))
+    return found.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans",
+                        F.sha2(F.col("cut.kept"), 256).alias("kept_sha256"))

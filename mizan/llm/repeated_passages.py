@@ -1,0 +1,265 @@
+"""Remove long passages that occur more than once anywhere in a corpus.
+
+A byte goes if it lies in a string of 200 bytes that also starts at another place,
+in the same text or in another one. The work is divided so that both places of such
+a string meet:
+
+1. Every window of 200 bytes has an anchor: the 24-byte string in it with the
+   smallest hash. Equal windows have equal anchors. Neighbouring windows mostly
+   share theirs, so a text has one anchor for about 90 bytes.
+2. Counting anchors, which are small, shows which ones occur in several places.
+   Only the windows around those can be repeated, and only their bytes are
+   gathered, by anchor.
+3. The gathered bytes are searched with a Burrows-Wheeler transform. Backward
+   extension turns its intervals of suffixes with a common prefix into those with a
+   longer one, in order of length, and stops at 200 bytes. Every interval left with
+   two or more suffixes is a repeated string.
+
+An anchor with very many places, such as one in a notice that a third of all
+documents carry, is never gathered. Its windows are hashed one by one and counted,
+which Spark combines before it moves them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from mizan.session import work_dir
+
+LENGTH = 200
+ANCHOR = 24
+#: Bytes by which an interval's common prefix grows in one extension.
+SYMBOL = 8
+#: Places of an anchor whose bytes are gathered in one task; with more, windows are counted.
+CROWD = 500
+#: Bytes in one transform.
+BLOCK = 1 << 20
+
+
+def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each anchor, with the first window that has it and the number of windows."""
+    if len(data) < LENGTH:
+        empty = np.empty(0, dtype=np.int64)
+        return empty, empty, empty
+    part = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), 8)
+    word = np.ascontiguousarray(part).view("<u8")[:, 0]
+    n = len(data) - ANCHOR + 1
+    mixed = (word[:n] * np.uint64(0x9E3779B97F4A7C15) ^ word[8:8 + n] * np.uint64(0xC2B2AE3D27D4EB4F)
+             ^ word[16:16 + n] * np.uint64(0x165667B19E3779F9))
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(32)
+    # The minimum over each window, from running minima of blocks of a window's length.
+    width = LENGTH - ANCHOR + 1
+    blocks = np.pad(mixed, (0, -n % width), constant_values=np.iinfo(np.uint64).max).reshape(-1, width)
+    up = np.minimum.accumulate(blocks, axis=1).ravel()
+    down = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    windows = n - width + 1
+    least = np.minimum(down[:windows], up[width - 1:width - 1 + windows])
+    # The leftmost of equal minima counts; after the window that begins with it, the next one does.
+    first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (mixed[:windows - 1] == least[:-1])])
+    return least[first].view(np.int64), first, np.diff(np.r_[first, windows])
+
+
+def suffix_order(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes sorted by at least ``LENGTH`` bytes, and the number of each suffix's first symbol."""
+    padded = np.concatenate([data, np.zeros(SYMBOL, np.uint8)])
+    symbols = np.lib.stride_tricks.sliding_window_view(padded, SYMBOL)[:len(data)]
+    keys = np.ascontiguousarray(symbols).view(">u8")[:, 0].astype(np.uint64)
+    symbol, length = None, SYMBOL
+    while True:
+        order = np.argsort(keys, kind="stable")
+        ranked = keys[order]
+        rank = np.empty(len(data), dtype=np.int64)
+        rank[order] = np.cumsum(np.r_[False, ranked[1:] != ranked[:-1]])
+        symbol = rank if symbol is None else symbol
+        if length >= LENGTH:
+            return order, symbol
+        later = np.concatenate([rank[length:] + 1, np.zeros(min(length, len(data)), np.int64)])[:len(data)]
+        keys, length = rank * (len(data) + 1) + later, 2 * length
+
+
+def repeated_starts(data: np.ndarray) -> np.ndarray:
+    """Whether the ``LENGTH`` bytes from each position on also start at another one.
+
+    Positions within ``LENGTH`` of the end have no meaning.
+    """
+    order, symbol = suffix_order(data)
+    place = np.empty(len(data), dtype=np.int64)
+    place[order] = np.arange(len(data))
+    # The text is read in symbols of eight bytes. This suffix, with the symbol before it
+    # in the transform, is the suffix at ``order``: extension goes from the one to the other.
+    shorter = place[np.minimum(order + SYMBOL, len(data) - 1)]
+    first = symbol[order]
+    other_symbol = first[1:] != first[:-1]
+    splits = other_symbol
+    for _ in range(LENGTH // SYMBOL - 1):
+        interval = np.concatenate([[0], np.cumsum(splits)])[shorter]
+        splits = other_symbol | (interval[1:] != interval[:-1])
+    alone = np.concatenate([[True], splits]) & np.concatenate([splits, [True]])
+    repeated = np.empty(len(data), dtype=bool)
+    repeated[order] = ~alone
+    return repeated
+
+
+def _spans(starts: np.ndarray) -> list[tuple[int, int]]:
+    """Maximal runs of the bytes covered by windows that begin at ``starts`` (sorted)."""
+    if not len(starts):
+        return []
+    cut = np.flatnonzero(np.diff(starts) > LENGTH)
+    return list(zip(starts[np.r_[0, cut + 1]].tolist(), (starts[np.r_[cut, len(starts) - 1]] + LENGTH).tolist(), strict=True))
+
+
+TEXT_KEY = ["h1", "h2"]
+GATHERED = "anchor long, h1 long, h2 long, start int, windows int, data binary"
+
+
+def _text_key() -> list[Column]:
+    text = F.coalesce("text", F.lit(""))
+    return [F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")]
+
+
+def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(h1, h2, row, text) -> a row for each anchor."""
+    for batch in batches:
+        found = [anchors(t.encode()) for t in batch["text"].to_pylist()]
+        counts = [len(f[0]) for f in found]
+        if not sum(counts):
+            continue
+        own = {c: np.repeat(batch[c].to_numpy(), counts) for c in ("h1", "h2", "row")}
+        hashes, first, windows = (np.concatenate(x) for x in zip(*found, strict=True))
+        yield pa.RecordBatch.from_pydict(
+            {"anchor": hashes, **own, "start": first.astype(np.int32), "windows": windows.astype(np.int32)})
+
+
+def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(h1, h2, text, places) -> the bytes of an anchor's windows, or a hash of each window if it is crowded."""
+    names = ["anchor", "h1", "h2", "start", "windows", "data"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    for batch in batches:
+        for h1, h2, text, places in zip(*(batch[c].to_pylist() for c in ("h1", "h2", "text", "places")), strict=True):
+            data, rows = text.encode(), []
+            for p in places:
+                start, windows = p["start"], p["windows"]
+                if p["crowded"]:
+                    rows += [(xxhash.xxh3_64_intdigest(data[s:s + LENGTH]) - (1 << 63), h1, h2, s, 1, None)
+                             for s in range(start, start + windows)]
+                else:
+                    rows.append((p["anchor"], h1, h2, start, windows, data[start:start + windows - 1 + LENGTH]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+
+
+def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeated strings among gathered bytes, sorted by anchor -> (h1, h2, start, end)."""
+    held: list[tuple] = []
+    n_bytes, last = 0, None
+    for batch in batches:
+        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "h1", "h2", "start", "data")), strict=True):
+            if n_bytes >= BLOCK and row[0] != last:
+                yield _search(held)
+                held, n_bytes = [], 0
+            held.append(row)
+            n_bytes, last = n_bytes + len(row[4]), row[0]
+    if held:
+        yield _search(held)
+
+
+def _search(rows: list[tuple]) -> pa.RecordBatch:
+    places: dict[bytes, list[tuple[int, int, int]]] = {}
+    for _, h1, h2, start, data in rows:
+        places.setdefault(data, []).append((h1, h2, start))
+    # Of equal strings, two show as much as all of them.
+    shown = [data for data, own in places.items() for _ in own[:2]]
+    # 0xFF is no UTF-8 byte, so nothing that runs over the end of a string equals real text.
+    repeated = repeated_starts(np.frombuffer(b"\xff".join(shown), np.uint8))
+    out, at, before = [], 0, None
+    for data in shown:
+        if data is not before:
+            spans = _spans(np.flatnonzero(repeated[at:at + len(data) - LENGTH + 1]))
+            out += [(h1, h2, start + a, start + b) for h1, h2, start in places[data] for a, b in spans]
+        at, before = at + len(data) + 1, data
+    columns = zip(*out, strict=True) if out else ([], [], [], [])
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+        columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)], names=["h1", "h2", "start", "end"])
+
+
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """(h1, h2, spans) of the texts that share a passage with another text or repeat their own.
+
+    ``texts`` has the key h1, h2, a number ``row`` and the text. Whole copies of a text are
+    one text here.
+    """
+    spark = texts.sparkSession
+    found = texts.mapInArrow(list_anchors, "anchor long, h1 long, h2 long, row long, start int, windows int")
+    place = F.xxhash64("h1", "h2", "start")
+    shared = (found.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count(F.lit(1)).alias("n"))
+              .filter("a <> b").select("anchor", (F.col("n") > CROWD).alias("crowded")))
+    wanted = (found.join(shared, "anchor").groupBy(*TEXT_KEY)
+              .agg(F.min("row").alias("row"), F.collect_set(F.struct("anchor", "start", "windows", "crowded")).alias("places")))
+    gathered = (texts.join(wanted, [*TEXT_KEY, "row"]).select("h1", "h2", "text", "places").mapInArrow(gather, GATHERED))
+    path = work_dir(spark, "repeated-candidates")
+    gathered.write.parquet(path)
+    gathered = spark.read.schema(gathered.schema).parquet(path)
+
+    searched = (gathered.filter("data is not null").repartition("anchor").sortWithinPartitions("anchor")
+                .mapInArrow(search, "h1 long, h2 long, start int, end int"))
+    windows = gathered.filter("data is null")
+    often = (windows.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b").select("anchor"))
+    counted = windows.join(often, "anchor").select("h1", "h2", "start", (F.col("start") + LENGTH).alias("end"))
+    return (searched.unionByName(counted).groupBy(*TEXT_KEY)
+            .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+
+
+def cut_spans(data: bytes, spans: list[dict] | None, copied: bool) -> tuple[bytes, int]:
+    """What is left without the spans, and how many maximal runs went; a copied text goes whole."""
+    if copied and len(data) >= LENGTH:
+        return b"", 1
+    kept, at, runs = [], 0, 0
+    for start, end in sorted((s["start"], s["end"]) for s in spans or ()):
+        if start > at or not runs:
+            kept.append(data[at:start])
+            runs += 1
+        at = max(at, end)
+    kept.append(data[at:])
+    return b"".join(kept), runs
+
+
+CUT = "n_bytes long, n_removed long, n_spans long, kept binary"
+
+
+def remove_repeated(docs: DataFrame) -> DataFrame:
+    """Cut every repeated string of 200 bytes or more out of all documents.
+
+    Reads ``text`` and keeps the other columns of ``docs``. Adds ``cut``: n_bytes,
+    n_removed, n_spans (maximal runs removed) and kept, the bytes that remain, joined.
+    They can start or end within a character. A null text counts as an empty one, and
+    texts under 200 bytes stay whole. All places of a repeated string go, so repeated
+    rows of such length are emptied.
+    """
+    keyed = docs.select("*", *_text_key())
+    texts = keyed.filter(F.octet_length("text") >= LENGTH)
+    spans = repeated_spans(texts.select(*TEXT_KEY, F.xxhash64("doc_id").alias("row"), "text"))
+    copies = texts.groupBy(*TEXT_KEY).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
+        *TEXT_KEY, F.lit(True).alias("copied"))
+    marked = spans.join(copies, TEXT_KEY, "full")
+
+    @F.arrow_udf(CUT)
+    def cut(texts: pa.Array, spans: pa.Array, copied: pa.Array) -> pa.Array:
+        data = [(t or "").encode() for t in texts.to_pylist()]
+        left = [cut_spans(d, own, bool(whole))
+                for d, own, whole in zip(data, spans.to_pylist(), copied.to_pylist(), strict=True)]
+        return pa.StructArray.from_arrays(
+            [pa.array([len(d) for d in data], pa.int64()),
+             pa.array([len(d) - len(kept) for d, (kept, _) in zip(data, left, strict=True)], pa.int64()),
+             pa.array([runs for _, runs in left], pa.int64()), pa.array([kept for kept, _ in left], pa.binary())],
+            ["n_bytes", "n_removed", "n_spans", "kept"])
+
+    return keyed.join(marked, TEXT_KEY, "left").select(
+        *[F.col(c) for c in docs.columns], cut("text", "spans", "copied").alias("cut"))
