@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizan.llm import bpe, decontamination, exact_topk, licences, repeated_passages, sharding, simhash, token_counts, toxicity
+from mizan.llm import bpe, decontamination, exact_topk, licences, main_text, repeated_passages, sharding, simhash, token_counts, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,3 +82,9 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     found = repeated_passages.remove_repeated(_table(spark, root, "documents"))
     return found.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans",
                         F.sha2(F.col("cut.kept"), 256).alias("kept_sha256"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and the rest of its frame."""
+    return main_text.extract_main_text(_table(spark, root, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))

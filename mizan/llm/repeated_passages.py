@@ -120,8 +120,8 @@ TEXT_KEY = ["h1", "h2"]
 GATHERED = "anchor long, h1 long, h2 long, start int, windows int, data binary"
 
 
-def _text_key() -> list[Column]:
-    text = F.coalesce("text", F.lit(""))
+def _text_key(column: str) -> list[Column]:
+    text = F.coalesce(column, F.lit(""))
     return [F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")]
 
 
@@ -234,24 +234,25 @@ def cut_spans(data: bytes, spans: list[dict] | None, copied: bool) -> tuple[byte
 CUT = "n_bytes long, n_removed long, n_spans long, kept binary"
 
 
-def remove_repeated(docs: DataFrame) -> DataFrame:
+def remove_repeated(docs: DataFrame, name: str = "cut") -> DataFrame:
     """Cut every repeated string of 200 bytes or more out of all documents.
 
-    Reads ``text`` and keeps the other columns of ``docs``. Adds ``cut``: n_bytes,
+    Reads ``text`` and keeps the other columns of ``docs``. Adds a struct ``name``: n_bytes,
     n_removed, n_spans (maximal runs removed) and kept, the bytes that remain, joined.
     They can start or end within a character. A null text counts as an empty one, and
     texts under 200 bytes stay whole. All places of a repeated string go, so repeated
     rows of such length are emptied.
     """
-    keyed = docs.select("*", *_text_key())
-    texts = keyed.filter(F.octet_length("text") >= LENGTH)
-    spans = repeated_spans(texts.select(*TEXT_KEY, F.xxhash64("doc_id").alias("row"), "text"))
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), *_text_key("text"))  # no column of theirs can clash
+    texts = (docs.filter(F.octet_length("text") >= LENGTH)
+             .select(*_text_key("text"), F.xxhash64("doc_id").alias("row"), "text"))
+    spans = repeated_spans(texts)
     copies = texts.groupBy(*TEXT_KEY).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(
         *TEXT_KEY, F.lit(True).alias("copied"))
     marked = spans.join(copies, TEXT_KEY, "full")
 
     @F.arrow_udf(CUT)
-    def cut(texts: pa.Array, spans: pa.Array, copied: pa.Array) -> pa.Array:
+    def cut_text(texts: pa.Array, spans: pa.Array, copied: pa.Array) -> pa.Array:
         data = [(t or "").encode() for t in texts.to_pylist()]
         left = [cut_spans(d, own, bool(whole))
                 for d, own, whole in zip(data, spans.to_pylist(), copied.to_pylist(), strict=True)]
@@ -261,5 +262,28 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
              pa.array([runs for _, runs in left], pa.int64()), pa.array([kept for kept, _ in left], pa.binary())],
             ["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return keyed.join(marked, TEXT_KEY, "left").select(
-        *[F.col(c) for c in docs.columns], cut("text", "spans", "copied").alias("cut"))
+    cut = cut_text.asNondeterministic()("doc.text", "spans", "copied")  # so that no filter runs it twice
+    return keyed.join(marked, TEXT_KEY, "left").select("doc.*", cut.alias(name))
+
+
+def without_repeated(docs: DataFrame) -> DataFrame:
+    """The documents with their repeated passages cut out, with all their columns.
+
+    A character cut in two goes whole. If there is a column ``n_chars``, it follows
+    the text. A document that loses its whole text goes; one without text stays.
+    """
+    @F.arrow_udf("string")
+    def whole_characters(kept: pa.Array) -> pa.Array:
+        return pa.array([k.decode(errors="ignore") for k in kept.to_pylist()], pa.string())
+
+    mark = "_cut"
+    while mark in docs.columns:
+        mark += "_"
+    found = remove_repeated(docs, mark)
+    left = found.filter((F.col(mark)["n_removed"] == 0) | (F.col(mark)["n_removed"] < F.col(mark)["n_bytes"]))
+    changed = F.col(mark)["n_removed"] > 0
+    left = left.withColumn("text", F.when(changed, whole_characters(F.col(mark)["kept"])).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        kind = docs.schema["n_chars"].dataType
+        left = left.withColumn("n_chars", F.when(changed, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
+    return left.select(*docs.columns)
