@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from mizan.functions import text as tx
-from mizan.operators.links import _lookup
 from mizan.session import work_dir
 
 ID_BUCKETS = 256
@@ -122,7 +121,7 @@ def weekly_new_documents(law_documents: DataFrame) -> DataFrame:
 
 def category_rule_drift(law_documents: DataFrame, category_rules: DataFrame) -> DataFrame:
     """Arabic catalog rows whose stored category differs from today's title rule."""
-    rules = _lookup(category_rules.select("title", F.col("category").alias("rule")))
+    rules = category_rules.select("title", F.col("category").alias("rule"))
     ar = law_documents.filter(F.col("language") == "ar").join(rules, "title", "left")
     rule = F.coalesce("rule", F.lit("general"))
     return (ar.filter(~F.col("category").eqNullSafe(rule))

@@ -44,25 +44,38 @@ def outcome_columns(g: DataFrame) -> DataFrame:
 
 def file_fingerprints(fetch_attempts: DataFrame) -> DataFrame:
     """Hash, size and PDF signature of every status-200 body."""
-    ok = attempts_once(fetch_attempts).filter((F.col("status") == 200) & F.col("body").isNotNull())
+    ok = fetch_attempts.filter((F.col("status") == 200) & F.col("body").isNotNull())
     size = F.octet_length("body").cast("long")
+    # Hashed first: only the short results are shuffled to drop replayed rows.
     return ok.select(
         "attempt_id", "pdf_url", tx.sha256_hex("body").alias("file_hash"),
         size.alias("size_bytes"), tx.size_kb(size).alias("file_size_kb"),
         (F.substring("body", 1, 5) == F.lit(bytearray(b"%PDF-"))).alias("is_pdf"),
-    )
+    ).dropDuplicates(["attempt_id"])
 
 
 def final_responses(fetch_attempts: DataFrame) -> DataFrame:
-    """Per URL, the final attempt of its latest run: pdf_url, status, body, requested_at.
+    """Per URL, the final attempt of its latest run.
 
-    One max-of-struct aggregate, so the map side keeps a single candidate per
-    URL before the shuffle, however often a URL was fetched.
+    Columns: pdf_url, attempt_id, status, requested_at, file_hash, size_bytes. A
+    status-200 response without a body counts as zero bytes. Bodies are hashed
+    where they are read, and a maximum is the same with or without replayed
+    rows, so the map side sends one short row per URL.
     """
-    a = attempts_once(fetch_attempts)
-    last = a.groupBy("pdf_url").agg(
-        F.max(F.struct("run_id", "attempt", "attempt_id", "status", "body", "requested_at")).alias("k"))
-    return last.select("pdf_url", "k.status", "k.body", "k.requested_at")
+    ok = F.col("status") == 200
+    body = F.coalesce("body", F.lit(bytearray(b"")))
+    last = fetch_attempts.groupBy("pdf_url").agg(F.max(F.struct(
+        "run_id", "attempt", "attempt_id", "status", "requested_at",
+        F.when(ok, tx.sha256_hex(body)).alias("file_hash"),
+        F.when(ok, F.octet_length(body)).cast("long").alias("size_bytes"))).alias("k"))
+    return last.select("pdf_url", "k.attempt_id", "k.status", "k.requested_at", "k.file_hash", "k.size_bytes")
+
+
+def response_bodies(responses: DataFrame, fetch_attempts: DataFrame) -> DataFrame:
+    """``responses`` (with attempt_id) and the bytes of each, a missing body as zero bytes."""
+    bodies = (fetch_attempts.filter(F.col("status") == 200)
+              .select("attempt_id", F.coalesce("body", F.lit(bytearray(b""))).alias("content")))
+    return responses.join(bodies, "attempt_id").dropDuplicates(["attempt_id"])
 
 
 def download_documents(links: DataFrame, fetch_attempts: DataFrame, blob_manifest: DataFrame,
@@ -87,23 +100,23 @@ def download_documents(links: DataFrame, fetch_attempts: DataFrame, blob_manifes
         "pdf_url", "filepath",
         F.when(F.col("status").isNull(), F.lit("no response"))
         .otherwise(F.concat(F.lit("status "), F.col("status").cast("string"))).alias("reason"))
-    body = F.coalesce(F.col("body"), F.lit(bytearray(b"")))
-    downloaded = ok.select("pdf_url", "filepath", tx.sha256_hex(body).alias("file_hash"),
-                           tx.size_kb(F.octet_length(body)).alias("file_size_kb"),
+    downloaded = ok.select("pdf_url", "filepath", "file_hash", tx.size_kb("size_bytes").alias("file_size_kb"),
                            F.col("requested_at").alias("downloaded_at"))
     hit_rows = hits.select("pdf_url", "filepath", F.lit(None).cast("string").alias("file_hash"),
                            F.lit(None).cast("double").alias("file_size_kb"),
                            F.lit(None).cast("timestamp_ntz").alias("downloaded_at"))
-    blobs = (ok.groupBy("filepath").agg(F.min(F.struct("pdf_url", "category", body.alias("content"))).alias("b"))
-             .select("filepath", "b.category", "b.content"))
+    first = (ok.groupBy("filepath").agg(F.min(F.struct("pdf_url", "category", "attempt_id")).alias("b"))
+             .select("filepath", "b.category", "b.attempt_id"))
+    blobs = response_bodies(first, fetch_attempts).select("filepath", "category", "content")
     return downloaded.unionByName(hit_rows), rejected, blobs
 
 
 def changed_documents(catalog: DataFrame, fetch_attempts: DataFrame) -> DataFrame:
     """Catalog rows whose latest successful refetch has bytes other than the stored hash."""
-    ok = attempts_once(fetch_attempts).filter((F.col("status") == 200) & F.col("body").isNotNull())
-    latest = ok.groupBy("pdf_url").agg(F.max(F.struct("requested_at", "attempt_id", "body")).alias("r"))
-    latest = latest.select("pdf_url", tx.sha256_hex("r.body").alias("fetched_hash"))
+    ok = fetch_attempts.filter((F.col("status") == 200) & F.col("body").isNotNull())
+    latest = ok.groupBy("pdf_url").agg(
+        F.max(F.struct("requested_at", "attempt_id", tx.sha256_hex("body").alias("fetched_hash"))).alias("r"))
+    latest = latest.select("pdf_url", "r.fetched_hash")
     j = catalog.select("id", "pdf_url", F.col("file_hash").alias("stored_hash")).join(latest, "pdf_url")
     return j.select("id", "pdf_url", "stored_hash", "fetched_hash",
                     (F.col("stored_hash") != F.col("fetched_hash")).alias("changed"))

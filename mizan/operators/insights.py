@@ -1,18 +1,12 @@
-"""Analyses over the cleaned legal texts: citations, agenda, regions, issuers, press gap.
-
-All of them work on the cleaned text table (one row per document) or the
-catalog, with grouped aggregates that combine on the map side, and small
-fixed dictionaries joined by broadcast.
-"""
+"""Citations of articles, laws and decrees in cleaned legal texts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mizan.functions import citations as ct
 from mizan.operators import documents
-from mizan.operators.links import _lookup
 
 
 def citation_extraction(cleaned: DataFrame) -> DataFrame:
@@ -33,130 +27,6 @@ def top_cited_laws(citations: DataFrame, catalog: DataFrame, k: int = 10) -> Dat
             .select("language", F.col("rank").cast("int").alias("rank"), "kind", "ref", "n_docs"))
 
 
-# Year a text was published, from the upload folder of its URL (…/uploads/YYYY/MM/…).
-UPLOAD_YEAR = "/uploads/([0-9]{4})/"
-
-
-def publication_year(pdf_url: F.Column, fallback: F.Column) -> F.Column:
-    y = F.regexp_extract(pdf_url, UPLOAD_YEAR, 1)
-    return F.when(y != "", y.cast("int")).otherwise(F.year(fallback))
-
-
-def topics_per_year(catalog: DataFrame) -> DataFrame:
-    """Legislative agenda: each topic's share of the year's texts.
-
-    The topic is the catalog category; the year is the publication year of
-    the upload folder (insert year when the URL has none).
-    """
-    c = catalog.select(F.col("category").alias("topic"),
-                       publication_year(F.col("pdf_url"), F.col("created_at")).alias("year"))
-    g = c.groupBy("year", "topic").agg(F.count(F.lit(1)).alias("n_texts"))
-    total = F.sum("n_texts").over(Window.partitionBy("year"))
-    return g.select("year", "topic", "n_texts", (F.col("n_texts") / total).alias("share"))
-
-
-# Moroccan regions and one distinctive name for each, in French and in Arabic.
-REGION_TERMS = [
-    ("Tanger-Tétouan-Al Hoceïma", "tanger"), ("Tanger-Tétouan-Al Hoceïma", "طنجة"),
-    ("L'Oriental", "oujda"), ("L'Oriental", "وجدة"),
-    ("Fès-Meknès", "fès"), ("Fès-Meknès", "فاس"),
-    ("Rabat-Salé-Kénitra", "rabat"), ("Rabat-Salé-Kénitra", "الرباط"),
-    ("Béni Mellal-Khénifra", "khénifra"), ("Béni Mellal-Khénifra", "خنيفرة"),
-    ("Casablanca-Settat", "casablanca"), ("Casablanca-Settat", "البيضاء"),
-    ("Marrakech-Safi", "marrakech"), ("Marrakech-Safi", "مراكش"),
-    ("Drâa-Tafilalet", "errachidia"), ("Drâa-Tafilalet", "الرشيدية"),
-    ("Souss-Massa", "agadir"), ("Souss-Massa", "أكادير"),
-    ("Guelmim-Oued Noun", "guelmim"), ("Guelmim-Oued Noun", "كلميم"),
-    ("Laâyoune-Sakia El Hamra", "laâyoune"), ("Laâyoune-Sakia El Hamra", "العيون"),
-    ("Dakhla-Oued Ed-Dahab", "dakhla"), ("Dakhla-Oued Ed-Dahab", "الداخلة"),
-]
-
-
-def region_mentions(spark: SparkSession, cleaned: DataFrame,
-                    terms: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Mentions of each region across legislation: (region, language, n_mentions, n_docs).
-
-    Words are matched case-insensitively against a dictionary of region
-    names; every region appears, with zeros when it is never mentioned.
-    """
-    dictionary = spark.createDataFrame(terms or REGION_TERMS, "region string, term string")
-    words = (cleaned.filter(F.col("cleaned_text").isNotNull())
-             .select("id", "language", F.explode(F.split(F.lower("cleaned_text"), " ")).alias("term")))
-    hits = words.join(_lookup(dictionary.select(F.lower("term").alias("term"), "region")), "term")
-    per = hits.groupBy("region", "language").agg(F.count(F.lit(1)).alias("n_mentions"),
-                                                 F.countDistinct("id").alias("n_docs"))
-    regions = dictionary.select("region").distinct()
-    return (regions.join(per, "region", "left")
-            .select("region", "language", F.coalesce("n_mentions", F.lit(0)).alias("n_mentions"),
-                    F.coalesce("n_docs", F.lit(0)).alias("n_docs")))
-
-
-def legislative_velocity(catalog: DataFrame) -> DataFrame:
-    """Days from a text's publication month (its upload folder) to its entry in the catalog.
-
-    Per category: texts dated, mean, median and 90th percentile of the
-    delay. The tables hold no bill introduction dates; the publication to
-    ingestion delay is the span they do record.
-    """
-    pub = F.to_timestamp(F.regexp_extract("pdf_url", "/uploads/([0-9]{4}/[0-9]{2})/", 1), "yyyy/MM")
-    c = catalog.select("category", pub.alias("published"), "created_at").filter(F.col("published").isNotNull())
-    days = F.datediff(F.col("created_at"), F.col("published"))
-    return c.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n_texts"),
-        F.avg(days).alias("mean_days"),
-        F.percentile_approx(days, 0.5, 10000).alias("median_days"),
-        F.percentile_approx(days, 0.9, 10000).alias("p90_days"))
-
-
-# Instrument named at the start of a title (who issues it): law, decree, order,
-# dahir, circular, code; Arabic forms in the same order.
-ISSUER_PATTERN = "(?i)^(loi|décret|arrêté|dahir|circulaire|code|قانون|مرسوم|قرار|ظهير|منشور|مدونة)"
-
-
-def ministry_share(catalog: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Share of each issuer's texts per publication year.
-
-    The issuer is the ministry named in the text ('ministère de/du/des X',
-    'وزارة X'), else the instrument that opens the title, else 'unknown'.
-    """
-    ministry = F.regexp_extract(F.lower("cleaned_text"),
-                                "(minist[eè]re (?:de la |de l'|des |du |de )[\\p{L}-]+|وزارة [\\p{L}]+)", 1)
-    c = (catalog.select("id", "title", "pdf_url", "created_at")
-         .join(cleaned.select("id", ministry.alias("ministry")), "id", "left"))
-    instrument = F.lower(F.regexp_extract(F.coalesce("title", F.lit("")), ISSUER_PATTERN, 1))
-    issuer = (F.when(F.coalesce(F.col("ministry"), F.lit("")) != "", F.col("ministry"))
-              .when(instrument != "", instrument).otherwise(F.lit("unknown")))
-    g = (c.select(publication_year(F.col("pdf_url"), F.col("created_at")).alias("year"), issuer.alias("issuer"))
-         .groupBy("year", "issuer").agg(F.count(F.lit(1)).alias("n_texts")))
-    return g.withColumn("share", F.col("n_texts") / F.sum("n_texts").over(Window.partitionBy("year")))
-
-
-def press_parliament_gap(cleaned: DataFrame, press_prefix: str = "presse",
-                         min_docs: int = 3, k: int = 50) -> DataFrame:
-    """Terms the press covers more (or less) than adopted texts, by document share.
-
-    Documents whose category starts with ``press_prefix`` are press; the rest
-    are adopted texts. For words of four letters or more, the share of
-    documents using them in each class is compared; the ``k`` largest gaps
-    either way are returned per language.
-    """
-    c = cleaned.filter(F.col("cleaned_text").isNotNull()).withColumn(
-        "side", F.when(F.col("category").startswith(press_prefix), F.lit("press")).otherwise(F.lit("adopted")))
-    sizes = c.groupBy("language", "side").agg(F.count(F.lit(1)).alias("n_side"))
-    words = (c.select("id", "language", "side", F.explode(F.array_distinct(
-        F.filter(F.split(F.lower("cleaned_text"), " "), lambda w: F.char_length(w) >= 4))).alias("term")))
-    df = words.groupBy("language", "side", "term").agg(F.count(F.lit(1)).alias("n_docs"))
-    # One row per (language, side); adaptive execution broadcasts it from its measured size.
-    df = df.join(sizes, ["language", "side"]).withColumn("doc_share", F.col("n_docs") / F.col("n_side"))
-    piv = df.groupBy("language", "term").agg(
-        F.sum(F.when(F.col("side") == "press", F.col("doc_share")).otherwise(0.0)).alias("press_share"),
-        F.sum(F.when(F.col("side") == "adopted", F.col("doc_share")).otherwise(0.0)).alias("adopted_share"),
-        F.sum("n_docs").alias("n_docs"))
-    piv = piv.filter(F.col("n_docs") >= min_docs).withColumn("gap", F.col("press_share") - F.col("adopted_share"))
-    w = Window.partitionBy("language").orderBy(F.desc(F.abs("gap")), "term")
-    return piv.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-
-
 # Reference SQL (DuckDB, tables as views). DuckDB's regular expressions have no
 # lookbehind, so a citation is preceded by the start of the text or one
 # consumed character that is not a letter or digit; since matches never

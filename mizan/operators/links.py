@@ -20,20 +20,6 @@ from mizan.functions import text as tx
 from mizan.sources.listing_html import extract_page_links
 from mizan.sources.tables import usable_listing_pages
 
-# Fixed lookup tables up to this many rows are broadcast to every task.
-SMALL_TABLE_ROWS = 100_000
-
-
-def _lookup(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast a lookup table when its row count is within ``max_rows``.
-
-    Larger tables are joined by shuffle, where adaptive execution can still
-    turn the join into a broadcast or split skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def current_listing_pages(listing_pages: DataFrame) -> DataFrame:
     """The usable fetch with the greatest (fetched_at, page_id) of each exact URL."""
     u = usable_listing_pages(listing_pages)
@@ -65,7 +51,7 @@ def resolve_urls(links: DataFrame) -> DataFrame:
 def assign_category(links: DataFrame, category_rules: DataFrame) -> DataFrame:
     """Category of each link: exact-title rule for language 'ar' (else 'general'),
     the seed name for every other language, 'FR' and NULL included."""
-    rules = _lookup(category_rules.select("title", F.col("category").alias("rule_category")))
+    rules = category_rules.select("title", F.col("category").alias("rule_category"))
     j = links.join(rules, "title", "left")
     category = (F.when(F.col("language") == "ar", F.coalesce("rule_category", F.lit("general")))
                 .otherwise(F.col("seed_name")))

@@ -10,6 +10,7 @@ merge. Memory per group is bounded by the block size, not by the data.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -108,10 +109,10 @@ def language_identification(cleaned: DataFrame, text: str = "cleaned_text",
     odd ids.
     """
     d = cleaned.filter(F.col(text).isNotNull()).withColumn("label", F.lower("language"))
-    d = d.withColumn("label", F.when(F.col("label").isin("ar", "fr"), F.col("label")))
+    known = F.col("label").isin("ar", "fr")
     d = _features(d, text)
     feats = [f"f_{k}" for k in LANG_FEATURES]
-    train = d.filter(F.col("label").isNotNull() & (F.col("id") % 2 == 0))
+    train = d.filter(known & (F.col("id") % 2 == 0))
     model = train.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.avg(f).alias(f"m_{f}") for f in feats],
@@ -133,7 +134,7 @@ def language_identification(cleaned: DataFrame, text: str = "cleaned_text",
         pred = F.when(scores[lab] > best, F.lit(lab)).otherwise(pred)
         best = F.greatest(best, scores[lab])
     out = d.select("id", "label", pred.alias("predicted"))
-    held = out.filter(F.col("label").isNotNull() & (F.col("id") % 2 == 1)).agg(
+    held = out.filter(known & (F.col("id") % 2 == 1)).agg(
         F.avg((F.col("label") == F.col("predicted")).cast("double"))).first()[0]
     return out, held
 
@@ -197,50 +198,121 @@ def refresh_chunk_embeddings(spark: SparkSession, chunks: DataFrame, table_path:
     return table.read()
 
 
-# Hybrid retrieval: BM25 keywords plus bag-of-words cosine, filtered by metadata.
+# Hybrid retrieval: vector similarity and keywords, filtered by metadata.
 
-def _terms(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    words = F.filter(F.split(F.lower(F.col(text_col)), "[^\\p{L}\\p{N}]+"), lambda w: F.char_length(w) > 1)
-    return (df.select(id_col, "language", F.explode(words).alias("term"))
-            .groupBy(id_col, "language", "term").agg(F.count(F.lit(1)).alias("tf")))
+RETRIEVED = "question_id long, chunk_id string, doc_id long, score double, similarity double, keywords double"
+#: Questions whose scores are held in a task at a time.
+QUESTION_BLOCK = 1000
 
 
-def hybrid_retrieval(chunks: DataFrame, questions: DataFrame, k: int = 5, alpha: float = 0.5,
+def _words(text) -> "F.Column":
+    return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
+
+
+def hybrid_retrieval(chunks: DataFrame, vectors: DataFrame, questions: DataFrame, k: int = 10, alpha: float = 0.5,
                      k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """Top-``k`` chunks per question by ``alpha`` * BM25 + (1 - alpha) * cosine.
-
-    ``questions`` has question_id, question, language and an optional
-    category filter (NULL for none). Language is part of the join key, so
-    only chunks of the question's language become candidates. Terms whose
-    BM25 weight is zero (those in at least half of the chunks) add nothing
-    to either score and are left out of the join.
-    Columns: question_id, rank, chunk_id, doc_id, score, bm25, cosine.
+    """The ``k`` chunks that answer each question best, by similarity and keywords.
+
+    ``score`` is alpha * similarity + (1 - alpha) * keywords. Similarity is the cosine
+    of the stored chunk vector and the question's; 0 without one. Keywords is the BM25
+    score as a share of the highest possible one, with document frequencies of the
+    chunk's language. Chunks must meet the question's only_language and only_category
+    where set. Questions are a stated query set: blocks of them are sent to the
+    chunks, and each batch of chunks returns its best ``k`` for each.
+    Columns: question_id, rank, chunk_id, doc_id, score, similarity, keywords.
+    """
+    stored = vectors.dropDuplicates(["doc_id", "chunk_index"])
+    rows = (chunks.withColumn("doc_id", F.col("doc_id").cast("long")).join(stored, ["doc_id", "chunk_index"], "left")
+            .select("chunk_id", "doc_id", "language", F.col("source_type").alias("category"), "embedding",
+                    _words("text").alias("words")))
+    asked = questions.select("question_id", "embedding", "only_language", "only_category",
+                             F.array_distinct(_words("text")).alias("words"))
+    terms = asked.select(F.explode("words").alias("term")).distinct()
+    sizes = {r.language: (r.n, r.length) for r in rows.groupBy("language").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.size("words")).alias("length")).collect()}
+    spread = (rows.select("language", F.explode(F.array_distinct("words")).alias("term")).join(terms, "term")
+              .groupBy("language", "term").agg(F.count(F.lit(1)).alias("df")))
+
+    found = None
+    n_blocks = asked.count() // QUESTION_BLOCK + 1
+    for block in range(n_blocks):
+        own = asked.filter(F.pmod(F.xxhash64("question_id"), F.lit(n_blocks)) == block)
+        used = spread.join(own.select(F.explode("words").alias("term")).distinct(), "term")
+        idf = {(r.language, r.term): math.log(1 + (sizes[r.language][0] - r.df + 0.5) / (r.df + 0.5)) for r in used.collect()}
+        best = _Retriever(own.toPandas(), idf, {x: v[1] for x, v in sizes.items()}, k, alpha, k1, b)
+        part = rows.mapInPandas(best.search, RETRIEVED)
+        found = part if found is None else found.unionByName(part)
+    order = Window.partitionBy("question_id").orderBy(F.desc("score"), "chunk_id")
+    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select("question_id", "rank", "chunk_id", "doc_id", "score", "similarity", "keywords"))
+
+
+class _Retriever:
+    """Scores batches of chunks against a block of questions."""
+
+    def __init__(self, questions: pd.DataFrame, idf: dict, lengths: dict, k: int, alpha: float, k1: float, b: float):
+        self.questions, self.idf, self.lengths = questions, idf, lengths
+        self.k, self.alpha, self.k1, self.b = k, alpha, k1, b
+        self.place = {t: i for i, t in enumerate(sorted({w for words in questions["words"] for w in words}))}
+        self.asks = np.zeros((len(self.place), len(questions)))
+        for j, words in enumerate(questions["words"]):
+            self.asks[[self.place[w] for w in words], j] = 1
+        self.vectors = _unit(questions["embedding"])
+
+    def search(self, batches):
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                yield self._search(batch.iloc[at:at + 1000])
+
+    def _search(self, chunks: pd.DataFrame) -> pd.DataFrame:
+        q = self.questions
+        own = _unit(chunks["embedding"])
+        similarity = own @ self.vectors.T if own.shape[1] == self.vectors.shape[1] else np.zeros((len(chunks), len(q)))
+        weights, highest = np.zeros((len(chunks), len(self.place))), np.zeros((len(chunks), len(self.place)))
+        by_language = {x: np.array([self.idf.get((x, t), 0.0) for t in self.place]) for x in chunks["language"].unique()}
+        for i, (language, words) in enumerate(zip(chunks["language"], chunks["words"], strict=True)):
+            highest[i] = by_language[language] * (self.k1 + 1)
+            norm = self.k1 * (1 - self.b + self.b * len(words) / max(self.lengths[language] or 0, 1e-9))
+            for term, n in Counter(w for w in words if w in self.place).items():
+                weights[i, self.place[term]] = highest[i, self.place[term]] * n / (n + norm)
+        keywords = (weights @ self.asks) / np.maximum(highest @ self.asks, 1e-9)
+        score = self.alpha * similarity + (1 - self.alpha) * keywords
+        out = []
+        for j, (language, category) in enumerate(zip(q["only_language"], q["only_category"], strict=True)):
+            fits = np.ones(len(chunks), dtype=bool)
+            if language is not None:
+                fits &= (chunks["language"] == language).to_numpy()
+            if category is not None:
+                fits &= (chunks["category"] == category).to_numpy()
+            rows = np.flatnonzero(fits)
+            rows = rows[np.lexsort((chunks["chunk_id"].to_numpy()[rows].astype(str), -score[rows, j]))[:self.k]]
+            out.append(pd.DataFrame({
+                "question_id": q["question_id"].iloc[j], "chunk_id": chunks["chunk_id"].to_numpy()[rows],
+                "doc_id": chunks["doc_id"].to_numpy()[rows], "score": score[rows, j],
+                "similarity": similarity[rows, j], "keywords": keywords[rows, j]}))
+        return pd.concat(out)
+
+
+def _unit(vectors: pd.Series) -> np.ndarray:
+    """Vectors scaled to length 1; zeros for a missing one."""
+    width = max((len(v) for v in vectors if v is not None), default=0)
+    out = np.zeros((len(vectors), width))
+    for i, v in enumerate(vectors):
+        if v is not None and len(v) == width:
+            out[i] = np.nan_to_num(np.asarray(v, dtype=np.float64))
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
+
+
+def retrieval_evaluation(retrieved: DataFrame, questions: DataFrame, relevance: DataFrame) -> DataFrame:
+    """How well results cover the documents that assessors expect, per question language.
+
+    Columns: language, n_questions, hit_rate, recall and mrr. Questions without an
+    expected document are left out; those without results count as misses.
     """
-    ct = _terms(chunks, "chunk_id", "text")
-    lengths = ct.groupBy("chunk_id").agg(F.sum("tf").alias("dl"), F.sqrt(F.sum(F.col("tf") ** 2)).alias("cnorm"))
-    stats = lengths.agg(F.count(F.lit(1)).alias("n_chunks"), F.avg("dl").alias("avgdl"))
-    df = ct.groupBy("language", "term").agg(F.count(F.lit(1)).alias("df"))
-    n = stats.select("n_chunks").scalar()
-    avgdl = stats.select("avgdl").scalar()
-    idf = F.log((n - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weights = df.withColumn("idf", idf).filter(F.col("idf") > 0)
-    ct = ct.join(weights, ["language", "term"]).join(lengths, "chunk_id")
-    qt = _terms(questions, "question_id", "question")
-    qnorm = qt.groupBy("question_id").agg(F.sqrt(F.sum(F.col("tf") ** 2)).alias("qnorm"))
-    pairs = qt.withColumnRenamed("tf", "qtf").join(ct, ["language", "term"])
-    bm25_term = F.col("idf") * F.col("tf") * (k1 + 1) / (
-        F.col("tf") + k1 * (1 - b + b * F.col("dl") / avgdl))
-    scored = pairs.groupBy("question_id", "chunk_id").agg(
-        F.sum(bm25_term).alias("bm25"), F.sum(F.col("qtf") * F.col("tf")).alias("dot"),
-        F.first("cnorm").alias("cnorm"))
-    scored = scored.join(qnorm, "question_id").withColumn("cosine", F.col("dot") / (F.col("qnorm") * F.col("cnorm")))
-    meta = chunks.select("chunk_id", "doc_id", "source_type")
-    qf = questions.select("question_id", F.col("category").alias("want_category"))
-    scored = (scored.join(meta, "chunk_id").join(qf, "question_id")
-              .filter(F.col("want_category").isNull() | (F.col("source_type") == F.col("want_category"))))
-    top_bm25 = F.max("bm25").over(Window.partitionBy("question_id"))
-    scored = scored.withColumn("score", alpha * F.col("bm25") / top_bm25 + (1 - alpha) * F.col("cosine"))
-    w = Window.partitionBy("question_id").orderBy(F.desc("score"), "chunk_id")
-    return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("question_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "doc_id",
-                    "score", "bm25", "cosine"))
+    expected = relevance.dropDuplicates(["question_id", "doc_id"]).filter("relevant").select("question_id", "doc_id")
+    ranks = retrieved.groupBy("question_id", "doc_id").agg(F.min("rank").alias("rank"))
+    each = (expected.join(ranks, ["question_id", "doc_id"], "left").groupBy("question_id")
+            .agg((F.count("rank") / F.count(F.lit(1))).alias("recall"), F.min("rank").alias("first")))
+    return (questions.select("question_id", "language").join(each, "question_id").groupBy("language").agg(
+        F.count(F.lit(1)).alias("n_questions"), F.avg(F.col("first").isNotNull().cast("double")).alias("hit_rate"),
+        F.avg("recall").alias("recall"), F.avg(F.coalesce(1 / F.col("first"), F.lit(0.0))).alias("mrr")))

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from mizan import schemas
 from mizan.functions import text as tx
 from mizan.operators import catalog as cat
-from mizan.operators import chunking, documents, fetch, links, quality
+from mizan.operators import chunking, documents, fetch, gazette, links, quality
 from mizan.sources.stores import BlobStore, ChunkTable, VersionedTable
 from mizan.sources.tables import Tables
 
@@ -32,7 +32,7 @@ class IngestSettings:
     storage_root: str = tx.DEFAULT_STORAGE_ROOT
     window_size: int = chunking.WINDOW_SIZE
     window_overlap: int = chunking.WINDOW_OVERLAP
-    run_time: dt.datetime = field(default_factory=lambda: dt.datetime(2027, 1, 4))
+    run_time: dt.datetime = field(default_factory=dt.datetime.now)
 
 
 @dataclass
@@ -54,24 +54,24 @@ class IngestReport:
 EXTRACT_REJECTS = (T.StructType().add("id", "long").add("reason", "string").add("error", "string"))
 
 
-def _save(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def save(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a stage result once and continue from the written copy."""
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def crawl_step(spark: SparkSession, t: Tables, seeds: DataFrame, rules: DataFrame, out: str):
-    pages = t.listing_pages.join(links._lookup(seeds.select("seed_name")), "seed_name", "left_semi")
-    found = _save(spark, links.page_links(pages), f"{out}/anchors")
+    pages = t.listing_pages.join(seeds.select("seed_name"), "seed_name", "left_semi")
+    found = save(spark, links.page_links(pages), f"{out}/anchors")
     table, rejects = links.crawl_listing_links(pages, rules, links=found)
-    return _save(spark, table, f"{out}/links"), _save(spark, rejects, f"{out}/link_rejects")
+    return save(spark, table, f"{out}/links"), save(spark, rejects, f"{out}/link_rejects")
 
 
 def download_step(spark: SparkSession, t: Tables, link_table: DataFrame, s: IngestSettings, out: str):
     downloaded, rejected, blobs = fetch.download_documents(link_table, t.fetch_attempts, t.blob_manifest,
                                                            s.storage_root)
     BlobStore(spark, f"{out}/blobs").put(blobs)
-    return _save(spark, downloaded, f"{out}/downloaded"), _save(spark, rejected, f"{out}/download_rejects")
+    return save(spark, downloaded, f"{out}/downloaded"), save(spark, rejected, f"{out}/download_rejects")
 
 
 def catalog_step(spark: SparkSession, t: Tables, downloaded: DataFrame, link_table: DataFrame,
@@ -113,6 +113,16 @@ def text_step(spark: SparkSession, catalog_df: DataFrame, page_texts: DataFrame,
     return table.read()
 
 
+def gazette_step(spark: SparkSession, gazette_texts: DataFrame, out: str) -> DataFrame:
+    """Write texts without a body to a reject table and load the articles that the article table lacks."""
+    save(spark, gazette.gazette_rejects(gazette_texts), f"{out}/gazette_rejects")
+    articles = gazette.gazette_articles(gazette_texts)
+    table = VersionedTable(spark, f"{out}/articles", articles.schema)
+    table.append(articles.join(table.read().select("text_id", "position"), ["text_id", "position"], "left_anti")
+                 .select(*articles.columns))
+    return table.read()
+
+
 def ingest(spark: SparkSession, tables_root: str, out: str, seeds: DataFrame | None = None,
            rules: DataFrame | None = None, settings: IngestSettings | None = None) -> tuple[DataFrame, IngestReport]:
     """Run the whole pipeline; returns the chunk table and a report of counts and gates."""

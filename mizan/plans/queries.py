@@ -7,19 +7,20 @@ folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import datetime as dt
+import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizan.operators import approx, catalog, chunking, documents, fetch, insights, links, quality, retrieval
+from mizan.operators import approx, catalog, chunking, documents, fetch, gazette, insights, links, quality, retrieval
 from mizan.plans import ingest as ing
 from mizan.session import work_dir
 from mizan.sources import pdf_text
 from mizan.sources.tables import Tables
 
-# The run time stamped on rows a job inserts, fixed so that reruns compare equal.
-RUN_TIME = dt.datetime(2027, 1, 4, 6, 0, 0)
+
+log = logging.getLogger(__name__)
 
 
 # Link discovery.
@@ -51,7 +52,9 @@ def assign_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_listing_links(spark: SparkSession, root: str) -> DataFrame:
-    return _crawl(Tables(spark, root))
+    """Write the links table and the quarantined items; return the links."""
+    t = Tables(spark, root)
+    return ing.crawl_step(spark, t, t.crawl_seeds, t.category_rules, work_dir(spark, "crawl"))[0]
 
 
 def storage_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -101,15 +104,17 @@ def file_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def download_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Store the bytes by category and the rejected links with their reason; return the downloads."""
     t = Tables(spark, root)
-    return fetch.download_documents(_crawl(t), t.fetch_attempts, t.blob_manifest)[0]
+    return ing.download_step(spark, t, _crawl(t), ing.IngestSettings(), work_dir(spark, "downloads"))[0]
 
 
 def catalog_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append the downloads that the catalog lacks to the catalog table; return the table."""
     t = Tables(spark, root)
     crawl = _crawl(t)
     downloaded = fetch.download_documents(crawl, t.fetch_attempts, t.blob_manifest)[0]
-    return catalog.catalog_load(t.law_documents, downloaded, crawl, RUN_TIME)[0]
+    return ing.catalog_step(spark, t, downloaded, crawl, ing.IngestSettings(), work_dir(spark, "catalog"))
 
 
 def verify_downloads(spark: SparkSession, root: str) -> DataFrame:
@@ -165,11 +170,9 @@ def host_fetch_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pdf_text_extraction(spark: SparkSession, root: str) -> DataFrame:
-    """Text layer of every stored or freshly fetched PDF body."""
+    """Text layer of every stored PDF file."""
     t = Tables(spark, root)
-    bodies = fetch.final_responses(t.fetch_attempts).filter(
-        (F.col("status") == 200) & F.col("body").isNotNull()).select("pdf_url", "body")
-    return pdf_text.extract_pdf_text(bodies, key="pdf_url")
+    return pdf_text.extract_pdf_text(t.pdf_files.select("path", F.col("content").alias("body")), key="path")
 
 
 # Document text.
@@ -187,8 +190,9 @@ def assemble_document_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extraction_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Write the documents without text and their reason to a table of their own; return it."""
     t = Tables(spark, root)
-    return documents.text_rejects(t.law_documents, t.page_texts)
+    return ing.save(spark, documents.text_rejects(t.law_documents, t.page_texts), work_dir(spark, "extraction-rejects"))
 
 
 def normalize_whitespace(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +245,8 @@ def chunk_characters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chunk_subwords(spark: SparkSession, root: str) -> DataFrame:
-    return chunking.chunk_subwords(_cleaned(Tables(spark, root)))
+    return chunking.chunk_subwords(_cleaned(Tables(spark, root)),
+                                   f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
 
 
 def chunk_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -265,7 +270,10 @@ def chunk_review_sample(spark: SparkSession, root: str) -> DataFrame:
 def extract_clean_chunk(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     out = work_dir(spark, "text-job")
-    return ing.extract_clean_chunk(spark, t.law_documents, t.page_texts, out)[0]
+    chunks, report = ing.extract_clean_chunk(spark, t.law_documents, t.page_texts, out)
+    log.info("%s documents found, %s with text, %s chunks written",
+             report.documents_found, report.documents_with_text, report.chunks_written)
+    return chunks
 
 
 def verify_chunks(spark: SparkSession, root: str) -> DataFrame:
@@ -275,8 +283,7 @@ def verify_chunks(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "ingest")
-    settings = ing.IngestSettings(run_time=RUN_TIME)
-    return ing.ingest(spark, root, out, settings=settings)[0]
+    return ing.ingest(spark, root, out)[0]
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -308,24 +315,36 @@ def top_cited_laws(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topics_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return insights.topics_per_year(Tables(spark, root).law_documents)
+    t = Tables(spark, root)
+    return gazette.topics_per_year(t.gazette_texts, t.topic_terms)
 
 
 def region_mentions(spark: SparkSession, root: str) -> DataFrame:
-    return insights.region_mentions(spark, _cleaned(Tables(spark, root)))
+    t = Tables(spark, root)
+    return gazette.region_mentions(t.gazette_texts, t.region_names)
 
 
 def legislative_velocity(spark: SparkSession, root: str) -> DataFrame:
-    return insights.legislative_velocity(Tables(spark, root).law_documents)
+    return gazette.legislative_velocity(Tables(spark, root).bills)
 
 
 def ministry_share(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return insights.ministry_share(t.law_documents, _cleaned(t))
+    return gazette.ministry_share(Tables(spark, root).gazette_texts)
 
 
 def press_parliament_gap(spark: SparkSession, root: str) -> DataFrame:
-    return insights.press_parliament_gap(_cleaned(Tables(spark, root)))
+    t = Tables(spark, root)
+    return gazette.press_parliament_gap(t.press_articles, t.gazette_texts, t.topic_terms)
+
+
+def citation_resolution(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return gazette.citation_resolution(insights.citation_extraction(_cleaned(t)), t.gazette_texts)
+
+
+def gazette_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load the articles of every published text; return the article table."""
+    return ing.gazette_step(spark, Tables(spark, root).gazette_texts, work_dir(spark, "gazette"))
 
 
 # Retrieval.
@@ -335,7 +354,9 @@ def semantic_search_topk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_identification(spark: SparkSession, root: str) -> DataFrame:
-    return retrieval.language_identification(_cleaned(Tables(spark, root)))[0]
+    labelled, accuracy = retrieval.language_identification(_cleaned(Tables(spark, root)))
+    log.info("held-out accuracy: %s", accuracy)
+    return labelled
 
 
 def chunk_embeddings(spark: SparkSession, root: str) -> DataFrame:
@@ -344,10 +365,11 @@ def chunk_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hybrid_retrieval(spark: SparkSession, root: str) -> DataFrame:
-    """Each catalog title asked as a question against the chunks of its language."""
+    """The ten best chunks for each stored question."""
+    t = Tables(spark, root)
+    return retrieval.hybrid_retrieval(_chunk_words(t), t.chunk_vectors, t.questions, k=10)
+
+
+def retrieval_evaluation(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    chunks = _chunk_words(t)
-    questions = (t.law_documents.filter(F.length(F.trim("title")) > 0)
-                 .select(F.col("id").alias("question_id"), F.col("title").alias("question"),
-                         "language", F.lit(None).cast("string").alias("category")))
-    return retrieval.hybrid_retrieval(chunks, questions, k=5)
+    return retrieval.retrieval_evaluation(hybrid_retrieval(spark, root), t.questions, t.relevance)

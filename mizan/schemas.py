@@ -109,6 +109,34 @@ LINKS = T.StructType([
     T.StructField("link_pos", T.IntegerType()),
 ])
 
+REGION_NAMES = T.StructType().add("name", "string").add("region", "string").add("language", "string")
+
+TOPIC_TERMS = T.StructType().add("term", "string").add("topic", "string").add("language", "string")
+
+GAZETTE_TEXTS = (T.StructType()
+                 .add("text_id", "long").add("kind", "string").add("number", "string").add("title", "string")
+                 .add("language", "string").add("issuers", T.ArrayType(T.StringType())).add("published_on", "date")
+                 .add("body", "string"))
+
+PRESS_ARTICLES = (T.StructType()
+                  .add("article_id", "long").add("outlet", "string").add("language", "string")
+                  .add("published_at", "timestamp_ntz").add("text", "string"))
+
+BILLS = (T.StructType()
+         .add("bill_id", "long").add("title", "string").add("category", "string").add("introduced_on", "date")
+         .add("adopted_on", "date"))
+
+PDF_FILES = T.StructType().add("file_id", "long").add("path", "string").add("content", "binary")
+
+CHUNK_VECTORS = (T.StructType()
+                 .add("doc_id", "long").add("chunk_index", "integer").add("embedding", T.ArrayType(T.FloatType())))
+
+QUESTIONS = (T.StructType()
+             .add("question_id", "long").add("language", "string").add("text", "string")
+             .add("embedding", T.ArrayType(T.FloatType())).add("only_language", "string").add("only_category", "string"))
+
+RELEVANCE = T.StructType().add("question_id", "long").add("doc_id", "long").add("relevant", "boolean")
+
 TABLES = {
     "crawl_seeds": CRAWL_SEEDS,
     "category_rules": CATEGORY_RULES,
@@ -118,4 +146,13 @@ TABLES = {
     "blob_manifest": BLOB_MANIFEST,
     "page_texts": PAGE_TEXTS,
     "embeddings": EMBEDDINGS,
+    "region_names": REGION_NAMES,
+    "topic_terms": TOPIC_TERMS,
+    "gazette_texts": GAZETTE_TEXTS,
+    "press_articles": PRESS_ARTICLES,
+    "bills": BILLS,
+    "pdf_files": PDF_FILES,
+    "chunk_vectors": CHUNK_VECTORS,
+    "questions": QUESTIONS,
+    "relevance": RELEVANCE,
 }

@@ -47,10 +47,7 @@ def simple_pdf_pages(data: bytes) -> list[str]:
     for m in _STREAM.finditer(data):
         head, body = m.group(1), m.group(2)
         if b"/FlateDecode" in head:
-            try:
-                body = zlib.decompress(body)
-            except zlib.error:
-                continue
+            body = zlib.decompress(body)  # a damaged stream fails the file, whose text would have a gap
         parts = []
         for op in _SHOW.finditer(body):
             tok = op.group(0)

@@ -79,6 +79,42 @@ class Tables:
     def embeddings(self) -> DataFrame:
         return self.read("embeddings")
 
+    @cached_property
+    def region_names(self) -> DataFrame:
+        return self.read("region_names")
+
+    @cached_property
+    def topic_terms(self) -> DataFrame:
+        return self.read("topic_terms")
+
+    @cached_property
+    def gazette_texts(self) -> DataFrame:
+        return self.read("gazette_texts")
+
+    @cached_property
+    def press_articles(self) -> DataFrame:
+        return self.read("press_articles")
+
+    @cached_property
+    def bills(self) -> DataFrame:
+        return self.read("bills")
+
+    @cached_property
+    def pdf_files(self) -> DataFrame:
+        return self.read("pdf_files")
+
+    @cached_property
+    def chunk_vectors(self) -> DataFrame:
+        return self.read("chunk_vectors")
+
+    @cached_property
+    def questions(self) -> DataFrame:
+        return self.read("questions")
+
+    @cached_property
+    def relevance(self) -> DataFrame:
+        return self.read("relevance")
+
 
 def attempts_once(fetch_attempts: DataFrame) -> DataFrame:
     """The attempt log with each replayed ``attempt_id`` kept once."""

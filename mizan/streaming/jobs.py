@@ -203,7 +203,7 @@ def ingest_incremental(spark: SparkSession, source: str, checkpoint: str, chunk_
         done = VersionedTable(spark, ledger, PROCESSED)
         new_docs = batch.dropDuplicates(["id"]).join(done.read(), "id", "left_anti").persist()
         ids = new_docs.select(F.col("id").alias("doc_id"))
-        pages = page_texts.join(lk._lookup(ids), "doc_id", "left_semi")
+        pages = page_texts.join(ids, "doc_id", "left_semi")
         chunks = chunking.chunk_words(new_docs, pages, size, overlap)
         ChunkTable(spark, chunk_table).append_new(chunks, size, overlap)
         done.append(new_docs.select("id"))

@@ -58,10 +58,12 @@ PAGES = [
     (4, 1, " \n ", None), (4, 2, " ", None),
     (5, 1, "َ", None),
     (6, 1, "«x» y’z", None),
+    # A page of white space ends a word; an empty page does not.
+    (8, 1, "abc", None), (8, 2, "  \n", None), (8, 3, "def gh", None), (8, 4, "", None), (8, 5, "i", None),
     (7, 1000, "far", None), (7, 3, "away ", None), (7, 2000000, "page", None),
 ]
 CATALOG = [(1, "fr", "c1"), (2, "ar", "c2"), (3, "fr", "c1"), (4, "fr", "c1"), (5, "ar", "c2"),
-           (6, "fr", "c3"), (7, "FR", "c3")]
+           (6, "fr", "c3"), (7, "FR", "c3"), (8, "fr", "c3")]
 
 
 @pytest.fixture(scope="module")
