@@ -37,21 +37,25 @@ ANCHOR = 24
 #: Bytes by which an interval's common prefix grows in one extension.
 SYMBOL = 8
 #: Places of an anchor whose bytes are gathered in one task; with more, windows are counted.
-CROWD = 500
-#: Bytes in one transform.
-BLOCK = 1 << 20
-
-
-def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each anchor, with the first window that has it and the number of windows."""
-    if len(data) < LENGTH:
-        empty = np.empty(0, dtype=np.int64)
-        return empty, empty, empty
-    part = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), 8)
-    word = np.ascontiguousarray(part).view("<u8")[:, 0]
+CROWD = 4000
+#: Bytes in one transform. Three ranks must fit into 64 bits, so a block has less than 2**21.
+BLOCK = 1 << 18
+
+
+def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each anchor: the number of its text, its hash, its first window and the number of its windows.
+
+    The texts are read in one piece; windows that run over the end of a text are left out.
+    """
+    data, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
+    windows = len(data) - LENGTH + 1
+    if windows <= 0:
+        return (np.empty(0, dtype=np.int64),) * 4
+    word = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))  # eight bytes from each position on
     n = len(data) - ANCHOR + 1
-    mixed = (word[:n] * np.uint64(0x9E3779B97F4A7C15) ^ word[8:8 + n] * np.uint64(0xC2B2AE3D27D4EB4F)
-             ^ word[16:16 + n] * np.uint64(0x165667B19E3779F9))
+    mixed = word[:n] * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= word[8:8 + n] * np.uint64(0xC2B2AE3D27D4EB4F)
+    mixed ^= word[16:16 + n] * np.uint64(0x165667B19E3779F9)
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(32)
@@ -60,29 +64,42 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     blocks = np.pad(mixed, (0, -n % width), constant_values=np.iinfo(np.uint64).max).reshape(-1, width)
     up = np.minimum.accumulate(blocks, axis=1).ravel()
     down = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    windows = n - width + 1
     least = np.minimum(down[:windows], up[width - 1:width - 1 + windows])
+    new = np.ones(windows, dtype=bool)
     # The leftmost of equal minima counts; after the window that begins with it, the next one does.
-    first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (mixed[:windows - 1] == least[:-1])])
-    return least[first].view(np.int64), first, np.diff(np.r_[first, windows])
+    new[1:] = (least[1:] != least[:-1]) | (mixed[:windows - 1] == least[:-1])
+    starts = np.concatenate([[0], ends[:-1]])
+    stops = np.minimum(np.maximum(ends - LENGTH + 1, starts), windows)  # after each text's last window
+    new[starts[starts < windows]] = True
+    new[stops[stops < windows]] = True
+    first = np.flatnonzero(new)
+    owner = np.searchsorted(ends, first, "right")
+    count = np.diff(np.append(first, windows))
+    inside = first < stops[owner]
+    first, owner = first[inside], owner[inside]
+    return owner, least[first].view(np.int64), first - starts[owner], count[inside]
 
 
 def suffix_order(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes sorted by at least ``LENGTH`` bytes, and the number of each suffix's first symbol."""
-    padded = np.concatenate([data, np.zeros(SYMBOL, np.uint8)])
-    symbols = np.lib.stride_tricks.sliding_window_view(padded, SYMBOL)[:len(data)]
-    keys = np.ascontiguousarray(symbols).view(">u8")[:, 0].astype(np.uint64)
-    symbol, length = None, SYMBOL
+    """Suffixes sorted by at least ``LENGTH`` bytes, and the rank of each suffix's first symbol.
+
+    Ranks by a number of bytes give those by three times as many.
+    """
+    n = len(data)
+    keys = np.ndarray((n,), ">u8", np.concatenate([data, np.zeros(SYMBOL, np.uint8)]).tobytes(), 0, (1,)).astype(np.uint64)
+    bits, symbol, length = np.uint64(n.bit_length()), None, SYMBOL
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ranked = keys[order]
-        rank = np.empty(len(data), dtype=np.int64)
-        rank[order] = np.cumsum(np.r_[False, ranked[1:] != ranked[:-1]])
+        rank = np.empty(n, dtype=np.uint64)
+        rank[order] = np.cumsum(np.concatenate([[True], ranked[1:] != ranked[:-1]]), dtype=np.uint64)
         symbol = rank if symbol is None else symbol
         if length >= LENGTH:
             return order, symbol
-        later = np.concatenate([rank[length:] + 1, np.zeros(min(length, len(data)), np.int64)])[:len(data)]
-        keys, length = rank * (len(data) + 1) + later, 2 * length
+        padded = np.concatenate([rank, np.zeros(2 * length, np.uint64)])
+        keys = rank << bits | padded[length:length + n]
+        keys = keys << bits | padded[2 * length:2 * length + n]
+        length *= 3
 
 
 def repeated_starts(data: np.ndarray) -> np.ndarray:
@@ -91,20 +108,24 @@ def repeated_starts(data: np.ndarray) -> np.ndarray:
     Positions within ``LENGTH`` of the end have no meaning.
     """
     order, symbol = suffix_order(data)
-    place = np.empty(len(data), dtype=np.int64)
-    place[order] = np.arange(len(data))
-    # The text is read in symbols of eight bytes. This suffix, with the symbol before it
-    # in the transform, is the suffix at ``order``: extension goes from the one to the other.
+    place = np.empty(len(data), dtype=np.int32)
+    place[order] = np.arange(len(data), dtype=np.int32)
+    # The text is read in symbols of eight bytes. In the transform, the suffix at ``shorter``
+    # is preceded by the first symbol of the suffix at the same place of ``order``.
     shorter = place[np.minimum(order + SYMBOL, len(data) - 1)]
     first = symbol[order]
-    other_symbol = first[1:] != first[:-1]
-    splits = other_symbol
+    split = np.ones(len(data), dtype=bool)  # whether an interval begins at each place
+    split[1:] = first[1:] != first[:-1]
+    joined = np.flatnonzero(~split)
+    a, b = shorter[joined - 1], shorter[joined]
     for _ in range(LENGTH // SYMBOL - 1):
-        interval = np.concatenate([[0], np.cumsum(splits)])[shorter]
-        splits = other_symbol | (interval[1:] != interval[:-1])
-    alone = np.concatenate([[True], splits]) & np.concatenate([splits, [True]])
-    repeated = np.empty(len(data), dtype=bool)
-    repeated[order] = ~alone
+        # Extended backward by a symbol, suffixes stay together if they were without it.
+        interval = np.cumsum(split, dtype=np.int32)
+        apart = interval[a] != interval[b]
+        split[joined[apart]] = True
+        joined, a, b = joined[~apart], a[~apart], b[~apart]
+    repeated = np.zeros(len(data), dtype=bool)
+    repeated[order[joined]] = repeated[order[joined - 1]] = True
     return repeated
 
 
@@ -128,14 +149,18 @@ def _text_key(column: str) -> list[Column]:
 def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(h1, h2, row, text) -> a row for each anchor."""
     for batch in batches:
-        found = [anchors(t.encode()) for t in batch["text"].to_pylist()]
-        counts = [len(f[0]) for f in found]
-        if not sum(counts):
-            continue
-        own = {c: np.repeat(batch[c].to_numpy(), counts) for c in ("h1", "h2", "row")}
-        hashes, first, windows = (np.concatenate(x) for x in zip(*found, strict=True))
-        yield pa.RecordBatch.from_pydict(
-            {"anchor": hashes, **own, "start": first.astype(np.int32), "windows": windows.astype(np.int32)})
+        texts = [t.encode() for t in batch["text"].to_pylist()]
+        at = 0
+        while at < len(texts):
+            upto, n_bytes = at, 0
+            while upto < len(texts) and n_bytes < BLOCK:
+                n_bytes += len(texts[upto])
+                upto += 1
+            owner, hashes, first, windows = anchors(texts[at:upto])
+            own = {c: batch[c].to_numpy()[at:upto][owner] for c in ("h1", "h2", "row")}
+            yield pa.RecordBatch.from_pydict(
+                {"anchor": hashes, **own, "start": first.astype(np.int32), "windows": windows.astype(np.int32)})
+            at = upto
 
 
 def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
