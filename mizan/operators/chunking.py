@@ -203,6 +203,18 @@ def chunkable_documents(catalog: DataFrame, page_texts: DataFrame) -> DataFrame:
     return catalog.select("id", "language", "category").join(failed, "id", "left_anti")
 
 
+def cleaned_windows(catalog: DataFrame, page_texts: DataFrame, stride: int = WINDOW_SIZE, shared: int = 0) -> DataFrame:
+    """Cleaned text in windows: for analyses that add up over a document without holding it whole.
+
+    A window starts every ``stride`` words and also has the first ``shared`` words of
+    the next one. Columns: id, language, category, cleaned_text. Every document with
+    text has at least one window.
+    """
+    docs = catalog.select("id", "language", "category")
+    return word_windows(page_texts, stride + shared, shared, docs=docs).select(
+        F.col("doc_id").alias("id"), "language", "category", tx.language_normalize("text", "language").alias("cleaned_text"))
+
+
 def _clean_windows(catalog: DataFrame, page_texts: DataFrame, size: int, overlap: int,
                    block_bits: int) -> DataFrame:
     docs = catalog.select("id", "language", "category")

@@ -179,11 +179,14 @@ LATIN_SCRIPT = "[A-Za-z\\x{00C0}-\\x{00D6}\\x{00D8}-\\x{00F6}\\x{00F8}-\\x{024F}
 
 
 def script_language_check(cleaned: DataFrame) -> DataFrame:
-    """Compare each document's declared language with the script of its text."""
+    """Compare each document's declared language with the script of its text.
+
+    ``cleaned`` has whole documents or windows of them; letters add up either way.
+    """
     c = cleaned.filter(F.col("cleaned_text").isNotNull())
     n_ar = F.char_length(F.regexp_replace("cleaned_text", "[^" + ARABIC_SCRIPT[1:], ""))
     n_la = F.char_length(F.regexp_replace("cleaned_text", "[^" + LATIN_SCRIPT[1:], ""))
-    c = c.select("id", "language", n_ar.alias("n_ar"), n_la.alias("n_la"))
+    c = c.groupBy("id", "language").agg(F.sum(n_ar).alias("n_ar"), F.sum(n_la).alias("n_la"))
     script = (F.when(F.col("n_ar") > F.col("n_la"), F.lit("ar"))
               .when(F.col("n_la") > 0, F.lit("fr")))
     return (c.withColumn("script", script)

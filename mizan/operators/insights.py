@@ -9,12 +9,27 @@ from mizan.functions import citations as ct
 from mizan.operators import documents
 
 
-def citation_extraction(cleaned: DataFrame) -> DataFrame:
-    """Article, law and decree citations per document: (id, kind, ref, n)."""
-    m = (cleaned.filter(F.col("cleaned_text").isNotNull())
-         .select("id", F.explode(ct.citation_matches("cleaned_text")).alias("m")))
-    return (m.select("id", ct.citation_kind(F.col("m")).alias("kind"), ct.citation_ref(F.col("m")).alias("ref"))
-            .groupBy("id", "kind", "ref").agg(F.count(F.lit(1)).alias("n")))
+#: A citation has three words at most, so one that begins in a window ends two words later at the latest.
+SHARED_WORDS = 2
+
+
+def citation_extraction(cleaned: DataFrame, stride: int | None = None) -> DataFrame:
+    """Article, law and decree citations per document: (id, kind, ref, n).
+
+    ``cleaned`` has whole documents or, with ``stride``, windows that start every
+    ``stride`` words and share ``SHARED_WORDS`` with the next one. What is found in the
+    shared words alone counts for the next window, so it is taken off.
+    """
+    def signed(text, n: int):
+        return F.transform(ct.citation_matches(text), lambda m: F.struct(m.alias("m"), F.lit(n).alias("n")))
+
+    found = signed("cleaned_text", 1)
+    if stride:
+        shared = F.array_join(F.slice(F.split("cleaned_text", " "), stride + 1, SHARED_WORDS), " ")
+        found = F.concat(found, signed(shared, -1))
+    m = cleaned.filter(F.col("cleaned_text").isNotNull()).select("id", F.inline(found))
+    return (m.select("id", ct.citation_kind(F.col("m")).alias("kind"), ct.citation_ref(F.col("m")).alias("ref"), "n")
+            .groupBy("id", "kind", "ref").agg(F.sum("n").alias("n")).filter("n > 0"))
 
 
 def top_cited_laws(citations: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:

@@ -185,6 +185,16 @@ def _cleaned(t: Tables) -> DataFrame:
     return documents.clean_documents(_assembled(t))
 
 
+def _windows(t: Tables) -> DataFrame:
+    return chunking.cleaned_windows(t.law_documents, t.page_texts)
+
+
+def _citations(t: Tables) -> DataFrame:
+    stride = chunking.WINDOW_SIZE
+    return insights.citation_extraction(
+        chunking.cleaned_windows(t.law_documents, t.page_texts, stride, insights.SHARED_WORDS), stride)
+
+
 def assemble_document_text(spark: SparkSession, root: str) -> DataFrame:
     return _assembled(Tables(spark, root))
 
@@ -222,7 +232,7 @@ def orphan_page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def script_language_check(spark: SparkSession, root: str) -> DataFrame:
-    return documents.script_language_check(_cleaned(Tables(spark, root)))
+    return documents.script_language_check(_windows(Tables(spark, root)))
 
 
 # Chunking.
@@ -258,7 +268,7 @@ def approx_chunk_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_frequent_terms(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_frequent_terms(_cleaned(Tables(spark, root)))
+    return approx.approx_frequent_terms(_windows(Tables(spark, root)))
 
 
 def chunk_review_sample(spark: SparkSession, root: str) -> DataFrame:
@@ -306,12 +316,12 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
 # Analyses.
 
 def citation_extraction(spark: SparkSession, root: str) -> DataFrame:
-    return insights.citation_extraction(_cleaned(Tables(spark, root)))
+    return _citations(Tables(spark, root))
 
 
 def top_cited_laws(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return insights.top_cited_laws(insights.citation_extraction(_cleaned(t)), t.law_documents)
+    return insights.top_cited_laws(_citations(t), t.law_documents)
 
 
 def topics_per_year(spark: SparkSession, root: str) -> DataFrame:
@@ -339,7 +349,7 @@ def press_parliament_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def citation_resolution(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return gazette.citation_resolution(insights.citation_extraction(_cleaned(t)), t.gazette_texts)
+    return gazette.citation_resolution(_citations(t), t.gazette_texts)
 
 
 def gazette_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from mizan.operators import approx, documents, insights, retrieval
+from mizan.operators import approx, chunking, documents, insights, retrieval
 from mizan.sources.tables import Tables
 
 CITATION = re.compile(
@@ -40,6 +40,18 @@ def test_citations_on_made_up_text(spark):
     assert got[(1, "article", "premier")] == 1 and got[(2, "article", "12")] == 2
 
 
+def test_citations_across_windows_count_once(spark):
+    # Made-up pages: citations lie across window ends, page ends and next to each other.
+    text = ("dahir n° 1-58-250 article 12 loi n° 17.95 x article 12 y dahir n° 1-58-250 z loi n° 17.95 article premier " * 3).split(" ")
+    pages = [(1, i, " ".join(text[i * 5:i * 5 + 5]) + " ", None, None) for i in range(len(text) // 5 + 1)]
+    pages = spark.createDataFrame(pages, "doc_id long, page_no int, text string, error string, extracted_at timestamp_ntz")
+    catalog = spark.createDataFrame([(1, "fr", "c")], "id long, language string, category string")
+    want = {k: n for k, n in brute_citations(" ".join(text)).items()}
+    for stride in (3, 4, 7, 400):
+        windows = chunking.cleaned_windows(catalog, pages, stride, insights.SHARED_WORDS)
+        assert {(r.kind, r.ref): r.n for r in insights.citation_extraction(windows, stride).collect()} == want
+
+
 def test_citations_on_stored_text(spark, sf001):
     t = Tables(spark, sf001)
     cleaned = documents.clean_documents(documents.assemble_document_text(t.law_documents, t.page_texts))
