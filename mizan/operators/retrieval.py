@@ -50,9 +50,12 @@ def _block_top_k(k: int):
         s = (qv @ cv.T) / np.outer(np.linalg.norm(qv, axis=1), np.linalg.norm(cv, axis=1))
         s[qid[:, None] == cid[None, :]] = -np.inf
         out_q, out_c, out_s = [], [], []
+        kth = min(k, s.shape[1]) - 1
+        edge = -np.partition(-s, kth, axis=1)[:, kth]
         for i in range(len(qid)):
-            order = np.lexsort((cid, -s[i]))
-            keep = [j for j in order[: k + 1] if np.isfinite(s[i, j])][:k]
+            near = np.flatnonzero(s[i] >= edge[i])  # the k best and ties with the last of them
+            order = near[np.lexsort((cid[near], -s[i, near]))]
+            keep = [j for j in order[:k] if np.isfinite(s[i, j])]
             out_q.extend([qid[i]] * len(keep))
             out_c.extend(cid[keep])
             out_s.extend(s[i, keep])

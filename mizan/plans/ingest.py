@@ -70,7 +70,7 @@ def crawl_step(spark: SparkSession, t: Tables, seeds: DataFrame, rules: DataFram
 def download_step(spark: SparkSession, t: Tables, link_table: DataFrame, s: IngestSettings, out: str):
     downloaded, rejected, blobs = fetch.download_documents(link_table, t.fetch_attempts, t.blob_manifest,
                                                            s.storage_root)
-    BlobStore(spark, f"{out}/blobs").put(blobs)
+    BlobStore(spark, f"{out}/blobs").put(blobs, unique=True)
     return save(spark, downloaded, f"{out}/downloaded"), save(spark, rejected, f"{out}/download_rejects")
 
 
@@ -106,7 +106,7 @@ def text_step(spark: SparkSession, catalog_df: DataFrame, page_texts: DataFrame,
     report.documents_with_text = report.documents_found - report.extraction_rejects
     chunks = chunking.chunk_words(catalog_df, page_texts, s.window_size, s.window_overlap)
     table = ChunkTable(spark, f"{out}/chunks")
-    result = table.append_new(chunks, s.window_size, s.window_overlap)
+    result = table.append_new(chunks, s.window_size, s.window_overlap, unique=True)
     if not result.accepted:
         raise ValueError("the chunk table was written with other window settings")
     report.chunks_written = result.rows_added

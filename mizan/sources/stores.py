@@ -109,9 +109,12 @@ class ChunkTable(VersionedTable):
         row = None if df is None else df.first()
         return None if row is None else {"size": row["size"], "overlap": row["overlap"]}
 
-    def append_new(self, chunks: DataFrame, size: int, overlap: int) -> AppendResult:
+    def append_new(self, chunks: DataFrame, size: int, overlap: int, unique: bool = False) -> AppendResult:
         """Insert-if-absent on chunk_id. Stored rows are never updated.
 
+        With ``unique``, the caller vouches that no chunk_id repeats in ``chunks``. A
+        first load then moves no chunk text.
+
         Returns whether the settings matched and how many rows were added.
         A repeated or resumed load adds only ids that are still missing.
         """
@@ -122,12 +125,14 @@ class ChunkTable(VersionedTable):
         if recorded is None:
             (self.spark.createDataFrame([(wanted["size"], wanted["overlap"])], "size int, overlap int")
              .coalesce(1).write.mode("overwrite").json(self._settings_path))
-        stored = self.read().select("chunk_id")
-        # One row per new chunk_id: the anti-join already clusters and sorts the
-        # chunks by id, so numbering within an id needs no second sort of the text.
-        fresh = chunks.join(stored, "chunk_id", "left_anti")
-        first = F.row_number().over(Window.partitionBy("chunk_id").orderBy("chunk_id"))
-        fresh = fresh.withColumn("_n", first).filter(F.col("_n") == 1).drop("_n")
+        fresh = chunks
+        if self.current_path() is not None:
+            fresh = chunks.join(self.read().select("chunk_id"), "chunk_id", "left_anti")
+        if not unique:
+            # The anti-join has clustered and sorted the chunks by id, so numbering
+            # within an id needs no second sort of the text.
+            first = F.row_number().over(Window.partitionBy("chunk_id").orderBy("chunk_id"))
+            fresh = fresh.withColumn("_n", first).filter(F.col("_n") == 1).drop("_n")
         obs = Observation("chunks_added")
         self.append(fresh.observe(obs, F.count(F.lit(1)).alias("n")))
         return AppendResult(True, int(obs.get["n"]))
@@ -174,10 +179,16 @@ class BlobStore(VersionedTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, self.SCHEMA, partition_by=["category"])
 
-    def put(self, blobs: DataFrame) -> None:
-        """Store (filepath, content, category) rows for paths not stored yet; first write wins."""
-        stored = self.read().select("filepath")
-        self.append(blobs.dropDuplicates(["filepath"]).join(stored, "filepath", "left_anti"))
+    def put(self, blobs: DataFrame, unique: bool = False) -> None:
+        """Store (filepath, content, category) rows for paths not stored yet; first write wins.
+
+        With ``unique``, the caller vouches that no path repeats in ``blobs``. A first
+        load then moves no bytes.
+        """
+        fresh = blobs if unique else blobs.dropDuplicates(["filepath"])
+        if self.current_path() is not None:
+            fresh = fresh.join(self.read().select("filepath"), "filepath", "left_anti")
+        self.append(fresh)
 
     def lookup(self, catalog: DataFrame) -> DataFrame:
         """Each catalog row with its stored file: id, filepath, found, size_bytes, sha256."""
