@@ -6,7 +6,7 @@ subsequence, and shared lines are deleted. Markup then settles what one neighbou
 cannot show:
 
 - lines inside an article or main element stay, also if shared, as copies of an
-  article are on several pages;
+  article are on several pages; so do those of a page that shares all its lines;
 - lines inside elements that are never content (navigation, footers, forms, asides,
   scripts and the like, or blocks whose class or id says so) go, also if unshared.
 
@@ -93,9 +93,10 @@ def lines(page: str | None) -> list[tuple[str, str]]:
         elif name not in VOID and not token.endswith("/>"):
             inside = kind
             if kind != "frame":
-                names = {w for x in NAMES.findall(token) for w in re.split(r"[^a-z]+", x.lower())} if "=" in token else ()
+                names = {w for x in NAMES.findall(token) for w in re.split(r"[^a-z]+", x.lower())}
                 heads_article = name == "header" and kind == "content"
-                if (name in FRAME and not heads_article) or (name not in ("body", "html", *CONTENT) and not FRAME_NAMES.isdisjoint(names)):
+                named_frame = name not in ("body", "html", *CONTENT) and not FRAME_NAMES.isdisjoint(names)
+                if named_frame or (name in FRAME and not heads_article):
                     inside = "frame"
                 elif name in CONTENT:
                     inside = "content"
@@ -138,14 +139,17 @@ def main_text(page: str | None, neighbour: list[int] | None) -> str:
     found = lines(page)
     outside = [k for k, (kind, _) in enumerate(found) if kind != "content"]
     shared = shared_lines([line_hash(found[k][1]) for k in outside], neighbour or [])
-    gone = {outside[k] for k in shared} | {k for k, (kind, _) in enumerate(found) if kind == "frame"}
-    return "\n".join(text for k, (_, text) in enumerate(found) if k not in gone)
+    shared = {outside[k] for k in shared}
+    inside = [k for k, (kind, _) in enumerate(found) if kind != "frame"]
+    own = [k for k in inside if k not in shared] or inside  # with nothing of its own, the page is a copy
+    return "\n".join(found[k][1] for k in own)
 
 
 def frame_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(url, html) -> (url, lines outside articles as hashes)."""
     for batch in batches:
-        rows = [[line_hash(text) for kind, text in lines(page) if kind != "content"] for page in batch["html"].to_pylist()]
+        rows = [[line_hash(text) for kind, text in lines(page) if kind != "content"]
+                for page in batch["html"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch["url"], pa.array(rows, pa.list_(pa.int64()))], names=["url", "frame"])
 
@@ -169,10 +173,12 @@ def nearest_frames(pages: DataFrame) -> DataFrame:
     in_part = Window.partitionBy("part").orderBy("host", "path", "url")
     by_part = Window.orderBy("part")  # over one small row for each part
     edges = (rows.groupBy("part").agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
-             .select("part", F.lag("last").over(by_part).alias("last_before"), F.lead("first").over(by_part).alias("first_after")))
+             .select("part", F.lag("last").over(by_part).alias("last_before"),
+                     F.lead("first").over(by_part).alias("first_after")))
     rows = (rows.withColumn("before", F.lag(entry).over(in_part)).withColumn("after", F.lead(entry).over(in_part))
             .join(edges, "part")
-            .withColumn("before", F.coalesce("before", "last_before")).withColumn("after", F.coalesce("after", "first_after")))
+            .withColumn("before", F.coalesce("before", "last_before"))
+            .withColumn("after", F.coalesce("after", "first_after")))
 
     def closeness(side: str) -> Column:
         """How many leading characters the two paths share; -1 for another host or no page."""
@@ -183,7 +189,8 @@ def nearest_frames(pages: DataFrame) -> DataFrame:
 
     rows = rows.withColumn("near_before", closeness("before")).withColumn("near_after", closeness("after"))
     nearest = (F.when(F.greatest("near_before", "near_after") < 0, None)
-               .when(F.col("near_before") >= F.col("near_after"), F.col("before")["frame"]).otherwise(F.col("after")["frame"]))
+               .when(F.col("near_before") >= F.col("near_after"), F.col("before")["frame"])
+               .otherwise(F.col("after")["frame"]))
     return rows.select("url", nearest.alias("neighbour"))
 
 
@@ -197,8 +204,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     @F.arrow_udf("string")
     def text(pages: pa.Array, neighbours: pa.Array) -> pa.Array:
-        return pa.array([main_text(page, near) for page, near in zip(pages.to_pylist(), neighbours.to_pylist(), strict=True)],
-                        pa.string())
+        rows = zip(pages.to_pylist(), neighbours.to_pylist(), strict=True)
+        return pa.array([main_text(page, near) for page, near in rows], pa.string())
 
     return (pages.select("page_id", "url", "html").join(nearest_frames(pages), "url", "left")
             .select("page_id", "url", text("html", "neighbour").alias("text")))

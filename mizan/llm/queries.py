@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizan.llm import bpe, decontamination, exact_topk, licences, main_text, repeated_passages, sharding, simhash, token_counts, toxicity
+from mizan.llm import (bpe, decontamination, exact_topk, licences, main_text, repeated_passages, sharding, simhash,
+                       token_counts, toxicity)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,7 +70,8 @@ def licence_mentions(spark: SparkSession, root: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document under the unigram vocabulary in TOKENIZER_DIR."""
-    return token_counts.count_tokens(_table(spark, root, "documents"), f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    model = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    return token_counts.count_tokens(_table(spark, root, "documents"), model)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

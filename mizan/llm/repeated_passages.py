@@ -86,7 +86,8 @@ def suffix_order(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Ranks by a number of bytes give those by three times as many.
     """
     n = len(data)
-    keys = np.ndarray((n,), ">u8", np.concatenate([data, np.zeros(SYMBOL, np.uint8)]).tobytes(), 0, (1,)).astype(np.uint64)
+    padded = data.tobytes() + bytes(SYMBOL)
+    keys = np.ndarray((n,), ">u8", padded, 0, (1,)).astype(np.uint64)  # the symbol at each position
     bits, symbol, length = np.uint64(n.bit_length()), None, SYMBOL
     while True:
         order = np.argsort(keys)
@@ -134,7 +135,8 @@ def _spans(starts: np.ndarray) -> list[tuple[int, int]]:
     if not len(starts):
         return []
     cut = np.flatnonzero(np.diff(starts) > LENGTH)
-    return list(zip(starts[np.r_[0, cut + 1]].tolist(), (starts[np.r_[cut, len(starts) - 1]] + LENGTH).tolist(), strict=True))
+    first, last = starts[np.r_[0, cut + 1]], starts[np.r_[cut, len(starts) - 1]]
+    return list(zip(first.tolist(), (last + LENGTH).tolist(), strict=True))
 
 
 TEXT_KEY = ["h1", "h2"]

@@ -75,9 +75,8 @@ class WindowClassifier:
             seen["word"][label, [self.frequent.get(w, 0) for w in distinct]] += 1
         share = labels.mean()
         for name, n in seen.items():
-            total = n.sum(axis=0)
-            odds = np.log((n[1] + 4 * share) / (total + 4) / share) - np.log((n[0] + 4 * (1 - share)) / (total + 4) / (1 - share))
-            self.p[name][:, 0] = odds
+            toxic, clean = (n[1] + 4 * share) / share, (n[0] + 4 * (1 - share)) / (1 - share)
+            self.p[name][:, 0] = np.log(toxic / clean)
         self.p["word"][0, 0] = 0
 
     def embed(self, words: list[bytes]) -> tuple[np.ndarray, tuple]:

@@ -33,6 +33,11 @@ def test_markup_that_is_never_content():
     assert main_text.main_text(body, None) == "Head\nText\nEnd"
 
 
+def test_a_copy_of_the_neighbour_keeps_its_text():
+    copy = page("<p>One</p>")
+    assert main_text.main_text(copy, [main_text.line_hash(t) for _, t in main_text.lines(copy)]) == "Home\nOne\nLegal notice"
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(100):

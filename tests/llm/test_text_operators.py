@@ -93,6 +93,20 @@ def test_benchmark_words_equal_a_plain_search(spark, docs, corpus, nothing):
     assert decontamination.drop_contaminated(docs, nothing.select(F.col("doc_id").alias("item_id"), "text")).count() == len(corpus)
 
 
+def test_a_benchmark_in_several_blocks_finds_the_same(spark, docs, corpus, monkeypatch):
+    notice = corpus[8][1].split()
+    items = [(i, " ".join(notice[5 * i:5 * i + 15])) for i in range(8)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+
+    def found():
+        return sorted((r.doc_id, r.n_words, r.n_hit, tuple(r["items"]))
+                      for r in decontamination.find_contamination(docs, benchmark).collect())
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 200)
+    assert found() == whole and any(hit for _, _, hit, _ in whole)
+
+
 def test_spans_point_into_the_original_text():
     automaton = decontamination.build_automaton([("a", "Three ÉTÉ words")])
     _, spans, items = decontamination.scan_text(automaton, "No!  three--ÉTÉ\nWORDS, no")
