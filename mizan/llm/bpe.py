@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 #: The split pattern of byte-level tokenizers.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pieces whose ids a worker keeps. Beyond that, it starts afresh.
-KEPT_PIECES = 600_000
+#: Pieces whose ids a worker keeps, and pairs of tokens that it has tested. Beyond that, it starts afresh.
+KEPT_PIECES = KEPT_PAIRS = 150_000
 
 ENCODED = "ids array<int>, decoded string"
 
@@ -91,6 +91,8 @@ class BytePairEncoder:
                 before, a = of_a[0], of_a[2]
             else:
                 before, b = of_b[0] + 1, of_b[1]
+        if len(self.fitting) >= KEPT_PAIRS:
+            self.fitting.clear()
         self.fitting[left, right] = fits
         return fits
 

@@ -24,7 +24,7 @@ SPACE = "▁"
 #: How much less likely than the rarest token a character outside the vocabulary is.
 UNKNOWN = 10.0
 #: Pieces whose counts a worker keeps. Beyond that, it starts afresh.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 300_000
 
 
 class UnigramCounter:

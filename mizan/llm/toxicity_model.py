@@ -167,7 +167,7 @@ class WindowClassifier:
 
     # Texts
 
-    def score(self, texts: list[str | None], words_at_once: int = 1 << 18) -> np.ndarray:
+    def score(self, texts: list[str | None], words_at_once: int = 1 << 16) -> np.ndarray:
         """Probability of each text's most toxic window; 0 for a text without words."""
         scores, waiting, n_words = np.zeros(len(texts)), [], 0
         for i, text in enumerate(texts):
