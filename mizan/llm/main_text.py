@@ -8,7 +8,10 @@ cannot show:
 - lines inside an article or main element stay, also if shared, as copies of an
   article are on several pages; so do those of a page that shares all its lines;
 - lines inside elements that are never content (navigation, footers, forms, asides,
-  scripts and the like, or blocks whose class or id says so) go, also if unshared.
+  scripts and the like, or blocks whose class or id says so) go, also if unshared;
+- a form, or a block with a name such as has-sidebar, can also wrap the whole page. An
+  article or main element inside it is content, and if no text stands outside such
+  wrappers, theirs is the page's.
 
 Neighbours come from one sort of the short URL rows, so a host with very many pages is
 spread over all tasks. Only the hashes of a neighbour's frame lines travel, never
@@ -47,14 +50,19 @@ FRAME_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header menu nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar "
     "social sponsor sponsored subscribe toolbar widget".split())
+#: Those that mark what others add to a page, which may come as articles of its own.
+ADDED_NAMES = frozenset(
+    "ad ads advert advertisement comment comments disqus newsletter popup promo related replies share sharing social "
+    "sponsor sponsored subscribe widget".split())
 CONTENT = frozenset(("article", "main"))
 #: End tags that are often out of place. They close nothing beyond the element they stand in.
 STRAY = INLINE | {"p", "li"}
 
 
 def lines(page: str | None) -> list[tuple[str, str]]:
-    """Text blocks in page order as (kind, text); kind is "content", "frame" or "open".
+    """Text blocks in page order as (kind, text); kind is "content", "frame", "wrapped" or "open".
 
+    Wrapped text stands in an element that is a part of the frame or wraps the page.
     Character references are decoded, and white space in a block becomes one space.
     """
     found: list[tuple[str, str]] = []
@@ -93,11 +101,14 @@ def lines(page: str | None) -> list[tuple[str, str]]:
         elif name not in VOID and not token.endswith("/>"):
             inside = kind
             if kind != "frame":
-                names = {w for x in NAMES.findall(token) for w in re.split(r"[^a-z]+", x.lower())}
+                whole = {w for x in NAMES.findall(token) for w in x.lower().strip("\"'").split()}
+                names = {w for x in whole for w in re.split(r"[^a-z]+", x)}
                 heads_article = name == "header" and kind == "content"
                 named_frame = name not in ("body", "html", *CONTENT) and not FRAME_NAMES.isdisjoint(names)
                 if named_frame or (name in FRAME and not heads_article):
-                    inside = "frame"
+                    # "sidebar" names a sidebar, but "has-sidebar" may tell of the page.
+                    closed = not FRAME_NAMES.isdisjoint(whole) or not ADDED_NAMES.isdisjoint(names)
+                    inside = "frame" if closed or name in FRAME - {"form"} else "wrapped"
                 elif name in CONTENT:
                     inside = "content"
             if inside != kind:
@@ -140,7 +151,8 @@ def main_text(page: str | None, neighbour: list[int] | None) -> str:
     outside = [k for k, (kind, _) in enumerate(found) if kind != "content"]
     shared = shared_lines([line_hash(found[k][1]) for k in outside], neighbour or [])
     shared = {outside[k] for k in shared}
-    inside = [k for k, (kind, _) in enumerate(found) if kind != "frame"]
+    inside = ([k for k, (kind, _) in enumerate(found) if kind in ("content", "open")]
+              or [k for k, (kind, _) in enumerate(found) if kind == "wrapped"])
     own = [k for k in inside if k not in shared] or inside  # with nothing of its own, the page is a copy
     return "\n".join(found[k][1] for k in own)
 

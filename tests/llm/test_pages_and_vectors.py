@@ -33,6 +33,17 @@ def test_markup_that_is_never_content():
     assert main_text.main_text(body, None) == "Head\nText\nEnd"
 
 
+def test_wrappers_of_the_whole_page():
+    article = "<nav>Menu</nav><div>Login</div><article><h1>Head</h1><p>Text</p></article>"
+    plain = "<nav>Menu</nav><h1>Head</h1><p>Text</p><div class='sidebar'><p>More</p></div><footer>Notice</footer>"
+    for start, end in (("<form id='aspnetForm' action='.'>", "</form>"), ("<div class='page has-sidebar'>", "</div>")):
+        for body in (article, article.replace("article", "main"), plain):
+            assert main_text.main_text(f"<body>{start}{body}{end}</body>", None) == "Head\nText", (start, body)
+    for start, end in (("<div class='user-comments'>", "</div>"), ("<form class=ad-box>", "</form>"), ("<aside>", "</aside>"),
+                       ("<div id=sidebar>", "</div>")):
+        assert main_text.main_text(f"<p>Own</p>{start}<article>Other</article>{end}", None) == "Own"
+
+
 def test_a_copy_of_the_neighbour_keeps_its_text():
     copy = page("<p>One</p>")
     assert main_text.main_text(copy, [main_text.line_hash(t) for _, t in main_text.lines(copy)]) == "Home\nOne\nLegal notice"
