@@ -1,11 +1,12 @@
 """Find licence statements by a positional index of their rare words.
 
-The index holds statement templates. A template is looked up by the two words with
-the highest inverse document frequency among all templates. In a document, every
-place of such a word implies a start of the template: the place minus the word's
-position in it. Only starts that both words imply remain, and there the
-template's mandatory phrase must stand word for word. The share of the template's
-other words found at their places is the match's score.
+The index holds statement templates, each with a mandatory phrase. A document is looked
+up by the licence words it has that are rarest: for each template, the word of the
+phrase with the highest inverse document frequency among all templates. No text that
+has the phrase lacks it, so no statement is missed. Every place of such a word implies a
+start of the template: the place minus the word's position in it. There the phrase must
+stand word for word, and it alone decides. The share of all the template's words
+found at their places is the match's score.
 
 All steps are Spark expressions on single rows. Documents without any rare word,
 nearly all, only pay for splitting off their words.
@@ -63,19 +64,15 @@ STATEMENTS = (
 )
 
 
-def rare_words(templates: tuple[Template, ...]) -> dict[Template, list[str]]:
-    """The two words of each template that the fewest templates have, the first ones among equals."""
+def rare_words(templates: tuple[Template, ...]) -> dict[Template, str]:
+    """The word of each phrase that the fewest templates have, the longest among equals."""
     spread = Counter(w for t in templates for w in set(t.words))
     idf = {w: math.log(len(templates) / n) for w, n in spread.items()}
-    return {t: sorted(dict.fromkeys(t.words), key=lambda w: -idf[w])[:2] for t in templates}
+    return {t: max(t.phrase.split(), key=lambda w: (idf[w], len(w))) for t in templates}
 
 
-def _matches(template: Template, rare: list[str]) -> Column:
+def _matches(template: Template, rare: str) -> Column:
     """Matches of a template, from the columns ``words`` and ``known`` (places of rare words)."""
-    def starts(word: str) -> Column:
-        places = F.filter("known", lambda k: k["word"] == word)
-        return F.transform(places, lambda k: k["at"] - template.words.index(word))
-
     phrase = template.phrase.split()
 
     def share(start: Column) -> Column:
@@ -88,8 +85,9 @@ def _matches(template: Template, rare: list[str]) -> Column:
             F.array(*[F.struct(F.lit(i).alias("i"), F.lit(w).alias("w")) for i, w in enumerate(phrase)]),
             lambda p: F.coalesce(F.get("words", first + p["i"]) == p["w"], F.lit(False)))
 
-    both = F.filter(F.array_intersect(starts(rare[0]), starts(rare[1])), stands)
-    return F.transform(both, lambda s: F.struct(
+    position = template.phrase_at + phrase.index(rare)
+    starts = F.transform(F.filter("known", lambda k: k["word"] == rare), lambda k: k["at"] - position)
+    return F.transform(F.filter(starts, stands), lambda s: F.struct(
         F.lit(template.label).alias("label"), F.lit(template in PHRASES).alias("named"),
         (s + template.phrase_at).cast("long").alias("first_word"), share(s).alias("score")))
 
@@ -110,16 +108,15 @@ def find_licences(docs: DataFrame, statements: tuple[Template, ...] = STATEMENTS
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     rows = rows.select("doc_id", "line", F.lower("line").alias("lower"),
                        F.when(F.col("line") == "", 0).otherwise(spaces + 1).cast("long").alias("n_words"))
-    rarest = sorted({r[0] for r in rare.values()})
+    looked_up = sorted(set(rare.values()))
     likely = F.lit(False)
-    for word in rarest:
+    for word in looked_up:
         likely = likely | F.contains("lower", F.lit(word))
     small = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
     rows = rows.select("doc_id", "n_words", F.when(likely, F.split(small, " ")).alias("words"))
-    looked_up = sorted({w for pair in rare.values() for w in pair})
     known = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))),
                      lambda k: k["word"].isin(looked_up))
     rows = rows.select("doc_id", "n_words", "words", known.alias("known"))
     found = F.concat(*[_matches(t, rare[t]) for t in templates])
     nothing = F.array().cast("array<struct<label: string, named: boolean, first_word: bigint, score: double>>")
-    return rows.select("doc_id", "n_words", F.when(F.size("known") > 1, found).otherwise(nothing).alias("matches"))
+    return rows.select("doc_id", "n_words", F.when(F.size("known") > 0, found).otherwise(nothing).alias("matches"))

@@ -200,10 +200,13 @@ def test_unigram_counts_equal_the_tokenizers_library(docs, corpus):
 def test_licences(spark):
     rows = [(1, "Licensed under CC BY-NC 4.0. CC-BY; All rights  reserved"), (2, None), (3, "by cc, all rights are reserved"),
             (4, "Licensed under the Apache License, Version 2.0."), (5, "the GNU General Public License"),
-            (6, "Released under the old MIT License"), (7, "")]
+            (6, "Released under the old MIT License"), (7, ""), (8, "MIT License. Licensed under the MIT License; released today"),
+            (9, "Licensed under the Apache License 2.0"), (10, "the license of MIT, an Apache server")]
     found = {r.doc_id: r for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     places = {i: sorted((m.label, m.first_word) for m in r.matches) for i, r in found.items()}
-    assert places == {1: [("cc-by", 2), ("cc-by", 7), ("reserved", 9)], 2: [], 3: [], 4: [("apache", 3)], 5: [("gpl", 2)], 6: [], 7: []}
+    assert places == {1: [("cc-by", 2), ("cc-by", 7), ("reserved", 9)], 2: [], 3: [], 4: [("apache", 3)], 5: [("gpl", 2)], 6: [("mit", 4)],
+                      7: [], 8: [("mit", 0), ("mit", 5)], 9: [("apache", 3)], 10: []}
+    assert found[4].matches[0].score == 1 and [m.score for m in found[8].matches] == [0.4, 0.8]
     assert (found[1].n_words, found[2].n_words, found[7].n_words) == (12, 0, 0)
 
 
