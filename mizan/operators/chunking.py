@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 
 from mizan.functions import text as tx
 from mizan.operators import documents
+from mizan.session import work_dir
 
 WINDOW_SIZE = 400
 WINDOW_OVERLAP = 80
 BLOCK_BITS = 10
+SUBWORD_BLOCK = 4000
 
 
 def _check_settings(size: int, overlap: int) -> int:
@@ -296,47 +298,74 @@ def chunk_stats(chunks: DataFrame) -> DataFrame:
     )
 
 
-def chunk_subwords(cleaned: DataFrame, model_path: str, size: int = WINDOW_SIZE,
-                   overlap: int = WINDOW_OVERLAP) -> DataFrame:
+def chunk_subwords(catalog: DataFrame, page_texts: DataFrame, model_path: str, size: int = WINDOW_SIZE,
+                   overlap: int = WINDOW_OVERLAP, block_words: int = SUBWORD_BLOCK) -> DataFrame:
     """Chunks cut from a multilingual SentencePiece token sequence.
 
-    Each document is encoded with start and end tokens when the model has
-    them, cut into windows as in the window law, and each window is decoded
-    without special tokens, so chunks carry the tokenizer's own
-    normalisation. The model is loaded once per Python worker. Columns are
-    those of the chunk table.
+    Each document counts with start and end tokens when the model has them, is
+    cut into windows as in the window law, and each window is decoded without
+    special tokens, so chunks carry the tokenizer's own normalisation. Columns
+    are those of the chunk table.
+
+    Blocks of whole words are encoded on their own, which gives the tokens of the
+    whole text for models whose pieces do not cross spaces. The tokens are
+    written once; block totals number them, and each window is assembled from
+    its blocks, so that no task holds a whole document.
     """
     import pyarrow as pa
 
     stride = _check_settings(size, overlap)
-    src = (cleaned.filter(F.col("cleaned_text").isNotNull() & (F.col("cleaned_text") != ""))
-           .select("id", "language", "category", "cleaned_text"))
-    out_schema = "id long, chunk_index int, text string, language string, category string"
+    spark = page_texts.sparkSession
+    blocks = (_clean_windows(catalog, page_texts, block_words, 0, BLOCK_BITS)
+              .withColumn("last", (F.col("window_index") + 1) * F.lit(block_words) >= F.col("n_tokens"))
+              .select("id", F.col("window_index").alias("blk"), "last", "language", "category", "text"))
 
-    def run(batches):
+    def encode(batches):
         import sentencepiece as spm
 
         sp = spm.SentencePieceProcessor(model_file=model_path)
-        bos, eos = sp.bos_id(), sp.eos_id()
+        start, end = ([t] if t >= 0 else [] for t in (sp.bos_id(), sp.eos_id()))
         for b in batches:
-            ids, idx, texts, langs, cats = [], [], [], [], []
-            cols = [b.column(c).to_pylist() for c in ("id", "language", "category", "cleaned_text")]
-            for doc, lang, cat, text in zip(*cols):
-                toks = sp.encode(text)
-                toks = ([bos] if bos >= 0 else []) + toks + ([eos] if eos >= 0 else [])
-                for i in range(-(-len(toks) // stride)):
-                    window = [t for t in toks[i * stride: i * stride + size] if t not in (bos, eos)]
-                    ids.append(doc)
-                    idx.append(i)
-                    texts.append(sp.decode(window))
-                    langs.append(lang)
-                    cats.append(cat)
+            tokens = [(start if blk == 0 else []) + sp.encode(text) + (end if last else [])
+                      for blk, last, text in zip(*(b.column(c).to_pylist() for c in ("blk", "last", "text")))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(idx, pa.int32()), pa.array(texts, pa.string()),
-                 pa.array(langs, pa.string()), pa.array(cats, pa.string())],
-                names=["id", "chunk_index", "text", "language", "category"])
+                [*(b.column(c) for c in ("id", "blk", "language", "category")), pa.array(tokens, pa.list_(pa.int32()))],
+                names=["id", "blk", "language", "category", "tokens"])
+
+    def decode(batches):
+        import sentencepiece as spm
 
-    return to_chunk_rows(src.mapInArrow(run, out_schema))
+        sp = spm.SentencePieceProcessor(model_file=model_path)
+        special = (sp.bos_id(), sp.eos_id())
+        for b in batches:
+            texts = [sp.decode([t for t in window if t not in special]) for window in b.column("tokens").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*(b.column(c) for c in ("id", "chunk_index", "language", "category")), pa.array(texts, pa.string())],
+                names=["id", "chunk_index", "language", "category", "text"])
+
+    where = work_dir(spark, "subword-blocks")
+    encoded = "id long, blk int, language string, category string, tokens array<int>"
+    blocks.mapInArrow(encode, encoded).write.parquet(where)
+    rows = spark.read.schema(encoded).parquet(where)
+
+    before = Window.partitionBy("id").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    first = (rows.select("id", "blk", F.size("tokens").cast("long").alias("n")).filter("n > 0")
+             .select("id", "blk", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("a")))
+    a, z = F.col("a"), F.col("a") + F.col("n")
+    i_lo = F.greatest(F.lit(0).cast("long"), F.floor((a - F.lit(size)) / F.lit(stride)).cast("long") + 1)
+    i_hi = F.floor((z - 1) / F.lit(stride)).cast("long")
+
+    def part(i: F.Column) -> F.Column:
+        s, e = F.greatest(a, i * stride), F.least(z, i * stride + size)
+        return F.struct(i.alias("i"), F.slice("tokens", (s - a + 1).cast("int"), (e - s).cast("int")).alias("part"))
+
+    parts = (rows.join(first, ["id", "blk"])
+             .select("id", "blk", "language", "category", F.inline(F.transform(F.sequence(i_lo, i_hi), part))))
+    windows = parts.groupBy("id", F.col("i").cast("int").alias("chunk_index")).agg(
+        F.max("language").alias("language"), F.max("category").alias("category"),
+        F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("blk", "part"))), lambda x: x["part"])).alias("tokens"))
+    return to_chunk_rows(windows.mapInArrow(
+        decode, "id long, chunk_index int, language string, category string, text string"))
 
 
 # Reference SQL (DuckDB, tables as views): words are the cleaned text split

@@ -255,8 +255,8 @@ def chunk_characters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chunk_subwords(spark: SparkSession, root: str) -> DataFrame:
-    return chunking.chunk_subwords(_cleaned(Tables(spark, root)),
-                                   f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    t = Tables(spark, root)
+    return chunking.chunk_subwords(t.law_documents, t.page_texts, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
 
 
 def chunk_stats(spark: SparkSession, root: str) -> DataFrame:

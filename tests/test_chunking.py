@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import re
 
@@ -181,3 +182,25 @@ def test_skewed_document_spreads_over_blocks(spark):
     want = brute_chunks([(d, "fr", "c") for d in range(1, 40)],
                         [dict(doc_id=r[0], page_no=r[1], text=r[2], error=None) for r in rows])
     assert got == want
+
+
+def test_subwords_of_blocks_equal_those_of_whole_texts(spark, tmp_path):
+    """Blocks of 7 words give the windows of the whole token sequence, start and end tokens included."""
+    import sentencepiece as spm
+    words = "la loi du dahir relatif aux articles premier et suivants".split()
+    texts = {1: " ".join(words[k * k % 10] for k in range(200)), 2: "loi", 3: " ".join(words * 2), 4: "\u4e00 loi \u4e00\u4e8c"}
+    model = io.BytesIO()
+    spm.SentencePieceTrainer.train(sentence_iterator=iter([texts[1], texts[3]] * 20), model_writer=model, vocab_size=60,
+                                   model_type="bpe", hard_vocab_limit=False, minloglevel=2)
+    (tmp_path / "m.model").write_bytes(model.getvalue())
+    sp = spm.SentencePieceProcessor(model_proto=model.getvalue())
+    want = {}
+    for doc, text in texts.items():
+        tokens = [sp.bos_id(), *sp.encode(text), sp.eos_id()]
+        for i in range(-(-len(tokens) // 8)):
+            want[str(doc), i] = sp.decode([t for t in tokens[8 * i:8 * i + 10] if t not in (sp.bos_id(), sp.eos_id())])
+    catalog = spark.createDataFrame([(i, "fr", "c") for i in texts], "id long, language string, category string")
+    rows = [(i, n, part, None) for i, text in texts.items() for n, part in enumerate((text[:25], text[25:]))]
+    pages = spark.createDataFrame(rows, "doc_id long, page_no int, text string, error string")
+    got = chunking.chunk_subwords(catalog, pages, str(tmp_path / "m.model"), 10, 2, block_words=7).collect()
+    assert len(got) == len(want) and {(r.doc_id, r.chunk_index): r.text for r in got} == want
