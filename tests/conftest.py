@@ -12,7 +12,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from mizan.session import configure
+from qanat.session import configure
 
 
 def data_root() -> Path:
@@ -21,7 +21,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = configure(SparkSession.builder.master("local[*]").appName("mizan-tests")
+    builder = configure(SparkSession.builder.master("local[*]").appName("qanat-tests")
                         .config("spark.sql.shuffle.partitions", "8")
                         .config("spark.ui.showConsoleProgress", "false"))
     s = builder.getOrCreate()

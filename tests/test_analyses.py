@@ -8,8 +8,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from mizan.operators import approx, chunking, documents, insights, retrieval
-from mizan.sources.tables import Tables
+from qanat.operators import approx, chunking, documents, insights, retrieval
+from qanat.sources.tables import Tables
 
 CITATION = re.compile(
     r"(?<![^\W_])(?:article (?:[0-9]+|premier)|(?:المادة|الفصل) [0-9]+|loi n° [0-9]+\.[0-9]+"

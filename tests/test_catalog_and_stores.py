@@ -6,10 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from mizan.operators import catalog
-from mizan.session import work_dir
-from mizan.sources.stores import BlobStore, ChunkTable, VersionedTable
-from mizan.sources.tables import Tables
+from qanat.operators import catalog
+from qanat.session import work_dir
+from qanat.sources.stores import BlobStore, ChunkTable, VersionedTable
+from qanat.sources.tables import Tables
 
 CAT = "id long, pdf_url string, title string, category string, language string"
 
@@ -133,7 +133,7 @@ def test_versioned_table_replace_keeps_old_version(spark):
 
 
 def test_catalog_load_keeps_stored_rows(spark, sf001):
-    from mizan.operators import fetch, links
+    from qanat.operators import fetch, links
     t = Tables(spark, sf001)
     crawl = links.crawl_listing_links(t.listing_pages, t.category_rules)[0]
     downloaded = fetch.download_documents(crawl, t.fetch_attempts, t.blob_manifest)[0]

@@ -10,8 +10,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from mizan.operators import chunking, documents
-from mizan.sources.tables import Tables
+from qanat.operators import chunking, documents
+from qanat.sources.tables import Tables
 
 WS = re.compile(r"\s+")
 

@@ -6,10 +6,10 @@ import datetime as dt
 
 import pytest
 
-from mizan import schemas
-from mizan.operators.quality import GateFailed
-from mizan.plans.ingest import ingest
-from mizan.session import work_dir
+from qanat import schemas
+from qanat.operators.quality import GateFailed
+from qanat.plans.ingest import ingest
+from qanat.session import work_dir
 
 NOW = dt.datetime(2026, 1, 5)
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from mizan import schemas
-from mizan.operators import gazette, retrieval
+from qanat import schemas
+from qanat.operators import gazette, retrieval
 
 DAY = dt.date(2024, 5, 1)
 TEXTS = [  # made up for the test

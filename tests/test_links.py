@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from mizan.operators import links
-from mizan.sources.listing_html import resolve_reference, scan_page
+from qanat.operators import links
+from qanat.sources.listing_html import resolve_reference, scan_page
 
 PAGE = "https://laws.example/fr/resources/1"
 
@@ -67,7 +67,7 @@ def test_categories_and_validation(spark):
 
 
 def test_crawl_keeps_lowest_occurrence(spark, sf001):
-    from mizan.sources.tables import Tables
+    from qanat.sources.tables import Tables
     t = Tables(spark, sf001)
     found = links.page_links(t.listing_pages).cache()
     table, rejects = links.crawl_listing_links(t.listing_pages, t.category_rules, links=found)
@@ -88,7 +88,7 @@ def test_crawl_keeps_lowest_occurrence(spark, sf001):
 
 
 def test_usable_pages_only(spark, odd):
-    from mizan.sources.tables import Tables
+    from qanat.sources.tables import Tables
     t = Tables(spark, odd)
     found = links.page_links(t.listing_pages)
     bad = t.listing_pages.filter((F.col("status") != 200) | F.col("html").isNull()).select("page_id")

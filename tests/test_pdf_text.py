@@ -6,7 +6,7 @@ import zlib
 
 import pytest
 
-from mizan.sources.pdf_text import extract_pdf_text, simple_pdf_pages
+from qanat.sources.pdf_text import extract_pdf_text, simple_pdf_pages
 
 FONT = (b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding "
         b"<< /BaseEncoding /WinAnsiEncoding /Differences [1 /fi /e] >> >>")

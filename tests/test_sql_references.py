@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from mizan.operators import catalog, chunking, documents, fetch, insights, links, quality
-from mizan.plans import queries as q
+from qanat.operators import catalog, chunking, documents, fetch, insights, links, quality
+from qanat.plans import queries as q
 
 from helpers import as_bag, duckdb_rows, spark_bag
 

@@ -7,7 +7,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from mizan.functions import text as tx
+from qanat.functions import text as tx
 
 
 def one(spark, col, rows, schema):
