@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mizan.llm.text import WORD_PLACES, alphanumeric_words
+from qanat.llm.text import WORD_PLACES, alphanumeric_words
 
 WINDOW = 10
 #: Test texts in one automaton, in bytes. A larger benchmark is scanned with several.

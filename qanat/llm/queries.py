@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mizan.llm import (bpe, decontamination, exact_topk, licences, main_text, repeated_passages, sharding, simhash,
+from qanat.llm import (bpe, decontamination, exact_topk, licences, main_text, repeated_passages, sharding, simhash,
                        token_counts, toxicity)
 
 

@@ -23,9 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mizan.llm.components import connected_components
-from mizan.llm.text import spaced_words
-from mizan.session import work_dir
+from qanat.llm.components import connected_components
+from qanat.llm.text import spaced_words
+from qanat.session import work_dir
 
 SHINGLE = 3
 MAX_BITS = 3

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mizan.llm.toxicity_model import WindowClassifier, train
+from qanat.llm.toxicity_model import WindowClassifier, train
 
 #: Training texts of each class, at most, and the longest text among them. Both only
 #: bound the sample to learn from; every text is scored whole.

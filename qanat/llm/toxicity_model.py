@@ -14,7 +14,7 @@ from itertools import groupby
 
 import numpy as np
 
-from mizan.llm.text import alphanumeric_words
+from qanat.llm.text import alphanumeric_words
 
 WINDOW, STRIDE = 32, 16
 #: Sizes of the embeddings, the hidden state of one direction, and the hashed trigrams.

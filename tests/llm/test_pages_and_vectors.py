@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from mizan.llm import exact_topk, main_text
+from qanat.llm import exact_topk, main_text
 
 ARTICLE = "<article><h1>Title &amp; more</h1><p>First\n  <b>bo</b>ld<p>Second<br>line</p></article>"
 

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from mizan.llm import (bpe, decontamination, licences, repeated_passages, sharding, simhash, token_counts, toxicity,
+from qanat.llm import (bpe, decontamination, licences, repeated_passages, sharding, simhash, token_counts, toxicity,
                        toxicity_model)
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
