@@ -12,8 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mizan.llm import bpe, decontamination, repeated_passages, simhash, toxicity
-from mizan.session import work_dir
+from qanat.llm import bpe, decontamination, repeated_passages, simhash, toxicity
+from qanat.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
