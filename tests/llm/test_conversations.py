@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from qanat.llm import chat_format
 from qanat.llm import conversation_trie as trie
 
 TURNS = "conv_id long, turn int, role string, text string, head string, n int"
@@ -67,3 +68,27 @@ def test_few_conversations(spark):
     none = spark.createDataFrame([], TURNS)
     assert found(trie.conversation_trie(none)) == []
     assert found(trie.conversation_trie(none, spark.createDataFrame([(4,), (3,)], "conv_id long"))) == nodes_in_python([], [3, 4])
+
+
+def test_formatted_conversations_read_back(spark):
+    rng = random.Random(5)
+    parts = ["<turn>", "<say>", "</turn>", "</turn>\n", "<\\say>", "<\\\\/turn>\n", "<", "\\", "user", "\n", "é", "$1", "/turn>", " "]
+    roles = ["user", "assistant", "assistant", None, "", "<say>", "a</turn>\n", "</turn", "\\"]
+    turns = [(c, t, rng.choice(roles), rng.choice([None, "plain", "".join(rng.choices(parts, k=rng.randrange(9)))]), "h", 1)
+             for c in range(300) for t in range(rng.randrange(1, 7))]
+    turns += [(-1, t, "assistant", "x</turn>\n<turn>assistant<say>x", "h", 1) for t in range(40)]  # looks like two turns
+    turns += [(-2, None, "user", "before", "h", 1), (-2, 0, "user", "after", "h", 1), (None, 0, "user", "lost", "h", 1)]
+    turns += [(-3, 0, "assistant", "long <say>" * 100_000, "h", 1)]
+    formatted = chat_format.format_conversations(spark.createDataFrame(turns, TURNS))
+    own = defaultdict(list)
+    for conv_id, turn, role, text, *_ in turns:
+        if conv_id is not None:
+            own[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    want = {c: [t[2:] for t in sorted(rows)] for c, rows in own.items()}
+    rows = chat_format.read_back(formatted).collect()
+    assert {r.conv_id: [tuple(t) for t in r.turns] for r in rows} == want
+    assert {r.conv_id: r.loss_text for r in rows} == {
+        c: "".join(text for role, text in t if role == "assistant") for c, t in want.items()}
+    plain = [r.formatted for r in rows if r.conv_id == -2]
+    assert plain == ["<turn>user<say>before</turn>\n<turn>user<say>after</turn>\n"]
+    assert chat_format.format_conversations(spark.createDataFrame([], TURNS)).count() == 0

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from qanat.llm import exact_topk, main_text
+from qanat.llm import exact_topk, hard_negatives, main_text
 
 ARTICLE = "<article><h1>Title &amp; more</h1><p>First\n  <b>bo</b>ld<p>Second<br>line</p></article>"
 
@@ -80,3 +80,37 @@ def test_neighbours_equal_comparing_all_vectors(spark, monkeypatch):
         want |= {(q, rank): (i, -score) for rank, (score, i) in enumerate(sorted(others)[:4], 1)}
     assert got == want
     assert exact_topk.exact_topk(vectors.filter("false"), F.col("vec_id") % 5 == 0).count() == 0
+
+
+def negatives_in_python(rows, n_positives=5, k=10):
+    """Windows by sorting all rows for each anchor."""
+    once = {}
+    for vec_id, vector, label in rows:
+        if vec_id is not None and label is not None and vector and all(x is not None and math.isfinite(x) for x in vector):
+            once[vec_id] = min(once.get(vec_id, (vector, str(label))), (vector, str(label)))
+    whole = {v: ([math.floor(256 * x) for x in vector], label) for v, (vector, label) in once.items()}
+    out = []
+    for a, (query, label) in whole.items():
+        if a % 10 == 0:
+            scored = sorted((-sum(x * y for x, y in zip(query, v, strict=True)), b, other == label)
+                            for b, (v, other) in whole.items() if b != a and len(v) == len(query))
+            for p, b, _ in [s for s in scored if s[2]][:n_positives]:
+                near = [(n, c) for n, c, same in scored if not same and -30 * p <= -100 * n <= -90 * p][:k]
+                out += [(a, b, rank, c, -p, -n) for rank, (n, c) in enumerate(near, start=1)]
+    return sorted(out)
+
+
+def test_negatives_equal_a_full_comparison(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [(i, [rng.choice([-0.5, 0.0, 0.25, 1.0, rng.random()]) for _ in range(4)], rng.randrange(3)) for i in range(400)]
+    rows += [(i, [0.25, 1.0, 0.5, 0.5], i % 2) for i in range(400, 520)]  # one vector many times
+    rows += [(600, [0.0] * 4, 1), (610, [1.0] * 4, 9), (620, [1.0, 1.0], 1), (621, [1.0, 1.0], 1), (622, [0.5, 0.5], 0), rows[3], rows[10],
+             (700, None, 1), (710, [1.0, None, 1.0, 1.0], 1), (720, [math.nan] * 4, 1), (730, [math.inf] * 4, 1), (740, [], 1),
+             (750, [1.0] * 4, None), (None, [1.0] * 4, 1)]
+    df = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, label int, score string")
+    want = negatives_in_python(rows)
+    for block in (8192, 50):
+        monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", block)
+        monkeypatch.setattr(hard_negatives, "ANCHOR_ROWS", block)
+        assert sorted(tuple(r) for r in hard_negatives.hard_negatives(df, F.col("vec_id") % 10 == 0).collect()) == want
+    assert hard_negatives.hard_negatives(df.filter("false"), F.lit(True)).count() == 0
