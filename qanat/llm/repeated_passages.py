@@ -15,34 +15,41 @@ a string meet:
    longer one, in order of length, and stops at 200 bytes. Every interval left with
    two or more suffixes is a repeated string.
 
-An anchor with very many places, such as one in a notice that a third of all
-documents carry, is never gathered. Its windows are hashed one by one and counted,
-which Spark combines before it moves them.
+An anchor in a notice that a third of all documents carry has very many places. Whole copies of
+their bytes count once, but where the notice ends, each document goes on with words of its own. So if
+an anchor has too many different surroundings for one task, these are divided by longer anchors, step
+by step up to 200 bytes, and most of them are then alone with theirs.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from qanat.llm.text import slices
 from qanat.session import work_dir
 
 LENGTH = 200
-ANCHOR = 24
+#: Bytes of an anchor, and of those that divide the surroundings of a frequent one. Multiples of eight.
+ANCHORS = (24, 128, 176, 192, LENGTH)
+#: Different surroundings of an anchor that one task searches.
+CROWD = 4096
 #: Bytes by which an interval's common prefix grows in one extension.
 SYMBOL = 8
-#: Places of an anchor whose bytes are gathered in one task; with more, windows are counted.
-CROWD = 4000
-#: Bytes in one transform. Three ranks must fit into 64 bits, so a block has less than 2**21.
+#: Bytes in one transform, before the last anchor's are added. Three ranks must fit into 64 bits, so a
+#: block has less than 2**21; a crowd has 4096 times 376 bytes at most.
 BLOCK = 1 << 18
+#: Hashes of stretches that a task remembers, to send the bytes of a frequent one only twice.
+REMEMBERED = 100_000
 
 
-def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each anchor: the number of its text, its hash, its first window and the number of its windows.
 
     The texts are read in one piece; windows that run over the end of a text are left out.
@@ -52,15 +59,16 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     if windows <= 0:
         return (np.empty(0, dtype=np.int64),) * 4
     word = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))  # eight bytes from each position on
-    n = len(data) - ANCHOR + 1
-    mixed = word[:n] * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= word[8:8 + n] * np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed ^= word[16:16 + n] * np.uint64(0x165667B19E3779F9)
+    n = len(data) - length + 1
+    mixed, factor = np.zeros(n, dtype=np.uint64), 1
+    for at in range(0, length, 8):
+        factor = factor * 0x9E3779B97F4A7C15 % (1 << 64)
+        mixed ^= word[at:at + n] * np.uint64(factor)
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     mixed ^= mixed >> np.uint64(32)
     # The minimum over each window, from running minima of blocks of a window's length.
-    width = LENGTH - ANCHOR + 1
+    width = LENGTH - length + 1
     blocks = np.pad(mixed, (0, -n % width), constant_values=np.iinfo(np.uint64).max).reshape(-1, width)
     up = np.minimum.accumulate(blocks, axis=1).ravel()
     down = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
@@ -139,8 +147,29 @@ def _spans(starts: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(first.tolist(), (last + LENGTH).tolist(), strict=True))
 
 
+def anchors_of_long(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """As ``anchors``, in blocks of bounded size; a long text is read in parts that share all but one byte of a window."""
+    parts, size = [], 0  # number of the text, place in it, bytes
+    for i, text in enumerate(texts):
+        for at in range(0, max(1, len(text) - LENGTH + 1), BLOCK):
+            parts.append((i, at, text[at:at + BLOCK + LENGTH - 1]))
+            size += len(parts[-1][2])
+            if size >= BLOCK:
+                yield _anchors_of_parts(parts, length)
+                parts, size = [], 0
+    if parts:
+        yield _anchors_of_parts(parts, length)
+
+
+def _anchors_of_parts(parts: list[tuple[int, int, bytes]], length: int):
+    owner, hashes, first, windows = anchors([data for _, _, data in parts], length)
+    texts, starts = (np.array([p[i] for p in parts], dtype=np.int64) for i in (0, 1))
+    return texts[owner], hashes, first + starts[owner], windows
+
+
 TEXT_KEY = ["h1", "h2"]
-GATHERED = "anchor long, h1 long, h2 long, start int, windows int, data binary"
+STRETCHES = "anchor long, h1 long, h2 long, start int, s1 long, s2 long, data binary"
+SPANS = "h1 long, h2 long, start int, end int"
 
 
 def _text_key(column: str) -> list[Column]:
@@ -148,73 +177,145 @@ def _text_key(column: str) -> list[Column]:
     return [F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2")]
 
 
+def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = [field.split() for field in schema.split(", ")]
+    columns = zip(*rows, strict=True) if rows else ([] for _ in fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, types[t]) for c, (_, t) in zip(columns, fields, strict=True)],
+                                      names=[name for name, _ in fields])
+
+
+def _bytes(texts: pa.Array) -> list[bytes | None]:
+    return texts.cast(pa.binary()).to_pylist()
+
+
 def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(h1, h2, row, text) -> a row for each anchor."""
-    for batch in batches:
-        texts = [t.encode() for t in batch["text"].to_pylist()]
-        at = 0
-        while at < len(texts):
-            upto, n_bytes = at, 0
-            while upto < len(texts) and n_bytes < BLOCK:
-                n_bytes += len(texts[upto])
-                upto += 1
-            owner, hashes, first, windows = anchors(texts[at:upto])
-            own = {c: batch[c].to_numpy()[at:upto][owner] for c in ("h1", "h2", "row")}
+    for part in (part for batch in batches for part in slices(batch, "text")):
+        for owner, hashes, first, windows in anchors_of_long(_bytes(part["text"]), ANCHORS[0]):
+            own = {c: part[c].to_numpy()[owner] for c in ("h1", "h2", "row")}
             yield pa.RecordBatch.from_pydict(
                 {"anchor": hashes, **own, "start": first.astype(np.int32), "windows": windows.astype(np.int32)})
-            at = upto
+
+
+class Stretches:
+    """Collects the bytes around anchors; those that a task has seen twice are named by their hash alone."""
+
+    def __init__(self):
+        self.seen: dict[bytes, int] = {}
+        self.rows: list[tuple] = []
+        self.size = 0
+
+    def add(self, anchor: int, h1: int, h2: int, start: int, data: bytes) -> None:
+        key = xxhash.xxh3_128_digest(data)
+        times = self.seen.get(key, 0)
+        if times < 2:
+            if len(self.seen) >= REMEMBERED:
+                self.seen.clear()
+            self.seen[key] = times + 1
+            self.size += len(data)
+        s1, s2 = (int.from_bytes(half, "little", signed=True) for half in (key[:8], key[8:]))
+        self.rows.append((anchor, h1, h2, start, s1, s2, data if times < 2 else None))
+
+    def batches(self, last: bool = False) -> Iterator[pa.RecordBatch]:
+        if self.rows and (last or self.size >= 1 << 20 or len(self.rows) >= 10_000):
+            yield _batch(self.rows, STRETCHES)
+            self.rows, self.size = [], 0
 
 
 def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(h1, h2, text, places) -> the bytes of an anchor's windows, or a hash of each window if it is crowded."""
-    names = ["anchor", "h1", "h2", "start", "windows", "data"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-    for batch in batches:
-        for h1, h2, text, places in zip(*(batch[c].to_pylist() for c in ("h1", "h2", "text", "places")), strict=True):
-            data, rows = text.encode(), []
+    """(h1, h2, text, places) -> the bytes of each anchor's windows."""
+    out = Stretches()
+    for part in (part for batch in batches for part in slices(batch, "text")):
+        for h1, h2, text, places in zip(*(part[c].to_pylist() for c in TEXT_KEY), _bytes(part["text"]),
+                                        part["places"].to_pylist(), strict=True):
             for p in places:
-                start, windows = p["start"], p["windows"]
-                if p["crowded"]:
-                    rows += [(xxhash.xxh3_64_intdigest(data[s:s + LENGTH]) - (1 << 63), h1, h2, s, 1, None)
-                             for s in range(start, start + windows)]
-                else:
-                    rows.append((p["anchor"], h1, h2, start, windows, data[start:start + windows - 1 + LENGTH]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
+                out.add(p["anchor"], h1, h2, p["start"], text[p["start"]:p["start"] + p["windows"] - 1 + LENGTH])
+                yield from out.batches()
+    yield from out.batches(last=True)
+
+
+def divide(length: int):
+    """(s1, s2, data) -> the parts of each stretch around anchors of ``length`` bytes."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = Stretches()
+        for part in (part for batch in batches for part in slices(batch, "data")):
+            s1, s2, data = (part[c].to_pylist() for c in ("s1", "s2", "data"))
+            for found in anchors_of_long(data, length):
+                for i, anchor, start, windows in zip(*(x.tolist() for x in found), strict=True):
+                    out.add(anchor, s1[i], s2[i], start, data[i][start:start + windows - 1 + LENGTH])
+                yield from out.batches()
+        yield from out.batches(last=True)
+    return parts
 
 
 def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated strings among gathered bytes, sorted by anchor -> (h1, h2, start, end)."""
-    held: list[tuple] = []
+    """Repeated strings among stretches, sorted by anchor -> (h1, h2, start, end), where h1 and h2 name the stretch."""
+    held: list[tuple[int, int, bytes, bool]] = []  # stretches to search, and whether each has several places
+    own: dict[tuple[int, int], list] = {}  # those of the latest anchor
     n_bytes, last = 0, None
+
+    def whole() -> list[tuple]:
+        return [(s1, s2, 0, len(data)) for (s1, s2), (data, several) in own.items() if several]
+
     for batch in batches:
-        for row in zip(*(batch[c].to_pylist() for c in ("anchor", "h1", "h2", "start", "data")), strict=True):
-            if n_bytes >= BLOCK and row[0] != last:
-                yield _search(held)
-                held, n_bytes = [], 0
-            held.append(row)
-            n_bytes, last = n_bytes + len(row[4]), row[0]
-    if held:
-        yield _search(held)
-
-
-def _search(rows: list[tuple]) -> pa.RecordBatch:
-    places: dict[bytes, list[tuple[int, int, int]]] = {}
-    for _, h1, h2, start, data in rows:
-        places.setdefault(data, []).append((h1, h2, start))
-    # Of equal strings, two show as much as all of them.
-    shown = [data for data, own in places.items() for _ in own[:2]]
-    # 0xFF is no UTF-8 byte, so nothing that runs over the end of a string equals real text.
-    repeated = repeated_starts(np.frombuffer(b"\xff".join(shown), np.uint8))
-    out, at, before = [], 0, None
-    for data in shown:
-        if data is not before:
-            spans = _spans(np.flatnonzero(repeated[at:at + len(data) - LENGTH + 1]))
-            out += [(h1, h2, start + a, start + b) for h1, h2, start in places[data] for a, b in spans]
-        at, before = at + len(data) + 1, data
-    columns = zip(*out, strict=True) if out else ([], [], [], [])
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-        columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)], names=["h1", "h2", "start", "end"])
+        out = []
+        for anchor, s1, s2, data in zip(*(batch[c].to_pylist() for c in ("anchor", "s1", "s2", "data")), strict=True):
+            if anchor != last:
+                out += whole()
+                if len(own) > 1:
+                    held += [(*key, *stretch) for key, stretch in own.items()]
+                    n_bytes += sum(len(stretch[0]) for stretch in own.values())
+                if n_bytes >= BLOCK:
+                    out += _search(held)
+                    held, n_bytes = [], 0
+                own, last = {}, anchor
+            if (s1, s2) in own:
+                own[s1, s2][1] = True
+            else:
+                own[s1, s2] = [data, False]
+        yield _batch(out, SPANS)
+    if len(own) > 1:
+        held += [(*key, *stretch) for key, stretch in own.items()]
+    yield _batch(whole() + (_search(held) if held else []), SPANS)
+
+
+def _search(stretches: list[tuple[int, int, bytes, bool]]) -> list[tuple]:
+    # 0xFF is no UTF-8 byte, so nothing that runs over the end of a stretch equals real text.
+    repeated = repeated_starts(np.frombuffer(b"\xff".join(data for _, _, data, _ in stretches), np.uint8))
+    out, at = [], 0
+    for s1, s2, data, several in stretches:
+        if not several:
+            out += [(s1, s2, a, b) for a, b in _spans(np.flatnonzero(repeated[at:at + len(data) - LENGTH + 1]))]
+        at += len(data) + 1
+    return out
+
+
+def spans_of_stretches(stretches: DataFrame, work: str, level: int = 0) -> DataFrame:
+    """(h1, h2, start, end) of the repeated strings in the texts that ``stretches`` come from."""
+    spark = stretches.sparkSession
+    path = f"{work}/stretches-{level}"
+    stretches.write.parquet(path)
+    stretches = spark.read.schema(STRETCHES).parquet(path)
+    shown, found = stretches.filter("data is not null"), []
+    if ANCHORS[level] < LENGTH:
+        crowds = (stretches.groupBy("anchor", "s1", "s2").agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > CROWD).select("anchor"))
+        seen = Observation(f"crowds-{level}")
+        crowds.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(f"{work}/crowds-{level}")
+        if seen.get["n"]:
+            crowds = spark.read.schema("anchor long").parquet(f"{work}/crowds-{level}")
+            parts = shown.join(crowds, "anchor").select("s1", "s2", "data").mapInArrow(divide(ANCHORS[level + 1]), STRETCHES)
+            found.append(spans_of_stretches(parts, work, level + 1))
+            shown = shown.join(crowds, "anchor", "left_anti")
+    found.append(shown.select("anchor", "s1", "s2", "data").repartition("anchor").sortWithinPartitions("anchor")
+                 .mapInArrow(search, SPANS))
+    spans = (functools.reduce(DataFrame.unionByName, found).groupBy(F.col("h1").alias("s1"), F.col("h2").alias("s2"))
+             .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    start = F.col("start")
+    return (stretches.select("h1", "h2", "start", "s1", "s2").join(spans, ["s1", "s2"])
+            .select("h1", "h2", start, F.explode("spans").alias("span"))
+            .select("h1", "h2", (start + F.col("span.start")).alias("start"), (start + F.col("span.end")).alias("end")))
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -223,24 +324,13 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     ``texts`` has the key h1, h2, a number ``row`` and the text. Whole copies of a text are
     one text here.
     """
-    spark = texts.sparkSession
     found = texts.mapInArrow(list_anchors, "anchor long, h1 long, h2 long, row long, start int, windows int")
     place = F.xxhash64("h1", "h2", "start")
-    shared = (found.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count(F.lit(1)).alias("n"))
-              .filter("a <> b").select("anchor", (F.col("n") > CROWD).alias("crowded")))
+    shared = (found.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b").select("anchor"))
     wanted = (found.join(shared, "anchor").groupBy(*TEXT_KEY)
-              .agg(F.min("row").alias("row"), F.collect_set(F.struct("anchor", "start", "windows", "crowded")).alias("places")))
-    gathered = (texts.join(wanted, [*TEXT_KEY, "row"]).select("h1", "h2", "text", "places").mapInArrow(gather, GATHERED))
-    path = work_dir(spark, "repeated-candidates")
-    gathered.write.parquet(path)
-    gathered = spark.read.schema(gathered.schema).parquet(path)
-
-    searched = (gathered.filter("data is not null").repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(search, "h1 long, h2 long, start int, end int"))
-    windows = gathered.filter("data is null")
-    often = (windows.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b").select("anchor"))
-    counted = windows.join(often, "anchor").select("h1", "h2", "start", (F.col("start") + LENGTH).alias("end"))
-    return (searched.unionByName(counted).groupBy(*TEXT_KEY)
+              .agg(F.min("row").alias("row"), F.collect_set(F.struct("anchor", "start", "windows")).alias("places")))
+    gathered = texts.join(wanted, [*TEXT_KEY, "row"]).select("h1", "h2", "text", "places").mapInArrow(gather, STRETCHES)
+    return (spans_of_stretches(gathered, work_dir(texts.sparkSession, "repeated-passages")).groupBy(*TEXT_KEY)
             .agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
 
@@ -280,7 +370,7 @@ def remove_repeated(docs: DataFrame, name: str = "cut") -> DataFrame:
 
     @F.arrow_udf(CUT)
     def cut_text(texts: pa.Array, spans: pa.Array, copied: pa.Array) -> pa.Array:
-        data = [(t or "").encode() for t in texts.to_pylist()]
+        data = [t or b"" for t in _bytes(texts)]
         left = [cut_spans(d, own, bool(whole))
                 for d, own, whole in zip(data, spans.to_pylist(), copied.to_pylist(), strict=True)]
         return pa.StructArray.from_arrays(

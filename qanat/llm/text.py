@@ -7,6 +7,11 @@ run at memory speed and treat every multi-byte character as word content.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 _WORD_BYTES = frozenset(b"0123456789abcdefghijklmnopqrstuvwxyz") | frozenset(range(0x80, 0x100))
@@ -28,3 +33,16 @@ def alphanumeric_words(text: str | None) -> list[bytes]:
 def spaced_words(text: str | None) -> list[bytes]:
     """Lower-cased runs of anything but ASCII white space; none for null."""
     return text.encode().translate(LOWER).split() if text else []
+
+
+def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts in ``column`` have ``most`` bytes together, or a single row.
+
+    A batch can hold thousands of long texts. As Python objects, they take several times its size.
+    """
+    size = np.cumsum(np.nan_to_num(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False)))
+    at = 0
+    while at < len(size):
+        upto = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + most, "right")))
+        yield batch.slice(at, upto - at)
+        at = upto

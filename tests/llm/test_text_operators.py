@@ -210,23 +210,43 @@ def test_licences(spark):
     assert (found[1].n_words, found[2].n_words, found[7].n_words) == (12, 0, 0)
 
 
-def test_repeated_passages_equal_comparing_all_strings(docs, corpus, nothing):
+def cuts_in_python(texts):
+    """(id, bytes, bytes removed, runs, hash of the rest) by counting every string of the length."""
     length, starts = repeated_passages.LENGTH, {}
-    data = [(i, (t or "").encode()) for i, t in corpus]
+    data = [(i, (t or "").encode()) for i, t in texts]
     for _, d in data:
         for k in range(len(d) - length + 1):
             starts[d[k:k + length]] = starts.get(d[k:k + length], 0) + 1
-    want = []
+    cuts = []
     for i, d in data:
         gone = bytearray(len(d))
         for k in range(len(d) - length + 1):
             if starts[d[k:k + length]] > 1:
                 gone[k:k + length] = b"\1" * length
         runs = sum(1 for k, g in enumerate(gone) if g and (not k or not gone[k - 1]))
-        want.append((i, len(d), sum(gone), runs, hashlib.sha256(bytes(c for c, g in zip(d, gone, strict=True) if not g)).hexdigest()))
-    got = repeated_passages.remove_repeated(docs)
-    assert sorted((r.doc_id, r.cut.n_bytes, r.cut.n_removed, r.cut.n_spans, hashlib.sha256(r.cut.kept).hexdigest())
-                  for r in got.collect()) == sorted(want)
+        cuts.append((i, len(d), sum(gone), runs, hashlib.sha256(bytes(c for c, g in zip(d, gone, strict=True) if not g)).hexdigest()))
+    return sorted(cuts)
+
+
+def cuts_found(docs):
+    return sorted((r.doc_id, r.cut.n_bytes, r.cut.n_removed, r.cut.n_spans, hashlib.sha256(r.cut.kept).hexdigest())
+                  for r in repeated_passages.remove_repeated(docs).collect())
+
+
+def test_a_notice_in_thousands_of_texts(spark):
+    """Some texts also share the words before or after it, or only a part of it."""
+    rng = random.Random(6)
+    notice = " ".join(str(rng.random()) for _ in range(14))
+    ends = ["".join(rng.choices("abcé ", k=rng.randrange(60))) for _ in range(600)]
+    texts = [(i, rng.choice(ends) + notice[rng.choice([0, 0, 0, 40]):] + (rng.choice(ends) if i % 2 else f"{i} own")) for i in range(5000)]
+    assert cuts_found(spark.createDataFrame(texts, "doc_id long, text string")) == cuts_in_python(texts)
+
+
+def test_repeated_passages_equal_comparing_all_strings(docs, corpus, nothing, monkeypatch):
+    want = cuts_in_python(corpus)
+    assert cuts_found(docs) == want
+    monkeypatch.setattr(repeated_passages, "CROWD", 1)  # divide all surroundings
+    assert cuts_found(docs) == want
     left = repeated_passages.without_repeated(docs)
     emptied = {i for i, n, removed, *_ in want if n and n == removed}
     assert {r.doc_id for r in left.collect()} == {i for i, _ in corpus} - emptied and left.columns == docs.columns
