@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qanat.llm.text import in_parts
+
 #: The split pattern of byte-level tokenizers.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -165,6 +167,6 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     @F.arrow_udf(ENCODED)
     def encode(texts: pa.Array) -> pa.Array:
-        return encode_texts(texts, tokenizer)
+        return in_parts(lambda part: encode_texts(part, tokenizer), texts)
 
     return docs.select("doc_id", encode("text").alias("encoded")).select("doc_id", "encoded.ids", "encoded.decoded")

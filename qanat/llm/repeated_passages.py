@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from qanat.llm.text import slices
+from qanat.llm.text import in_parts, slices
 from qanat.session import work_dir
 
 LENGTH = 200
@@ -370,6 +370,9 @@ def remove_repeated(docs: DataFrame, name: str = "cut") -> DataFrame:
 
     @F.arrow_udf(CUT)
     def cut_text(texts: pa.Array, spans: pa.Array, copied: pa.Array) -> pa.Array:
+        return in_parts(cut_part, texts, spans, copied)
+
+    def cut_part(texts: pa.Array, spans: pa.Array, copied: pa.Array) -> pa.Array:
         data = [t or b"" for t in _bytes(texts)]
         left = [cut_spans(d, own, bool(whole))
                 for d, own, whole in zip(data, spans.to_pylist(), copied.to_pylist(), strict=True)]
@@ -391,7 +394,7 @@ def without_repeated(docs: DataFrame) -> DataFrame:
     """
     @F.arrow_udf("string")
     def whole_characters(kept: pa.Array) -> pa.Array:
-        return pa.array([k.decode(errors="ignore") for k in kept.to_pylist()], pa.string())
+        return in_parts(lambda part: pa.array([k.decode(errors="ignore") for k in part.to_pylist()], pa.string()), kept)
 
     mark = "_cut"
     while mark in docs.columns:

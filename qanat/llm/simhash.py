@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qanat.llm.components import connected_components
-from qanat.llm.text import spaced_words
+from qanat.llm.text import in_parts, spaced_words
 from qanat.session import work_dir
 
 SHINGLE = 3
@@ -53,7 +53,10 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """doc_id and the fingerprint of each text, as a signed 64-bit integer."""
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([fingerprint(t, shingle) for t in texts.to_pylist()], dtype=np.uint64).view(np.int64))
+        def prints(part: pa.Array) -> pa.Array:
+            return pa.array(np.array([fingerprint(t, shingle) for t in part.to_pylist()], dtype=np.uint64).view(np.int64))
+
+        return in_parts(prints, texts)
 
     return docs.select("doc_id", of("text").alias("fingerprint"))
 
@@ -205,11 +208,9 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame
     Rows that share a doc_id stay or go together; exact repeats of a row's id and
     text stay once.
     """
-    kept = (near_duplicates(docs, shingle).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    staying = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    mark = "_copy"
-    while mark in docs.columns:
-        mark += "_"
-    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return staying.withColumn(mark, F.row_number().over(copies)).filter(F.col(mark) == 1).drop(mark)
+    key = [F.xxhash64("doc_id").alias("k1"), F.xxhash64(F.lit(1), "doc_id").alias("k2")]  # has a value for a null id, too
+    kept = near_duplicates(docs, shingle).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*key).distinct()
+    staying = docs.select(F.struct(*docs.columns).alias("doc"), *key).join(kept, ["k1", "k2"], "left_semi")
+    # The join has dealt the texts by the key, so they are not moved again to find copies.
+    copies = Window.partitionBy("k1", "k2", F.xxhash64("doc.text")).orderBy("k1")
+    return staying.withColumn("copy", F.row_number().over(copies)).filter("copy = 1").select("doc.*")

@@ -7,7 +7,7 @@ run at memory speed and treat every multi-byte character as word content.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +35,28 @@ def spaced_words(text: str | None) -> list[bytes]:
     return text.encode().translate(LOWER).split() if text else []
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch whose texts in ``column`` have ``most`` bytes together, or a single row.
+#: Bytes of text that are held as Python objects at once. These take several times the size of an Arrow batch,
+#: which can hold thousands of long texts.
+AT_ONCE = 1 << 20
 
-    A batch can hold thousands of long texts. As Python objects, they take several times its size.
-    """
-    size = np.cumsum(np.nan_to_num(pc.binary_length(batch[column]).to_numpy(zero_copy_only=False)))
+
+def _bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """First row and number of rows of parts that have ``AT_ONCE`` bytes at most, or a single row."""
+    size = np.cumsum(np.nan_to_num(pc.binary_length(texts).to_numpy(zero_copy_only=False)))
     at = 0
     while at < len(size):
-        upto = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + most, "right")))
-        yield batch.slice(at, upto - at)
+        upto = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + AT_ONCE, "right")))
+        yield at, upto - at
         at = upto
+
+
+def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with a bounded amount of text in ``column``."""
+    for at, n in _bounds(batch[column]):
+        yield batch.slice(at, n)
+
+
+def in_parts(apply: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
+    """The result of ``apply`` on the columns, computed for a bounded amount of text at a time."""
+    done = [apply(*(c.slice(at, n) for c in (texts, *others))) for at, n in _bounds(texts)]
+    return pa.concat_arrays(done) if done else apply(texts, *others)

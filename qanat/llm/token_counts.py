@@ -19,12 +19,14 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qanat.llm.text import in_parts
+
 #: Stands for a space, which begins a piece.
 SPACE = "▁"
 #: How much less likely than the rarest token a character outside the vocabulary is.
 UNKNOWN = 10.0
-#: Pieces whose counts a worker keeps. Beyond that, it starts afresh.
-KEPT_PIECES = 300_000
+#: Pieces whose counts a worker keeps, and the characters of the longest. Beyond that number, it starts afresh.
+KEPT_PIECES, KEPT_CHARACTERS = 300_000, 64
 
 
 class UnigramCounter:
@@ -36,12 +38,13 @@ class UnigramCounter:
         self.unknown = min(scores.values(), default=0.0) - UNKNOWN
         self.counts: dict[str, int] = {}
 
-    def learn(self, pieces: Iterable[str]) -> None:
-        """Score a trie of pieces and store the count of each.
+    def learn(self, pieces: Iterable[str]) -> dict[str, int]:
+        """Score a trie of pieces and return the count of each.
 
         Sorted pieces visit the trie depth first: what a piece shares with the one
         before is the path that is already scored, and only the rest is new.
         """
+        counts = {}
         best: list[tuple[float, int]] = [(0.0, 0)]  # for each node of the path: score, tokens
         before = ""
         for piece in sorted(pieces):
@@ -53,8 +56,9 @@ class UnigramCounter:
             del best[shared + 1:]
             for end in range(shared + 1, len(piece) + 1):
                 best.append(self._score(piece, end, best))
-            self.counts[piece] = best[-1][1]
+            counts[piece] = best[-1][1]
             before = piece
+        return counts
 
     def _score(self, piece: str, end: int, best: list[tuple[float, int]]) -> tuple[float, int]:
         score, n = -math.inf, 0
@@ -72,8 +76,10 @@ class UnigramCounter:
         if len(self.counts) > KEPT_PIECES:
             self.counts.clear()
         split = [pieces(t) for t in texts]
-        self.learn(set().union(*split).difference(self.counts))
-        return [sum(map(self.counts.__getitem__, p)) for p in split]
+        new = self.learn(set().union(*split).difference(self.counts))
+        counts = [sum(new[p] if p in new else self.counts[p] for p in own) for own in split]
+        self.counts.update((p, n) for p, n in new.items() if len(p) <= KEPT_CHARACTERS)
+        return counts
 
 
 def pieces(text: str | None) -> list[str]:
@@ -104,6 +110,6 @@ def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     """
     @F.arrow_udf("long")
     def tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(counter(model).count(texts.to_pylist()), pa.int64())
+        return in_parts(lambda part: pa.array(counter(model).count(part.to_pylist()), pa.int64()), texts)
 
     return docs.select("doc_id", tokens("text").alias("n_tokens"))

@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from qanat.llm.text import in_parts
 from qanat.llm.toxicity_model import WindowClassifier, train
 
-#: Training texts of each class, at most, and the longest text among them. Both only
+#: Training texts of each class, at most, and their characters on average. Both only
 #: bound the sample to learn from; every text is scored whole.
 SAMPLE, SAMPLE_CHARACTERS = 1500, 4000
 
@@ -26,17 +27,25 @@ def learn(docs: DataFrame, labels: DataFrame) -> WindowClassifier:
     """Fit the classifier to labelled documents that are not held out.
 
     ``labels`` has doc_id and toxic (0 or 1; others are ignored). The sample takes the
-    documents with the smallest hashes of their ids, so it is the same in every run.
+    documents with the smallest hashes of their ids, so it is the same in every run. Longer
+    texts follow after all short ones, whole, as long as the sample stays within its size. If
+    there is none that fits, the start of one is used.
     """
     known = labels.filter(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", "toxic").distinct()
-    short = docs.filter(F.length("text") <= SAMPLE_CHARACTERS).select("doc_id")
-    usable = known.join(short, "doc_id", "left_semi")
+    sizes = docs.filter(F.length("text") > 0).groupBy("doc_id").agg(F.max(F.length("text")).alias("size"))
+    usable, most = known.join(sizes, "doc_id"), SAMPLE * SAMPLE_CHARACTERS
     toxic = {}
     for value in (0, 1):
-        chosen = usable.filter(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-        toxic |= {r.doc_id: value for r in chosen.collect()}
-    rows = (docs.filter(F.col("doc_id").isin(list(toxic)) & (F.length("text") <= SAMPLE_CHARACTERS))
-            .select("doc_id", "text").dropDuplicates(["doc_id"]).collect()) if toxic else []
+        chosen = (usable.filter(F.col("toxic") == value)
+                  .orderBy(F.col("size") > SAMPLE_CHARACTERS, F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).collect())
+        left, own = most, {}
+        for r in chosen:
+            if r["size"] <= left:
+                left -= r["size"]
+                own[r.doc_id] = value
+        toxic |= own or {r.doc_id: value for r in chosen[:1]}
+    rows = (docs.filter(F.col("doc_id").isin(list(toxic))).select("doc_id", F.substring("text", 1, most).alias("text"))
+            .groupBy("doc_id").agg(F.max("text").alias("text")).collect()) if toxic else []
     rows.sort(key=lambda r: r.doc_id)
     return train([r.text for r in rows], [toxic[r.doc_id] for r in rows])
 
@@ -47,7 +56,7 @@ def toxicity(model: WindowClassifier, docs: DataFrame, text: str = "text") -> Co
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(texts.to_pylist()), pa.float64())
+        return in_parts(lambda part: pa.array(shared.value.score(part.to_pylist()), pa.float64()), texts)
 
     return score.asNondeterministic()(text)  # so that no filter runs it twice
 

@@ -270,6 +270,26 @@ def test_toxic_words_are_learned_from_labels(spark):
     assert scored[900].score == scored[901].score == 0 and all(0 <= r.score <= 1 for r in scored.values())
 
 
+def test_toxicity_of_long_texts_and_of_few_labels(spark, nothing):
+    """Made-up insults in texts that are all longer than the usual sample."""
+    rng = random.Random(9)
+    rows = [(i, f"{prose(rng, 400)} {'grumbolt snorkfen' if i % 2 else 'dear friend'} {prose(rng, 450)}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert min(len(t) for _, t in rows) > toxicity.SAMPLE_CHARACTERS
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    scored = toxicity.score_documents(docs, labels).collect()
+    assert sum(r.predicted == r.doc_id % 2 for r in scored) >= 55
+    for value in (0, 1):  # one class only
+        assert {r.predicted for r in toxicity.score_documents(docs, labels.filter(F.col("toxic") == value)).collect()} == {value}
+    assert toxicity.score_documents(nothing, labels).count() == toxicity.drop_toxic(nothing, labels).count() == 0
+
+
+def test_long_pieces_leave_no_store():
+    counts = token_counts.UnigramCounter({token_counts.SPACE: -1.0, "a": -2.0, "aa": -3.0})
+    assert counts.count(["a" * 501, "aa a", None, "a" * 501]) == [252, 4, 0, 252]
+    assert set(counts.counts) == {"▁aa", "▁a"}
+
+
 def test_gradient_of_the_network():
     model = toxicity_model.WindowClassifier([b"ba", b"ko"], seed=1)
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
