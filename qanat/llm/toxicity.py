@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from qanat.llm.text import in_parts
 from qanat.llm.toxicity_model import WindowClassifier, train
 
-#: Training texts of each class, at most, and their characters on average. Both only
-#: bound the sample to learn from; every text is scored whole.
-SAMPLE, SAMPLE_CHARACTERS = 1500, 4000
+#: Training texts of each class, at most; characters of a short text; and characters of all longer
+#: ones of a class. They only bound the sample to learn from; every text is scored whole.
+SAMPLE, SAMPLE_CHARACTERS, LONG_CHARACTERS = 1500, 4000, 500_000
 
 
 def held_out() -> Column:
@@ -28,23 +28,24 @@ def learn(docs: DataFrame, labels: DataFrame) -> WindowClassifier:
 
     ``labels`` has doc_id and toxic (0 or 1; others are ignored). The sample takes the
     documents with the smallest hashes of their ids, so it is the same in every run. Longer
-    texts follow after all short ones, whole, as long as the sample stays within its size. If
-    there is none that fits, the start of one is used.
+    texts follow after all short ones, whole, as far as their bound allows. If none fits, the start
+    of one is used.
     """
     known = labels.filter(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", "toxic").distinct()
     sizes = docs.filter(F.length("text") > 0).groupBy("doc_id").agg(F.max(F.length("text")).alias("size"))
-    usable, most = known.join(sizes, "doc_id"), SAMPLE * SAMPLE_CHARACTERS
+    usable = known.join(sizes, "doc_id")
     toxic = {}
     for value in (0, 1):
         chosen = (usable.filter(F.col("toxic") == value)
                   .orderBy(F.col("size") > SAMPLE_CHARACTERS, F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).collect())
-        left, own = most, {}
+        left, own = LONG_CHARACTERS, {}
         for r in chosen:
-            if r["size"] <= left:
-                left -= r["size"]
+            long = r["size"] if r["size"] > SAMPLE_CHARACTERS else 0
+            if long <= left:
+                left -= long
                 own[r.doc_id] = value
         toxic |= own or {r.doc_id: value for r in chosen[:1]}
-    rows = (docs.filter(F.col("doc_id").isin(list(toxic))).select("doc_id", F.substring("text", 1, most).alias("text"))
+    rows = (docs.filter(F.col("doc_id").isin(list(toxic))).select("doc_id", F.substring("text", 1, LONG_CHARACTERS).alias("text"))
             .groupBy("doc_id").agg(F.max("text").alias("text")).collect()) if toxic else []
     rows.sort(key=lambda r: r.doc_id)
     return train([r.text for r in rows], [toxic[r.doc_id] for r in rows])
