@@ -13,7 +13,7 @@ Steps, each a DataFrame -> DataFrame function:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from qanat.functions import text as tx
@@ -106,6 +106,64 @@ def pending_downloads(paths: DataFrame, blob_manifest: DataFrame) -> DataFrame:
     return paths.join(stored, "filepath", "left_anti").select("pdf_url", "filepath")
 
 
+#: Parts into which the links of a host are dealt before they are numbered.
+HOST_PARTS = 1024
+
+
+def download_schedule(pending: DataFrame) -> DataFrame:
+    """When to request each pending document: pdf_url, host and seconds from the start of the run.
+
+    Every host gets one request a second, without gaps. Links are numbered within parts of
+    their host, and each part starts where the ones before it end, so no task numbers a whole large host.
+    """
+    part = F.pmod(F.xxhash64("pdf_url"), F.lit(HOST_PARTS))
+    links = pending.select("pdf_url", tx.url_host("pdf_url").alias("host"), part.alias("part"))
+    earlier = Window.partitionBy("host").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (links.groupBy("host", "part").agg(F.count(F.lit(1)).alias("n"))
+              .select(F.col("host").alias("of_host"), F.col("part").alias("of_part"),
+                      F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")))
+    place = F.row_number().over(Window.partitionBy("host", "part").orderBy("pdf_url")) - 1
+    same = F.col("host").eqNullSafe(F.col("of_host")) & (F.col("part") == F.col("of_part"))
+    return (links.withColumn("place", place).join(starts, same)
+            .select("pdf_url", "host", (F.col("start") + F.col("place")).alias("start_second")))
+
+
+#: Typing errors up to which a title suggests a rule. Titles are compared through one segment more.
+ERRORS = 2
+
+
+def title_rule_suggestions(links: DataFrame, category_rules: DataFrame) -> DataFrame:
+    """Arabic links without a title rule whose title is within two typing errors of one.
+
+    A rule's title is cut into three segments. Two errors leave one of them whole, at most two places from
+    where it was. So each distinct link title is looked up by the few pieces that could be such a segment, and
+    only titles that share one are compared. Columns: pdf_url, title, rule_title, category, distance.
+    """
+    missed = links.filter(F.col("language") == "ar").join(category_rules.select("title"), "title", "left_anti")
+    start, end = (F.floor((F.col("segment") + i) * F.col("length") / (ERRORS + 1)).cast("int") for i in (0, 1))
+
+    def piece(text: str, shift: Column) -> Column:
+        return F.substring(F.col(text), start + shift + 1, end - start)
+
+    def every(first: Column | int, last: Column | int) -> Column:
+        return F.explode(F.sequence(*(x if isinstance(x, Column) else F.lit(x) for x in (first, last))))
+
+    key = ["length", "segment", "piece"]
+    rules = (category_rules.select(F.col("title").alias("rule_title"), "category", F.char_length("title").alias("length"),
+                                   every(0, ERRORS).alias("segment"))
+             .withColumn("piece", piece("rule_title", F.lit(0))))
+    size = F.char_length("title")
+    looked_up = (missed.select("title").distinct()
+                 .select("title", every(F.greatest(size - ERRORS, F.lit(0)), size + ERRORS).alias("length"))
+                 .select("*", every(0, ERRORS).alias("segment")).select("*", every(-ERRORS, ERRORS).alias("shift"))
+                 .filter((start + F.col("shift") >= 0) & (end + F.col("shift") <= size))
+                 .withColumn("piece", piece("title", F.col("shift"))))
+    near = (looked_up.join(rules, key).select("title", "rule_title", "category").distinct()
+            .withColumn("distance", F.levenshtein("title", "rule_title", ERRORS)).filter("distance > 0"))
+    return missed.join(near.withColumnRenamed("category", "suggested"), "title").select(
+        "pdf_url", "title", "rule_title", F.col("suggested").alias("category"), "distance")
+
+
 def path_collisions(catalog: DataFrame) -> DataFrame:
     """Storage paths held by several catalog rows, which would share one file."""
     g = catalog.groupBy("filepath").agg(

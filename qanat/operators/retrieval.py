@@ -9,6 +9,7 @@ merge. Memory per group is bounded by the block size, not by the data.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections import Counter
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qanat.operators import gazette, insights
 from qanat.sources.stores import VersionedTable
 
 BLOCK_ROWS = 4096
@@ -169,6 +171,7 @@ def hashing_encoder(texts: list[str], dim: int = EMBEDDING_DIM) -> np.ndarray:
         norm = np.linalg.norm(out[i])
         if norm > 0:
             out[i] /= norm
+    out[~out.any(axis=1), 0] = 1  # a text without words has a direction of its own
     return out
 
 
@@ -201,6 +204,41 @@ def refresh_chunk_embeddings(spark: SparkSession, chunks: DataFrame, table_path:
     return table.read()
 
 
+def refresh_vector_index(chunks: DataFrame, vectors: DataFrame, encoder=None, dim: int = 32) -> DataFrame:
+    """The stored chunk vectors brought in line with ``chunks``: doc_id, chunk_index, embedding, is_new.
+
+    A usable stored vector stays as it is. Chunks without one are encoded, and vectors whose chunk is gone
+    are left out, so a refresh of the result encodes nothing. ``encoder`` maps a list of texts to vectors.
+    """
+    chunks = chunks.select("chunk_id", F.col("doc_id").cast("long").alias("doc_id"), "chunk_index", "text")
+    place = F.struct("doc_id", "chunk_index")
+    stored = usable_vectors(vectors.dropDuplicates(["doc_id", "chunk_index"]).withColumn("place", place), "place").select(
+        "id.doc_id", "id.chunk_index", F.col("v").alias("embedding"))
+    kept = chunks.drop("text").join(stored, ["doc_id", "chunk_index"]).withColumn("is_new", F.lit(False))
+    missing = chunks.join(stored, ["doc_id", "chunk_index"], "left_anti")
+    # The place goes through the encoder as its id, so the texts need not be joined to their vectors.
+    todo = missing.select(F.concat_ws("_", "doc_id", "chunk_index").alias("chunk_id"), "text")
+    of = F.split("chunk_id", "_")
+    fresh = encode_chunks(todo, encoder or functools.partial(hashing_encoder, dim=dim)).select(
+        of[0].cast("long").alias("doc_id"), of[1].cast("int").alias("chunk_index"), "embedding", F.lit(True).alias("is_new"))
+    return kept.select(*fresh.columns).unionByName(fresh)
+
+
+def question_legal_basis(retrieved: DataFrame, chunks: DataFrame, gazette_texts: DataFrame) -> DataFrame:
+    """The published laws and decrees that the chunks retrieved for each question cite.
+
+    Columns: question_id, text_id, best_rank and n_chunks of the chunks that cite the text, kind, number, title.
+    """
+    texts = chunks.join(retrieved.select("chunk_id").distinct(), "chunk_id", "left_semi")
+    cited = gazette.citation_resolution(
+        insights.citation_extraction(texts.select(F.col("chunk_id").alias("id"), F.col("text").alias("cleaned_text"))), gazette_texts)
+    named = cited.filter("text_id is not null").select(F.col("id").alias("chunk_id"), "text_id").distinct()
+    basis = (retrieved.select("question_id", "rank", "chunk_id").join(named, "chunk_id").groupBy("question_id", "text_id")
+             .agg(F.min("rank").alias("best_rank"), F.count(F.lit(1)).alias("n_chunks")))
+    return basis.join(gazette.texts_once(gazette_texts).select("text_id", "kind", "number", "title"), "text_id").select(
+        "question_id", "text_id", "best_rank", "n_chunks", "kind", "number", "title")
+
+
 # Hybrid retrieval: vector similarity and keywords, filtered by metadata.
 
 RETRIEVED = "question_id long, chunk_id string, doc_id long, score double, similarity double, keywords double"

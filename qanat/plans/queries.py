@@ -13,11 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qanat.operators import approx, catalog, chunking, documents, fetch, gazette, insights, links, quality, retrieval
+from qanat.operators import (approx, catalog, changes, chunking, documents, fetch, gazette, insights, links, page_frames,
+                             quality, retrieval)
 from qanat.plans import ingest as ing
 from qanat.session import work_dir
 from qanat.sources import pdf_text
-from qanat.sources.tables import Tables
+from qanat.sources.tables import Tables, read_in_ranges
 
 
 log = logging.getLogger(__name__)
@@ -70,6 +71,15 @@ def pending_downloads(spark: SparkSession, root: str) -> DataFrame:
     return links.pending_downloads(links.storage_paths(_crawl(t)), t.blob_manifest)
 
 
+def download_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return links.download_schedule(pending_downloads(spark, root))
+
+
+def title_rule_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return links.title_rule_suggestions(_crawl(t), t.category_rules)
+
+
 def url_query_variants(spark: SparkSession, root: str) -> DataFrame:
     return links.url_query_variants(_page_links(Tables(spark, root)))
 
@@ -122,7 +132,13 @@ def verify_downloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_typed_read(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.catalog_typed_read(Tables(spark, root).law_documents)
+    """Read the catalog in id ranges of near-equal size."""
+    return catalog.catalog_typed_read(read_in_ranges(Tables(spark, root).law_documents))
+
+
+def weekly_shift_check(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return changes.shift_check(changes.weekly_values(t.law_documents, _chunk_words(t)))
 
 
 def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -205,6 +221,10 @@ def extraction_rejects(spark: SparkSession, root: str) -> DataFrame:
     return ing.save(spark, documents.text_rejects(t.law_documents, t.page_texts), work_dir(spark, "extraction-rejects"))
 
 
+def remove_page_frames(spark: SparkSession, root: str) -> DataFrame:
+    return page_frames.remove_page_frames(Tables(spark, root).page_texts)
+
+
 def normalize_whitespace(spark: SparkSession, root: str) -> DataFrame:
     return documents.normalize_whitespace(_assembled(Tables(spark, root)))
 
@@ -374,6 +394,18 @@ def chunk_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return retrieval.refresh_chunk_embeddings(spark, _chunk_words(Tables(spark, root)), out)
 
 
+def vector_index_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Write the refreshed table of chunk vectors; return it."""
+    t = Tables(spark, root)
+    return ing.save(spark, retrieval.refresh_vector_index(_chunk_words(t), t.chunk_vectors), work_dir(spark, "vector-index"))
+
+
+def question_legal_basis(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    found = ing.save(spark, hybrid_retrieval(spark, root), work_dir(spark, "retrieved"))
+    return retrieval.question_legal_basis(found, _chunk_words(t), t.gazette_texts)
+
+
 def hybrid_retrieval(spark: SparkSession, root: str) -> DataFrame:
     """The ten best chunks for each stored question."""
     t = Tables(spark, root)

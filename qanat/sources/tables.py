@@ -7,9 +7,10 @@ key are exact copies, so one copy is kept.
 
 from __future__ import annotations
 
+import functools
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qanat import schemas
@@ -131,3 +132,22 @@ def usable_listing_pages(listing_pages: DataFrame) -> DataFrame:
     return (listing_pages
             .filter((F.col("status") == 200) & F.col("html").isNotNull())
             .dropDuplicates(["page_id"]))
+
+
+def id_ranges(table: DataFrame, key: str, n: int) -> list[Column]:
+    """Conditions that deal the rows into ``n`` ranges of ``key`` with near-equal numbers of rows.
+
+    The limits come from a quantile sketch, so gaps and dense stretches of ids do not matter.
+    Each row meets exactly one condition; a null key belongs to the first range.
+    """
+    points = table.approxQuantile(key, [i / n for i in range(1, n)], 1 / (20 * n)) if n > 1 else []
+    edges, k = sorted({int(p) for p in points}), F.col(key)
+    if not edges:
+        return [F.lit(True)]
+    inner = [(k > a) & (k <= b) for a, b in zip(edges, edges[1:])]
+    return [k.isNull() | (k <= edges[0]), *inner, k > edges[-1]]
+
+
+def read_in_ranges(table: DataFrame, key: str = "id", n: int = 8) -> DataFrame:
+    """The whole table, read by tasks that each take one range of ``key``; the filters reach the scan."""
+    return functools.reduce(DataFrame.unionByName, [table.filter(own) for own in id_ranges(table, key, n)])
