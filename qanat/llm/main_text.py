@@ -55,6 +55,11 @@ ADDED_NAMES = frozenset(
     "ad ads advert advertisement comment comments disqus newsletter popup promo related replies share sharing social "
     "sponsor sponsored subscribe widget".split())
 CONTENT = frozenset(("article", "main"))
+#: Inside an article, only a whole name says that a block is none of it: one of the words above, or a name for the
+#: place of added material, such as share-buttons. An article-header holds its headline, and market-share is a topic.
+ADDED_PLACE = re.compile(
+    "(?:" + "|".join(sorted(ADDED_NAMES)) + ")[-_]+(?:area|articles|bar|block|box|buttons|container|form|icons|links|list|"
+    "posts|section|slot|thread|unit|widget|wrapper)|.*[-_]comments")
 #: End tags that are often out of place. They close nothing beyond the element they stand in.
 STRAY = INLINE | {"p", "li"}
 
@@ -104,10 +109,13 @@ def lines(page: str | None) -> list[tuple[str, str]]:
                 whole = {w for x in NAMES.findall(token) for w in x.lower().strip("\"'").split()}
                 names = {w for x in whole for w in re.split(r"[^a-z]+", x)}
                 heads_article = name == "header" and kind == "content"
-                named_frame = name not in ("body", "html", *CONTENT) and not FRAME_NAMES.isdisjoint(names)
+                if kind == "content":
+                    named_frame = not FRAME_NAMES.isdisjoint(whole - {"header"}) or any(map(ADDED_PLACE.fullmatch, whole))
+                else:
+                    named_frame = name not in ("body", "html", *CONTENT) and not FRAME_NAMES.isdisjoint(names)
                 if named_frame or (name in FRAME and not heads_article):
                     # "sidebar" names a sidebar, but "has-sidebar" may tell of the page.
-                    closed = not FRAME_NAMES.isdisjoint(whole) or not ADDED_NAMES.isdisjoint(names)
+                    closed = (kind == "content" and named_frame) or not FRAME_NAMES.isdisjoint(whole) or not ADDED_NAMES.isdisjoint(names)
                     inside = "frame" if closed or name in FRAME - {"form"} else "wrapped"
                 elif name in CONTENT:
                     inside = "content"
@@ -123,11 +131,35 @@ def line_hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace")) - (1 << 63)
 
 
+#: Entries of an alignment table that is filled as a whole.
+TABLE = 1 << 20
+
+
 def shared_lines(own: list[int], other: list[int]) -> set[int]:
     """Places in ``own`` of a longest common subsequence with ``other``."""
-    a, b = np.array(own, dtype=np.int64), np.array(other, dtype=np.int64)
+    start = next((i for i, (x, y) in enumerate(zip(own, other)) if x != y), min(len(own), len(other)))
+    most = min(len(own), len(other)) - start
+    end = next((i for i, (x, y) in enumerate(zip(reversed(own), reversed(other))) if x != y or i == most), most)
+    middle = _aligned(*(np.array(x[start:len(x) - end], dtype=np.int64) for x in (own, other)))
+    return {*range(start), *(start + k for k in middle), *range(len(own) - end, len(own))}
+
+
+def _common_lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Length of a longest common subsequence of ``a`` with each beginning of ``b``."""
+    row = np.zeros(len(b) + 1, dtype=np.int32)
+    for x in a:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], np.where(b == x, row[:-1] + 1, 0)))
+    return row
+
+
+def _aligned(a: np.ndarray, b: np.ndarray) -> set[int]:
     if not len(a) or not len(b):
         return set()
+    if len(a) > 1 and len(a) * len(b) > TABLE:
+        # Long pages are halved where the halves have most in common, so that memory grows with their lines only.
+        half = len(a) // 2
+        cut = int((_common_lengths(a[:half], b) + _common_lengths(a[:half - 1:-1], b[::-1])[::-1]).argmax())
+        return _aligned(a[:half], b[:cut]) | {half + k for k in _aligned(a[half:], b[cut:])}
     length = np.zeros((len(a) + 1, len(b) + 1), dtype=np.int32)
     for i in range(len(a) - 1, -1, -1):
         # Extend a match diagonally, then carry the best from the right and from below.

@@ -82,6 +82,39 @@ def test_neighbours_equal_comparing_all_vectors(spark, monkeypatch):
     assert exact_topk.exact_topk(vectors.filter("false"), F.col("vec_id") % 5 == 0).count() == 0
 
 
+def test_headlines_and_topics_inside_articles_stay():
+    for start, end in (('<header class="entry-header">', "</header>"), ('<div class="article-header">', "</div>"), ("<div class=header>", "</div>")):
+        assert main_text.main_text(f"<article>{start}<h1>Headline</h1>{end}<p>Body text</p></article>", None) == "Headline\nBody text"
+    assert main_text.main_text("<article><p class='market-share'>Half of all sales</p></article>", None) == "Half of all sales"
+    for name in ("share-buttons", "comments", "reader-comments", "ad_slot", "related"):
+        assert main_text.main_text(f"<article><p>Text</p><div class='x {name}'>Added</div></article>", None) == "Text"
+
+
+def test_plain_pages_lose_what_neighbours_share(spark):
+    """Made-up hosts whose pages are nothing but div elements, so that only the comparison can find their frame."""
+    rng = random.Random(2)
+    rows, want = [], {}
+    for host in range(4):
+        top, bottom = ([f"{side} {host} {i}" for i in range(rng.randrange(1, 5))] for side in ("Top", "Bottom"))
+        for i in range(12):
+            own = [f"Text {host} {i} {k}" for k in range(rng.randrange(1, 6))]
+            rows.append((host * 100 + i, f"http://h{host}.org/news/{i}", "".join(f"<div>{t}</div>" for t in top + own + bottom)))
+            want[host * 100 + i] = "\n".join(own)
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == want
+
+
+def test_alignment_of_long_pages(monkeypatch):
+    rng = random.Random(3)
+    pairs = [([rng.randrange(9) for _ in range(rng.randrange(60))] for _ in range(2)) for _ in range(40)]
+    pairs = [tuple(p) for p in pairs]
+    whole = [main_text.shared_lines(a, b) for a, b in pairs]
+    monkeypatch.setattr(main_text, "TABLE", 8)
+    for (a, b), places in zip(pairs, whole, strict=True):
+        halved, rest = main_text.shared_lines(a, b), iter(b)
+        assert len(halved) == len(places) and all(a[k] in rest for k in sorted(halved))
+
+
 def negatives_in_python(rows, n_positives=5, k=10):
     """Windows by sorting all rows for each anchor."""
     once = {}
