@@ -7,7 +7,7 @@ a retried Spark task never fetches twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qanat.functions import text as tx
@@ -122,6 +122,32 @@ def changed_documents(catalog: DataFrame, fetch_attempts: DataFrame) -> DataFram
                     (F.col("stored_hash") != F.col("fetched_hash")).alias("changed"))
 
 
+#: Statuses, besides no answer at all, that show a host which cannot serve at present.
+NO_SERVICE = (403, 429, 500, 502, 503, 504)
+
+
+def host_outages(attempts: DataFrame, at_least: int = 3) -> DataFrame:
+    """Unbroken runs of failed attempts per host: host, first_attempt_id, started_at, n_failed, ended_at.
+
+    ``attempts`` has attempt_id (each once), host, requested_at and failed. A run belongs to the number of answers
+    that the host had given before it. This number adds up over the days, so a host with very many attempts is
+    ordered day by day, in many tasks. The answer after a run has the same number and ends the outage.
+    """
+    attempts = attempts.select("attempt_id", "host", "requested_at", "failed", F.to_date("requested_at").alias("day"))
+    answered = (~F.col("failed")).cast("long")
+    answers = attempts.groupBy("host", "day").agg(F.sum(answered).alias("n"))
+    earlier = Window.partitionBy("host").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    answers = answers.select("host", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("days_before"))
+    before = Window.partitionBy("host", "day").orderBy("requested_at", "attempt_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (attempts.withColumn("same_day", F.coalesce(F.sum(answered).over(before), F.lit(0)))
+              .join(answers, ["host", "day"]).withColumn("run", F.col("days_before") + F.col("same_day")))
+    first = F.min(F.when(F.col("failed"), F.struct("requested_at", "attempt_id")))
+    runs = placed.groupBy("host", "run").agg(
+        first.alias("first"), F.count_if("failed").alias("n_failed"), F.min(F.when(~F.col("failed"), F.col("requested_at"))).alias("ended_at"))
+    return runs.filter(F.col("n_failed") >= at_least).select(
+        "host", F.col("first.attempt_id").alias("first_attempt_id"), F.col("first.requested_at").alias("started_at"), "n_failed", "ended_at")
+
+
 def host_fetch_stats(fetch_attempts: DataFrame) -> DataFrame:
     """Per host: URLs, attempts, fetches, successes, retries, give-ups, timeouts, success rate."""
     a = attempts_once(fetch_attempts).withColumn("host", tx.url_host("pdf_url"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qanat.operators import gazette, insights
+from qanat.session import work_dir
 from qanat.sources.stores import VersionedTable
 
 BLOCK_ROWS = 4096
@@ -259,13 +260,16 @@ def hybrid_retrieval(chunks: DataFrame, vectors: DataFrame, questions: DataFrame
     score as a share of the highest possible one, with document frequencies of the
     chunk's language. Chunks must meet the question's only_language and only_category
     where set. Questions are a stated query set: blocks of them are sent to the
-    chunks, and each batch of chunks returns its best ``k`` for each.
+    chunks, and each partition of chunks returns its best ``k`` for each.
     Columns: question_id, rank, chunk_id, doc_id, score, similarity, keywords.
     """
     stored = vectors.dropDuplicates(["doc_id", "chunk_index"])
     rows = (chunks.withColumn("doc_id", F.col("doc_id").cast("long")).join(stored, ["doc_id", "chunk_index"], "left")
             .select("chunk_id", "doc_id", "language", F.col("source_type").alias("category"), "embedding",
                     _words("text").alias("words")))
+    path = work_dir(chunks.sparkSession, "retrieval-chunks")
+    rows.write.parquet(path)  # read for the sizes, the word counts and each block of questions
+    rows = chunks.sparkSession.read.schema(rows.schema).parquet(path)
     asked = questions.select("question_id", "embedding", "only_language", "only_category",
                              F.array_distinct(_words("text")).alias("words"))
     terms = asked.select(F.explode("words").alias("term")).distinct()
@@ -301,9 +305,17 @@ class _Retriever:
         self.vectors = _unit(questions["embedding"])
 
     def search(self, batches):
+        """The best ``k`` chunks of a whole partition for each question."""
+        best = None
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                yield self._search(batch.iloc[at:at + 1000])
+                found = self._search(batch.iloc[at:at + 1000])
+                if best is not None:
+                    found = (pd.concat([best, found]).sort_values(["question_id", "score", "chunk_id"], ascending=[True, False, True])
+                             .groupby("question_id").head(self.k))
+                best = found
+        if best is not None:
+            yield best
 
     def _search(self, chunks: pd.DataFrame) -> pd.DataFrame:
         q = self.questions

@@ -7,6 +7,7 @@ folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from qanat.operators import (approx, catalog, changes, chunking, documents, fetch, gazette, insights, links, page_frames,
                              quality, retrieval)
 from qanat.plans import ingest as ing
-from qanat.session import work_dir
+from qanat.session import shared_folder, work_dir
 from qanat.sources import pdf_text
 from qanat.sources.tables import Tables, read_in_ranges
 
@@ -389,9 +390,15 @@ def language_identification(spark: SparkSession, root: str) -> DataFrame:
     return labelled
 
 
-def chunk_embeddings(spark: SparkSession, root: str) -> DataFrame:
-    out = work_dir(spark, "chunk-embeddings")
-    return retrieval.refresh_chunk_embeddings(spark, _chunk_words(Tables(spark, root)), out)
+def chunk_embeddings(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Embed the chunks that the embeddings table lacks; return the table.
+
+    ``table`` is its place. Without one, each storage root has a table of its own under the shared folder, so a
+    later run embeds only what is new.
+    """
+    own = hashlib.sha256(root.encode()).hexdigest()[:16]
+    return retrieval.refresh_chunk_embeddings(
+        spark, _chunk_words(Tables(spark, root)), table or f"{shared_folder(spark)}/chunk-embeddings-{own}")
 
 
 def vector_index_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from qanat import schemas
 from qanat.functions import text as tx
 from qanat.operators import chunking, links as lk
-from qanat.operators.fetch import outcome_columns
+from qanat.operators.fetch import NO_SERVICE, outcome_columns
 from qanat.sources.stores import ChunkTable, VersionedTable
 
 
@@ -182,6 +182,30 @@ def stream_fetch_failure_rate(spark: SparkSession, source: str, checkpoint: str,
     return _run(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
 
 
+HOST_ATTEMPTS = (T.StructType().add("attempt_id", "long").add("host", "string").add("requested_at", "timestamp_ntz")
+                 .add("failed", "boolean").add("day", "date"))
+
+
+def log_host_attempts(spark: SparkSession, source: str, checkpoint: str, target: str,
+                      max_files: int | None = None) -> StreamingQuery:
+    """Keep a short log of who answered when, from which ``fetch.host_outages`` finds outages.
+
+    Late attempts can split or join outages, so the log keeps every attempt, in about 30 bytes. A replayed one has the
+    same time, so only the days of a batch are read to leave it out, also when a batch is repeated after a stop.
+    """
+    stream = read_stream(spark, source, "fetch_attempts", max_files)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        table = VersionedTable(spark, target, HOST_ATTEMPTS, partition_by=["day"])
+        status = F.col("status")
+        rows = batch.select("attempt_id", tx.url_host("pdf_url").alias("host"), "requested_at",
+                            (status.isNull() | status.isin(*NO_SERVICE)).alias("failed"), F.to_date("requested_at").alias("day"))
+        table.append(rows.dropDuplicates(["day", "attempt_id"])
+                     .join(table.read().select("day", "attempt_id"), ["day", "attempt_id"], "left_anti"))
+
+    return _run(stream.writeStream.foreachBatch(land), checkpoint)
+
+
 # Weekly incremental chunking.
 
 PROCESSED = T.StructType().add("id", "long")
