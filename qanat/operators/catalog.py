@@ -71,15 +71,15 @@ def first_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
 
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str, order: list[str],
-                     buckets: int = ID_BUCKETS) -> DataFrame:
+                     buckets: int = ID_BUCKETS, ids_above: int = 0) -> DataFrame:
     """Rows to append: incoming keys the target lacks, first occurrence per key, new ids.
 
     ``incoming`` has the target's columns without ``id``; the result has ``id``
-    first, then the incoming columns.
+    first, then the incoming columns. New ids are greater than every stored one and than ``ids_above``.
     """
     fresh = incoming.join(target.select(key), key, "left_anti")
     fresh = first_per_key(fresh, key, order)
-    return assign_ids(fresh, key, max_id(target), buckets).select("id", *incoming.columns)
+    return assign_ids(fresh, key, F.greatest(max_id(target), F.lit(ids_above)), buckets).select("id", *incoming.columns)
 
 
 def catalog_load(law_documents: DataFrame, downloaded: DataFrame, links: DataFrame,

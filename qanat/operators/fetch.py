@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qanat.functions import text as tx
+from qanat.functions.filters import possible_matches
+from qanat.session import work_dir
 from qanat.sources.tables import attempts_once
 
 # Statuses that the fetch policy retries (a timeout, NULL status, is retried too).
@@ -72,8 +74,11 @@ def final_responses(fetch_attempts: DataFrame) -> DataFrame:
 
 
 def response_bodies(responses: DataFrame, fetch_attempts: DataFrame) -> DataFrame:
-    """``responses`` (with attempt_id) and the bytes of each, a missing body as zero bytes."""
-    bodies = (fetch_attempts.filter(F.col("status") == 200)
+    """``responses`` (with attempt_id) and the bytes of each, a missing body as zero bytes.
+
+    Bodies of other attempts are left out where they are read.
+    """
+    bodies = (possible_matches(fetch_attempts.filter(F.col("status") == 200), responses, "attempt_id")
               .select("attempt_id", F.coalesce("body", F.lit(bytearray(b""))).alias("content")))
     return responses.join(bodies, "attempt_id").dropDuplicates(["attempt_id"])
 
@@ -107,6 +112,9 @@ def download_documents(links: DataFrame, fetch_attempts: DataFrame, blob_manifes
                            F.lit(None).cast("timestamp_ntz").alias("downloaded_at"))
     first = (ok.groupBy("filepath").agg(F.min(F.struct("pdf_url", "category", "attempt_id")).alias("b"))
              .select("filepath", "b.category", "b.attempt_id"))
+    path = work_dir(links.sparkSession, "responses-to-store")
+    first.write.parquet(path)  # chosen once, for the filter and the join
+    first = links.sparkSession.read.schema(first.schema).parquet(path)
     blobs = response_bodies(first, fetch_attempts).select("filepath", "category", "content")
     return downloaded.unionByName(hit_rows), rejected, blobs
 

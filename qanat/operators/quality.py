@@ -44,20 +44,30 @@ def stage_counts(catalog: DataFrame, rejects: DataFrame, chunks: DataFrame) -> D
             .select("stage", F.col("n").cast("long").alias("n_rows")))
 
 
-def stage_preview(catalog: DataFrame, assembled: DataFrame, chunks: DataFrame,
+def stage_preview(catalog: DataFrame, page_texts: DataFrame,
                   n_catalog: int = 20, n_text: int = 5, n_chunk: int = 3, width: int = 50) -> DataFrame:
     """A short ordered preview for a run log: titles, texts and first chunks.
 
-    Each part is a top-k by id, which Spark runs as a per-partition top-k
-    followed by a merge of those few rows.
+    Page flags tell which documents have text. Only the pages of the first few are assembled and cut. A text of
+    nothing but a mark has no chunks, so more documents are taken if there are too few with one.
     """
+    outcomes = documents.page_outcomes(page_texts).filter("has_text and error is null").select("id")
+    n = max(n_text, n_chunk)
+    while True:
+        ids = [r.id for r in catalog.join(outcomes, "id").select("id").distinct().orderBy("id").limit(n).collect()]
+        some = catalog.filter(F.col("id").isin(ids))
+        chunks = chunking.chunk_words(some, page_texts.filter(F.col("doc_id").isin(ids))).filter("chunk_index = 0")
+        if len(ids) < n or chunks.count() >= n_chunk:
+            break
+        n *= 4
+    shown = ids[:n_text]
+    assembled = documents.assemble_document_text(catalog.filter(F.col("id").isin(shown)), page_texts.filter(F.col("doc_id").isin(shown)))
     cat = (catalog.select("id", F.col("title").alias("value")).orderBy("id").limit(n_catalog)
            .withColumn("stage", F.lit("catalog")))
     txt = (assembled.filter(F.col("raw_text").isNotNull())
            .select("id", F.col("raw_text").alias("value")).orderBy("id").limit(n_text)
            .withColumn("stage", F.lit("text")))
-    first = (chunks.filter(F.col("chunk_index") == 0)
-             .select(F.col("doc_id").cast("long").alias("id"), F.col("text").alias("value"))
+    first = (chunks.select(F.col("doc_id").cast("long").alias("id"), F.col("text").alias("value"))
              .orderBy("id").limit(n_chunk).withColumn("stage", F.lit("chunk")))
     return (cat.unionByName(txt).unionByName(first)
             .select("stage", "id", F.substring("value", 1, width).alias("value")))

@@ -51,6 +51,10 @@ class IngestReport:
     gates: list = field(default_factory=list)
 
 
+#: Documents that a run adds itself get ids above this one. Those of the exported catalog, a 32-bit series, stay below,
+#: so later exports never meet an id that is taken.
+OWN_IDS = 1 << 40
+
 EXTRACT_REJECTS = (T.StructType().add("id", "long").add("reason", "string").add("error", "string"))
 
 
@@ -76,16 +80,18 @@ def download_step(spark: SparkSession, t: Tables, link_table: DataFrame, s: Inge
 
 def catalog_step(spark: SparkSession, t: Tables, downloaded: DataFrame, link_table: DataFrame,
                  s: IngestSettings, out: str) -> DataFrame:
-    """Append new URLs to the catalog table, seeding it from the exported catalog once."""
+    """Append to the catalog table what it lacks: first rows of the exported catalog, with their ids, then downloads."""
     table = VersionedTable(spark, f"{out}/catalog", schemas.CATALOG)
-    if table.current_path() is None:
-        table.append(cat.typed_catalog(t.law_documents))
+    exported = cat.typed_catalog(t.law_documents)
+    if table.current_path() is not None:
+        exported = exported.join(table.read().select("pdf_url"), "pdf_url", "left_anti")
+    table.append(exported)
     stored = table.read()
     incoming = downloaded.join(link_table.select("pdf_url", "title", "category", "language"), "pdf_url")
     incoming = incoming.select("title", "pdf_url", "category", "language", "filepath", "file_hash",
                                "file_size_kb", "downloaded_at",
                                F.lit(s.run_time).cast("timestamp_ntz").alias("created_at"))
-    added = cat.insert_if_absent(stored, incoming, "pdf_url", ["title"])
+    added = cat.insert_if_absent(stored, incoming, "pdf_url", ["title"], ids_above=OWN_IDS)
     table.append(added)
     return table.read()
 

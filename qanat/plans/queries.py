@@ -325,7 +325,7 @@ def stage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_preview(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return quality.stage_preview(t.law_documents, _assembled(t), _chunk_words(t))
+    return quality.stage_preview(t.law_documents, t.page_texts)
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:
