@@ -108,12 +108,33 @@ def test_a_benchmark_in_several_blocks_finds_the_same(spark, docs, corpus, monke
 
 
 def test_spans_point_into_the_original_text():
-    automaton = decontamination.build_automaton([("a", "Three ÉTÉ words")])
-    _, spans, items = decontamination.scan_text(automaton, "No!  three--ÉTÉ\nWORDS, no")
+    index = decontamination.BenchmarkIndex([("a", "Three ÉTÉ words")])
+    _, spans, items = index.scan("No!  three--ÉTÉ\nWORDS, no")
     (_, _, start, end), = spans
     assert "No!  three--ÉTÉ\nWORDS, no"[start:end] == "three--ÉTÉ\nWORDS" and items == ["a"]
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 5, 10])
+def test_windows_of_few_different_words(size):
+    rng = random.Random(size)
+    items = [(str(i), " ".join(rng.choices("abc", k=rng.randint(0, 2 * size + 3)))) for i in range(12)] + [(None, "c b a")]
+    index = decontamination.BenchmarkIndex(items, size)
+    for k in range(60):
+        index.STRETCH = 7 if k % 2 else 1 << 16
+        words, hit, found = rng.choices("abcd", k=rng.randint(0, 40)), set(), set()
+        for item, own in items:
+            own = own.split()
+            width = min(size, len(own))
+            for first in range(len(own) - width + 1 if own else 0):
+                for at in range(len(words) - width + 1):
+                    if words[at:at + width] == own[first:first + width]:
+                        hit |= set(range(at, at + width))
+                        found |= {item} - {None}
+        n_words, spans, ids = index.scan(" ".join(words))
+        assert (n_words, ids) == (len(words), sorted(found))
+        assert {w for first, last, *_ in spans for w in range(first, last + 1)} == hit
+
+
 def brute_fingerprint(text):
     words = [w for w in re.split("[\x20\x09-\x0d]+", (text or "").translate(LOWER)) if w]
     if not words:
