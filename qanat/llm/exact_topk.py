@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCALE = 1024
-#: Vectors in a candidate block, and queries in a query block, on average.
+#: Vectors in a candidate block, on average.
 BLOCK_ROWS = 8192
-QUERY_ROWS = 2048
+#: Components of all vectors in a query block, on average: 65,536 queries of 64 dimensions.
+QUERY_COMPONENTS = 1 << 22
 
 FOUND = "query_id long, vec_id long, score long"
 
@@ -83,8 +84,8 @@ def exact_topk(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.filter(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & whole)
             .select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("asks")))
-    n_rows, n_queries = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("asks").cast("long")), F.lit(0))).first()
-    n_blocks, n_query_blocks = n_rows // BLOCK_ROWS + 1, n_queries // QUERY_ROWS + 1
+    n_rows, n_asked = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.col("asks"), F.size("embedding"))), F.lit(0))).first()
+    n_blocks, n_query_blocks = n_rows // BLOCK_ROWS + 1, n_asked // QUERY_COMPONENTS + 1
 
     def block(n: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
@@ -106,8 +107,9 @@ def exact_topk(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
                 same = asked[asked["embedding"].map(len) == width]
                 for query_id, query in zip(same["vec_id"], quantise(list(same["embedding"])), strict=True):
                     ids, scores = lists.top(query, query_id, k)
-                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores.astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+                    found.append(np.column_stack([np.full(len(ids), query_id), ids, scores.astype(np.int64)]))
+        return pd.DataFrame(np.concatenate(found) if found else np.empty((0, 3), dtype=np.int64),
+                            columns=["query_id", "vec_id", "score"])
 
     keys = ["query_block", "block"]
     found = queries.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(search, FOUND)

@@ -69,7 +69,7 @@ def test_neighbours_equal_comparing_all_vectors(spark, monkeypatch):
              (305, [0.0] * 5), (306, [1.0, 2.0]), rows[7]]
     vectors = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<float>, score int")
     monkeypatch.setattr(exact_topk, "BLOCK_ROWS", 100)
-    monkeypatch.setattr(exact_topk, "QUERY_ROWS", 10)
+    monkeypatch.setattr(exact_topk, "QUERY_COMPONENTS", 50)
     got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in exact_topk.exact_topk(vectors, F.col("vec_id") % 5 == 0, 4).collect()}
     import numpy as np
     whole = {i: [math.floor(1024 * float(np.float32(x))) for x in v] for i, v in rows
