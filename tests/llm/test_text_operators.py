@@ -231,6 +231,34 @@ def test_licences(spark):
     assert (found[1].n_words, found[2].n_words, found[7].n_words) == (12, 0, 0)
 
 
+def test_licences_equal_a_plain_search(spark, nothing):
+    rng = random.Random(8)
+    table = [("one", "free", "free"), ("two", "a free free text", "free free"), ("three", "public text of a free public text", "public text"),
+             ("late", "x x x x free license", "free license")]
+    own = licences.read_templates(spark.createDataFrame([*table, table[0]], "label string, text string, phrase string"))
+    assert len(own) == len(table)
+    templates = licences.PHRASES + licences.STATEMENTS + own
+    texts = [None, "", "free", "license free license", "é free Free FREE"]
+    for _ in range(150):
+        words = []
+        for _ in range(rng.randint(1, 6)):
+            t = rng.choice(templates).text.split()
+            at = rng.randrange(len(t))
+            words += rng.choice([t, t[at:], t[:at], ["free"], ["public", "text"]])
+        texts.append(rng.choice([" ", "-", ". "]).join(w.title() if rng.random() < 0.3 else w for w in words))
+    want = {}
+    for i, text in enumerate(texts):
+        words = WORD.findall((text or "").translate(LOWER))
+        want[i] = sorted((t.label, t in licences.PHRASES, k, round(sum(
+            0 <= k - t.phrase_at + j < len(words) and words[k - t.phrase_at + j] == w for j, w in enumerate(t.words)) / len(t.words), 9))
+            for t in templates for k in range(len(words)) if words[k:k + len(t.phrase.split())] == t.phrase.split())
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, words string")
+    got = {r.doc_id: sorted((m.label, m.named, m.first_word, round(m.score, 9)) for m in r.matches)
+           for r in licences.find_licences(docs, licences.STATEMENTS + own).collect()}
+    assert got == want
+    assert licences.find_licences(nothing).count() == 0
+
+
 def cuts_in_python(texts):
     """(id, bytes, bytes removed, runs, hash of the rest) by counting every string of the length."""
     length, starts = repeated_passages.LENGTH, {}
