@@ -165,9 +165,9 @@ def find_licences(docs: DataFrame, statements: tuple[Template, ...] = STATEMENTS
     line = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "))
     rows = docs.select("doc_id", line.alias("line"))
     spaces = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
-    rows = rows.select("doc_id", "line", F.concat(F.lit(" "), F.lower("line"), F.lit(" ")).alias("lower"),
+    rows = rows.select("doc_id", "line", F.split(F.lower("line"), " ").alias("lower"),
                        F.when(F.col("line") == "", 0).otherwise(spaces + 1).cast("long").alias("n_words"))
-    likely = F.exists(F.array(*[F.lit(f" {w} ") for w in sorted({w for w, _ in rare})]), lambda w: F.contains("lower", w))
+    likely = F.arrays_overlap("lower", F.array(*[F.lit(w) for w in sorted({w for w, _ in rare})]))
     small = F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
     rows = rows.select("doc_id", "n_words", F.when(likely, F.split(small, " ")).alias("words"))
     known = F.filter(F.transform("words", lambda w, i: F.struct(i.cast("long").alias("at"), w.alias("word"))),
