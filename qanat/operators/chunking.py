@@ -20,12 +20,16 @@ inside the one before them are kept.
 
 from __future__ import annotations
 
+import functools
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qanat.functions import text as tx
+from qanat.functions.batches import in_parts
 from qanat.operators import documents
 from qanat.session import work_dir
 
@@ -298,6 +302,33 @@ def chunk_stats(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _encode_blocks(model_path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of each block of words, for a bounded amount of text at a time."""
+    import sentencepiece as spm
+
+    sp = spm.SentencePieceProcessor(model_file=model_path)
+    start, end = ([t] if t >= 0 else [] for t in (sp.bos_id(), sp.eos_id()))
+    for b in in_parts(batches, "text"):
+        tokens = [(start if blk == 0 else []) + sp.encode(text) + (end if last else [])
+                  for blk, last, text in zip(*(b.column(c).to_pylist() for c in ("blk", "last", "text")))]
+        yield pa.RecordBatch.from_arrays(
+            [*(b.column(c) for c in ("id", "blk", "language", "category")), pa.array(tokens, pa.list_(pa.int32()))],
+            names=["id", "blk", "language", "category", "tokens"])
+
+
+def _decode_windows(model_path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each window of tokens, for a bounded number of tokens at a time."""
+    import sentencepiece as spm
+
+    sp = spm.SentencePieceProcessor(model_file=model_path)
+    special = (sp.bos_id(), sp.eos_id())
+    for b in in_parts(batches, "tokens"):
+        texts = [sp.decode([t for t in window if t not in special]) for window in b.column("tokens").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*(b.column(c) for c in ("id", "chunk_index", "language", "category")), pa.array(texts, pa.string())],
+            names=["id", "chunk_index", "language", "category", "text"])
+
+
 def chunk_subwords(catalog: DataFrame, page_texts: DataFrame, model_path: str, size: int = WINDOW_SIZE,
                    overlap: int = WINDOW_OVERLAP, block_words: int = SUBWORD_BLOCK) -> DataFrame:
     """Chunks cut from a multilingual SentencePiece token sequence.
@@ -312,40 +343,15 @@ def chunk_subwords(catalog: DataFrame, page_texts: DataFrame, model_path: str, s
     written once; block totals number them, and each window is assembled from
     its blocks, so that no task holds a whole document.
     """
-    import pyarrow as pa
-
     stride = _check_settings(size, overlap)
     spark = page_texts.sparkSession
     blocks = (_clean_windows(catalog, page_texts, block_words, 0, BLOCK_BITS)
               .withColumn("last", (F.col("window_index") + 1) * F.lit(block_words) >= F.col("n_tokens"))
               .select("id", F.col("window_index").alias("blk"), "last", "language", "category", "text"))
 
-    def encode(batches):
-        import sentencepiece as spm
-
-        sp = spm.SentencePieceProcessor(model_file=model_path)
-        start, end = ([t] if t >= 0 else [] for t in (sp.bos_id(), sp.eos_id()))
-        for b in batches:
-            tokens = [(start if blk == 0 else []) + sp.encode(text) + (end if last else [])
-                      for blk, last, text in zip(*(b.column(c).to_pylist() for c in ("blk", "last", "text")))]
-            yield pa.RecordBatch.from_arrays(
-                [*(b.column(c) for c in ("id", "blk", "language", "category")), pa.array(tokens, pa.list_(pa.int32()))],
-                names=["id", "blk", "language", "category", "tokens"])
-
-    def decode(batches):
-        import sentencepiece as spm
-
-        sp = spm.SentencePieceProcessor(model_file=model_path)
-        special = (sp.bos_id(), sp.eos_id())
-        for b in batches:
-            texts = [sp.decode([t for t in window if t not in special]) for window in b.column("tokens").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*(b.column(c) for c in ("id", "chunk_index", "language", "category")), pa.array(texts, pa.string())],
-                names=["id", "chunk_index", "language", "category", "text"])
-
     where = work_dir(spark, "subword-blocks")
     encoded = "id long, blk int, language string, category string, tokens array<int>"
-    blocks.mapInArrow(encode, encoded).write.parquet(where)
+    blocks.mapInArrow(functools.partial(_encode_blocks, model_path), encoded).write.parquet(where)
     rows = spark.read.schema(encoded).parquet(where)
 
     before = Window.partitionBy("id").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -365,7 +371,7 @@ def chunk_subwords(catalog: DataFrame, page_texts: DataFrame, model_path: str, s
         F.max("language").alias("language"), F.max("category").alias("category"),
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("blk", "part"))), lambda x: x["part"])).alias("tokens"))
     return to_chunk_rows(windows.mapInArrow(
-        decode, "id long, chunk_index int, language string, category string, text string"))
+        functools.partial(_decode_windows, model_path), "id long, chunk_index int, language string, category string, text string"))
 
 
 # Reference SQL (DuckDB, tables as views): words are the cleaned text split

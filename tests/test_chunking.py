@@ -204,3 +204,21 @@ def test_subwords_of_blocks_equal_those_of_whole_texts(spark, tmp_path):
     pages = spark.createDataFrame(rows, "doc_id long, page_no int, text string, error string")
     got = chunking.chunk_subwords(catalog, pages, str(tmp_path / "m.model"), 10, 2, block_words=7).collect()
     assert len(got) == len(want) and {(r.doc_id, r.chunk_index): r.text for r in got} == want
+
+
+def test_subwords_are_encoded_for_little_text_at_a_time(tmp_path):
+    """A batch of long blocks leaves the encoder in parts, and so do its tokens the decoder."""
+    import pyarrow as pa
+    import sentencepiece as spm
+    model = io.BytesIO()
+    spm.SentencePieceTrainer.train(sentence_iterator=iter(["la loi du dahir"] * 20), model_writer=model, vocab_size=30,
+                                   model_type="bpe", hard_vocab_limit=False, minloglevel=2)
+    (tmp_path / "m.model").write_bytes(model.getvalue())
+    n, text = 300, "la loi " * 4000
+    batch = pa.RecordBatch.from_pydict({"id": list(range(n)), "blk": [0] * n, "last": [True] * n, "language": ["fr"] * n,
+                                        "category": ["c"] * n, "text": [text] * n})
+    encoded = list(chunking._encode_blocks(str(tmp_path / "m.model"), iter([batch])))
+    assert sum(b.num_rows for b in encoded) == n and max(b.num_rows for b in encoded) * len(text) <= 1 << 20
+    whole = pa.Table.from_batches(encoded).combine_chunks().rename_columns(["id", "chunk_index", "language", "category", "tokens"])
+    decoded = list(chunking._decode_windows(str(tmp_path / "m.model"), iter(whole.to_batches())))
+    assert len(decoded) > 1 and [t for b in decoded for t in b["text"].to_pylist()] == [text.strip()] * n
