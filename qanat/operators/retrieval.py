@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import functools
 import math
-from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qanat.functions.batches import in_parts
 from qanat.operators import gazette, insights
 from qanat.session import work_dir
 from qanat.sources.stores import VersionedTable
@@ -243,14 +246,29 @@ def question_legal_basis(retrieved: DataFrame, chunks: DataFrame, gazette_texts:
 # Hybrid retrieval: vector similarity and keywords, filtered by metadata.
 
 RETRIEVED = "question_id long, chunk_id string, doc_id long, score double, similarity double, keywords double"
-#: Questions whose scores are held in a task at a time.
-QUESTION_BLOCK = 1000
+#: Questions that are sent to the chunks together, and those scored at once.
+QUESTION_BLOCK, QUESTIONS_AT_ONCE = 4096, 256
 
 
 def _words(text) -> "F.Column":
     return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}]+"), lambda w: w != "")
 
 
+def _count_terms(terms: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each chunk's number of words, and the places in ``terms`` of those it has, with their counts."""
+    for b in in_parts(batches, "words"):
+        length = pc.fill_null(pc.list_value_length(b["words"]), 0).to_numpy(zero_copy_only=False)
+        term = pc.fill_null(pc.index_in(b["words"].flatten(), value_set=terms), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        row = np.repeat(np.arange(len(length)), length)[term >= 0]
+        pairs, n = np.unique(row * max(len(terms), 1) + term[term >= 0], return_counts=True)
+        row, term = np.divmod(pairs, max(len(terms), 1))
+        starts = pa.array(np.searchsorted(row, np.arange(len(length) + 1)), pa.int32())
+        added = {"length": pa.array(length, pa.int32()), "terms": pa.ListArray.from_arrays(starts, pa.array(term, pa.int32())),
+                 "counts": pa.ListArray.from_arrays(starts, pa.array(n, pa.int32()))}
+        kept = [c for c in b.schema.names if c != "words"]
+        yield pa.RecordBatch.from_arrays([*(b[c] for c in kept), *added.values()], names=[*kept, *added])
+
+
 def hybrid_retrieval(chunks: DataFrame, vectors: DataFrame, questions: DataFrame, k: int = 10, alpha: float = 0.5,
                      k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """The ``k`` chunks that answer each question best, by similarity and keywords.
@@ -259,32 +277,39 @@ def hybrid_retrieval(chunks: DataFrame, vectors: DataFrame, questions: DataFrame
     of the stored chunk vector and the question's; 0 without one. Keywords is the BM25
     score as a share of the highest possible one, with document frequencies of the
     chunk's language. Chunks must meet the question's only_language and only_category
-    where set. Questions are a stated query set: blocks of them are sent to the
-    chunks, and each partition of chunks returns its best ``k`` for each.
+    where set.
+
+    The text is read once, to count the words that occur in questions; tasks hold these
+    words. Questions are a stated query set: blocks of them are sent to the counts, and
+    each partition of chunks returns its best ``k`` for each.
     Columns: question_id, rank, chunk_id, doc_id, score, similarity, keywords.
     """
-    stored = vectors.dropDuplicates(["doc_id", "chunk_index"])
-    rows = (chunks.withColumn("doc_id", F.col("doc_id").cast("long")).join(stored, ["doc_id", "chunk_index"], "left")
-            .select("chunk_id", "doc_id", "language", F.col("source_type").alias("category"), "embedding",
-                    _words("text").alias("words")))
-    path = work_dir(chunks.sparkSession, "retrieval-chunks")
-    rows.write.parquet(path)  # read for the sizes, the word counts and each block of questions
-    rows = chunks.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = chunks.sparkSession
     asked = questions.select("question_id", "embedding", "only_language", "only_category",
                              F.array_distinct(_words("text")).alias("words"))
-    terms = asked.select(F.explode("words").alias("term")).distinct()
+    terms = pa.array(sorted(r.term for r in asked.select(F.explode("words").alias("term")).distinct().collect()), pa.string())
+    texts = chunks.select("chunk_id", F.col("doc_id").cast("long").alias("doc_id"), "chunk_index", "language",
+                          F.col("source_type").alias("category"), _words("text").alias("words"))
+    counted = texts.mapInArrow(functools.partial(_count_terms, terms), "chunk_id string, doc_id long, chunk_index int, "
+                               "language string, category string, length int, terms array<int>, counts array<int>")
+    stored = vectors.dropDuplicates(["doc_id", "chunk_index"]).select("doc_id", "chunk_index", "embedding")
+    rows = counted.join(stored, ["doc_id", "chunk_index"], "left").drop("chunk_index")
+    path = work_dir(spark, "retrieval-chunks")
+    rows.write.parquet(path)  # read for the sizes, the document frequencies and each block of questions
+    rows = spark.read.schema(rows.schema).parquet(path)
+
     sizes = {r.language: (r.n, r.length) for r in rows.groupBy("language").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.size("words")).alias("length")).collect()}
-    spread = (rows.select("language", F.explode(F.array_distinct("words")).alias("term")).join(terms, "term")
-              .groupBy("language", "term").agg(F.count(F.lit(1)).alias("df")))
+        F.count(F.lit(1)).alias("n"), F.avg("length").alias("length")).collect()}
+    found_in = {x: np.zeros(len(terms)) for x in sizes}
+    for r in rows.select("language", F.explode("terms").alias("term")).groupBy("language", "term").count().toLocalIterator():
+        found_in[r["language"]][r["term"]] = r["count"]
+    idf = {x: np.where(df > 0, np.log(1 + (sizes[x][0] - df + 0.5) / (df + 0.5)), 0.0) for x, df in found_in.items()}
 
     found = None
     n_blocks = asked.count() // QUESTION_BLOCK + 1
     for block in range(n_blocks):
-        own = asked.filter(F.pmod(F.xxhash64("question_id"), F.lit(n_blocks)) == block)
-        used = spread.join(own.select(F.explode("words").alias("term")).distinct(), "term")
-        idf = {(r.language, r.term): math.log(1 + (sizes[r.language][0] - r.df + 0.5) / (r.df + 0.5)) for r in used.collect()}
-        best = _Retriever(own.toPandas(), idf, {x: v[1] for x, v in sizes.items()}, k, alpha, k1, b)
+        own = asked.filter(F.pmod(F.xxhash64("question_id"), F.lit(n_blocks)) == block).toPandas()
+        best = _Retriever(own, terms, idf, {x: v[1] for x, v in sizes.items()}, k, alpha, k1, b)
         part = rows.mapInPandas(best.search, RETRIEVED)
         found = part if found is None else found.unionByName(part)
     order = Window.partitionBy("question_id").orderBy(F.desc("score"), "chunk_id")
@@ -295,64 +320,107 @@ def hybrid_retrieval(chunks: DataFrame, vectors: DataFrame, questions: DataFrame
 class _Retriever:
     """Scores batches of chunks against a block of questions."""
 
-    def __init__(self, questions: pd.DataFrame, idf: dict, lengths: dict, k: int, alpha: float, k1: float, b: float):
-        self.questions, self.idf, self.lengths = questions, idf, lengths
-        self.k, self.alpha, self.k1, self.b = k, alpha, k1, b
-        self.place = {t: i for i, t in enumerate(sorted({w for words in questions["words"] for w in words}))}
-        self.asks = np.zeros((len(self.place), len(questions)))
-        for j, words in enumerate(questions["words"]):
-            self.asks[[self.place[w] for w in words], j] = 1
+    def __init__(self, questions: pd.DataFrame, terms: pa.Array, idf: dict, lengths: dict, k: int, alpha: float, k1: float, b: float):
+        self.lengths, self.k, self.alpha, self.k1, self.b = lengths, k, alpha, k1, b
+        self.questions = questions.drop(columns=["words", "embedding"])
         self.vectors = _unit(questions["embedding"])
+        # One pair for each word of each question. Terms are numbered anew, so that only those of the block count.
+        words = [[] if w is None else list(w) for w in questions["words"]]
+        asked = pc.index_in(pa.array([w for own in words for w in own], pa.string()), value_set=terms).to_numpy(zero_copy_only=False)
+        self.terms, self.term = np.unique(asked.astype(np.int64), return_inverse=True)
+        self.asker = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        self.n_askers = np.bincount(self.term, minlength=len(self.terms))
+        self.highest = {x: v[self.terms] * (k1 + 1) for x, v in idf.items()}
+        self.possible = {x: np.maximum(np.bincount(self.asker, v[self.term], len(words)), 1e-9) for x, v in self.highest.items()}
 
     def search(self, batches):
         """The best ``k`` chunks of a whole partition for each question."""
-        best = None
+        best, edge = None, np.full(len(self.questions), -np.inf)  # the lowest score that is among the best k
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                found = self._search(batch.iloc[at:at + 1000])
+            for language in batch["language"].unique():
+                own = batch[batch["language"].isna() if language is None else batch["language"] == language]
+                found = self._search(own, language, edge)
+                if found.empty:
+                    continue
+                rest = found.iloc[:0]
                 if best is not None:
-                    found = (pd.concat([best, found]).sort_values(["question_id", "score", "chunk_id"], ascending=[True, False, True])
-                             .groupby("question_id").head(self.k))
-                best = found
+                    changed = best["question"].isin(found["question"].unique())
+                    found, rest = pd.concat([best[changed], found]), best[~changed]
+                found = (found.sort_values(["question", "score", "chunk_id"], ascending=[True, False, True])
+                         .groupby("question").head(self.k))
+                last = found.groupby("question")["score"].agg(["size", "min"])
+                last = last[last["size"] >= self.k]
+                edge[last.index] = last["min"]
+                best = pd.concat([rest, found]) if len(rest) else found
         if best is not None:
-            yield best
-
-    def _search(self, chunks: pd.DataFrame) -> pd.DataFrame:
-        q = self.questions
-        own = _unit(chunks["embedding"])
-        similarity = own @ self.vectors.T if own.shape[1] == self.vectors.shape[1] else np.zeros((len(chunks), len(q)))
-        weights, highest = np.zeros((len(chunks), len(self.place))), np.zeros((len(chunks), len(self.place)))
-        by_language = {x: np.array([self.idf.get((x, t), 0.0) for t in self.place]) for x in chunks["language"].unique()}
-        for i, (language, words) in enumerate(zip(chunks["language"], chunks["words"], strict=True)):
-            highest[i] = by_language[language] * (self.k1 + 1)
-            norm = self.k1 * (1 - self.b + self.b * len(words) / max(self.lengths[language] or 0, 1e-9))
-            for term, n in Counter(w for w in words if w in self.place).items():
-                weights[i, self.place[term]] = highest[i, self.place[term]] * n / (n + norm)
-        keywords = (weights @ self.asks) / np.maximum(highest @ self.asks, 1e-9)
-        score = self.alpha * similarity + (1 - self.alpha) * keywords
+            best["question_id"] = self.questions["question_id"].to_numpy()[best["question"]]
+            yield best[["question_id", "chunk_id", "doc_id", "score", "similarity", "keywords"]]
+
+    def _search(self, chunks: pd.DataFrame, language: str | None, edge: np.ndarray) -> pd.DataFrame:
+        """The chunks, all of one language, that may be among the best of a question."""
+        only = self.questions["only_language"]
+        fits = np.flatnonzero(only.isna() | (only == language))
+        own = _unit(chunks["embedding"], self.vectors.shape[1]).T
+        row, term, weight = self._weights(chunks, language)
+        n = np.bincount(term, minlength=len(self.terms))
+        # Frequent words are scored by a matrix product, the others at the places where they occur.
+        frequent = n * self.n_askers * 100 > len(chunks) * len(self.questions)
+        place = np.cumsum(frequent) - 1
+        dense = np.zeros((frequent.sum(), len(chunks)))
+        dense[place[term[frequent[term]]], row[frequent[term]]] = weight[frequent[term]]
+        asks = np.zeros((len(self.questions), len(dense)))
+        asks[self.asker[frequent[self.term]], place[self.term[frequent[self.term]]]] = 1
+        by_term = np.argsort(term, kind="stable")
+        row, weight, first = row[by_term], weight[by_term], np.cumsum(n) - n
+        rare = ~frequent[self.term] & (n[self.term] > 0)
+        asker, asked = self.asker[rare], self.term[rare]
+
         out = []
-        for j, (language, category) in enumerate(zip(q["only_language"], q["only_category"], strict=True)):
-            fits = np.ones(len(chunks), dtype=bool)
-            if language is not None:
-                fits &= (chunks["language"] == language).to_numpy()
-            if category is not None:
-                fits &= (chunks["category"] == category).to_numpy()
-            rows = np.flatnonzero(fits)
-            rows = rows[np.lexsort((chunks["chunk_id"].to_numpy()[rows].astype(str), -score[rows, j]))[:self.k]]
+        for at in range(0, len(fits), QUESTIONS_AT_ONCE):
+            q = fits[at:at + QUESTIONS_AT_ONCE]
+            similarity, keywords = self.vectors[q] @ own, asks[q] @ dense
+            local = np.full(len(self.questions), -1)
+            local[q] = np.arange(len(q))
+            here = local[asker] >= 0
+            many = n[asked[here]]
+            posting = np.repeat(first[asked[here]] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            np.add.at(keywords.reshape(-1), np.repeat(local[asker[here]], many) * len(chunks) + row[posting], weight[posting])
+            keywords /= self.possible[language][q, None]
+            score = self.alpha * similarity + (1 - self.alpha) * keywords
+            wanted = self.questions["only_category"].iloc[q]
+            for category in wanted.dropna().unique():
+                score[np.ix_(wanted == category, chunks["category"] != category)] = -np.inf
+            least = edge[q].copy()
+            open_ = np.flatnonzero(np.isinf(least))
+            if len(open_) and len(chunks) > self.k:
+                least[open_] = np.partition(score[open_], -self.k, axis=1)[:, -self.k]
+            i, j = np.nonzero(score >= np.maximum(least - 1e-9, np.finfo(float).min)[:, None])
+            # Rounded, so that equal chunks have equal scores wherever they are computed.
             out.append(pd.DataFrame({
-                "question_id": q["question_id"].iloc[j], "chunk_id": chunks["chunk_id"].to_numpy()[rows],
-                "doc_id": chunks["doc_id"].to_numpy()[rows], "score": score[rows, j],
-                "similarity": similarity[rows, j], "keywords": keywords[rows, j]}))
-        return pd.concat(out)
-
-
-def _unit(vectors: pd.Series) -> np.ndarray:
-    """Vectors scaled to length 1; zeros for a missing one."""
-    width = max((len(v) for v in vectors if v is not None), default=0)
+                "question": q[i], "chunk_id": chunks["chunk_id"].to_numpy()[j], "doc_id": chunks["doc_id"].to_numpy()[j],
+                "score": score[i, j].round(12), "similarity": similarity[i, j], "keywords": keywords[i, j]}))
+        return pd.concat(out) if out else pd.DataFrame({"question": []})
+
+    def _weights(self, chunks: pd.DataFrame, language: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Chunk, term and BM25 weight of each word of the questions that a chunk has."""
+        row = np.repeat(np.arange(len(chunks)), chunks["terms"].map(len))
+        term, n = (np.concatenate(chunks[c].to_numpy()).astype(np.int64) for c in ("terms", "counts"))
+        place = np.searchsorted(self.terms, term)
+        known = place < len(self.terms)
+        known[known] = self.terms[place[known]] == term[known]
+        row, term, n = row[known], place[known], n[known]
+        norm = self.k1 * (1 - self.b + self.b * chunks["length"].to_numpy() / max(self.lengths[language] or 0, 1e-9))
+        return row, term, self.highest[language][term] * n / (n + norm[row])
+
+
+def _unit(vectors: pd.Series, width: int | None = None) -> np.ndarray:
+    """Vectors scaled to length 1; zeros for a missing one or one of another width than the widest, or ``width``."""
+    if width is None:
+        width = max((len(v) for v in vectors if v is not None), default=0)
     out = np.zeros((len(vectors), width))
-    for i, v in enumerate(vectors):
-        if v is not None and len(v) == width:
-            out[i] = np.nan_to_num(np.asarray(v, dtype=np.float64))
+    usable = [i for i, v in enumerate(vectors) if v is not None and len(v) == width]
+    if usable and width:
+        out[usable] = np.nan_to_num(np.stack(vectors.iloc[usable].to_numpy()).astype(np.float64))
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
 

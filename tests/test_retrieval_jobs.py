@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from qanat import schemas
 from qanat.operators import fetch, retrieval
 from qanat.sources.stores import VersionedTable
 from qanat.streaming import jobs
@@ -83,3 +89,60 @@ def test_outages_do_not_depend_on_batches(spark, tmp_path):
     log = VersionedTable(spark, str(tmp_path / "log"), jobs.HOST_ATTEMPTS).read()
     assert log.count() == len(attempts)
     assert sorted(tuple(r) for r in fetch.host_outages(log).collect()) == outages_in_python(attempts)
+
+
+def best_in_python(chunks, vectors, questions, k):
+    words = {c[0]: c[3].lower().split() for c in chunks}
+    out = {}
+    for qid, _, text, asked, language, category in questions:
+        terms, scores = set((text or "").lower().split()), []
+        for chunk_id, doc, i, _, lang, cat in chunks:
+            if language not in (None, lang) or category not in (None, cat):
+                continue
+            same = [words[c[0]] for c in chunks if c[4] == lang]
+            mean = sum(map(len, same)) / len(same)
+            df = {t: sum(t in w for w in same) for t in terms}
+            idf = {t: math.log(1 + (len(same) - n + 0.5) / (n + 0.5)) if n else 0 for t, n in df.items()}
+            tf = {t: words[chunk_id].count(t) for t in terms}
+            norm = 1.2 * (0.25 + 0.75 * len(words[chunk_id]) / mean)
+            keywords = sum(idf[t] * 2.2 * tf[t] / (tf[t] + norm) for t in terms) / max(sum(x * 2.2 for x in idf.values()), 1e-9)
+            v = vectors.get((int(doc), i))
+            similarity = np.dot(v, asked) / np.linalg.norm(v) / np.linalg.norm(asked) if v and asked else 0
+            scores.append((-round((similarity + keywords) / 2, 9) + 0.0, chunk_id))
+        out |= {(qid, rank): (chunk_id, -score) for rank, (score, chunk_id) in enumerate(sorted(scores)[:k], 1)}
+    return out
+
+
+def test_retrieval_finds_the_best_chunks_of_every_question(spark, monkeypatch):
+    """Several blocks of questions, words in few and in most chunks, equal chunks, and missing vectors."""
+    monkeypatch.setattr(retrieval, "QUESTION_BLOCK", 12)
+    rng = random.Random(3)
+    names = [f"w{i}" for i in range(60)]
+
+    def text(n):
+        return " ".join(names[min(int(rng.expovariate(0.15)), 59)] for _ in range(n))
+
+    chunks = [(f"c{i:03}", str(i // 4), i % 4, text(rng.randrange(1, 40)), rng.choice(["fr", "fr", "ar", None]), rng.choice("xy")) for i in range(300)]
+    chunks += [(f"d{i:03}", str(100 + i), 0, *chunks[7][3:]) for i in range(20)]
+    vectors = {(int(c[1]), c[2]): [rng.gauss(0, 1) for _ in range(4)] for c in chunks if rng.random() < 0.8}
+    questions = [(i, "fr", text(6) if i else None, rng.choice([None, [rng.gauss(0, 1) for _ in range(4)]]), rng.choice([None, "fr", "ar"]),
+                  rng.choice([None, None, "x"])) for i in range(40)]
+    found = retrieval.hybrid_retrieval(
+        spark.createDataFrame(chunks, schemas.CHUNKS).repartition(3),
+        spark.createDataFrame([(*place, v) for place, v in vectors.items()], "doc_id long, chunk_index int, embedding array<double>"),
+        spark.createDataFrame(questions, "question_id long, language string, text string, embedding array<double>, "
+                              "only_language string, only_category string"), k=5)
+    got, want = {(r.question_id, r["rank"]): (r.chunk_id, r.score) for r in found.collect()}, best_in_python(chunks, vectors, questions, 5)
+    assert got.keys() == want.keys()
+    assert all(got[key][0] == want[key][0] and abs(got[key][1] - want[key][1]) < 1e-8 for key in want)
+
+
+def test_scoring_keeps_only_chunks_that_can_be_among_the_best():
+    questions = pd.DataFrame({"question_id": range(500), "embedding": [[1.0, 0.0]] * 500, "only_language": None, "only_category": None,
+                              "words": [["port"]] * 500})
+    scorer = retrieval._Retriever(questions, pa.array(["port"]), {"fr": np.array([1.0])}, {"fr": 1.0}, 2, 0.5, 1.2, 0.75)
+    chunks = pd.DataFrame({"chunk_id": [f"{i:04}" for i in range(1000)], "doc_id": range(1000), "language": "fr", "category": "x", "length": 1,
+                           "embedding": [np.array([1.0, i]) for i in range(1000)], "terms": [np.array([0])] * 1000, "counts": [np.array([1])] * 1000})
+    best = scorer._search(chunks, "fr", np.full(500, -np.inf))
+    assert len(best) == 2 * 500 and set(best["doc_id"]) == {0, 1}
+    assert scorer._search(chunks[10:], "fr", np.full(500, best["score"].min())).empty
