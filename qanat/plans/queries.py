@@ -409,8 +409,9 @@ def vector_index_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def question_legal_basis(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    found = ing.save(spark, hybrid_retrieval(spark, root), work_dir(spark, "retrieved"))
-    return retrieval.question_legal_basis(found, _chunk_words(t), t.gazette_texts)
+    chunks = ing.save(spark, _chunk_words(t), work_dir(spark, "chunks"))
+    found = ing.save(spark, retrieval.hybrid_retrieval(chunks, t.chunk_vectors, t.questions, k=10), work_dir(spark, "retrieved"))
+    return retrieval.question_legal_basis(found, chunks, t.gazette_texts)
 
 
 def hybrid_retrieval(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import duckdb
+from pyspark.sql import DataFrame
 
 TABLES = ["crawl_seeds", "category_rules", "listing_pages", "fetch_attempts", "law_documents",
           "blob_manifest", "page_texts", "embeddings"]
@@ -35,3 +36,15 @@ def as_bag(rows) -> Counter:
 
 def spark_bag(df) -> Counter:
     return as_bag([tuple(r) for r in df.collect()])
+
+
+def counting_reads(df: DataFrame):
+    """The same rows, and an accumulator that counts how often they are computed."""
+    n = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            n.add(b.num_rows)
+            yield b
+
+    return df.mapInArrow(count, df.schema), n

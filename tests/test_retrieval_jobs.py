@@ -10,9 +10,11 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from helpers import counting_reads
 
 from qanat import schemas
 from qanat.operators import fetch, retrieval
+from qanat.plans import queries
 from qanat.sources.stores import VersionedTable
 from qanat.streaming import jobs
 
@@ -146,3 +148,10 @@ def test_scoring_keeps_only_chunks_that_can_be_among_the_best():
     best = scorer._search(chunks, "fr", np.full(500, -np.inf))
     assert len(best) == 2 * 500 and set(best["doc_id"]) == {0, 1}
     assert scorer._search(chunks[10:], "fr", np.full(500, best["score"].min())).empty
+
+
+def test_chunks_are_cut_once_for_retrieval_and_for_legal_basis(spark, sf001, monkeypatch):
+    cut, n = counting_reads(queries.chunk_words(spark, sf001))
+    monkeypatch.setattr(queries, "_chunk_words", lambda t: cut)
+    queries.question_legal_basis(spark, sf001).collect()
+    assert n.value == queries.chunk_words(spark, sf001).count()
