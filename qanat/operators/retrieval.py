@@ -119,8 +119,11 @@ def language_identification(cleaned: DataFrame, text: str = "cleaned_text",
     """
     d = cleaned.filter(F.col(text).isNotNull()).withColumn("label", F.lower("language"))
     known = F.col("label").isin("ar", "fr")
-    d = _features(d, text)
     feats = [f"f_{k}" for k in LANG_FEATURES]
+    shares = _features(d, text).select("id", "label", *feats)
+    path = work_dir(cleaned.sparkSession, "character-shares")
+    shares.write.parquet(path)  # read to learn, to test and to label, so that the text is built once
+    d = cleaned.sparkSession.read.schema(shares.schema).parquet(path)
     train = d.filter(known & (F.col("id") % 2 == 0))
     model = train.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"),

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+from helpers import counting_reads
 from pyspark.sql import functions as F
 
 from qanat.operators import approx, chunking, documents, insights, retrieval
@@ -115,3 +118,11 @@ def test_sample_is_deterministic_and_bernoulli(spark):
     assert abs(n - 2000) <= 4 * (2000 ** 0.5) + 1
     b = approx.sample_chunks(chunks.repartition(13), 0.01, seed=3)
     assert sorted(r.chunk_id for r in a.collect()) == sorted(r.chunk_id for r in b.collect())
+
+
+def test_language_identification_builds_each_text_once(spark):
+    # Made-up texts of both languages.
+    rows = [(i, *(("fr", "la loi") if i % 3 else ("ar", "\u0642\u0627\u0646\u0648\u0646"))) for i in range(30)]
+    cleaned, n = counting_reads(spark.createDataFrame(rows, "id long, language string, cleaned_text string"))
+    out, accuracy = retrieval.language_identification(cleaned)
+    assert accuracy == 1 and all(r.label == r.predicted for r in out.collect()) and n.value == len(rows)
