@@ -11,9 +11,14 @@ two words that differ in this order alone, the more frequent one is taken as rig
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from qanat.functions.batches import in_parts
 
 #: The letter lam, and those that follow it in a ligature: alef, jeem, hah, khah, meem, alef maksura, yeh.
 LAM, FOLLOWERS = "ل", "اجحخمىي"
@@ -49,15 +54,18 @@ def repair_ligatures(texts: DataFrame) -> DataFrame:
         votes.alias("votes"), F.collect_list(F.when(F.col("right").isNotNull(), F.struct("word", "right"))).alias("repairs"))
         .filter("votes > 0").drop("votes"))
 
-    @F.arrow_udf("struct<text: string, n: long>")
-    def apply(texts: pa.Array, repairs: pa.Array) -> pa.Array:
+    schema = T.StructType([texts.schema["id"], T.StructField("text", T.StringType()), T.StructField("n_repaired", T.LongType())])
+    return texts.join(repairs, "id", "left").select("id", "text", "repairs").mapInArrow(_apply, schema)
+
+
+def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts with their repairs made, a bounded amount of text at a time."""
+    for b in in_parts(batches, "text"):
         out, changed = [], []
-        for text, own in zip(texts, repairs, strict=True):
+        for text, own in zip(b["text"], b["repairs"], strict=True):
             right = {r["word"]: r["right"] for r in own.as_py() or ()}
             before = text.as_py().split(" ") if right else []
             out.append(" ".join(right.get(w, w) for w in before) if right else text.as_py())
             changed.append(sum(w in right for w in before))
-        return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(changed, pa.int64())], ["text", "n"])
-
-    return (texts.join(repairs, "id", "left").select("id", apply.asNondeterministic()("text", "repairs").alias("r"))
-            .select("id", F.col("r.text").alias("text"), F.col("r.n").alias("n_repaired")))
+        yield pa.RecordBatch.from_arrays([b["id"], pa.array(out, pa.string()), pa.array(changed, pa.int64())],
+                                         names=["id", "text", "n_repaired"])

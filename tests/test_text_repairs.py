@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +96,11 @@ def test_reversed_ligatures(spark, sf001, odd):
                     others, spoilt = others + 1, spoilt + (a != c)
         assert hurt and restored >= 0.8 * hurt and spoilt <= 0.001 * others, (restored, hurt, spoilt, others)
     assert ligatures.repair_ligatures(damaged.filter("false")).count() == 0
+
+
+def test_texts_are_repaired_in_parts():
+    n, text = 40, "\u0644\u0627 " * 20000
+    batch = pa.RecordBatch.from_pydict({"id": range(n), "text": [text] * n, "repairs": [[{"word": "\u0644\u0627", "right": "\u0627\u0644"}]] * n})
+    parts = list(ligatures._apply(iter([batch])))
+    assert len(parts) > 1 and sum(b.num_rows for b in parts) == n
+    assert parts[0]["text"][0].as_py() == "\u0627\u0644 " * 20000 and parts[0]["n_repaired"][0].as_py() == 20000
