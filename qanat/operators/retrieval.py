@@ -156,25 +156,28 @@ def language_identification(cleaned: DataFrame, text: str = "cleaned_text",
 EMBEDDING_DIM = 256
 
 
+@functools.lru_cache(maxsize=1 << 16)
+def _word_places(word: str, dim: int) -> np.ndarray:
+    """Where a word counts one half each: twice for itself, once for each trigram."""
+    import xxhash
+
+    padded = f"<{word}>"
+    return np.array([xxhash.xxh32_intdigest(word) % dim] * 2
+                    + [xxhash.xxh32_intdigest(padded[j:j + 3], seed=1) % dim for j in range(len(padded) - 2)])
+
+
 def hashing_encoder(texts: list[str], dim: int = EMBEDDING_DIM) -> np.ndarray:
     """A dependency-free multilingual encoder: hashed word and character-trigram counts, L2-normalised.
 
     Replace it with a real sentence encoder by passing ``encoder=`` to
     ``refresh_chunk_embeddings``; the Spark job is the same.
     """
-    import xxhash
-
     out = np.zeros((len(texts), dim), dtype=np.float32)
     for i, t in enumerate(texts):
-        if not t:
+        places = [_word_places(w, dim) for w in (t or "").split(" ") if w]
+        if not places:
             continue
-        for w in t.split(" "):
-            if not w:
-                continue
-            out[i, xxhash.xxh32_intdigest(w) % dim] += 1.0
-            padded = f"<{w}>"
-            for j in range(len(padded) - 2):
-                out[i, xxhash.xxh32_intdigest(padded[j:j + 3], seed=1) % dim] += 0.5
+        out[i] = np.bincount(np.concatenate(places), minlength=dim) * 0.5
         norm = np.linalg.norm(out[i])
         if norm > 0:
             out[i] /= norm
@@ -190,10 +193,8 @@ EMBEDDINGS = T.StructType([
 
 def encode_chunks(chunks: DataFrame, encoder=hashing_encoder) -> DataFrame:
     """(chunk_id, embedding) for every chunk, encoded in Arrow batches."""
-    import pyarrow as pa
-
     def run(batches):
-        for b in batches:
+        for b in in_parts(batches, "text"):
             texts = b.column("text").to_pylist()
             vecs = encoder(texts)
             emb = pa.array([v.tolist() for v in vecs], pa.list_(pa.float32()))

@@ -150,6 +150,14 @@ def test_scoring_keeps_only_chunks_that_can_be_among_the_best():
     assert scorer._search(chunks[10:], "fr", np.full(500, best["score"].min())).empty
 
 
+def test_the_encoder_hashes_a_repeated_word_once():
+    words = [f"word{i}" for i in range(50)]
+    before = retrieval._word_places.cache_info().misses
+    vectors = retrieval.hashing_encoder([" ".join(words * 20), " ".join(words), ""])
+    assert retrieval._word_places.cache_info().misses - before == 50
+    assert np.allclose(vectors[0], vectors[1]) and np.allclose(np.linalg.norm(vectors, axis=1), 1)
+
+
 def test_chunks_are_cut_once_for_retrieval_and_for_legal_basis(spark, sf001, monkeypatch):
     cut, n = counting_reads(queries.chunk_words(spark, sf001))
     monkeypatch.setattr(queries, "_chunk_words", lambda t: cut)
