@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qanat import schemas
-from qanat.session import shared_folder
+from qanat.session import work_dir
 
 
 def _read_json(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
@@ -28,6 +28,13 @@ def _read_json(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         return None
 
 
+def _saved(df: DataFrame, name: str) -> DataFrame:
+    """The rows, written once to a folder of their own."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     """A Parquet table kept as numbered versions under one folder.
 
@@ -145,14 +152,14 @@ class ChunkTable(VersionedTable):
         unchanged documents are copied as they are. Returns the number of
         documents replaced.
         """
-        stored = self.read()
-        s = stored.select("chunk_id", F.col("doc_id").alias("s_doc"), F.col("text").alias("s_text"))
-        c = current.select("chunk_id", F.col("doc_id").alias("c_doc"), F.col("text").alias("c_text"))
+        stored, current = self.read(), _saved(current, "current-chunks")
+        # Digests are compared, so that the text stays where it is.
+        s = stored.select("chunk_id", F.col("doc_id").alias("s_doc"), F.sha2("text", 256).alias("s_text"))
+        c = current.select("chunk_id", F.col("doc_id").alias("c_doc"), F.sha2("text", 256).alias("c_text"))
         diff = (s.join(c, "chunk_id", "full")
                 .filter(~F.col("s_text").eqNullSafe(F.col("c_text")))
                 .select(F.coalesce("s_doc", "c_doc").alias("doc_id")).distinct())
-        shared_folder(self.spark)
-        diff = diff.checkpoint()
+        diff = _saved(diff, "changed-documents")
         n_changed = diff.count()
         if n_changed == 0:
             return 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from helpers import counting_reads
 from pyspark.sql import functions as F
 
 from qanat.operators import catalog
@@ -109,6 +110,16 @@ def test_replace_documents(spark):
     assert table.replace_documents(new) == 0
 
 
+def test_a_merge_computes_the_current_chunks_once(spark):
+    table = ChunkTable(spark, work_dir(spark, "test-merge-once"))
+    rows = [(f"{d}-{i}", str(d), i, "x", "fr", "s") for d in range(5) for i in range(3)]
+    old = spark.createDataFrame(rows, table.schema)
+    table.append_new(old, 400, 80)
+    current, n = counting_reads(old.withColumn("text", F.when(F.col("doc_id") == "2", "y").otherwise(F.col("text"))))
+    assert table.replace_documents(current) == 1 and n.value == len(rows)
+    assert sorted((r.doc_id, r.text) for r in table.read().collect()) == sorted((r[1], "y" if r[1] == "2" else "x") for r in rows)
+
+
 def test_blob_store_roundtrip_keeps_odd_names(spark):
     store = BlobStore(spark, work_dir(spark, "test-blobs"))
     # Made-up files: an empty one and names starting with '.' and '_'.
