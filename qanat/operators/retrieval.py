@@ -27,6 +27,8 @@ from qanat.session import work_dir
 from qanat.sources.stores import VersionedTable
 
 BLOCK_ROWS = 4096
+#: Queries of a block whose scores are held at once.
+QUERIES_AT_ONCE = 256
 
 NEIGHBOURS = T.StructType([
     T.StructField("query_id", T.LongType()),
@@ -53,18 +55,21 @@ def _block_top_k(k: int):
         cv = np.array(c["v"].tolist(), dtype=np.float64)
         qid = q["id"].to_numpy(np.int64)
         cid = c["id"].to_numpy(np.int64)
-        s = (qv @ cv.T) / np.outer(np.linalg.norm(qv, axis=1), np.linalg.norm(cv, axis=1))
-        s[qid[:, None] == cid[None, :]] = -np.inf
+        q_norm, c_norm = np.linalg.norm(qv, axis=1), np.linalg.norm(cv, axis=1)
         out_q, out_c, out_s = [], [], []
-        kth = min(k, s.shape[1]) - 1
-        edge = -np.partition(-s, kth, axis=1)[:, kth]
-        for i in range(len(qid)):
-            near = np.flatnonzero(s[i] >= edge[i])  # the k best and ties with the last of them
-            order = near[np.lexsort((cid[near], -s[i, near]))]
-            keep = [j for j in order[:k] if np.isfinite(s[i, j])]
-            out_q.extend([qid[i]] * len(keep))
-            out_c.extend(cid[keep])
-            out_s.extend(s[i, keep])
+        kth = len(cid) - min(k, len(cid))
+        for at in range(0, len(qid), QUERIES_AT_ONCE):
+            own = slice(at, at + QUERIES_AT_ONCE)
+            s = (qv[own] @ cv.T) / np.outer(q_norm[own], c_norm)
+            s[qid[own, None] == cid[None, :]] = -np.inf
+            edge = np.partition(s, kth, axis=1)[:, kth]
+            for i, query in enumerate(qid[own]):
+                near = np.flatnonzero(s[i] >= edge[i])  # the k best and ties with the last of them
+                order = near[np.lexsort((cid[near], -s[i, near]))]
+                keep = [j for j in order[:k] if np.isfinite(s[i, j])]
+                out_q.extend([query] * len(keep))
+                out_c.extend(cid[keep])
+                out_s.extend(s[i, keep])
         return pd.DataFrame({"query_id": np.array(out_q, np.int64), "neighbor_id": np.array(out_c, np.int64),
                              "score": np.array(out_s, np.float64)})
     return score

@@ -126,3 +126,13 @@ def test_language_identification_builds_each_text_once(spark):
     cleaned, n = counting_reads(spark.createDataFrame(rows, "id long, language string, cleaned_text string"))
     out, accuracy = retrieval.language_identification(cleaned)
     assert accuracy == 1 and all(r.label == r.predicted for r in out.collect()) and n.value == len(rows)
+
+
+def test_scores_of_a_block_are_held_in_parts():
+    rng = np.random.default_rng(1)
+    own, others = (pd.DataFrame({"id": np.arange(2000) + a, "v": list(rng.normal(size=(2000, 8)))}) for a in (0, 2000))
+    tracemalloc.start()
+    found = retrieval._block_top_k(5)(own, others)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 5 * 2000 and peak < 2000 * 2000 * 8
