@@ -24,7 +24,8 @@ CHUNKS = "id long, chunk_index int, text string"
 
 def cuts(words: list[str], longest: int, shortest: int) -> list[int]:
     """Starts of the stretches: none has more than ``longest`` words, or less than ``shortest`` if there are several."""
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
+    of = {w: xxhash.xxh3_64_intdigest(w) for w in set(words)}
+    hashes = np.fromiter(map(of.__getitem__, words), np.uint64, len(words))
     around = np.zeros(len(words), dtype=np.uint64)
     for k in range(-AROUND, AROUND):
         shifted = np.roll(hashes, -k) * np.uint64(2 * (k + AROUND) + 0x9E3779B97F4A7C15)

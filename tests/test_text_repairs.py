@@ -104,3 +104,11 @@ def test_texts_are_repaired_in_parts():
     parts = list(ligatures._apply(iter([batch])))
     assert len(parts) > 1 and sum(b.num_rows for b in parts) == n
     assert parts[0]["text"][0].as_py() == "\u0627\u0644 " * 20000 and parts[0]["n_repaired"][0].as_py() == 20000
+
+
+def test_cuts_hash_each_word_once(monkeypatch):
+    seen = []
+    whole = stable_chunks.xxhash.xxh3_64_intdigest
+    monkeypatch.setattr(stable_chunks.xxhash, "xxh3_64_intdigest", lambda w: seen.append(w) or whole(w))
+    stable_chunks.cuts(["la", "loi", "du", "port"] * 500, 320, 120)
+    assert sorted(seen) == ["du", "la", "loi", "port"]
