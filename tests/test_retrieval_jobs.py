@@ -163,3 +163,13 @@ def test_chunks_are_cut_once_for_retrieval_and_for_legal_basis(spark, sf001, mon
     monkeypatch.setattr(queries, "_chunk_words", lambda t: cut)
     queries.question_legal_basis(spark, sf001).collect()
     assert n.value == queries.chunk_words(spark, sf001).count()
+
+
+def test_evaluation_covers_the_questions_of_all_blocks_and_reads_the_text_once(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "QUESTION_BLOCK", 5)
+    chunks, n = counting_reads(spark.createDataFrame([(f"c{i}", str(i), 0, f"loi w{i}", "fr", "x") for i in range(20)], schemas.CHUNKS))
+    questions = spark.createDataFrame([(i, "fr", f"w{i}", None, None, None) for i in range(20)], schemas.QUESTIONS)
+    found = retrieval.hybrid_retrieval(chunks, spark.createDataFrame([], schemas.CHUNK_VECTORS), questions, k=1)
+    relevance = spark.createDataFrame([(i, i, True) for i in range(20)], schemas.RELEVANCE)
+    r = retrieval.retrieval_evaluation(found, questions, relevance).first()
+    assert (r.n_questions, r.hit_rate, r.recall, r.mrr) == (20, 1.0, 1.0, 1.0) and n.value == 20
