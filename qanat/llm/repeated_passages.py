@@ -348,15 +348,13 @@ def cut_spans(data: bytes, spans: list[dict] | None, copied: bool) -> tuple[byte
     return b"".join(kept), runs
 
 
-CUT = "n_bytes long, n_removed long, n_spans long, kept binary"
-
-
-def remove_repeated(docs: DataFrame, name: str = "cut") -> DataFrame:
+def remove_repeated(docs: DataFrame, name: str = "cut", whole_characters: bool = False) -> DataFrame:
     """Cut every repeated string of 200 bytes or more out of all documents.
 
     Reads ``text`` and keeps the other columns of ``docs``. Adds a struct ``name``: n_bytes,
     n_removed, n_spans (maximal runs removed) and kept, the bytes that remain, joined.
-    They can start or end within a character. A null text counts as an empty one, and
+    They can start or end within a character; with ``whole_characters``, one cut in two
+    goes whole and ``kept`` is a string. A null text counts as an empty one, and
     texts under 200 bytes stay whole. All places of a repeated string go, so repeated
     rows of such length are emptied.
     """
@@ -368,7 +366,7 @@ def remove_repeated(docs: DataFrame, name: str = "cut") -> DataFrame:
         *TEXT_KEY, F.lit(True).alias("copied"))
     marked = spans.join(copies, TEXT_KEY, "full")
 
-    @F.arrow_udf(CUT)
+    @F.arrow_udf(f"n_bytes long, n_removed long, n_spans long, kept {'string' if whole_characters else 'binary'}")
     def cut_text(texts: pa.Array, spans: pa.Array, copied: pa.Array) -> pa.Array:
         return in_parts(cut_part, texts, spans, copied)
 
@@ -376,10 +374,12 @@ def remove_repeated(docs: DataFrame, name: str = "cut") -> DataFrame:
         data = [t or b"" for t in _bytes(texts)]
         left = [cut_spans(d, own, bool(whole))
                 for d, own, whole in zip(data, spans.to_pylist(), copied.to_pylist(), strict=True)]
+        rest = (pa.array([kept.decode(errors="ignore") for kept, _ in left], pa.string()) if whole_characters
+                else pa.array([kept for kept, _ in left], pa.binary()))
         return pa.StructArray.from_arrays(
             [pa.array([len(d) for d in data], pa.int64()),
              pa.array([len(d) - len(kept) for d, (kept, _) in zip(data, left, strict=True)], pa.int64()),
-             pa.array([runs for _, runs in left], pa.int64()), pa.array([kept for kept, _ in left], pa.binary())],
+             pa.array([runs for _, runs in left], pa.int64()), rest],
             ["n_bytes", "n_removed", "n_spans", "kept"])
 
     cut = cut_text.asNondeterministic()("doc.text", "spans", "copied")  # so that no filter runs it twice
@@ -392,17 +392,13 @@ def without_repeated(docs: DataFrame) -> DataFrame:
     A character cut in two goes whole. If there is a column ``n_chars``, it follows
     the text. A document that loses its whole text goes; one without text stays.
     """
-    @F.arrow_udf("string")
-    def whole_characters(kept: pa.Array) -> pa.Array:
-        return in_parts(lambda part: pa.array([k.decode(errors="ignore") for k in part.to_pylist()], pa.string()), kept)
-
     mark = "_cut"
     while mark in docs.columns:
         mark += "_"
-    found = remove_repeated(docs, mark)
+    found = remove_repeated(docs, mark, whole_characters=True)
     left = found.filter((F.col(mark)["n_removed"] == 0) | (F.col(mark)["n_removed"] < F.col(mark)["n_bytes"]))
     changed = F.col(mark)["n_removed"] > 0
-    left = left.withColumn("text", F.when(changed, whole_characters(F.col(mark)["kept"])).otherwise(F.col("text")))
+    left = left.withColumn("text", F.when(changed, F.col(mark)["kept"]).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         left = left.withColumn("n_chars", F.when(changed, F.length("text").cast(kind)).otherwise(F.col("n_chars")))

@@ -302,6 +302,12 @@ def test_repeated_passages_equal_comparing_all_strings(docs, corpus, nothing, mo
     assert repeated_passages.remove_repeated(nothing).count() == 0
 
 
+def test_texts_are_cut_in_one_pass_through_python(docs, capsys):
+    """Two passes would keep two workers for each core, each with texts of its own."""
+    repeated_passages.without_repeated(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_toxic_words_are_learned_from_labels(spark):
     rng = random.Random(4)
     rows = []
