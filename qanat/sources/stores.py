@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qanat import schemas
+from qanat.functions.filters import possible_matches
 from qanat.session import work_dir
 
 
@@ -116,11 +117,13 @@ class ChunkTable(VersionedTable):
         row = None if df is None else df.first()
         return None if row is None else {"size": row["size"], "overlap": row["overlap"]}
 
-    def append_new(self, chunks: DataFrame, size: int, overlap: int, unique: bool = False) -> AppendResult:
+    def append_new(self, chunks: DataFrame, size: int, overlap: int, unique: bool = False,
+                   stored: bool = False) -> AppendResult:
         """Insert-if-absent on chunk_id. Stored rows are never updated.
 
         With ``unique``, the caller vouches that no chunk_id repeats in ``chunks``. A
-        first load then moves no chunk text.
+        first load then moves no chunk text. With ``stored``, ``chunks`` come from storage
+        and are read again where needed; others are written to a folder first.
 
         Returns whether the settings matched and how many rows were added.
         A repeated or resumed load adds only ids that are still missing.
@@ -132,18 +135,35 @@ class ChunkTable(VersionedTable):
         if recorded is None:
             (self.spark.createDataFrame([(wanted["size"], wanted["overlap"])], "size int, overlap int")
              .coalesce(1).write.mode("overwrite").json(self._settings_path))
-        fresh = chunks
-        if self.current_path() is not None:
-            fresh = chunks.join(self.read().select("chunk_id"), "chunk_id", "left_anti")
-        if not unique:
-            # The anti-join has clustered and sorted the chunks by id, so numbering
-            # within an id needs no second sort of the text.
-            first = F.row_number().over(Window.partitionBy("chunk_id").orderBy("chunk_id"))
-            fresh = fresh.withColumn("_n", first).filter(F.col("_n") == 1).drop("_n")
+        first_load = self.current_path() is None
+        if not (unique and first_load):
+            chunks = self._absent(chunks if stored else _saved(chunks, "incoming-chunks"), first_load)
+            if chunks is None:
+                return AppendResult(True, 0)
         obs = Observation("chunks_added")
-        self.append(fresh.observe(obs, F.count(F.lit(1)).alias("n")))
+        self.append(chunks.observe(obs, F.count(F.lit(1)).alias("n")))
         return AppendResult(True, int(obs.get["n"]))
 
+    def _absent(self, chunks: DataFrame, first_load: bool) -> DataFrame | None:
+        """One row for each chunk_id that the table lacks; None if a later load has none.
+
+        Ids are compared on their own, so the text of chunks that are there already is not read.
+        """
+        ids = chunks.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("n"))
+        if not first_load:
+            ids = ids.join(self.read().select("chunk_id"), "chunk_id", "left_anti")
+        ids = _saved(ids, "new-chunk-ids")
+        new = ids.agg(F.count(F.lit(1)).alias("ids"), F.sum("n").alias("rows")).first()
+        if not new.ids:
+            return chunks if first_load else None
+        if new.rows < chunks.count():
+            chunks = possible_matches(chunks, ids, "chunk_id").join(
+                ids.select(F.col("chunk_id").alias("_new")), F.col("chunk_id").eqNullSafe(F.col("_new")), "left_semi")
+        if new.rows > new.ids:
+            first = F.row_number().over(Window.partitionBy("chunk_id").orderBy("chunk_id"))
+            chunks = chunks.withColumn("_n", first).filter(F.col("_n") == 1).drop("_n")
+        return chunks
+
     def replace_documents(self, current: DataFrame) -> int:
         """Merge by document: replace the chunks of every document whose chunks changed.
 

@@ -98,6 +98,27 @@ def test_chunk_table_guard_and_idempotent_loads(spark):
     assert sorted(r.text for r in table.read().collect()) == sorted(r[3] for r in rows)
 
 
+def test_loads_read_only_the_text_of_new_chunks(spark):
+    table, read = ChunkTable(spark, work_dir(spark, "test-new-text")), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    ids = ["a", "a", None, None, "b", "c", "d"]
+    rows = spark.createDataFrame([(c, "1", i, f"t{c}", "fr", "s") for i, c in enumerate(ids)], table.schema)
+    path = work_dir(spark, "test-new-text-rows")
+    rows.write.parquet(path)
+    load = spark.read.parquet(path).withColumn("text", counted("text"))
+    some = F.col("chunk_id").isin("a", "b")
+    assert table.append_new(load.filter(some), 400, 80, stored=True).rows_added == 2
+    before = read.value
+    assert table.append_new(load.filter(some), 400, 80, stored=True).rows_added == 0 and read.value == before
+    assert table.append_new(load, 400, 80, stored=True).rows_added == 3  # a null id is in no table, and counts once
+    assert sorted(r.text for r in table.read().collect()) == ["tNone", "ta", "tb", "tc", "td"]
+
+
 def test_replace_documents(spark):
     table = ChunkTable(spark, work_dir(spark, "test-merge"))
     schema = "chunk_id string, doc_id string, chunk_index int, text string, language string, source_type string"
