@@ -257,6 +257,8 @@ def question_legal_basis(retrieved: DataFrame, chunks: DataFrame, gazette_texts:
 RETRIEVED = "question_id long, chunk_id string, doc_id long, score double, similarity double, keywords double"
 #: Questions that are sent to the chunks together, and those scored at once.
 QUESTION_BLOCK, QUESTIONS_AT_ONCE = 4096, 256
+#: Pairs of question and chunk that are scored exactly at once.
+PAIRS_AT_ONCE = 1 << 16
 
 
 def _words(text) -> "F.Column":
@@ -339,6 +341,8 @@ class _Retriever:
         self.terms, self.term = np.unique(asked.astype(np.int64), return_inverse=True)
         self.asker = np.repeat(np.arange(len(words)), [len(w) for w in words])
         self.n_askers = np.bincount(self.term, minlength=len(self.terms))
+        self.n_words = np.array([len(w) for w in words], np.int64)
+        self.first_word, self.most_words = np.cumsum(self.n_words) - self.n_words, max(self.n_words, default=0)
         self.highest = {x: v[self.terms] * (k1 + 1) for x, v in idf.items()}
         self.possible = {x: np.maximum(np.bincount(self.asker, v[self.term], len(words)), 1e-9) for x, v in self.highest.items()}
 
@@ -366,49 +370,90 @@ class _Retriever:
             yield best[["question_id", "chunk_id", "doc_id", "score", "similarity", "keywords"]]
 
     def _search(self, chunks: pd.DataFrame, language: str | None, edge: np.ndarray) -> pd.DataFrame:
-        """The chunks, all of one language, that may be among the best of a question."""
+        """The best ``k`` of the chunks, all of one language, for each question, without those below its ``edge``.
+
+        All pairs get a rough score in single precision. Those that can still be among the best are scored exactly.
+        """
+        chunks = chunks.sort_values("chunk_id")  # equal scores: the smaller id first
         only = self.questions["only_language"]
         fits = np.flatnonzero(only.isna() | (only == language))
-        own = _unit(chunks["embedding"], self.vectors.shape[1]).T
+        own = _unit(chunks["embedding"], self.vectors.shape[1])
         row, term, weight = self._weights(chunks, language)
         n = np.bincount(term, minlength=len(self.terms))
+        places, share = row * len(self.terms) + term, (1 - self.alpha) / self.possible[language]
         # Frequent words are scored by a matrix product, the others at the places where they occur.
         frequent = n * self.n_askers * 100 > len(chunks) * len(self.questions)
-        place = np.cumsum(frequent) - 1
-        dense = np.zeros((frequent.sum(), len(chunks)))
-        dense[place[term[frequent[term]]], row[frequent[term]]] = weight[frequent[term]]
-        asks = np.zeros((len(self.questions), len(dense)))
-        asks[self.asker[frequent[self.term]], place[self.term[frequent[self.term]]]] = 1
-        by_term = np.argsort(term, kind="stable")
-        row, weight, first = row[by_term], weight[by_term], np.cumsum(n) - n
-        rare = ~frequent[self.term] & (n[self.term] > 0)
+        place = np.cumsum(frequent) - 1 + own.shape[1]
+        often = frequent[term]
+        parts = np.zeros((own.shape[1] + frequent.sum(), len(chunks)), np.float32)
+        parts[:own.shape[1]] = own.T
+        parts[place[term[often]], row[often]] = weight[often]
+        asks = np.zeros((len(self.questions), len(parts)), np.float32)
+        asks[:, :own.shape[1]] = self.alpha * self.vectors
+        often_asked = frequent[self.term]
+        asks[self.asker[often_asked], place[self.term[often_asked]]] = share[self.asker[often_asked]]
+        rare_row, rare_term, rare_weight = row[~often], term[~often], weight[~often]
+        by_term = np.argsort(rare_term, kind="stable")
+        rare_row, rare_weight = rare_row[by_term], rare_weight[by_term].astype(np.float32)
+        n[frequent] = 0
+        first = np.cumsum(n) - n
+        rare = n[self.term] > 0
         asker, asked = self.asker[rare], self.term[rare]
+        # Twice what rounding can add up to in a rough score, as the edge may be a rough score too.
+        slack = 2 * (len(parts) + self.most_words + 4) * np.finfo(np.float32).eps * (abs(self.alpha) + abs(1 - self.alpha))
+        wanted, category = self.questions["only_category"], chunks["category"]
+        others = {c: np.flatnonzero(category != c) for c in wanted.dropna().unique()}
 
         out = []
         for at in range(0, len(fits), QUESTIONS_AT_ONCE):
             q = fits[at:at + QUESTIONS_AT_ONCE]
-            similarity, keywords = self.vectors[q] @ own, asks[q] @ dense
+            rough = asks[q] @ parts
+            here = slice(*np.searchsorted(asker, [q[0], q[-1] + 1]))
             local = np.full(len(self.questions), -1)
             local[q] = np.arange(len(q))
-            here = local[asker] >= 0
-            many = n[asked[here]]
-            posting = np.repeat(first[asked[here]] - np.cumsum(many) + many, many) + np.arange(many.sum())
-            np.add.at(keywords.reshape(-1), np.repeat(local[asker[here]], many) * len(chunks) + row[posting], weight[posting])
-            keywords /= self.possible[language][q, None]
-            score = self.alpha * similarity + (1 - self.alpha) * keywords
-            wanted = self.questions["only_category"].iloc[q]
-            for category in wanted.dropna().unique():
-                score[np.ix_(wanted == category, chunks["category"] != category)] = -np.inf
+            of, what = local[asker[here]], asked[here]
+            of, what = of[of >= 0], what[of >= 0]
+            many = n[what]
+            posting = np.repeat(first[what] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            np.add.at(rough.reshape(-1), np.repeat(of * len(chunks), many) + rare_row[posting],
+                      rare_weight[posting] * np.repeat(share[q[of]].astype(np.float32), many))
+            for i, c in enumerate(wanted.iloc[q]):
+                if c in others:
+                    rough[i, others[c]] = -np.inf
             least = edge[q].copy()
             open_ = np.flatnonzero(np.isinf(least))
             if len(open_) and len(chunks) > self.k:
-                least[open_] = np.partition(score[open_], -self.k, axis=1)[:, -self.k]
-            i, j = np.nonzero(score >= np.maximum(least - 1e-9, np.finfo(float).min)[:, None])
-            # Rounded, so that equal chunks have equal scores wherever they are computed.
-            out.append(pd.DataFrame({
-                "question": q[i], "chunk_id": chunks["chunk_id"].to_numpy()[j], "doc_id": chunks["doc_id"].to_numpy()[j],
-                "score": score[i, j].round(12), "similarity": similarity[i, j], "keywords": keywords[i, j]}))
-        return pd.concat(out) if out else pd.DataFrame({"question": []})
+                least[open_] = np.partition(rough[open_], -self.k, axis=1)[:, -self.k]
+            least = np.maximum(least - slack, np.finfo(np.float32).min).astype(np.float32)
+            i, j = np.divmod(np.flatnonzero(rough >= least[:, None]), len(chunks))
+            for part in range(0, len(i), PAIRS_AT_ONCE):
+                pairs = slice(part, part + PAIRS_AT_ONCE)
+                out.append(self._best(q[i[pairs]], j[pairs], own, places, weight, language, edge))
+        if not out:
+            return pd.DataFrame({"question": []})
+        question, j, score, similarity, keywords = (np.concatenate(x) for x in zip(*out, strict=True))
+        return pd.DataFrame({"question": question, "chunk_id": chunks["chunk_id"].to_numpy()[j], "doc_id": chunks["doc_id"].to_numpy()[j],
+                             "score": score, "similarity": similarity, "keywords": keywords})
+
+    def _best(self, question: np.ndarray, chunk: np.ndarray, vectors: np.ndarray, places: np.ndarray, weight: np.ndarray,
+              language: str | None, edge: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Exact scores of pairs, and of these the best ``k`` of each question. ``places`` are ascending: chunk, then term."""
+        similarity = np.einsum("ij,ij->i", self.vectors[question], vectors[chunk])
+        keywords = np.zeros(len(question))
+        if len(places):
+            many = self.n_words[question]
+            pair = np.repeat(np.arange(len(question)), many)
+            word = np.repeat(self.first_word[question] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            wanted = chunk[pair] * len(self.terms) + self.term[word]
+            at = np.minimum(np.searchsorted(places, wanted), len(places) - 1)
+            keywords = np.bincount(pair, np.where(places[at] == wanted, weight[at], 0.0), len(question)) / self.possible[language][question]
+        # Rounded, so that equal chunks have equal scores wherever they are computed.
+        score = (self.alpha * similarity + (1 - self.alpha) * keywords).round(12)
+        order = np.lexsort((chunk, -score, question))
+        order = order[score[order] >= edge[question[order]]]
+        rank = np.arange(len(order)) - np.searchsorted(question[order], question[order])
+        order = order[rank < self.k]
+        return question[order], chunk[order], score[order], similarity[order], keywords[order]
 
     def _weights(self, chunks: pd.DataFrame, language: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Chunk, term and BM25 weight of each word of the questions that a chunk has."""

@@ -150,6 +150,22 @@ def test_scoring_keeps_only_chunks_that_can_be_among_the_best():
     assert scorer._search(chunks[10:], "fr", np.full(500, best["score"].min())).empty
 
 
+def test_few_pairs_are_scored_exactly(monkeypatch):
+    rng = np.random.default_rng(5)
+    asked, stored = rng.normal(size=(300, 16)), rng.normal(size=(8000, 16))
+    questions = pd.DataFrame({"question_id": range(300), "embedding": list(asked), "only_language": None, "only_category": None,
+                              "words": [["port"]] * 300})
+    scorer = retrieval._Retriever(questions, pa.array(["port"]), {"fr": np.array([1.0])}, {"fr": 1.0}, 5, 0.5, 1.2, 0.75)
+    chunks = pd.DataFrame({"chunk_id": [f"{i:04}" for i in range(8000)], "doc_id": range(8000), "language": "fr", "category": "x", "length": 1,
+                           "embedding": list(stored), "terms": [np.array([0])] * 8000, "counts": [np.array([1])] * 8000})
+    scored, best = [], scorer._best
+    monkeypatch.setattr(scorer, "_best", lambda question, *rest: scored.append(len(question)) or best(question, *rest))
+    found = next(scorer.search(chunks[at:at + 2000] for at in range(0, 8000, 2000))).groupby("question_id")["doc_id"].agg(set)
+    cosine = asked @ stored.T / np.linalg.norm(stored, axis=1)
+    assert all(found[i] == set(np.argsort(-cosine[i])[:5]) for i in range(300))
+    assert sum(scored) < 300 * 8000 / 500
+
+
 def test_the_encoder_hashes_a_repeated_word_once():
     words = [f"word{i}" for i in range(50)]
     before = retrieval._word_places.cache_info().misses
